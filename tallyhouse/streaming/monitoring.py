@@ -1,0 +1,154 @@
+"""What the hourly traffic job tells others: every revision it makes and how far it lags."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse import schemas
+from tallyhouse.functions.numbers import lookup
+from tallyhouse.functions.times import hour_label, hour_number
+from tallyhouse.operators.winners import without_keys
+from tallyhouse.scratch import cached
+from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.partitions import AppendTable
+from tallyhouse.streaming.distinct import CHAINED_AGGREGATES, running_traffic
+from tallyhouse.streaming.runtime import (
+    Batch,
+    EventFeed,
+    Notes,
+    StreamJob,
+    StreamOptions,
+    require_own_table,
+    start_batches,
+)
+from tallyhouse.streaming.traffic import TrafficSink, hourly_table, labelled, start_hourly_totals
+
+# At one batch every 20 seconds, a partition of either log covers a day.
+BATCHES_PER_SEGMENT = 4320
+
+_REVISION = f"{schemas.TRAFFIC}, previous_pv BIGINT, previous_uv BIGINT, revision BIGINT"
+
+
+def changelog_table(name: str) -> AppendTable:
+    """The log that :func:`serve_traffic_changelog` writes; consumers can stream its folder."""
+    return AppendTable(name, f"{_REVISION}, segment BIGINT", ("segment",), ("dt", "revision"))
+
+
+def serve_traffic_changelog(
+    spark: SparkSession, feed: EventFeed, table: str, options: StreamOptions
+) -> StreamJob:
+    """Log every revision of an hour's totals, with the figures it replaces.
+
+    ``revision`` rises from batch to batch. A consumer either keeps each hour's greatest revision
+    or adds up the differences to the previous figures, which are null in an hour's first row.
+    """
+    log = changelog_table(table).create(spark)
+    latest = hourly_table(f"{table}_latest", _REVISION).create(spark)
+
+    def consume(events: DataFrame, branch: StreamOptions) -> StreamJob:
+        require_own_table(spark, latest.name, branch)
+        return start_hourly_totals(events, lambda batch: _log_revisions(batch, latest, log), branch)
+
+    return feed.start(spark, options, consume)
+
+
+def _log_revisions(batch: Batch, latest: KeyedTable, log: AppendTable) -> None:
+    is_this_revision = F.col("revision") == batch.number
+
+    def revise(stored: DataFrame, totals: DataFrame) -> DataFrame:
+        pending = totals.join(stored.where(is_this_revision), "dt", "left_anti")
+        previous = stored.select("dt", "pv", "uv").toDF("dt", "previous_pv", "previous_uv")
+        revised = pending.join(previous, "dt", "left").withColumn("revision", F.lit(batch.number))
+        return without_keys(stored, pending, ["dt"]).unionByName(revised)
+
+    latest.merge(batch.rows, revise)
+    revisions = latest.read(batch.spark).where(is_this_revision)
+    segment = F.lit(batch.number // BATCHES_PER_SEGMENT)
+    log.append(revisions.withColumn("segment", segment), batch.replay)
+
+
+def lag_table(name: str) -> AppendTable:
+    """The log that :func:`serve_traffic_with_lag` writes: a row per batch and topic partition."""
+    columns = (
+        "batch_no BIGINT, partition_id BIGINT, next_offset BIGINT, end_offset BIGINT, "
+        "pending_messages BIGINT, served_up_to TIMESTAMP, lag_ms BIGINT, stale_hours BIGINT, "
+        "oldest_stale_dt STRING, recorded_at TIMESTAMP, segment BIGINT"
+    )
+    return AppendTable(name, columns, ("segment",), ("batch_no", "partition_id"))
+
+
+def serve_traffic_with_lag(
+    spark: SparkSession, feed: EventFeed, sink: TrafficSink, table: str, options: StreamOptions
+) -> StreamJob:
+    """Keep hourly traffic current in ``sink``, and log after each batch what is still unread.
+
+    For each topic partition ``table`` gets the offsets still to read and the messages between
+    them, the newest record time served and its distance ``lag_ms`` to the newest in the topic, and
+    the hours that the unread messages will change. Only unread messages are scanned for this.
+    """
+    sink.create(spark)
+    log = lag_table(table).create(spark)
+    partitions = feed.topic.partitions(spark)
+
+    def consume(messages: DataFrame, branch: StreamOptions) -> StreamJob:
+        require_own_table(spark, table, branch)
+        notes = Notes(branch.checkpoint)
+        events = feed.decode(messages).withColumn("hour", hour_number("ts"))
+        totals = running_traffic(events, ["hour"])
+        progress = messages.groupBy("partition_id").agg(
+            (F.max("msg_offset") + 1).alias("next_offset"),
+            F.max(F.unix_millis("ts")).alias("newest"),
+        )
+
+        def serve(batch: Batch) -> None:
+            with cached(batch.rows) as rows:
+                is_total = F.col("partition_id").isNull()
+                sink.upsert(labelled(rows.where(is_total).select(*totals.columns)))
+                moved = rows.where(~is_total).select(*progress.columns).collect()
+            marks = [*notes.before(batch, []), *moved]
+            offsets = {partition: offset for partition, offset, _ in marks}
+            newest = {partition: time for partition, _, time in marks}
+            unread = feed.topic.read(batch.spark, offsets)
+            log.append(_lag_rows(batch, unread, partitions, offsets, newest), batch.replay)
+            notes.leave(batch, [(p, offsets[p], newest[p]) for p in offsets])
+
+        # One query carries both, so the offsets are exactly those behind the served totals.
+        both = totals.unionByName(progress, allowMissingColumns=True)
+        return start_batches(both, serve, branch, CHAINED_AGGREGATES)
+
+    return feed.start_on_messages(spark, options, consume)
+
+
+def _lag_rows(
+    batch: Batch,
+    unread: DataFrame,
+    partitions: Sequence[int],
+    offsets: Mapping[int, int],
+    newest: Mapping[int, int],
+) -> DataFrame:
+    backlog = unread.groupBy("partition_id").agg(
+        (F.max("msg_offset") + 1).alias("end_offset"),
+        F.count("*").alias("messages"),
+        F.max(F.unix_millis("ts")).alias("newest"),
+        F.count_distinct(hour_number("ts")).alias("hours"),
+        F.min(hour_number("ts")).alias("first_hour"),
+    )
+    ids = F.lit(sorted({*partitions, *offsets})).cast("array<bigint>")
+    known = batch.spark.range(1).select(F.explode(ids).alias("partition_id"))
+    next_offset, served = (lookup(F.col("partition_id"), marks) for marks in (offsets, newest))
+    return known.join(backlog, "partition_id", "full").select(
+        F.lit(batch.number),
+        "partition_id",
+        next_offset,
+        F.coalesce("end_offset", next_offset),
+        F.coalesce("messages", F.lit(0)),
+        F.timestamp_millis(served),
+        F.greatest("newest", served) - served,
+        F.coalesce("hours", F.lit(0)),
+        hour_label(F.col("first_hour")),
+        F.current_timestamp(),
+        F.lit(batch.number // BATCHES_PER_SEGMENT),
+    )
