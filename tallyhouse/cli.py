@@ -1,0 +1,437 @@
+"""The command line: one sub-command per job, and ``plan`` for the ready-made runs."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import inspect
+import os
+import pkgutil
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import plans, schemas
+from tallyhouse.functions.cell_bytes import NULL_MARKER
+from tallyhouse.jobs import cell_store, installs, traffic, warehouse, words
+from tallyhouse.operators.decode import decode_events
+from tallyhouse.session import build_session
+from tallyhouse.sinks.keyed import DEFAULT_BUCKETS
+from tallyhouse.sinks.relational import BATCH_SIZE, Database, RelationalTable
+from tallyhouse.sources import generator
+from tallyhouse.sources.dataset import stream_parquet
+from tallyhouse.sources.topic import FileTopic, KafkaTopic, Topic
+from tallyhouse.sources.warehouse import scan_table
+from tallyhouse.streaming import installs as live_installs
+from tallyhouse.streaming import landing, monitoring, visitors
+from tallyhouse.streaming import traffic as live_traffic
+from tallyhouse.streaming.closing_hours import ALLOWED_LATENESS, ClosingHours
+from tallyhouse.streaming.runtime import DEFAULT_INTERVAL, EventFeed, StreamOptions, start_append
+
+# The database password comes from the environment, which keeps it out of process listings.
+PASSWORD_VARIABLE = "TALLYHOUSE_JDBC_PASSWORD"
+
+# Jobs that need nothing but a stream of events and the name of their table.
+LIVE_TABLES = {
+    "sliding-traffic": live_traffic.start_sliding_traffic,
+    "estimated-traffic": live_traffic.start_estimated_traffic,
+    "top-items": live_traffic.start_top_items,
+    "profiles": visitors.start_user_profiles,
+    "sessions": visitors.start_sessions,
+    "carts": visitors.start_cart_matching,
+    "distinct-events": landing.start_deduplicated_landing,
+}
+
+Command = Callable[[SparkSession, Namespace], None]
+AddArguments = Callable[[ArgumentParser], object]
+
+_COMMANDS: dict[Command, Sequence[AddArguments]] = {}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the sub-command in ``argv``, in a session with the Hive metastore unless given one."""
+    args = build_parser().parse_args(argv)
+    needs_metastore = args.run not in (plan, word_count)
+    args.run(spark or build_session(f"tallyhouse {args.name}", metastore=needs_metastore), args)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all sub-commands."""
+    parser = ArgumentParser(prog="tallyhouse", description="Shop traffic and install jobs.")
+    commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
+    for run, arguments in _COMMANDS.items():
+        name = run.__name__.replace("_", "-")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        for add in arguments:
+            add(sub)
+    return parser
+
+
+def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All functions of :mod:`tallyhouse.plans` that take a session and a data folder, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, member in vars(importlib.import_module(entry.name)).items():
+            is_own = inspect.isfunction(member) and member.__module__ == entry.name
+            if is_own and not name.startswith("_"):
+                if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+                    found[name] = member
+    return found
+
+
+def _command(*arguments: AddArguments) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[run] = arguments
+        return run
+
+    return register
+
+
+def _option(flag: str, meaning: str, **settings) -> AddArguments:
+    return lambda parser: parser.add_argument(flag, help=meaning, **settings)
+
+
+def _required(flag: str, meaning: str, **settings) -> AddArguments:
+    return _option(flag, meaning, required=True, **settings)
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _field(text: str) -> generator.RandomField:
+    name, kind, low, high = text.split(":")
+    return generator.RandomField(name, kind, float(low), float(high))
+
+
+_SOURCE = _required("--source", "catalog table to read, as database.table")
+_TABLE = _required("--table", "table to write")
+_BUCKETS = _option("--buckets", "partitions of the target", type=int, default=DEFAULT_BUCKETS)
+_MAX_READERS = _option("--max-readers", "cap on the tasks that read the source at once", type=int)
+
+
+def _topic_arguments(parser: ArgumentParser) -> None:
+    kind = parser.add_mutually_exclusive_group(required=True)
+    kind.add_argument("--topic", help="Kafka topic to read")
+    kind.add_argument("--topic-folder", help="Parquet archive of a topic to read")
+    parser.add_argument("--servers", default="localhost:9092", help="Kafka bootstrap servers")
+    parser.add_argument("--partition-count", type=int, help="partitions of the Kafka topic")
+    parser.add_argument(
+        "--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE"
+    )
+    parser.add_argument("--files-per-batch", type=int, help="most archive files in one batch")
+
+
+def _stream_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder that a restart resumes from")
+    parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between commits")
+    parser.add_argument("--drain", action="store_true", help="stop after the present backlog")
+
+
+def _feed_arguments(parser: ArgumentParser) -> None:
+    _TABLE(parser)
+    _topic_arguments(parser)
+    _stream_arguments(parser)
+    parser.add_argument("--quarantine", help="table for malformed messages (<table>_quarantine)")
+    parser.add_argument("--strict", action="store_true", help="fail on a malformed message")
+    parser.add_argument("--start-time", type=_instant, help="ISO time at which a first run starts")
+
+
+def _jdbc_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", required=True, help="database that holds the table")
+    parser.add_argument("--jdbc-user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    parser.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per insert batch")
+
+
+def _traffic_arguments(parser: ArgumentParser) -> None:
+    extra = parser.add_mutually_exclusive_group()
+    extra.add_argument("--history", help="Parquet events from before the topic to start from")
+    extra.add_argument("--lag-table", help="table that logs the job's lag after each batch")
+
+
+def _topic(args: Namespace) -> Topic:
+    if args.topic_folder:
+        return FileTopic(args.topic_folder, args.files_per_batch)
+    options = dict(args.kafka_option)
+    return KafkaTopic(args.servers, args.topic, partition_count=args.partition_count, options=options)
+
+
+def _feed(args: Namespace) -> EventFeed:
+    quarantine = args.quarantine or f"{args.table}_quarantine"
+    return EventFeed(_topic(args), quarantine, args.strict, args.start_time)
+
+
+def _options(args: Namespace) -> StreamOptions:
+    return StreamOptions(args.checkpoint, args.interval, args.drain)
+
+
+def _relational(args: Namespace, keys: Sequence[str]) -> RelationalTable:
+    login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    database = Database(args.jdbc_url, {name: text for name, text in login.items() if text})
+    return RelationalTable(database, args.table, schemas.TRAFFIC, keys, args.batch_size)
+
+
+def _serve_traffic(spark: SparkSession, args: Namespace, sink: live_traffic.TrafficSink) -> None:
+    feed, options = _feed(args), _options(args)
+    if args.lag_table:
+        monitoring.serve_traffic_with_lag(spark, feed, sink, args.lag_table, options).wait()
+        return
+    history = stream_parquet(spark, args.history, schemas.EVENT) if args.history else None
+    live_traffic.serve_hourly_traffic(spark, feed, sink, options, history).wait()
+
+
+@_command(_feed_arguments, _jdbc_arguments, _traffic_arguments)
+def traffic_to_database(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly page views and unique visitors current in a relational table."""
+    _serve_traffic(spark, args, _relational(args, ["dt"]))
+
+
+@_command(_feed_arguments, _traffic_arguments)
+def traffic_to_table(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly page views and unique visitors current in a warehouse table."""
+    _serve_traffic(spark, args, live_traffic.hourly_table(args.table))
+
+
+@_command(
+    _feed_arguments,
+    _option("--lateness", "minutes that an hour stays open", type=_minutes, default=ALLOWED_LATENESS),
+)
+def closing_traffic(spark: SparkSession, args: Namespace) -> None:
+    """Count hourly traffic with hours that close, and set aside events that come later."""
+    ClosingHours(args.table, args.lateness).start(spark, _feed(args), _options(args)).wait()
+
+
+@_command(_feed_arguments)
+def traffic_changelog(spark: SparkSession, args: Namespace) -> None:
+    """Log every revision of the hourly totals."""
+    monitoring.serve_traffic_changelog(spark, _feed(args), args.table, _options(args)).wait()
+
+
+@_command(_feed_arguments, _required("--installs", "catalog table of installs"))
+def audience_traffic(spark: SparkSession, args: Namespace) -> None:
+    """Split live hourly traffic by whether the visitor recently installed an app."""
+    known = scan_table(spark, args.installs, schemas.INSTALL)
+
+    def consume(events: DataFrame, options: StreamOptions):
+        return live_installs.start_audience_traffic(events, known, args.table, options)
+
+    _feed(args).start(spark, _options(args), consume).wait()
+
+
+@_command(_option("kind", "the table to keep", choices=list(LIVE_TABLES)), _feed_arguments)
+def live_table(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of sessions, profiles, carts, top items or the like current."""
+
+    def consume(events: DataFrame, options: StreamOptions):
+        return LIVE_TABLES[args.kind](events, args.table, options)
+
+    _feed(args).start(spark, _options(args), consume).wait()
+
+
+@_command(_TABLE, _topic_arguments, _stream_arguments)
+def archive_topic(spark: SparkSession, args: Namespace) -> None:
+    """Copy every message of a topic, unchanged, into a warehouse table."""
+    landing.archive_topic(spark, _topic(args), args.table, _options(args)).wait()
+
+
+@_command(_feed_arguments)
+def land_labels(spark: SparkSession, args: Namespace) -> None:
+    """Append an hour-labelled row per event; under a new checkpoint the table is dropped first."""
+    landing.land_hour_labels(spark, _feed(args), args.table, _options(args)).wait()
+
+
+@_command(
+    _feed_arguments,
+    _option("--commit-delay", "publish an hour this many minutes after its start", type=_minutes),
+)
+def land_events(spark: SparkSession, args: Namespace) -> None:
+    """Land decoded events in a table partitioned by date and hour."""
+    landing.land_events(spark, _feed(args), args.table, _options(args), args.commit_delay).wait()
+
+
+@_command(
+    _feed_arguments,
+    _required("--events-table", "table for the landed events"),
+    _required("--totals-table", "table for the hourly totals"),
+)
+def topic_to_wide(spark: SparkSession, args: Namespace) -> None:
+    """Land the topic's backlog, total it by hour and load the totals into a wide-column table."""
+    target = traffic.wide_traffic_table(args.table)
+    traffic.topic_to_wide_table(
+        spark, _feed(args), args.events_table, args.totals_table, target, args.checkpoint
+    )
+
+
+@_command(_SOURCE, _TABLE, _BUCKETS, _MAX_READERS)
+def load_installs(spark: SparkSession, args: Namespace) -> None:
+    """Upsert install times into a wide-column table under the hash of their identity."""
+    target = installs.install_table(args.table, args.buckets)
+    installs.load_installs(spark, args.source, target, args.max_readers)
+
+
+@_command(_SOURCE, _TABLE, _BUCKETS, _MAX_READERS)
+def load_installs_wide(spark: SparkSession, args: Namespace) -> None:
+    """Upsert install times together with their upstream identifiers."""
+    target = installs.wide_install_table(args.table, args.buckets)
+    installs.load_installs_with_ids(spark, args.source, target, args.max_readers)
+
+
+@_command(_SOURCE, _TABLE, _BUCKETS)
+def load_earliest_installs(spark: SparkSession, args: Namespace) -> None:
+    """Keep each identity's earliest plausible install time."""
+    target = installs.earliest_install_table(args.table, args.buckets)
+    installs.load_earliest_installs(spark, args.source, target)
+
+
+@_command(_SOURCE, _TABLE, _option("--rows", "rows to load", type=int, default=installs.TRIAL_ROWS))
+def load_trial(spark: SparkSession, args: Namespace) -> None:
+    """Try out a wide-column target with the first few installs."""
+    installs.load_trial(spark, args.source, installs.trial_table(args.table), args.rows)
+
+
+@_command(_required("--folder", "where Parquet files of installs arrive"), _TABLE, _stream_arguments)
+def stream_installs(spark: SparkSession, args: Namespace) -> None:
+    """Keep the keyed install table current from install rows that arrive in any order."""
+    rows = stream_parquet(spark, args.folder, schemas.INSTALL)
+    live_installs.start_install_load(rows, args.table, _options(args)).wait()
+
+
+@_command(_SOURCE, _TABLE, _required("--quarantine", "table for the rejected rows"))
+def validate_installs(spark: SparkSession, args: Namespace) -> None:
+    """Split installs into those fit for a keyed load and a quarantine."""
+    installs.validate_installs(spark, args.source, args.table, args.quarantine)
+
+
+@_command(
+    _SOURCE,
+    _TABLE,
+    _BUCKETS,
+    _required("--mapping", "table for the map from old to new keys"),
+    _option("--separator", "text between the identity fields", default="|"),
+)
+def migrate_keys(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the install table under row keys that keep field boundaries."""
+    target = installs.install_table(args.table, args.buckets)
+    installs.migrate_row_keys(spark, args.source, target, args.mapping, args.separator)
+
+
+@_command(
+    _SOURCE,
+    _required("--output", "new folder for the cell files"),
+    _option("--null-marker", "text stored for a null string", default=NULL_MARKER),
+    _option("--split-points", "row keys at which the store's regions begin", nargs="+"),
+)
+def export_cells(spark: SparkSession, args: Namespace) -> None:
+    """Export installs as sorted byte cells for a bulk load."""
+    rows = scan_table(spark, args.source, schemas.INSTALL_WITH_IDS)
+    cell_store.export_cells(rows, args.output, args.null_marker, args.split_points)
+
+
+@_command(_SOURCE, _TABLE)
+def load_wide_traffic(spark: SparkSession, args: Namespace) -> None:
+    """Upsert hourly figures into a wide-column table; keyless rows go to <table>_unkeyed."""
+    target = traffic.wide_traffic_table(args.table)
+    traffic.load_wide_traffic(spark, args.source, target, f"{args.table}_unkeyed")
+
+
+@_command(
+    _SOURCE, _TABLE, _jdbc_arguments, _option("--keys", "key columns", nargs="+", default=["dt"])
+)
+def upsert_traffic(spark: SparkSession, args: Namespace) -> None:
+    """Upsert hourly figures into a relational table; keyless rows go to <source>_unkeyed."""
+    revisions = scan_table(spark, args.source, schemas.TRAFFIC_REVISION)
+    traffic.upsert_revisions(revisions, _relational(args, args.keys), f"{args.source}_unkeyed")
+
+
+@_command(_SOURCE, _TABLE, _jdbc_arguments)
+def append_traffic(spark: SparkSession, args: Namespace) -> None:
+    """Append hourly figures to a relational table that has no key."""
+    _relational(args, []).create(spark).append(scan_table(spark, args.source, schemas.TRAFFIC))
+
+
+@_command(_topic_arguments, _required("--history", "catalog table of earlier events"), _TABLE)
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recount the hours that a topic's events touch and repair the warehouse traffic table."""
+    history = scan_table(spark, args.history, schemas.EVENT)
+    arrived = decode_events(_topic(args).read(spark))
+    traffic.backfill_hours(arrived, history, live_traffic.hourly_table(args.table))
+
+
+@_command(_SOURCE, _TABLE)
+def extract_purchases(spark: SparkSession, args: Namespace) -> None:
+    """Drop a table and rebuild it as the purchases of known users."""
+    warehouse.extract_purchases(scan_table(spark, args.source, schemas.EVENT), args.table)
+
+
+@_command(
+    _TABLE, _option("--file-bytes", "size to aim at", type=int, default=warehouse.TARGET_FILE_BYTES)
+)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a partitioned table."""
+    warehouse.compact_table(spark, args.table, args.file_bytes)
+
+
+@_command(_required("--input", "text files"), _required("--output", "new folder for the counts"))
+def word_count(spark: SparkSession, args: Namespace) -> None:
+    """Count the words in text files."""
+    words.count_words(spark, args.input, args.output)
+
+
+def _generator_arguments(parser: ArgumentParser) -> None:
+    _TABLE(parser)
+    parser.add_argument("--seed", type=int, default=0, help="the same seed gives the same rows")
+    parser.add_argument(
+        "--fields", type=_field, nargs="+", default=generator.COST_FIELDS, metavar="NAME:TYPE:LOW:HIGH"
+    )
+
+
+@_command(_generator_arguments, _required("--rows", "rows to generate", type=int))
+def generate_table(spark: SparkSession, args: Namespace) -> None:
+    """Write repeatable random rows to a new table."""
+    generator.random_table(spark, args.rows, args.fields, args.seed).write.saveAsTable(args.table)
+
+
+@_command(
+    _generator_arguments,
+    _stream_arguments,
+    _option("--rate", "rows per second", type=int, default=generator.ROWS_PER_SECOND),
+)
+def generate_stream(spark: SparkSession, args: Namespace) -> None:
+    """Append repeatable random rows to a table at a steady rate."""
+    rows = generator.random_stream(spark, args.rate, args.fields, args.seed)
+    start_append(rows, args.table, generator.columns_of(args.fields), _options(args)).wait()
+
+
+class _ListPlans(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        for name, function in sorted(find_plans().items()):
+            print(f"{name:30}{function.__doc__}")
+        parser.exit()
+
+
+@_command(
+    lambda parser: parser.add_argument("plan", choices=sorted(find_plans()), metavar="PLAN"),
+    _required("--data-dir", "folder of <table>.parquet inputs"),
+    _option("--output", "new folder for the result; without it the first rows are shown"),
+    _option("--list", "show all plans and exit", action=_ListPlans, nargs=0),
+)
+def plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a report, model or job over a folder of Parquet tables."""
+    result = find_plans()[args.plan](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)

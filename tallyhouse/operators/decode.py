@@ -1,13 +1,18 @@
 """Turn topic messages into events, and explain the messages that are not events.
 
-An event is a payload that is exactly one standard JSON object in valid UTF-8. ``from_json`` alone
-is more lenient: it stops after the first value and ignores whatever follows. So the payload is
-parsed as the first element of an array whose second element is a secret token. The token comes
-back in second place only if the payload was one complete value.
+An event is a payload that is exactly one standard JSON object in valid UTF-8.
+
+Most payloads are *plain*: just the declared fields, in order, as simple ASCII strings or null. One
+pattern recognises them and their values are cut out, several times faster than a parser would be.
+
+The others go through ``from_json``. That alone is too lenient, as it stops after the first value
+and ignores whatever follows. So the payload is parsed as the first element of an array whose second
+element is a secret token, which comes back in second place only after one complete value.
 """
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Sequence
 
@@ -27,6 +32,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# Printable ASCII without quote and backslash; a list of characters matches faster than ranges.
+_PLAIN_CHARACTERS = "".join(re.escape(chr(code)) for code in range(32, 127) if code not in b'"\\')
 # Group 1 is the text up to the next number outside a string; group 2 is that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
@@ -40,8 +47,10 @@ def decode_events(
     compact JSON text. Other messages are left out; with ``strict`` they fail the job, except for
     those without a payload. Works on tables and on streams.
     """
-    parsed = _with_parsed(messages, fields)
-    record = F.when(_is_event(fields), F.array(_exact_fields(fields)))
+    parsed = F.filter(F.array(_parse_record(fields)), lambda result: _is_event(result, fields))
+    records = F.transform(parsed, lambda result: _exact_fields(result[_TOKEN][0], fields))
+    # A plain payload yields one null record, another event its record, and the rest nothing.
+    outcome = F.when(_is_plain(fields), F.array(F.lit(None)))
     if strict:
         complaint = F.format_string(
             "malformed message (%s) at offset %d of partition %d",
@@ -49,13 +58,16 @@ def decode_events(
             "msg_offset",
             "partition_id",
         )
-        record = record.when(F.length("payload") > 0, F.raise_error(complaint))
+        is_malformed = (F.length("payload") > 0) & (F.size(parsed) == 0)
+        outcome = outcome.when(is_malformed, F.raise_error(complaint))
+    record = F.col("record")
+    values = (
+        F.when(record.isNull(), _plain_value(name)).otherwise(record[name]).alias(name)
+        for name in fields
+    )
     # A generator drops the other messages; a filter would be pushed down and parse them again.
-    return parsed.select(
-        "partition_id",
-        "msg_offset",
-        F.inline(record),
-        F.timestamp_millis(F.unix_millis("ts")).alias("ts"),
+    return messages.withColumn("record", F.explode(outcome.otherwise(records))).select(
+        "partition_id", "msg_offset", *values, F.timestamp_millis(F.unix_millis("ts")).alias("ts")
     )
 
 
@@ -64,16 +76,12 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
     The reason is ``no_payload``, ``bad_encoding``, ``bad_json`` or ``not_object``.
     """
-    fields = EVENT_FIELDS[:1]
-    reason = F.when(~_is_event(fields), F.array(_reason()))
-    return _with_parsed(messages, fields).select(
-        "partition_id",
-        "msg_offset",
-        "ts",
-        F.explode(reason).alias("reason"),
-        "topic",
-        "msg_key",
-        "payload",
+    reason = F.when(~_is_event(F.col("parsed"), EVENT_FIELDS), F.array(_reason()))
+    return (
+        messages.where(~_is_plain(EVENT_FIELDS))
+        .withColumn("parsed", _parse_record(EVENT_FIELDS))
+        .withColumn("reason", F.explode(reason))
+        .select("partition_id", "msg_offset", "ts", "reason", "topic", "msg_key", "payload")
     )
 
 
@@ -81,6 +89,16 @@ def _text() -> Column:
     return F.col("payload").cast("string")
 
 
+def _is_plain(fields: Sequence[str]) -> Column:
+    members = (f'"{re.escape(name)}":(?: ?"[{_PLAIN_CHARACTERS}]*+"|null)' for name in fields)
+    return _text().rlike(r"\A\{" + ", ?".join(members) + r"\}\n?\z").eqNullSafe(True)
+
+
+def _plain_value(name: str) -> Column:
+    value = F.regexp_extract(_text(), f'"{re.escape(name)}": ?"([^"]*)', 1)
+    return F.when(~_text().contains(f'"{name}":null'), value)
+
+
 def _record_type(fields: Sequence[str]) -> str:
     return "STRUCT<" + ", ".join(f"`{name}`: STRING" for name in fields) + ">"
 
@@ -91,30 +109,27 @@ def _parse_before(closing: str, element_type: str) -> Column:
     return F.from_json(framed, f"{_TOKEN} ARRAY<{element_type}>, damage STRING", _STANDARD_JSON)
 
 
-def _with_parsed(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    closing = f'{{"{fields[0]}":"{_TOKEN}"}}'
-    return messages.withColumn("parsed", _parse_before(closing, _record_type(fields)))
+def _parse_record(fields: Sequence[str]) -> Column:
+    return _parse_before(f'{{"{fields[0]}":"{_TOKEN}"}}', _record_type(fields))
 
 
-def _is_event(fields: Sequence[str]) -> Column:
-    values = F.col("parsed")[_TOKEN]
+def _is_event(parsed: Column, fields: Sequence[str]) -> Column:
     return (
-        F.col("parsed.damage").isNull()
-        & F.get(values, 0).isNotNull()
-        & F.get(values, 1)[fields[0]].eqNullSafe(_TOKEN)
+        parsed["damage"].isNull()
+        & F.get(parsed[_TOKEN], 0).isNotNull()
+        & F.get(parsed[_TOKEN], 1)[fields[0]].eqNullSafe(_TOKEN)
         & F.is_valid_utf8(_text())
     )
 
 
-def _exact_fields(fields: Sequence[str]) -> Column:
-    """The parsed fields, with numbers spelled as the producer wrote them.
+def _exact_fields(record: Column, fields: Sequence[str]) -> Column:
+    """A parsed record, with numbers spelled as the producer wrote them.
 
     The parser respells fractions, exponents and -0, and can lose digits doing so. The few
     messages that may hold one are parsed again with their numbers wrapped in marked strings.
     """
-    record = F.get(F.col("parsed")[_TOKEN], 0)
     values = F.concat_ws("", *(record[name] for name in fields))
-    respelled = values.contains(".") | values.contains("Infinity") | _text().contains("-0")
+    respelled = values.contains(".") | values.contains("Infinity") | _text().rlike(r"-0(?!\d)")
     wrapped = F.regexp_replace(_text(), _NEXT_NUMBER, f'$1"{_TOKEN}$2{_TOKEN}"')
     marked = F.from_json(wrapped, _record_type(fields))
     mark = f'"{_TOKEN}|{_TOKEN}"?'

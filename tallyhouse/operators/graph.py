@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import SALT, Salting, with_group_total
+from tallyhouse.operators.skew import Salting, with_group_total
 from tallyhouse.scratch import cached, materialize
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import overridden, shuffle_partitions
 
 STEPS_PER_SAVE = 10
 
@@ -69,18 +69,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     therefore proportional to the solution of ``mass = 1 + damping * inflow(mass)``, and a step
     towards that needs no total over all nodes.
     """
+    spark = edges.sparkSession
     edges = materialize(edges, "edges")
     nodes = materialize(_node_weights(edges), "nodes")
     salting = Salting.measure(edges.select(F.col("src").alias("node")), ["node"])
-    tasks = shuffle_partitions(edges.sparkSession)
-    moves = salting.scatter(_moves(edges, nodes, salting)).repartition(tasks, "node", SALT)
+    tasks = shuffle_partitions(spark)
+    moves = salting.scatter(_moves(edges, nodes, salting)).repartition(tasks, *salting.join_keys)
 
     masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
-    with cached(moves):
+    # The edges stay in place and only masses move; planning anew after each step gains nothing.
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}), cached(moves):
         while True:
-            for _ in range(STEPS_PER_SAVE):
-                masses = _spread(masses, moves, salting, damping)
-            masses = materialize(masses, "masses")
+            masses = materialize(_spread(masses, moves, salting, damping), "masses")
             size, total, moved, stranded = masses.agg(
                 F.count("*"),
                 F.sum("mass"),
@@ -121,13 +121,14 @@ def _moves(edges: DataFrame, nodes: DataFrame, salting: Salting) -> DataFrame:
 
 
 def _spread(masses: DataFrame, moves: DataFrame, salting: Salting, damping: float) -> DataFrame:
-    sources = salting.replicate(masses.select("node", "mass")).hint("shuffle_hash")
-    return (
-        moves.join(sources, ["node", SALT])
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            (1 + damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"),
-            F.max(F.when(F.col("dead_end").isNotNull(), F.col("mass"))).alias("before"),
-            F.max("dead_end").alias("dead_end"),
-        )
+    """Each node's ``mass`` some steps later, and its mass ``before`` the last of them."""
+    figures = (
+        (1 + damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"),
+        F.max(F.when(F.col("dead_end").isNotNull(), F.col("mass"))).alias("before"),
+        F.max("dead_end").alias("dead_end"),
     )
+    target = F.col("dst").alias("node")
+    for _ in range(STEPS_PER_SAVE):
+        sources = salting.replicate(masses.select("node", "mass")).hint("shuffle_hash")
+        masses = moves.join(sources, salting.join_keys).groupBy(target).agg(*figures)
+    return masses

@@ -29,14 +29,14 @@ def distinct_sketch(column: str, log_size: int = SKETCH_LOG_SIZE) -> Column:
 def frequent_values(
     rows: DataFrame, columns: Sequence[str], share: float, error: float
 ) -> DataFrame:
-    """The non-null values of each text column that fill at least ``share`` of the rows.
+    """The non-null values of each column that fill at least ``share`` of the rows.
 
-    ``count_estimate`` is off by at most ``error`` times the row count, and no value below
-    ``share - error`` is reported. Takes one pass, in memory that depends on ``error`` alone.
+    Returns ``column_name``, ``key_value``, ``count_estimate`` and its ``share``, which is off by at
+    most ``error``; no value below ``share - error`` is reported. The columns must be of one type.
+    Takes one pass, in memory that depends on ``error`` alone.
     """
     # A summary of n counters is off by at most 3.5 / n of the rows; this keeps it to error / 2.
     counters = int(7 / error)
-    threshold = share - error / 2
     values = rows.unpivot([], list(columns), "column_name", "key_value")
     parts = (
         values.withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
@@ -53,8 +53,8 @@ def frequent_values(
     most = min(int(1 / (share - error)) + 2, counters)
     leaders = F.inline(F.expr(f"approx_top_k_estimate(summary, {most})"))
     found = merged.select("column_name", "rows", leaders.alias("key_value", "count_estimate"))
-    frequent = F.col("count_estimate") >= threshold * F.col("rows")
-    return found.where(F.col("key_value").isNotNull() & frequent).drop("rows")
+    found = found.withColumn("share", F.col("count_estimate") / F.col("rows")).drop("rows")
+    return found.where(F.col("key_value").isNotNull() & (F.col("share") >= share - error / 2))
 
 
 def write_membership_filter(rows: DataFrame, key: str, path: str) -> None:

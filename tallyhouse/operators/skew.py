@@ -7,18 +7,20 @@ cases here. So the hot keys are salted explicitly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import shuffle_partitions
 
 SALT = "_salt"
 
-# Bounds on the summary that finds hot keys, and on the copies made of a hot key's partner rows.
-MAX_HOT_KEYS = 1000
+# These bound the number of hot keys, and the copies made of a hot key's partner rows.
+MIN_HOT_SHARE = 0.001
 MAX_SALTS = 1024
 
 
@@ -34,21 +36,31 @@ class Salting:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the keys that hold more than half of one task's fair share of ``rows``.
 
-        Takes one pass over the key columns in bounded memory, without a shuffle of rows. Some
-        ordinary keys may be taken for hot ones, which costs a few copies and changes no result.
+        Takes one pass over the key columns in bounded memory and shuffles only summaries.
         """
         tasks = shuffle_partitions(rows.sparkSession)
+        share = max(0.5 / tasks, MIN_HOT_SHARE)
         hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-        hot = hashes.freqItems(["hash"], 1 / min(2 * tasks, MAX_HOT_KEYS)).first()[0]
-        return cls(tuple(keys), tuple(sorted(hot)), min(4 * tasks, MAX_SALTS))
+        hot = frequent_values(hashes, ["hash"], share, share / 2).collect()
+        salts = math.ceil(8 * tasks * max((key.share for key in hot), default=0))
+        return cls(tuple(keys), tuple(sorted(key.key_value for key in hot)), min(salts, MAX_SALTS))
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which scattered rows meet replicated ones."""
+        return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts; a retried task picks the same one."""
+        if not self.hot_hashes:
+            return rows
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.salts)
         return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Copy each row of a hot key once for every salt."""
+        if not self.hot_hashes:
+            return partners
         last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
         return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
@@ -58,7 +70,7 @@ class Salting:
         """Join on the keys and ``also_on``. ``partners`` should have few rows per join key."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat unmatched partner rows")
-        on = [*self.keys, *also_on, SALT]
+        on = [*self.join_keys, *also_on]
         return self.scatter(rows).join(self.replicate(partners), on, how).drop(SALT)
 
     def _is_hot(self) -> Column:

@@ -23,7 +23,8 @@ def uv_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, items and categories that each fill at least 0.5% of the event log."""
     events = read_table(spark, data_dir, "user_log")
-    return frequent_values(events, ["user_id", "item_id", "category_id"], share=0.005, error=0.001)
+    columns = ["user_id", "item_id", "category_id"]
+    return frequent_values(events, columns, share=0.005, error=0.001).drop("share")
 
 
 def visit_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

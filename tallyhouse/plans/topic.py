@@ -104,6 +104,6 @@ FROM hours"""
 
 def partitions_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hourly partitions may be committed, a minute after their start and after their end."""
-    events = decode_events(behavior_topic(data_dir).read(spark), ["user_id"])
+    events = decode_events(behavior_topic(data_dir).read(spark))
     delays = {"ready": COMMIT_DELAY, "ready_after_hour": COMMIT_DELAY_AFTER_HOUR}
     return topic.partition_readiness(events, delays)

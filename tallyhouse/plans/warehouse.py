@@ -15,8 +15,6 @@ from tallyhouse.sources.warehouse import register_event_view, scan_table
 from tallyhouse.streaming.landing import hour_labelled_rows
 from tallyhouse.streaming.runtime import start_append
 
-GENERATED_COLUMNS = "row_no BIGINT, user_id INT, cost DOUBLE"
-
 CATALOG_SCAN_SQL = "SELECT * FROM app_installs"
 
 
@@ -78,5 +76,5 @@ def generate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     if not size:
         return generator.random_table(spark, size)
     stream = generator.random_batches(spark, size)
-    start_append(stream, work.table("generated"), GENERATED_COLUMNS, work.drain()).wait()
+    start_append(stream, work.table("generated"), generator.columns_of(), work.drain()).wait()
     return catalog.current_rows(spark, work.table("generated"))

@@ -43,6 +43,11 @@ class RandomField:
 COST_FIELDS = (RandomField("user_id", "int", 1, 10), RandomField("cost", "double", 1, 100))
 
 
+def columns_of(fields: Sequence[RandomField] = COST_FIELDS) -> str:
+    """The columns of the generated rows, for declaring a table."""
+    return ", ".join(["row_no bigint", *(f"`{field.name}` {field.kind}" for field in fields)])
+
+
 def random_table(
     spark: SparkSession, rows: int, fields: Sequence[RandomField] = COST_FIELDS, seed: int = 0
 ) -> DataFrame:
