@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+PARALLEL_REQUESTS = 8
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,18 +42,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files under ``folder``."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Write an empty marker file, or give an existing marker a new modification time."""
     system, location = _locate(spark, path)
     system.create(location, True).close()
 
 
+def touch_all(spark: SparkSession, paths: Iterable[str]) -> None:
+    """:func:`touch` many markers, several at a time, as each is a round trip to the storage."""
+    with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+        list(pool.map(lambda path: touch(spark, path), paths))
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a marker file a new name in one step."""
     system, location = _locate(spark, path)

@@ -24,6 +24,11 @@ def micros(time: timedelta | datetime) -> int:
     return span // timedelta(microseconds=1)
 
 
+def shifted(ts: Column, by: timedelta) -> Column:
+    """``ts`` moved by elapsed time, whatever the session's clock changes."""
+    return F.timestamp_micros(F.unix_micros(ts) + micros(by))
+
+
 def period_number(ts: Column | str, length: timedelta) -> Column:
     """The number of whole periods of the given length between 1970 and ``ts``."""
     return floor_div(F.unix_micros(ts), micros(length))

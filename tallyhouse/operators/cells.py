@@ -62,6 +62,35 @@ def scan_family(
     return wanted.groupBy("row_key").agg(*latest_values(family, fields, null_marker))
 
 
+def cell_census(
+    versions: DataFrame, family: str, fields: str, null_marker: str = NULL_MARKER
+) -> DataFrame:
+    """Per family and qualifier: its ``cells``, their ``versions`` and the bytes that they take.
+
+    For the declared ``fields``, ``unreadable`` counts the cells whose latest bytes are neither a
+    value nor the stored form of null; a scan shows them as null. It is null for other qualifiers.
+    """
+    value, size = F.col("cell_value"), F.length("cell_value")
+    is_unreadable = F.lit(None).cast("boolean")
+    for field in StructType.fromDDL(fields):
+        is_cell = (F.col("col_family") == family) & (F.col("qualifier") == field.name)
+        decoded = from_cell_bytes(value, field.dataType, null_marker)
+        is_lost = to_cell_bytes(decoded, field.dataType, null_marker) != value
+        is_unreadable = F.when(is_cell, is_lost).otherwise(is_unreadable)
+    sums = (F.sum(name).alias(name) for name in ("versions", "bytes", "live_bytes", "unreadable"))
+    return (
+        versions.groupBy(*CELL_KEY)
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum(size).alias("bytes"),
+            F.max_by(size, "written_at").alias("live_bytes"),
+            F.max_by(is_unreadable.cast("int"), "written_at").alias("unreadable"),
+        )
+        .groupBy("col_family", "qualifier")
+        .agg(F.count("*").alias("cells"), *sums)
+    )
+
+
 def flatten_families(wide_rows: DataFrame) -> DataFrame:
     """The key followed by the fields of all families as plain columns."""
     key, *families = wide_rows.columns

@@ -47,7 +47,7 @@ def decode_events(
     compact JSON text. Other messages are left out; with ``strict`` they fail the job, except for
     those without a payload. Works on tables and on streams.
     """
-    parsed = F.filter(F.array(_parse_record(fields)), lambda result: _is_event(result, fields))
+    parsed = _parsed_event(fields)
     records = F.transform(parsed, lambda result: _exact_fields(result[_TOKEN][0], fields))
     # A plain payload yields one null record, another event its record, and the rest nothing.
     outcome = F.when(_is_plain(fields), F.array(F.lit(None)))
@@ -76,15 +76,22 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
     The reason is ``no_payload``, ``bad_encoding``, ``bad_json`` or ``not_object``.
     """
-    reason = F.when(~_is_event(F.col("parsed"), EVENT_FIELDS), F.array(_reason()))
+    reason = F.when(F.size(_parsed_event(EVENT_FIELDS)) == 0, F.array(_reason()))
     return (
         messages.where(~_is_plain(EVENT_FIELDS))
-        .withColumn("parsed", _parse_record(EVENT_FIELDS))
         .withColumn("reason", F.explode(reason))
         .select("partition_id", "msg_offset", "ts", "reason", "topic", "msg_key", "payload")
     )
 
 
+def event_field_names(messages: DataFrame) -> DataFrame:
+    """One row per event and distinct top-level ``field`` name, with the event's record time."""
+    names = F.array_distinct(F.json_object_keys(_text()))
+    is_event = F.size(_parsed_event(EVENT_FIELDS)) > 0
+    fields = F.when(_is_plain(EVENT_FIELDS), F.lit(list(EVENT_FIELDS))).when(is_event, names)
+    return messages.select(F.explode(fields).alias("field"), "ts")
+
+
 def _text() -> Column:
     return F.col("payload").cast("string")
 
@@ -95,8 +102,9 @@ def _is_plain(fields: Sequence[str]) -> Column:
 
 
 def _plain_value(name: str) -> Column:
-    value = F.regexp_extract(_text(), f'"{re.escape(name)}": ?"([^"]*)', 1)
-    return F.when(~_text().contains(f'"{name}":null'), value)
+    rest = F.substring_index(_text(), f'"{name}":', -1)
+    first_string = F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
+    return F.when(~rest.startswith("null"), first_string)
 
 
 def _record_type(fields: Sequence[str]) -> str:
@@ -109,17 +117,19 @@ def _parse_before(closing: str, element_type: str) -> Column:
     return F.from_json(framed, f"{_TOKEN} ARRAY<{element_type}>, damage STRING", _STANDARD_JSON)
 
 
-def _parse_record(fields: Sequence[str]) -> Column:
-    return _parse_before(f'{{"{fields[0]}":"{_TOKEN}"}}', _record_type(fields))
+def _parsed_event(fields: Sequence[str]) -> Column:
+    """An array that holds the parse result if the message is an event, and is empty otherwise."""
 
+    def is_event(parsed: Column) -> Column:
+        return (
+            parsed["damage"].isNull()
+            & F.get(parsed[_TOKEN], 0).isNotNull()
+            & F.get(parsed[_TOKEN], 1)[fields[0]].eqNullSafe(_TOKEN)
+            & F.is_valid_utf8(_text())
+        )
 
-def _is_event(parsed: Column, fields: Sequence[str]) -> Column:
-    return (
-        parsed["damage"].isNull()
-        & F.get(parsed[_TOKEN], 0).isNotNull()
-        & F.get(parsed[_TOKEN], 1)[fields[0]].eqNullSafe(_TOKEN)
-        & F.is_valid_utf8(_text())
-    )
+    closing = f'{{"{fields[0]}":"{_TOKEN}"}}'
+    return F.filter(F.array(_parse_before(closing, _record_type(fields))), is_event)
 
 
 def _exact_fields(record: Column, fields: Sequence[str]) -> Column:

@@ -1,7 +1,8 @@
-"""Computations along each key's rows in order, without sorting a key in one task.
+"""Computations along each key's rows in order, without sorting a dominant key in one task.
 
-A key's rows are cut into slices of the ordering column. Each slice is processed alone, and only
-one summary row per slice passes through a window over the whole key.
+Such a key's rows are cut into *slices* of the ordering column. Each slice is processed alone, and
+only one summary row per slice passes through a window over the whole key. The functions here take
+the slices as a column that never falls as the order rises, and is null for keys that stay whole.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import floor_div, range_number
+from tallyhouse.functions.numbers import range_number
+from tallyhouse.operators.skew import Salting
 from tallyhouse.session import shuffle_partitions
 
 MAX_SLICES = 1024
 
+_BEFORE = (Window.unboundedPreceding, -1)
+
 
 def even_slices(rows: DataFrame, column: str) -> Column:
     """Slices of about equal row count along a numeric column whose spread is not known."""
@@ -24,6 +28,14 @@ def even_slices(rows: DataFrame, column: str) -> Column:
     return range_number(F.col(column), sorted(set(bounds)))
 
 
+def hot_key_slices(rows: DataFrame, keys: Sequence[str], column: str) -> Column:
+    """:func:`even_slices` for the keys that are too large for one task; the others stay whole."""
+    salting = Salting.measure(rows, keys)
+    if not salting.hot_hashes:
+        return F.lit(None).cast("int")
+    return F.when(salting.is_hot(), even_slices(rows.where(salting.is_hot()), column))
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,14 +47,14 @@ def accumulate(
 ) -> DataFrame:
     """Add ``combine(value)`` over the key's rows before each row, null for the first, as ``name``.
 
-    ``combine`` is ``sum``, ``min`` or ``max``. ``slices`` must never fall as ``order`` rises.
+    ``combine`` is ``sum``, ``min`` or ``max``.
     """
     sliced = rows.withColumns({"_slice": slices, name: value, "_carried": F.lit(False)})
-    before = (Window.unboundedPreceding, -1)
 
-    across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
+    across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_BEFORE)
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy(*keys, "_slice")
         .agg(combine(name).alias(name))
         .withColumns({name: combine(name).over(across), "_carried": F.lit(True)})
         .where(F.col(name).isNotNull())
@@ -51,7 +63,7 @@ def accumulate(
     within = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_carried"), *order)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine(name).over(within.rowsBetween(*before)))
+        .withColumn(name, combine(name).over(within.rowsBetween(*_BEFORE)))
         .where(~F.col("_carried"))
         .drop("_slice", "_carried")
     )
@@ -63,8 +75,8 @@ def as_of_join(
     keys: Sequence[str],
     time: str,
     tolerance: int,
-    slice_width: int,
     forward: bool = False,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Match each distinct key and time of ``probes`` with the nearest candidate of that key.
 
@@ -74,30 +86,30 @@ def as_of_join(
     and other columns, which is null without one. Null keys match nothing.
 
     Both sides are reduced to one row per key and time and merged in order, so no pairs are formed.
+    The integer ``slices`` of ``time`` are measured unless they are given.
     """
-    position = F.col(time) if not forward else F.bitwise_not(time)
     details = [name for name in candidates.columns if name not in {*keys, time}]
     offers = candidates.dropna(subset=[*keys, time]).select(
         *keys, time, F.struct(time, *details).alias("match")
     )
-    points = (
-        probes.select(*keys, time)
-        .unionByName(offers, allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.min("match").alias("match"), F.bool_or(F.col("match").isNull()).alias("_probed"))
+    both = probes.select(*keys, time).unionByName(offers, allowMissingColumns=True)
+    points = both.groupBy(*keys, time).agg(
+        F.min("match").alias("match"), F.bool_or(F.col("match").isNull()).alias("_probed")
     )
+
+    position = F.col(time)
+    if slices is None:
+        slices = hot_key_slices(both, keys, time)
+    if forward:
+        position, slices = F.bitwise_not(position), F.bitwise_not(slices)
     offer = F.when(F.col("match").isNotNull(), F.struct(position.alias("position"), "match"))
-    merged = accumulate(
-        points, keys, [position], floor_div(position, slice_width), "_passed", offer
-    )
+    merged = accumulate(points, keys, [position], slices, "_passed", offer)
     nearest = F.coalesce("match", "_passed.match")
     in_reach = F.try_subtract(nearest[time], time).between(-tolerance, tolerance)
     return merged.where("_probed").select(*keys, time, F.when(in_reach, nearest).alias("match"))
 
 
-def value_history(
-    writes: DataFrame, key: str, order: str, value: str, slices: Column
-) -> DataFrame:
+def value_history(writes: DataFrame, key: str, order: str, value: str, slices: Column) -> DataFrame:
     """Collapse each key's consecutive writes of one value into numbered versions.
 
     ``writes`` has one row per non-null ``key`` and ``order``. Returns the key, ``version_no``, the
@@ -111,23 +123,38 @@ def value_history(
         .where(~F.col("_repeats"))
         .withColumns({"_run": F.row_number().over(within), "_next": F.lead(order).over(within)})
     )
+    seams = _seams(runs.where(F.col("_slice").isNotNull()), key, order, value)
+    place_in_slice = F.col("_run") - F.zeroifnull("_skipped")
+    return (
+        runs.join(seams, [key, "_slice"], "left")
+        .where(place_in_slice > 0)
+        .select(
+            key,
+            (F.zeroifnull("_before") + place_in_slice).alias("version_no"),
+            value,
+            F.col(order).alias(f"from_{order}"),
+            F.coalesce("_next", "_after").alias(f"to_{order}"),
+        )
+    )
 
-    # A slice's first run is no version of its own if it goes on from the slice before.
+
+def _seams(runs: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """How each slice of runs fits between its neighbours.
+
+    ``_skipped`` is 1 if its first run only goes on from the slice before, ``_before`` counts the
+    versions opened in earlier slices, and ``_after`` is the start of the first in a later one.
+    """
     across = Window.partitionBy(key).orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc("_slice"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-    goes_on = (F.row_number().over(across) > 1) & F.lag("last").over(across).eqNullSafe(
-        F.col("first")
-    )
+    backwards = Window.partitionBy(key).orderBy(F.desc("_slice"))
+    goes_on = F.lag("last").over(across).eqNullSafe(F.col("first"))
     skipped = F.col("_skipped")
     opening = F.when(skipped == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    offsets = (
+    return (
         runs.groupBy(key, "_slice")
         .agg(
             F.count("*").alias("runs"),
-            F.min_by(value, order).alias("first"),
-            F.max_by(value, order).alias("last"),
+            F.min_by(F.struct(value), order).alias("first"),
+            F.max_by(F.struct(value), order).alias("last"),
             F.min(order).alias("first_start"),
             F.min("_next").alias("second_start"),
         )
@@ -136,18 +163,7 @@ def value_history(
             key,
             "_slice",
             "_skipped",
-            F.coalesce(F.sum(F.col("runs") - skipped).over(earlier), F.lit(0)).alias("_before"),
-            F.min(opening).over(later).alias("_after"),
-        )
-    )
-    return (
-        runs.join(offsets, [key, "_slice"])
-        .where(F.col("_run") > skipped)
-        .select(
-            key,
-            (F.col("_before") + F.col("_run") - skipped).alias("version_no"),
-            value,
-            F.col(order).alias(f"from_{order}"),
-            F.coalesce("_next", "_after").alias(f"to_{order}"),
+            F.sum(F.col("runs") - skipped).over(across.rowsBetween(*_BEFORE)).alias("_before"),
+            F.min(opening).over(backwards.rowsBetween(*_BEFORE)).alias("_after"),
         )
     )

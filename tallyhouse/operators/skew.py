@@ -55,25 +55,23 @@ class Salting:
         if not self.hot_hashes:
             return rows
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.salts)
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Copy each row of a hot key once for every salt."""
         if not self.hot_hashes:
             return partners
-        last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+        last = F.when(self.is_hot(), self.salts - 1).otherwise(0)
         return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def join(
-        self, rows: DataFrame, partners: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
-    ) -> DataFrame:
-        """Join on the keys and ``also_on``. ``partners`` should have few rows per join key."""
+    def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the keys. ``partners`` should have few rows per key."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat unmatched partner rows")
-        on = [*self.join_keys, *also_on]
-        return self.scatter(rows).join(self.replicate(partners), on, how).drop(SALT)
+        return self.scatter(rows).join(self.replicate(partners), self.join_keys, how).drop(SALT)
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
         return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
 
 

@@ -4,3 +4,26 @@ Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. A pl
 does so in a workspace of its own and returns what it reads back. A ``*_SQL`` constant beside a
 plan states the same result in DuckDB's SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def find_plans() -> dict[str, Plan]:
+    """All public functions of this package that take a session and a data folder, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == entry.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                found[name] = function
+    return found

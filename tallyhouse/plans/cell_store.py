@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.jobs import cell_store
-from tallyhouse.operators.cells import as_hex, latest_cells
+from tallyhouse.operators.cells import as_hex, cell_census, latest_cells
 from tallyhouse.operators.sketches import probe_membership_filter, write_membership_filter
 from tallyhouse.plans import sql
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.reports import row_keys
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import materialize, scratch_folder
 from tallyhouse.sources.dataset import read_table
 
 STORE_RANGES = 16
@@ -50,6 +50,27 @@ def wide_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_keys.preview_store(_cells(spark, data_dir))
 
 
+STORE_CELL_AUDIT_SQL = f"""
+WITH {sql.STORE},
+latest AS (
+    SELECT col_family, qualifier, count(*) AS cells,
+           sum(octet_length(cell_value))::BIGINT AS live_bytes,
+           sum(CASE WHEN col_family <> 'family1' THEN NULL
+                    WHEN qualifier = 'first_install_time'
+                    THEN octet_length(cell_value) NOT IN (0, 8)
+                    WHEN qualifier IN ('unique_id_md5', 'unique_id')
+                    THEN try(decode(cell_value)) IS NULL END::INT)::BIGINT AS unreadable
+    FROM cells GROUP BY ALL)
+SELECT col_family, qualifier, cells, count(*) AS versions,
+       sum(octet_length(cell_value))::BIGINT AS bytes, live_bytes, unreadable
+FROM install_cells JOIN latest USING (col_family, qualifier) GROUP BY ALL"""
+
+
+def store_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the store holds: cells, old versions and values that cannot be read."""
+    return cell_census(_cells(spark, data_dir), row_keys.FAMILY, row_keys.WIDE_FIELDS)
+
+
 ROWKEY_LOOKUP_SQL = f"""
 WITH {sql.STORE},
 wanted AS (
@@ -141,5 +162,5 @@ def store_membership_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds that pre-split a new store into 16 ranges that the installs fill evenly."""
-    keys = row_keys.distinct_keys(read_table(spark, data_dir, "app_installs"))
+    keys = materialize(row_keys.distinct_keys(read_table(spark, data_dir, "app_installs")), "keys")
     return cell_store.range_sizes(keys, cell_store.choose_split_points(keys, STORE_RANGES))

@@ -9,6 +9,7 @@ from tallyhouse.jobs import traffic
 from tallyhouse.operators.cells import as_hex, to_cells
 from tallyhouse.plans import sql
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.reports.topic import delivery_audit
 from tallyhouse.sinks import catalog
 from tallyhouse.sources.dataset import stream_table
 from tallyhouse.streaming import landing
@@ -39,6 +40,23 @@ def partitioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.withColumn("partition_time", partition_time())
 
 
+LANDING_AUDIT_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT partition_id, count(*) AS messages, count(*) - count(reason) AS landed,
+       count(reason) AS quarantined, 0::BIGINT AS missing, 0::BIGINT AS doubled,
+       0::BIGINT AS unknown
+FROM messages GROUP BY partition_id"""
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic and check, offset by offset, that each message was stored exactly once."""
+    work = Workspace(spark, data_dir)
+    feed, table = work.feed(), work.table("events")
+    landing.land_events(spark, feed, table, work.drain()).wait()
+    stored = (catalog.current_rows(spark, name) for name in (table, feed.quarantine))
+    return delivery_audit(feed.topic.read(spark), *stored)
+
+
 PARTITIONS_PUBLISHED_SQL = f"""
 WITH {sql.DECODED},
 hours AS (

@@ -89,6 +89,34 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.message_lateness(behavior_topic(data_dir).read(spark))
 
 
+TOPIC_RETRIES_SQL = """
+SELECT strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d %H:00') AS dt, count(*) AS messages,
+       count(*) FILTER (distance > 0) AS retries, max(distance) AS max_offset_distance
+FROM (SELECT ts, msg_offset - min(msg_offset) OVER copies AS distance FROM behavior_topic
+      WINDOW copies AS (PARTITION BY partition_id, ts, payload))
+GROUP BY dt"""
+
+
+def topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hour's messages are producer retries, and how far behind they came."""
+    return topic.producer_retries(behavior_topic(data_dir).read(spark))
+
+
+PAYLOAD_FIELD_CENSUS_SQL = f"""
+WITH {sql.MESSAGES},
+fields AS (
+    SELECT unnest(list_distinct(json_keys(CASE WHEN reason IS NULL THEN body END))) AS field, ts
+    FROM messages)
+SELECT field, field IN ('user_id', 'item_id', 'category_id', 'behavior') AS declared,
+       count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts
+FROM fields GROUP BY field"""
+
+
+def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field names that producers send, to notice renamed and new ones."""
+    return topic.field_census(behavior_topic(data_dir).read(spark))
+
+
 PARTITIONS_READY_SQL = f"""
 WITH {sql.DECODED},
 hours AS (

@@ -91,7 +91,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     events = stream_table(spark, data_dir, "user_log")
     live.start_sessions(events, work.table("sessions"), work.drain()).wait()
-    return live.read_sessions(spark, work.table("sessions"))
+    return live.session_table(work.table("sessions")).read(spark)
 
 
 STREAM_USER_PROFILE_SQL = f"""

@@ -16,8 +16,6 @@ from tallyhouse.operators.ordered import as_of_join
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.scratch import materialize
 
-ATTRIBUTION_SLICE = timedelta(hours=6)
-
 
 def _known(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("user_id").isNotNull())
@@ -102,20 +100,14 @@ def purchases_with_last_install(
     purchases = events.where(F.col("behavior") == "buy").select(
         "user_id", "item_id", F.unix_micros("ts").alias("time")
     )
+    purchases = materialize(purchases, "purchases")
     candidates = installs.where(F.col("package_name").isNotNull()).select(
         "user_id",
         millis_to_micros("first_install_time").alias("time"),
         "package_name",
         "first_install_time",
     )
-    matches = as_of_join(
-        _known(purchases),
-        candidates,
-        ["user_id"],
-        "time",
-        micros(lookback),
-        micros(ATTRIBUTION_SLICE),
-    )
+    matches = as_of_join(_known(purchases), candidates, ["user_id"], "time", micros(lookback))
     return salted_join(purchases, matches.dropna(), ["user_id", "time"], "left").select(
         "user_id",
         "item_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import IDENTITY, has_text, install_key, joined_identity
 from tallyhouse.operators.cells import latest_values, scan_family
-from tallyhouse.operators.ordered import even_slices, value_history
+from tallyhouse.operators.ordered import hot_key_slices, value_history
 from tallyhouse.operators.winners import greatest_per_key
 
 # The column family of the install tables, and the fields of its narrow and its wide form.
@@ -15,6 +15,9 @@ FAMILY = "family1"
 TIME_FIELD = "first_install_time BIGINT"
 WIDE_FIELDS = f"{TIME_FIELD}, unique_id_md5 STRING, unique_id STRING"
 
+# A generous guess at a row's cell versions; larger rows only cost a preview more scans.
+CELLS_PER_PREVIEW_ROW = 50
+
 
 def _row_key() -> Column:
     return install_key().alias("row_key")
@@ -49,9 +52,8 @@ def stored_install_times(cells: DataFrame) -> DataFrame:
 
 def preview_store(cells: DataFrame, size: int = 10) -> DataFrame:
     """The first rows of the store in key order, to check a load by eye."""
-    first_keys = cells.select("row_key").distinct().orderBy("row_key").limit(size)
     return (
-        cells.join(first_keys, "row_key", "left_semi")
+        cells.where(F.col("row_key").isin(_first_keys(cells, size)))
         .groupBy("row_key")
         .agg(
             *latest_values(FAMILY, TIME_FIELD),
@@ -63,6 +65,19 @@ def preview_store(cells: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
+def _first_keys(cells: DataFrame, size: int) -> list[str]:
+    """The least distinct keys, by top-k scans that shuffle nothing. One scan is usually enough."""
+    keys: list[str] = []
+    rest = cells.select("row_key")
+    while len(keys) < size:
+        first_cells = rest.orderBy("row_key").take(CELLS_PER_PREVIEW_ROW * size)
+        if not first_cells:
+            break
+        keys += dict.fromkeys(cell.row_key for cell in first_cells)
+        rest = rest.where(F.col("row_key") > keys[-1])
+    return keys[:size]
+
+
 def look_up_installs(identities: DataFrame, cells: DataFrame) -> DataFrame:
     """Work out the row key of each distinct identity and fetch its stored install time."""
     wanted = key_directory(identities)
@@ -129,5 +144,6 @@ def upstream_key_audit(installs: DataFrame) -> DataFrame:
 def install_time_history(installs: DataFrame) -> DataFrame:
     """Every value that a row key's install time has had, with the span of writes it lasted."""
     time = "first_install_time"
-    writes = installs.groupBy(_row_key(), "seq").agg(F.max(time).alias(time))
-    return value_history(writes, "row_key", "seq", time, even_slices(installs, "seq"))
+    keyed = installs.select(_row_key(), "seq", time)
+    writes = keyed.groupBy("row_key", "seq").agg(F.max(time).alias(time))
+    return value_history(writes, "row_key", "seq", time, hot_key_slices(keyed, ["row_key"], "seq"))

@@ -1,4 +1,4 @@
-"""The health of a topic: holes, disorder and which hours are complete enough to commit.
+"""The health of a topic: holes, disorder, retries, stray fields and what has landed of it.
 
 A topic has few partitions and each is huge, so nothing here sorts a partition in one task.
 """
@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
-from tallyhouse.functions.times import (
-    hour_label,
-    hour_number,
-    hour_partition,
-    micros,
-    partition_time,
-)
+from tallyhouse.functions.times import hour_number, hour_partition, micros, partition_time
+from tallyhouse.operators.decode import EVENT_FIELDS, event_field_names
 from tallyhouse.operators.ordered import accumulate
+from tallyhouse.reports.traffic import labelled
 from tallyhouse.scratch import materialize
 
 OFFSETS_PER_SLICE = 1 << 16
@@ -61,20 +57,15 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_newest_before(messages: DataFrame) -> DataFrame:
-    """Add ``newest_before``: the greatest ``ts``, in microseconds, earlier in the partition."""
-    slices = floor_div(F.col("msg_offset"), OFFSETS_PER_SLICE)
-    return accumulate(
-        messages, ["partition_id"], ["msg_offset"], slices, "newest_before", F.unix_micros("ts")
-    )
-
-
 def message_lateness(messages: DataFrame) -> DataFrame:
     """Per hour, how many messages came after a newer one of their partition, and by how much."""
-    behind = F.greatest(F.col("newest_before") - F.unix_micros("ts"), F.lit(0))
+    positions = messages.select("partition_id", "msg_offset", "ts")
+    slices = floor_div(F.col("msg_offset"), OFFSETS_PER_SLICE)
+    time = F.unix_micros("ts")
+    behind = F.greatest(F.col("newest_before") - time, F.lit(0))
     lateness = F.col("lateness_ms")
     totals = (
-        with_newest_before(messages.select("partition_id", "msg_offset", "ts"))
+        accumulate(positions, ["partition_id"], ["msg_offset"], slices, "newest_before", time)
         .withColumn("lateness_ms", floor_div(behind, 1000))
         .groupBy(hour_number("ts").alias("hour"))
         .agg(
@@ -85,7 +76,73 @@ def message_lateness(messages: DataFrame) -> DataFrame:
             F.max(lateness).alias("max_lateness_ms"),
         )
     )
-    return totals.select(hour_label(F.col("hour")).alias("dt"), *totals.columns[1:])
+    return labelled(totals)
+
+
+def producer_retries(messages: DataFrame) -> DataFrame:
+    """Per hour, how many messages repeat the payload and record time of one in their partition.
+
+    Retries inflate page views. ``max_offset_distance`` is how far one came after its original,
+    which tells how much a de-duplication would have to remember.
+    """
+    totals = (
+        messages.groupBy("partition_id", "ts", F.sha2("payload", 256))
+        .agg(
+            F.count("*").alias("copies"),
+            (F.max("msg_offset") - F.min("msg_offset")).alias("distance"),
+        )
+        .groupBy(hour_number("ts").alias("hour"))
+        .agg(
+            F.sum("copies").alias("messages"),
+            F.sum(F.col("copies") - 1).alias("retries"),
+            F.max("distance").alias("max_offset_distance"),
+        )
+    )
+    return labelled(totals)
+
+
+def field_census(messages: DataFrame) -> DataFrame:
+    """Every top-level ``field`` name that events carry: how often, when, and if it is ``declared``.
+
+    Decoding ignores other names, so a producer that renames a field shows up here and nowhere else.
+    """
+    return (
+        event_field_names(messages)
+        .groupBy("field")
+        .agg(
+            F.col("field").isin(*EVENT_FIELDS).alias("declared"),
+            F.count("*").alias("events"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
+def delivery_audit(messages: DataFrame, landed: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per partition, whether every message is in exactly one of two tables, and there only once.
+
+    ``missing`` counts messages that are in neither, ``doubled`` those with several rows, and
+    ``unknown`` the stored offsets that the topic does not have.
+    """
+    sides = {"messages": messages, "landed": landed, "quarantined": quarantined}
+    sent, stored, refused = (
+        rows.select("partition_id", "msg_offset", F.lit(name).alias("side"))
+        for name, rows in sides.items()
+    )
+    copies = F.col("landed") + F.col("quarantined")
+    return (
+        sent.union(stored)
+        .union(refused)
+        .groupBy("partition_id", "msg_offset")
+        .agg(*(F.count_if(F.col("side") == name).alias(name) for name in sides))
+        .groupBy("partition_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in sides),
+            F.count_if(copies == 0).alias("missing"),
+            F.count_if(copies > 1).alias("doubled"),
+            F.count_if(F.col("messages") == 0).alias("unknown"),
+        )
+    )
 
 
 def partition_readiness(events: DataFrame, delays: Mapping[str, timedelta]) -> DataFrame:

@@ -31,9 +31,14 @@ def traffic_totals() -> list[Column]:
     return [F.sum("pv").alias("pv"), F.count("user_id").alias("uv")]
 
 
+def labelled(totals: DataFrame) -> DataFrame:
+    """Replace the leading ``hour`` number by its label ``dt``."""
+    return totals.select(_label(), *totals.columns[1:])
+
+
 def hourly_traffic(events: DataFrame) -> DataFrame:
     """``pv`` and ``uv`` of each hour ``dt`` that has events."""
-    return _per_hour(events).select(_label(), "pv", "uv")
+    return labelled(_per_hour(events))
 
 
 def traffic_rollup(events: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY, micros, period_number, utc_date
+from tallyhouse.functions.times import DAY, micros, utc_date
 from tallyhouse.operators.graph import page_rank
-from tallyhouse.operators.ordered import accumulate
+from tallyhouse.operators.ordered import accumulate, hot_key_slices
 from tallyhouse.operators.skew import salted_join
 
 STEP_GAP = timedelta(minutes=30)
@@ -112,13 +112,13 @@ def visit_depths(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> D
 
 
 def item_transitions(events: DataFrame, gap: timedelta = STEP_GAP) -> DataFrame:
-    """How often (``weight``) a visitor went from item ``src`` straight on to ``dst`` within ``gap``."""
-    steps = events.select("user_id", "ts", "item_id").dropna().distinct()
-    order = ["ts", "item_id"]
-    slices = period_number("ts", timedelta(hours=6))
-    pause = F.unix_micros("ts") - F.unix_micros("previous.ts")
+    """Count as ``weight`` the steps from item ``src`` straight on to ``dst`` within ``gap``."""
+    steps = events.select("user_id", F.unix_micros("ts").alias("time"), "item_id").dropna()
+    order = ["time", "item_id"]
+    slices = hot_key_slices(steps, ["user_id"], "time")
+    pause = F.col("time") - F.col("previous.time")
     return (
-        accumulate(steps, ["user_id"], order, slices, "previous", F.struct(*order))
+        accumulate(steps.distinct(), ["user_id"], order, slices, "previous", F.struct(*order))
         .where((pause <= micros(gap)) & (F.col("previous.item_id") != F.col("item_id")))
         .groupBy(F.col("previous.item_id").alias("src"), F.col("item_id").alias("dst"))
         .agg(F.count("*").alias("weight"))

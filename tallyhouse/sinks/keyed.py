@@ -6,15 +6,14 @@ Parquet has no upsert. A keyed table is therefore partitioned by a function of i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import files
-from tallyhouse.operators.winners import greatest_per_key, without_keys
+from tallyhouse.operators.winners import without_keys
 from tallyhouse.schemas import bind_by_position, no_rows
 from tallyhouse.scratch import cached
 from tallyhouse.sinks import catalog
@@ -64,7 +63,7 @@ class KeyedTable:
 
     def get(self, spark: SparkSession, *key: Any) -> DataFrame:
         """The row with the given key values, if any, read from its partition alone."""
-        rows = catalog.current_rows(spark, self.name).where(F.col(PART) == self._part())
+        rows = catalog.current_rows(spark, self.name).where(F.col(PART) == self.part())
         for name, value in zip(self.keys, key, strict=True):
             rows = rows.where(F.col(name) == value)
         return rows.drop(PART)
@@ -94,71 +93,16 @@ class KeyedTable:
             rows.write.insertInto(catalog.quoted(self.name), overwrite=True)
             return
         with cached(changes):
-            touched = list(partition_counts(changes.withColumn(PART, self._part()), [PART]))
+            touched = list(partition_counts(changes.withColumn(PART, self.part()), [PART]))
             if touched:
                 stored = self.read(spark, F.col(PART).isin([part for (part,) in touched]))
                 replace_partitions(self._arranged(combine(stored, changes)), self.name, touched)
 
-    def _part(self) -> Column:
+    def part(self) -> Column:
+        """The partition that a row belongs in."""
         return F.expr(self.layout).cast("string")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows grouped into well-sized files and sorted by key, so that lookups skip pages."""
-        placed = bind_by_position(rows, self.columns).withColumn(PART, self._part())
+        placed = bind_by_position(rows, self.columns).withColumn(PART, self.part())
         return placed.hint("rebalance", PART).sortWithinPartitions(PART, *self.keys)
-
-
-@dataclass(frozen=True)
-class BufferedTable:
-    """A keyed table for frequent small upserts that are scattered over all of its partitions.
-
-    Merging each of them would rewrite the whole table each time. They are appended to a side table
-    instead, and merged in once that reaches ``fold_ratio`` of the main table's size. The row that
-    is greatest in ``order`` is a key's current one, so repeated and late rows do no harm.
-    """
-
-    main: KeyedTable
-    order: Sequence[str]
-    fold_ratio: float = 0.25
-
-    @property
-    def recent(self) -> str:
-        """The name of the side table."""
-        return f"{self.main.name}_recent"
-
-    def create(self, spark: SparkSession) -> BufferedTable:
-        """Create both tables if they are absent."""
-        self.main.create(spark)
-        catalog.create_table(spark, self.recent, self.main.columns)
-        return self
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key. Only keys with recent changes are compared."""
-        recent = catalog.current_rows(spark, self.recent)
-        stored = self.main.read(spark)
-        return self._newest(stored, recent) if recent.inputFiles() else stored
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Record rows, bound by position; each takes effect unless a greater one has its key."""
-        spark = changes.sparkSession
-        changes = bind_by_position(changes, self.main.columns)
-        finish_replacements(spark, self.main.name)
-        if self.main.is_empty(spark):
-            self.main.merge(changes, self._newest)
-            return
-        changes.hint("rebalance").write.insertInto(catalog.quoted(self.recent))
-        main_bytes, recent_bytes = (
-            files.total_bytes(spark, catalog.table_location(spark, name))
-            for name in (self.main.name, self.recent)
-        )
-        if recent_bytes >= self.fold_ratio * main_bytes:
-            self.main.merge(catalog.current_rows(spark, self.recent), self._newest)
-            spark.sql(f"TRUNCATE TABLE {catalog.quoted(self.recent)}")
-
-    def _newest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        keys = list(self.main.keys)
-        changes = greatest_per_key(changes, keys, self.order)
-        rivals = stored.join(changes, keys, "left_semi").unionByName(changes)
-        untouched = stored.join(changes, keys, "left_anti")
-        current = untouched.unionByName(greatest_per_key(rivals, keys, self.order))
-        return current.select(*stored.columns)

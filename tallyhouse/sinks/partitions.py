@@ -1,21 +1,16 @@
-"""Append to and replace partitions of a Parquet table so that a stopped job can be run again.
+"""Replace partitions of a Parquet table so that a stopped job can be run again.
 
 A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import files
-from tallyhouse.operators.winners import without_keys
-from tallyhouse.schemas import bind_by_position
-from tallyhouse.scratch import cached
 from tallyhouse.session import overridden
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.catalog import Partition
@@ -106,52 +101,3 @@ def _install(spark: SparkSession, table: str, location: str, stage: str) -> None
     catalog.drop_partitions(spark, table, plan["columns"], plan["emptied"])
     spark.catalog.refreshTable(catalog.quoted(table))
     files.rename(spark, f"{stage}/ready", f"{stage}/installed")
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A partitioned table that takes each row once, even from a batch that is delivered again.
-
-    ``identity`` names the columns that tell rows apart. Files are never rewritten, so downstream
-    jobs can read the table's folder as a stream.
-    """
-
-    name: str
-    columns: str
-    partition_by: tuple[str, ...]
-    identity: tuple[str, ...]
-
-    def create(self, spark: SparkSession) -> AppendTable:
-        """Create the table if it is absent; fail if it has another definition."""
-        catalog.create_table(spark, self.name, self.columns, self.partition_by)
-        return self
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of the partitions that the catalog lists."""
-        return catalog.current_rows(spark, self.name)
-
-    def read_folder(self, spark: SparkSession) -> DataFrame:
-        """All rows written so far, whether or not their partitions are listed."""
-        return spark.read.schema(self.columns).parquet(catalog.table_location(spark, self.name))
-
-    def append(self, rows: DataFrame, replay: bool, register: bool = True) -> list[Partition]:
-        """Append ``rows`` by position and return the partitions they belong to.
-
-        With ``replay``, an earlier attempt may have written some of them, and those are skipped.
-        """
-        spark = rows.sparkSession
-        with cached(rows):
-            fresh = bind_by_position(rows, self.columns)
-            touched = list(partition_counts(fresh, self.partition_by))
-            if not touched:
-                return []
-            if replay:
-                landed = self.read_folder(spark).where(in_partitions(self.partition_by, touched))
-                fresh = without_keys(fresh, landed, self.identity)
-            writer = fresh.hint("rebalance", *self.partition_by).write.mode("append")
-            # Under the default attempt id, the commit would pick up task output of a killed job.
-            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            writer.partitionBy(*self.partition_by).parquet(catalog.table_location(spark, self.name))
-        if register:
-            catalog.add_partitions(spark, self.name, self.partition_by, touched)
-        return touched

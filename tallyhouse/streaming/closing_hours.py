@@ -8,21 +8,21 @@ where the batches are cut.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.numbers import floor_div, lookup
-from tallyhouse.functions.times import HOUR, hour_number, micros, utc_date
-from tallyhouse.reports.topic import with_newest_before
+from tallyhouse.functions.numbers import lookup
+from tallyhouse.functions.times import hour_number, shifted, utc_date
+from tallyhouse.reports.traffic import labelled
 from tallyhouse.scratch import cached
 from tallyhouse.sinks import catalog
+from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.keyed import KeyedTable
-from tallyhouse.sinks.partitions import AppendTable
 from tallyhouse.streaming.runtime import (
     Batch,
     EventFeed,
@@ -32,7 +32,7 @@ from tallyhouse.streaming.runtime import (
     require_own_table,
     start_batches,
 )
-from tallyhouse.streaming.traffic import hourly_table, labelled
+from tallyhouse.streaming.traffic import hourly_table
 
 ALLOWED_LATENESS = timedelta(minutes=10)
 
@@ -80,72 +80,87 @@ class ClosingHours:
         return hourly_table(self.table, f"{schemas.TRAFFIC}, late_events BIGINT, batch_no BIGINT")
 
     def _step(self, batch: Batch, notes: Notes, partitions: Sequence[int]) -> None:
-        marks, forgotten_below = notes.before(batch, ([], None))
+        """Handle a batch. The notes hold each partition's last offset and last closed hour."""
+        marks, forgotten = notes.before(batch, ([], None))
         offsets = {partition: offset for partition, offset, _ in marks}
-        newest = {partition: time for partition, _, time in marks}
+        closed = {partition: hour for partition, _, hour in marks}
         # What the previous batch closed is forgotten only now, in case that batch ran again.
-        self._forget(batch.spark, forgotten_below)
+        self._forget(batch.spark, forgotten)
+        # A partition that is added to the topic later finds the forgotten hours closed.
+        closed_before = F.greatest(lookup(F.col("partition_id"), closed), F.lit(forgotten))
 
-        with cached(batch.rows) as events:
-            judged = self._judged(events, newest, forgotten_below)
-            for partition, first, last, time in _progress(events):
+        with cached(batch.rows) as events, cached(self._closings(events)) as closings:
+            for partition, first, last, hour in _progress(closings):
                 if partition in offsets and first <= offsets[partition]:
                     raise ValueError(f"partition {partition} went back to offset {first}")
                 offsets[partition] = last
-                newest[partition] = max(time, newest.get(partition, time))
-            if newest and newest.keys() >= set(partitions):
-                first_open = (min(newest.values()) - micros(self.lateness)) // micros(HOUR)
-                forgotten_below = max(first_open, forgotten_below or first_open)
-            with cached(judged):
-                late = judged.where("too_late").select(*events.columns, utc_date("ts"))
-                self.late_events.append(late, batch.replay)
-                self._count(batch, judged, forgotten_below)
-        notes.leave(batch, ([(p, offsets[p], newest[p]) for p in offsets], forgotten_below))
-
-    def _judged(
-        self, events: DataFrame, newest: Mapping[int, int], forgotten_below: int | None
-    ) -> DataFrame:
-        """Add each event's ``hour`` and whether it is ``too_late``.
-
-        A partition that is added to the topic later finds the forgotten hours closed.
+                closed[partition] = max(hour, closed.get(partition, hour))
+            if closed and closed.keys() >= set(partitions):
+                everywhere = min(closed.values())
+                forgotten = everywhere if forgotten is None else max(forgotten, everywhere)
+
+            judged = _judged(events, closings, closed_before)
+            late = judged.where("too_late").select(*events.columns, utc_date("ts"))
+            self.late_events.append(late, batch.replay)
+            self._count(batch, judged, forgotten)
+        notes.leave(batch, ([(p, offsets[p], closed[p]) for p in offsets], forgotten))
+
+    def _closings(self, events: DataFrame) -> DataFrame:
+        """Per partition and ``hour`` of a batch, the offset ``closed_at`` that closes it, if any.
+
+        ``first`` and ``last`` are the offsets of the events that close this hour and no later one.
+        The calendar bounds a partition's rows here, so its events need no sorting.
         """
-        reached = F.greatest("newest_before", lookup(F.col("partition_id"), newest))
-        first_open = F.greatest(
-            floor_div(reached - micros(self.lateness), micros(HOUR)), F.lit(forgotten_below)
+        closes = hour_number(shifted(F.col("ts"), -self.lateness)) - 1
+        roles = F.stack(F.lit(2), closes, "msg_offset", hour_number("ts"))
+        later_hours = Window.partitionBy("partition_id").orderBy(F.desc("hour"))
+        return (
+            events.select("partition_id", roles.alias("hour", "offset"))
+            .groupBy("partition_id", "hour")
+            .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+            .withColumn("closed_at", F.min("first").over(later_hours))
         )
-        too_late = F.coalesce(F.col("hour") < first_open, F.lit(False))
-        hourly = with_newest_before(events).withColumn("hour", hour_number("ts"))
-        return hourly.withColumn("too_late", too_late).drop("newest_before")
 
-    def _count(self, batch: Batch, judged: DataFrame, first_open: int | None) -> None:
+    def _count(self, batch: Batch, judged: DataFrame, forgotten: int | None) -> None:
         """Add the batch to the totals and remember its new visitors of hours that stay open."""
         visits = judged.groupBy("hour", "user_id").agg(
             F.count_if(~F.col("too_late")).alias("pv"), F.count_if("too_late").alias("late_events")
         )
         known = self.open_visitors.read(batch.spark).where(F.col("batch_no") < batch.number)
         is_new = F.col("batch_no").isNull() & F.col("user_id").isNotNull() & (F.col("pv") > 0)
-        visits = visits.join(known, ["hour", "user_id"], "left").withColumn("uv", is_new.cast("int"))
-        with cached(visits):
+        visits = visits.join(known, ["hour", "user_id"], "left")
+        with cached(visits.withColumn("uv", is_new.cast("int"))) as visits:
             gains = visits.groupBy("hour").agg(*(F.sum(name).alias(name) for name in _FIGURES))
             stamp = F.lit(batch.number).cast("bigint")
             self._totals.merge(labelled(gains).withColumn("batch_no", stamp), _add_once)
             newcomers = visits.where(F.col("uv") == 1).select("user_id", stamp, "hour")
-            if first_open is not None:
-                newcomers = newcomers.where(F.col("hour") >= first_open)
+            if forgotten is not None:
+                newcomers = newcomers.where(F.col("hour") > forgotten)
             self.open_visitors.append(newcomers, batch.replay)
 
-    def _forget(self, spark: SparkSession, first_open: int | None) -> None:
-        if first_open is not None:
+    def _forget(self, spark: SparkSession, last_hour: int | None) -> None:
+        if last_hour is not None:
             table = self.open_visitors
             hours = catalog.list_partitions(spark, table.name)
-            closed = [hour for hour in hours if int(hour[0]) < first_open]
+            closed = [hour for hour in hours if int(hour[0]) <= last_hour]
             catalog.drop_partitions(spark, table.name, table.partition_by, closed)
 
 
-def _progress(events: DataFrame) -> list:
-    """Per topic partition: its id, its least and greatest offset and its greatest record time."""
-    extremes = (F.min("msg_offset"), F.max("msg_offset"), F.max(F.unix_micros("ts")))
-    return events.groupBy("partition_id").agg(*extremes).collect()
+def _progress(closings: DataFrame) -> list:
+    """Per topic partition: its id, its least and greatest offset and the last hour it closes."""
+    last_closed = F.max(F.when(F.col("first").isNotNull(), F.col("hour")))
+    extremes = (F.min("first"), F.max("last"), last_closed)
+    return closings.groupBy("partition_id").agg(*extremes).collect()
+
+
+def _judged(events: DataFrame, closings: DataFrame, closed_before: Column) -> DataFrame:
+    """Add each event's ``hour`` and whether it is ``too_late``, by this or an earlier batch."""
+    too_late = (F.col("msg_offset") > F.col("closed_at")) | (F.col("hour") <= closed_before)
+    return (
+        events.withColumn("hour", hour_number("ts"))
+        .join(closings, ["partition_id", "hour"])
+        .withColumn("too_late", F.coalesce(too_late, F.lit(False)))
+    )
 
 
 def _add_once(stored: DataFrame, gains: DataFrame) -> DataFrame:

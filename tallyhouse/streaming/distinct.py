@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import floor_div
 from tallyhouse.streaming.runtime import Batch, StreamJob, StreamOptions, start_batches
 
 # Spark refuses one aggregate after another by default, because a watermark could drop revised rows
@@ -34,15 +35,36 @@ def running_traffic(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     small row per group and visitor, spread evenly over the cluster. Needs update mode and the
     settings in :data:`CHAINED_AGGREGATES`.
     """
-    stamped = events.select(*keys, "user_id", F.current_timestamp().alias("_batch"))
-    # The set without the user carries the group's row count, which is the greatest count in it.
-    counts = stamped.groupingSets([[*keys, "user_id"], [*keys]], *keys, "user_id").agg(
+    counts = _per_visitor_and_overall(events, keys).agg(
         F.count("*").alias("rows"), _is_new().alias("is_new")
     )
-    return counts.groupBy(*keys).agg(
-        F.max("rows").alias("pv"),
-        F.count(F.when(F.col("is_new"), F.col("user_id"))).alias("uv"),
+    return _totals(counts, keys)
+
+
+def running_sliding_traffic(events: DataFrame, length: int) -> DataFrame:
+    """Like :func:`running_traffic`, for windows of ``length`` consecutive ``step`` numbers.
+
+    A ``window`` is known by its first step. The windows that start in one block of ``length`` steps
+    share a visitor's state row, so an event touches two such rows and not one for every window.
+    """
+    step, block = F.col("step"), F.col("block")
+    blocks = F.sequence(floor_div(step - length + 1, length), floor_div(step, length))
+
+    def figures(window: Column) -> Column:
+        inside = step.between(window, window + length - 1)
+        return F.struct(
+            window.alias("window"),
+            F.count_if(inside).alias("rows"),
+            (F.min(F.when(inside, F.col("_batch"))) == F.max("_batch")).alias("is_new"),
+        )
+
+    windows = F.array(*(figures(block * length + place) for place in range(length)))
+    counts = (
+        _per_visitor_and_overall(events.withColumn("block", F.explode(blocks)), ["block"])
+        .agg(windows.alias("windows"))
+        .select("user_id", F.inline("windows"))
     )
+    return _totals(counts.where(F.col("rows") > 0), ["window"])
 
 
 def start_traffic_totals(
@@ -55,5 +77,17 @@ def start_traffic_totals(
     return start_batches(running_traffic(events, keys), handle, options, CHAINED_AGGREGATES)
 
 
+def _per_visitor_and_overall(events: DataFrame, keys: Sequence[str]) -> GroupedData:
+    stamped = events.withColumn("_batch", F.current_timestamp())
+    return stamped.groupingSets([[*keys, "user_id"], [*keys]], *keys, "user_id")
+
+
+def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The row without a user carries the group's row count, which is the greatest count in it.
+    return counts.groupBy(*keys).agg(
+        F.max("rows").alias("pv"), F.count(F.when(F.col("is_new"), F.col("user_id"))).alias("uv")
+    )
+
+
 def _is_new() -> Column:
     return F.min("_batch") == F.max("_batch")

@@ -11,18 +11,24 @@ from tallyhouse.functions.keys import install_key
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import DAY, hour_number, micros, millis_to_micros, period_number
 from tallyhouse.operators.skew import Salting
-from tallyhouse.scratch import materialize
-from tallyhouse.sinks.keyed import BufferedTable, KeyedTable, hash_layout
+from tallyhouse.reports.traffic import labelled
+from tallyhouse.session import overridden, shuffle_partitions
+from tallyhouse.sinks import catalog
+from tallyhouse.sinks.buffered import BufferedTable
+from tallyhouse.sinks.keyed import KeyedTable, hash_layout
 from tallyhouse.streaming.distinct import start_traffic_totals
-from tallyhouse.streaming.runtime import StreamJob, StreamOptions, start_batches
-from tallyhouse.streaming.traffic import hourly_table, labelled
+from tallyhouse.streaming.runtime import StreamJob, StreamOptions, start_upserts
+from tallyhouse.streaming.traffic import hourly_table
+
+# Lets a join on user and period use a partitioning by user alone.
+_SHARED_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def live_install_table(name: str) -> BufferedTable:
     """The table that :func:`start_install_load` keeps."""
     columns = "unique_id STRING, first_install_time BIGINT, last_seq BIGINT"
-    main = KeyedTable(name, columns, ("unique_id",), hash_layout("unique_id"))
-    return BufferedTable(main, ["last_seq", "first_install_time"])
+    order = "last_seq, first_install_time"
+    return BufferedTable(name, columns, ("unique_id",), hash_layout("unique_id"), order)
 
 
 def start_install_load(installs: DataFrame, table: str, options: StreamOptions) -> StreamJob:
@@ -30,9 +36,8 @@ def start_install_load(installs: DataFrame, table: str, options: StreamOptions)
 
     The stored ``last_seq`` keeps a late row from overwriting a newer one, so there is no state.
     """
-    target = live_install_table(table).create(installs.sparkSession)
     rows = installs.select(install_key(), "first_install_time", "seq")
-    return start_batches(rows, lambda batch: target.upsert(batch.rows), options)
+    return start_upserts(rows, live_install_table(table).create(installs.sparkSession), options)
 
 
 def audience_table(name: str) -> KeyedTable:
@@ -53,14 +58,24 @@ def start_audience_traffic(
     The ``audience`` is ``anonymous``, ``no_installs``, ``recent_install`` (one within ``recency``
     before the event) or ``other_install``. A stream cannot be measured ahead, so the users whose
     events are spread over many tasks are those who dominate ``past_events``, or else ``installs``.
+
+    What the lookups need is stored in ``<table>_installs``, bucketed by user, so a batch shuffles
+    its own events once and the installs never.
     """
-    target = audience_table(table).create(events.sparkSession)
-    spans = materialize(_recency_spans(installs, recency), "install-spans")
-    users = spans.where(F.col("period").isNull()).select("user_id", F.lit(True).alias("installs"))
+    spark = events.sparkSession
+    target = audience_table(table).create(spark)
     salting = Salting.measure(installs if past_events is None else past_events, ["user_id"])
-
-    rows = events.select("user_id", "ts", period_number("ts", recency).alias("period"))
-    rows = salting.join(salting.join(rows, users, "left"), spans, "left", also_on=["period"])
+    user = salting.join_keys
+    spans = salting.replicate(_recency_spans(installs, recency))
+    spans = _store_bucketed(spans, f"{table}_installs", user)
+    users = spans.where(F.col("period").isNull()).select(*user, F.lit(True).alias("installs"))
+
+    rows = (
+        salting.scatter(events.select("user_id", "ts"))
+        .join(users, user, "left")
+        .withColumn("period", period_number("ts", recency))
+        .join(spans, [*user, "period"], "left")
+    )
     time = F.unix_micros("ts")
     is_recent = (F.col("first_within") <= time) | (F.col("last_before") >= time - micros(recency))
     audience = (
@@ -69,12 +84,18 @@ def start_audience_traffic(
         .when(is_recent, "recent_install")
         .otherwise("other_install")
     )
-    return start_traffic_totals(
-        rows.withColumns({"hour": hour_number("ts"), "audience": audience}),
-        ["hour", "audience"],
-        lambda batch: target.upsert(labelled(batch.rows)),
-        options,
-    )
+    rows = rows.withColumns({"hour": hour_number("ts"), "audience": audience})
+    with overridden(spark, _SHARED_PARTITIONING):
+        return start_traffic_totals(
+            rows, ["hour", "audience"], lambda batch: target.upsert(labelled(batch.rows)), options
+        )
+
+
+def _store_bucketed(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    buckets = shuffle_partitions(rows.sparkSession)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, keys)
+    writer.saveAsTable(catalog.quoted(table), "parquet", "overwrite")
+    return catalog.current_rows(rows.sparkSession, table)
 
 
 def _recency_spans(installs: DataFrame, recency: timedelta) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse import files, schemas
 from tallyhouse.functions.times import hour_label, hour_number, hour_partition, micros, utc_date
 from tallyhouse.operators.decode import EVENT_FIELDS
-from tallyhouse.scratch import cached
 from tallyhouse.sinks import catalog
+from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.catalog import Partition
-from tallyhouse.sinks.partitions import AppendTable
 from tallyhouse.sources.topic import Topic
 from tallyhouse.streaming.distinct import first_arrivals
 from tallyhouse.streaming.runtime import (
@@ -45,7 +44,9 @@ COMMIT_DELAY_AFTER_HOUR = timedelta(minutes=61)
 SUCCESS_FILE = "_SUCCESS"
 
 
-def archive_topic(spark: SparkSession, topic: Topic, table: str, options: StreamOptions) -> StreamJob:
+def archive_topic(
+    spark: SparkSession, topic: Topic, table: str, options: StreamOptions
+) -> StreamJob:
     """Append every message unchanged to ``table``, whose folder can then be read as a topic."""
     return start_append(topic.stream(spark), table, schemas.MESSAGE, options)
 
@@ -113,16 +114,14 @@ def land_events(
 
 def _land_and_publish(batch: Batch, target: AppendTable, delay: timedelta, notes: Notes) -> None:
     watermark, pending = notes.before(batch, (None, []))
-    with cached(batch.rows) as rows:
-        touched = target.append(rows, batch.replay, register=False)
-        newest = F.greatest(F.max(F.unix_micros("ts")), F.lit(watermark))
-        watermark = rows.agg(newest).first()[0]
-    waiting = {*map(tuple, pending), *touched}
+    newest = F.greatest(F.max(F.unix_micros("ts")), F.lit(watermark))
+    written = target.write(batch.rows, batch.replay, watermark=newest)
+    watermark = written.figures["watermark"]
+    waiting = {*map(tuple, pending), *written.partitions}
     ready = {hour for hour in waiting if micros(_start_of(hour) + delay) < watermark}
     catalog.add_partitions(batch.spark, target.name, target.partition_by, sorted(ready))
     location = catalog.table_location(batch.spark, target.name)
-    for dt, hr in sorted(ready):
-        files.touch(batch.spark, f"{location}/dt={dt}/hr={hr}/{SUCCESS_FILE}")
+    files.touch_all(batch.spark, (f"{location}/dt={dt}/hr={hr}/{SUCCESS_FILE}" for dt, hr in ready))
     notes.leave(batch, (watermark, sorted(waiting - ready)))
 
 

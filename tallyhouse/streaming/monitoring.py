@@ -11,9 +11,10 @@ from tallyhouse import schemas
 from tallyhouse.functions.numbers import lookup
 from tallyhouse.functions.times import hour_label, hour_number
 from tallyhouse.operators.winners import without_keys
+from tallyhouse.reports.traffic import labelled
 from tallyhouse.scratch import cached
+from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.keyed import KeyedTable
-from tallyhouse.sinks.partitions import AppendTable
 from tallyhouse.streaming.distinct import CHAINED_AGGREGATES, running_traffic
 from tallyhouse.streaming.runtime import (
     Batch,
@@ -24,7 +25,7 @@ from tallyhouse.streaming.runtime import (
     require_own_table,
     start_batches,
 )
-from tallyhouse.streaming.traffic import TrafficSink, hourly_table, labelled, start_hourly_totals
+from tallyhouse.streaming.traffic import TrafficSink, hourly_table, start_hourly_totals
 
 # At one batch every 20 seconds, a partition of either log covers a day.
 BATCHES_PER_SEGMENT = 4320

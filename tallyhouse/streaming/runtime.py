@@ -14,6 +14,7 @@ from tallyhouse.operators.decode import REJECT_COLUMNS, decode_events, rejected_
 from tallyhouse.schemas import bind_by_position
 from tallyhouse.session import overridden
 from tallyhouse.sinks import catalog
+from tallyhouse.sinks.buffered import BufferedTable
 from tallyhouse.sources.topic import Topic
 
 DEFAULT_INTERVAL = "20 seconds"
@@ -25,6 +26,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -116,6 +119,27 @@ def start_batches(
         return StreamJob((writer.start(),))
 
 
+def start_upserts(
+    stream: DataFrame,
+    table: BufferedTable,
+    options: StreamOptions,
+    upsert: Callable[[Batch], object] | None = None,
+) -> StreamJob:
+    """Keep a buffered table current. Each batch is upserted once: as it is, or by ``upsert``."""
+
+    def handle(batch: Batch) -> None:
+        table.settle(batch.spark, batch.number)
+        if batch.replay and batch.number in table.batches(batch.spark):
+            # The table has this batch, but the stream's state moves on only if it is computed.
+            batch.rows.write.format("noop").mode("append").save()
+        elif upsert:
+            upsert(batch)
+        else:
+            table.upsert(batch.rows, batch.number)
+
+    return start_batches(stream, handle, options)
+
+
 def start_append(
     stream: DataFrame,
     table: str,

@@ -7,36 +7,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, micros, period_number, utc_date
+from tallyhouse.functions.times import HOUR, micros, period_number, shifted, utc_date
 from tallyhouse.operators.ordered import as_of_join
-from tallyhouse.operators.skew import salted_join
-from tallyhouse.operators.winners import without_keys
 from tallyhouse.scratch import cached
-from tallyhouse.sinks.keyed import PART, BufferedTable, KeyedTable, day_layout, hash_layout
-from tallyhouse.sinks.partitions import finish_replacements
+from tallyhouse.sinks.buffered import BATCH_NO, BufferedTable
+from tallyhouse.sinks.keyed import PART, day_layout, hash_layout
 from tallyhouse.streaming.runtime import (
     Batch,
     StreamJob,
     StreamOptions,
     require_own_table,
-    start_batches,
+    start_upserts,
 )
 
 SESSION_GAP = timedelta(minutes=30)
 
+_PAIR = ("user_id", "item_id")
+
 
 def profile_table(name: str) -> BufferedTable:
-    """The table that :func:`start_user_profiles` keeps. A later profile has more page views."""
+    """The table that :func:`start_user_profiles` keeps."""
     columns = (
         "user_id STRING, row_key STRING, pv BIGINT, purchases BIGINT, "
         "first_ts TIMESTAMP, last_ts TIMESTAMP, last_item_id STRING"
     )
-    return BufferedTable(KeyedTable(name, columns, ("row_key",), hash_layout("row_key")), ["pv"])
+    return BufferedTable(name, columns, ("row_key",), hash_layout("row_key"))
 
 
 def start_user_profiles(events: DataFrame, table: str, options: StreamOptions) -> StreamJob:
     """Serve each known user's totals and latest item under the MD5 of their id."""
-    target = profile_table(table).create(events.sparkSession)
     profiles = (
         events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -48,25 +47,25 @@ def start_user_profiles(events: DataFrame, table: str, options: StreamOptions) -
         )
         .select("user_id", F.md5("user_id"), "pv", "purchases", "first_ts", "last.*")
     )
-    return start_batches(profiles, lambda batch: target.upsert(batch.rows), options)
+    return start_upserts(profiles, profile_table(table).create(events.sparkSession), options)
 
 
 def _purchases() -> Column:
     return F.count_if(F.col("behavior") == "buy").alias("purchases")
 
 
-def _session_table(name: str) -> KeyedTable:
-    """Partitioned by the day a session ends, so new events concern the last partitions only."""
+def session_table(name: str) -> BufferedTable:
+    """The table that :func:`start_sessions` keeps, open sessions included.
+
+    It is partitioned by the day a session ends, so new events concern the last partitions only.
+    A row without figures deletes a session that was replaced.
+    """
     columns = (
         "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
-        "pv BIGINT, purchases BIGINT, batch_no BIGINT"
+        "pv BIGINT, purchases BIGINT"
     )
-    return KeyedTable(name, columns, ("user_id", "session_end"), day_layout("session_end"))
-
-
-def read_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """The sessions that :func:`start_sessions` has found so far, open ones included."""
-    return _session_table(table).read(spark).drop("batch_no")
+    keys, layout = ("user_id", "session_end"), day_layout("session_end")
+    return BufferedTable(name, columns, keys, layout, f"{BATCH_NO}, pv", present="pv IS NOT NULL")
 
 
 def start_sessions(
@@ -75,19 +74,38 @@ def start_sessions(
     """Group each known user's events into sessions that end after a pause longer than ``gap``.
 
     The table is the job's state: an event of any lateness extends the sessions around it or joins
-    them into one.
+    them into one. Spark's session windows would need a watermark, which drops late events.
     """
-    target = _session_table(table).create(events.sparkSession)
-    require_own_table(events.sparkSession, table, options)
+    target = _own_table(events.sparkSession, session_table(table), options)
     known = events.where(F.col("user_id").isNotNull()).select("user_id", "behavior", "ts")
-    return start_batches(known, lambda batch: _extend_sessions(batch, target, gap), options)
+    return start_upserts(known, target, options, lambda batch: _extend_sessions(batch, target, gap))
+
+
+def _own_table(spark: SparkSession, table: BufferedTable, options: StreamOptions) -> BufferedTable:
+    """Create a table that holds a job's state, refusing one that another checkpoint filled."""
+    for name in (table.create(spark).settled.name, table.recent):
+        require_own_table(spark, name, options)
+    return table
 
 
-def _extend_sessions(batch: Batch, target: KeyedTable, gap: timedelta) -> None:
-    # Events in one period of the gap's length share a session. Combining them first leaves a user
-    # with a number of rows that the calendar bounds, however many events they have.
-    pieces = (
-        batch.rows.groupBy("user_id", period_number("ts", gap).alias("period"))
+def _extend_sessions(batch: Batch, target: BufferedTable, gap: timedelta) -> None:
+    pieces = _session_pieces(batch.rows, gap)
+    if batch.number == 0:
+        target.upsert(_join_adjacent(pieces, gap), batch.number)
+        return
+    with cached(pieces), cached(_sessions_near(pieces, target, gap)) as outdated:
+        current = _join_adjacent(outdated.unionByName(pieces), gap)
+        deletions = outdated.select(*target.keys)
+        target.upsert(current.unionByName(deletions, allowMissingColumns=True), batch.number)
+
+
+def _session_pieces(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Combine the events in each period of the gap's length, which surely share a session.
+
+    That leaves a user with a number of rows that the calendar bounds, however active they are.
+    """
+    return (
+        events.groupBy("user_id", period_number("ts", gap).alias("period"))
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
@@ -95,38 +113,27 @@ def _extend_sessions(batch: Batch, target: KeyedTable, gap: timedelta) -> None:
             _purchases(),
         )
         .drop("period")
-        .withColumn("batch_no", F.lit(batch.number).cast("bigint"))
     )
-    if batch.number == 0:
-        target.upsert(_join_adjacent(pieces, gap))
-        return
 
-    finish_replacements(batch.spark, target.name)
-    with cached(pieces):
-        reach = pieces.groupBy("user_id").agg(
-            _shifted(F.min("session_start"), -gap).alias("since"),
-            _shifted(F.max("session_end"), gap).alias("until"),
-        )
-        first_day = reach.agg(utc_date(F.min("since")).cast("string")).first()[0]
-        stored = target.read(batch.spark, F.col(PART) >= F.lit(first_day))
-        if batch.replay and not stored.where(F.col("batch_no") == batch.number).isEmpty():
-            return
-        near = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-        outdated = stored.join(reach, "user_id").where(near).select(*stored.columns)
-        current = _join_adjacent(outdated.unionByName(pieces), gap)
-
-        def swap(rows: DataFrame, changes: DataFrame) -> DataFrame:
-            kept = without_keys(rows, changes, target.keys)
-            return kept.unionByName(changes.where(F.col("batch_no") == batch.number))
 
-        target.merge(outdated.unionByName(current), swap)
+def _sessions_near(pieces: DataFrame, target: BufferedTable, gap: timedelta) -> DataFrame:
+    """The stored sessions from ``gap`` before a user's first piece to ``gap`` after their last."""
+    reach = pieces.groupBy("user_id").agg(
+        shifted(F.min("session_start"), -gap).alias("since"),
+        shifted(F.max("session_end"), gap).alias("until"),
+    )
+    first_day = pieces.agg(utc_date(shifted(F.min("session_start"), -gap))).first()[0]
+    versions = target.versions(pieces.sparkSession, F.col(PART) >= F.lit(first_day).cast("string"))
+    stored = target.current(versions.join(reach, "user_id", "left_semi"))
+    near = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+    return stored.join(reach, "user_id").where(near).select(*stored.columns)
 
 
 def _join_adjacent(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join each user's time spans that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("session_start") > _shifted(reached, gap)
+    opens = F.col("session_start") > shifted(reached, gap)
     return (
         spans.withColumn("opens", opens)
         .withColumn("session_no", F.count_if("opens").over(in_order))
@@ -136,27 +143,25 @@ def _join_adjacent(spans: DataFrame, gap: timedelta) -> DataFrame:
             F.max("session_end").alias("session_end"),
             F.sum("pv").alias("pv"),
             F.sum("purchases").alias("purchases"),
-            F.max("batch_no").alias("batch_no"),
         )
         .drop("session_no")
     )
 
 
-def _shifted(ts: Column, by: timedelta) -> Column:
-    """``ts`` moved by elapsed time, whatever the session's clock changes."""
-    return F.timestamp_micros(F.unix_micros(ts) + micros(by))
+def signal_table(name: str) -> BufferedTable:
+    """The distinct carts and purchases that :func:`start_cart_matching` has seen, by day.
 
-
-def _signal_table(name: str) -> KeyedTable:
-    """Distinct carts and purchases by day; a cart's row holds the purchase matched to it."""
+    A cart's row holds the earliest purchase matched to it so far.
+    """
     columns = "user_id STRING, item_id STRING, behavior STRING, ts TIMESTAMP, buy_ts TIMESTAMP"
-    return KeyedTable(name, columns, ("user_id", "item_id", "behavior", "ts"), day_layout("ts"))
+    keys = (*_PAIR, "behavior", "ts")
+    return BufferedTable(name, columns, keys, day_layout("ts"), order="-unix_micros(buy_ts)")
 
 
 def read_carts(spark: SparkSession, table: str) -> DataFrame:
     """Every cart that :func:`start_cart_matching` has seen; ``buy_ts`` is null if abandoned."""
-    carts = _signal_table(table).read(spark).where(F.col("behavior") == "cart")
-    return carts.select("user_id", "item_id", F.col("ts").alias("cart_ts"), "buy_ts")
+    carts = signal_table(table).read(spark).where(F.col("behavior") == "cart")
+    return carts.select(*_PAIR, F.col("ts").alias("cart_ts"), "buy_ts")
 
 
 def start_cart_matching(
@@ -167,39 +172,38 @@ def start_cart_matching(
     Either may arrive first and at any lateness. A join of two streams would need a watermark to
     report abandoned carts and would pair every cart with every purchase near it.
     """
-    target = _signal_table(table).create(events.sparkSession)
-    signals = events.where(F.col("behavior").isin("cart", "buy")).select(*target.keys).dropna()
-    return start_batches(signals, lambda batch: _match_carts(batch, target, patience), options)
-
-
-def _match_carts(batch: Batch, target: KeyedTable, patience: timedelta) -> None:
-    pair = ["user_id", "item_id"]
-    with cached(batch.rows.distinct()) as arrived:
-        signals = arrived
-        if not target.is_empty(batch.spark):
-            finish_replacements(batch.spark, target.name)
-            around = (utc_date(_shifted(F.col("ts"), by)) for by in (-patience, patience))
-            days = arrived.select(F.explode(F.sequence(*around)).alias("day")).distinct()
-            nearby = F.col(PART).isin([str(row.day) for row in days.collect()])
-            stored = target.read(batch.spark, nearby).select(*target.keys)
-            active = arrived.select(*pair).distinct()
-            signals = arrived.unionByName(salted_join(stored, active, pair, "left_semi"))
-
-        def times(behavior: str) -> DataFrame:
-            rows = signals.where(F.col("behavior") == behavior)
-            return rows.select(*pair, F.unix_micros("ts").alias("time"))
-
-        reach = micros(patience)
-        carts = as_of_join(times("cart"), times("buy"), pair, "time", reach, reach, forward=True)
-        matched = carts.select(
-            *pair,
-            F.lit("cart").alias("behavior"),
-            F.timestamp_micros("time").alias("ts"),
-            F.timestamp_micros("match.time").alias("buy_ts"),
-        )
-        purchases = arrived.where(F.col("behavior") == "buy")
-
-        def keep_earliest(rows: DataFrame, changes: DataFrame) -> DataFrame:
-            return rows.unionByName(changes).groupBy(*target.keys).agg(F.min("buy_ts"))
-
-        target.merge(matched.unionByName(purchases, allowMissingColumns=True), keep_earliest)
+    target = _own_table(events.sparkSession, signal_table(table), options)
+
+    def match(batch: Batch) -> None:
+        with cached(batch.rows) as arrived:
+            signals = arrived
+            if batch.number > 0:
+                signals = arrived.union(_signals_near(arrived, target, patience))
+            with cached(signals):
+                purchases = arrived.where(F.col("behavior") == "buy").select("*", F.lit(None))
+                target.upsert(_matched_carts(signals, patience).union(purchases), batch.number)
+
+    stream = events.where(F.col("behavior").isin("cart", "buy")).select(*target.keys).dropna()
+    return start_upserts(stream, target, options, match)
+
+
+def _signals_near(arrived: DataFrame, target: BufferedTable, patience: timedelta) -> DataFrame:
+    """The stored carts and purchases of the same user and item in the periods around new ones."""
+    around = (utc_date(shifted(F.col("ts"), by)) for by in (-patience, patience))
+    days = arrived.select(F.explode(F.sequence(*around)).alias("day")).distinct().collect()
+    stored = target.versions(arrived.sparkSession, F.col(PART).isin([str(day) for (day,) in days]))
+    period = period_number("ts", patience)
+    active = arrived.select(*_PAIR, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    near = stored.withColumn("period", period).join(active.distinct(), active.columns, "left_semi")
+    return near.select(*target.keys)
+
+
+def _matched_carts(signals: DataFrame, patience: timedelta) -> DataFrame:
+    def times(behavior: str) -> DataFrame:
+        rows = signals.where(F.col("behavior") == behavior)
+        return rows.select(*_PAIR, F.unix_micros("ts").alias("time"))
+
+    carts = as_of_join(times("cart"), times("buy"), _PAIR, "time", micros(patience), forward=True)
+    return carts.select(
+        *_PAIR, F.lit("cart"), F.timestamp_micros("time"), F.timestamp_micros("match.time")
+    )

@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "scratch"),
             "spark.driver.extraJavaOptions": java_options,
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.operators.graph import component_roots, page_rank
-from tallyhouse.operators.ordered import accumulate, as_of_join, even_slices, value_history
+from tallyhouse.operators.ordered import (
+    accumulate,
+    as_of_join,
+    even_slices,
+    hot_key_slices,
+    value_history,
+)
 from tallyhouse.operators.skew import SALT, Salting, with_group_total
 from tallyhouse.operators.winners import greatest_per_key, without_keys
 from tests.support import assert_rows, rows_of
@@ -23,6 +29,10 @@ def skewed(spark):
     return spark.range(3000, numPartitions=4).select(key.alias("key"), "id")
 
 
+def sliced_except(whole_key, width):
+    return F.when(~F.col("k").eqNullSafe(whole_key), floor_div(F.col("n"), width))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, frame, how):
     partners = frame([(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key BIGINT, name STRING")
@@ -78,7 +88,7 @@ def test_accumulation_does_not_depend_on_the_slices(frame, width, combine, plain
         earlier = [v for k, n, v in rows if k == key and n < order and v is not None]
         expected.append((key, order, value, plain(earlier) if earlier else None))
     table = frame(rows, "k STRING, n BIGINT, v BIGINT")
-    slices = floor_div(F.col("n"), width)
+    slices = sliced_except("b", width)
     assert_rows(accumulate(table, ["k"], ["n"], slices, "before", F.col("v"), combine), expected)
 
 
@@ -88,8 +98,14 @@ def test_even_slices_are_not_misled_by_an_outlier(spark):
     assert max(size for _, size in sizes.collect()) < 200
 
 
+def test_only_a_dominant_key_is_sliced(skewed):
+    sizes = Counter(rows_of(skewed.select("key", hot_key_slices(skewed, ["key"], "id"))))
+    assert max(size for (key, _), size in sizes.items() if key == 0) < 200
+    assert {place for key, place in sizes if key != 0} == {None}
+
+
 @pytest.mark.parametrize("forward", [False, True])
-@pytest.mark.parametrize("width", [3, 100])
+@pytest.mark.parametrize("width", [3, 100, None])
 def test_as_of_join_finds_the_nearest_candidate(frame, forward, width):
     rng = random.Random(3)
     times = [*range(-40, 40), 2**63 - 1, -(2**63)]
@@ -111,13 +127,14 @@ def test_as_of_join_finds_the_nearest_candidate(frame, forward, width):
 
     left = frame(probes, "k STRING, t BIGINT")
     right = frame(offers, "k STRING, t BIGINT, name STRING")
-    assert_rows(as_of_join(left, right, ["k"], "t", 10, width, forward), expected)
+    slices = width and floor_div(F.col("t"), width)
+    assert_rows(as_of_join(left, right, ["k"], "t", 10, forward, slices), expected)
 
 
 @pytest.mark.parametrize("width", [1, 4, 1000])
 def test_value_history_joins_runs_across_slices(frame, width):
     rng = random.Random(4)
-    writes = [(k, n, rng.choice([None, 1, 1, 1, 2])) for k in "abc" for n in range(0, 90, 2)]
+    writes = [(k, n, rng.choice([None, 1, 1, 1, 2])) for k in "abcd" for n in range(0, 90, 2)]
     writes += [("steady", n, None) for n in range(20)]
     expected = []
     for key, own in groupby(writes, lambda write: write[0]):
@@ -126,7 +143,7 @@ def test_value_history_joins_runs_across_slices(frame, width):
         for number, ((_, start, value), end) in enumerate(zip(runs, ends), 1):
             expected.append((key, number, value, start, end))
     table = frame(writes, "k STRING, n BIGINT, v BIGINT")
-    assert_rows(value_history(table, "k", "n", "v", floor_div(F.col("n"), width)), expected)
+    assert_rows(value_history(table, "k", "n", "v", sliced_except("d", width)), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(frame):

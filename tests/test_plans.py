@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from tallyhouse.cli import find_plans
+from tallyhouse.plans import find_plans
 from tests.support import assert_matches_sql
 
 PLANS = find_plans()

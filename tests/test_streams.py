@@ -57,8 +57,16 @@ EVENT_JOBS = {
         lambda spark, table: visitors.profile_table(table).read(spark),
         visitor_plans.STREAM_USER_PROFILE_SQL,
     ),
-    "sessions": (visitors.start_sessions, visitors.read_sessions, visitor_plans.STREAM_SESSIONS_SQL),
-    "carts": (visitors.start_cart_matching, visitors.read_carts, visitor_plans.STREAM_CART_TO_BUY_SQL),
+    "sessions": (
+        visitors.start_sessions,
+        lambda spark, table: visitors.session_table(table).read(spark),
+        visitor_plans.STREAM_SESSIONS_SQL,
+    ),
+    "carts": (
+        visitors.start_cart_matching,
+        visitors.read_carts,
+        visitor_plans.STREAM_CART_TO_BUY_SQL,
+    ),
 }
 
 
@@ -176,13 +184,22 @@ def test_a_late_event_joins_sessions_across_midnight(spark, db, inbox, drain):
     deliver(inbox, [event("a", "23:20"), event("a", "2024-03-02 00:20")], schemas.EVENT)
     with crash_before_commit():
         start().wait()
-    assert visitors.read_sessions(spark, f"{db}.t").count() == 2
+    assert visitors.session_table(f"{db}.t").read(spark).count() == 2
     deliver(inbox, [event("a", "23:50", behavior="buy")], schemas.EVENT)
     start().wait()
     deliver(inbox, [event(None, "23:55")], schemas.EVENT)
     start().wait()
     joined = ("a", at("23:20"), at("2024-03-02 00:20"), 3, 1)
-    assert_rows(visitors.read_sessions(spark, f"{db}.t"), [joined])
+    assert_rows(visitors.session_table(f"{db}.t").read(spark), [joined])
+
+
+def test_a_session_between_two_new_events_stays(spark, db, inbox, drain):
+    deliver(inbox, [event("a", "12:00")], schemas.EVENT)
+    deliver(inbox, [event("a", "08:00"), event("a", "16:00")], schemas.EVENT)
+    events = stream_parquet(spark, str(inbox), schemas.EVENT, files_per_batch=1)
+    visitors.start_sessions(events, f"{db}.t", drain).wait()
+    expected = [("a", at(time), at(time), 1, 0) for time in ("08:00", "12:00", "16:00")]
+    assert_rows(catalog.current_rows(spark, f"{db}.t"), expected)
 
 
 def test_closing_hours_survive_interruptions(spark, db, inbox, feed, drain, odd_dir):

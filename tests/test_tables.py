@@ -11,8 +11,9 @@ from tallyhouse import schemas
 from tallyhouse.operators.cells import flatten_families
 from tallyhouse.schemas import SchemaMismatch
 from tallyhouse.sinks import catalog, partitions
-from tallyhouse.sinks.keyed import BufferedTable, KeyedTable, hash_layout
-from tallyhouse.sinks.partitions import AppendTable
+from tallyhouse.sinks.append import AppendTable
+from tallyhouse.sinks.buffered import BufferedTable
+from tallyhouse.sinks.keyed import KeyedTable, hash_layout
 from tallyhouse.sinks.wide import SequencedWideTable, WideTable
 from tests.support import assert_rows, physical_plan
 
@@ -85,22 +86,64 @@ def test_a_point_lookup_reads_one_partition(spark, by_initial):
     assert "part=b]" in physical_plan(found) or "= b)" in physical_plan(found)
 
 
-def test_buffered_upserts_leave_the_main_table_alone_until_they_add_up(spark, db, frame):
-    main = KeyedTable(f"{db}.t", PAIRS, ("k",), hash_layout("k", 2))
-    table = BufferedTable(main, ["v"]).create(spark)
-    many = spark.range(2000).select(F.md5(F.col("id").cast("string")), F.lit(5))
-    table.upsert(many.union(frame([("a", 5), ("b", 5)], PAIRS)))
-    files = sorted(main.read(spark).inputFiles())
+@pytest.fixture
+def buffered(spark, db, frame):
+    """A table in which the latest batch wins and a null value deletes, after three batches."""
+    table = BufferedTable(
+        f"{db}.t", PAIRS, ("k",), hash_layout("k", 2), present="v IS NOT NULL", batches_per_merge=2
+    ).create(spark)
+    batches = [[("a", 5), ("b", 5), ("c", 5)], [("a", 7), ("d", 2)], [("a", 1), ("c", None)]]
+    for number, rows in enumerate(batches):
+        table.settle(spark, number)
+        table.upsert(frame(rows, PAIRS), number)
+    return table
+
+
+def assert_buffered_rows(spark, table):
+    for rows in (table.read(spark), catalog.current_rows(spark, table.name)):
+        assert_rows(rows, [("a", 1), ("b", 5), ("d", 2)])
 
-    table.upsert(frame([("a", 7), ("a", 6), ("b", 1), ("c", 2)], PAIRS))
-    expected = [("a", 7), ("b", 5), ("c", 2)]
-    assert sorted(main.read(spark).inputFiles()) == files
-    assert_rows(table.read(spark).where(F.length("k") == 1), expected)
 
-    table.upsert(many)
-    assert catalog.current_rows(spark, table.recent).isEmpty()
-    assert_rows(main.read(spark).where(F.length("k") == 1), expected)
-    assert table.read(spark).count() == 2003
+def test_buffered_upserts_leave_the_settled_rows_alone_until_they_add_up(spark, buffered):
+    assert_rows(buffered.settled.read(spark), [("a", 5), ("b", 5), ("c", 5)])
+    assert_buffered_rows(spark, buffered)
+    buffered.settle(spark, 3)
+    assert catalog.current_rows(spark, buffered.recent).isEmpty()
+    assert_buffered_rows(spark, buffered)
+
+
+def test_a_buffered_batch_that_was_not_completed_is_invisible(spark, frame, buffered):
+    with mock.patch.object(catalog, "add_partitions", side_effect=RuntimeError("planned crash")):
+        with pytest.raises(RuntimeError, match="planned crash"):
+            buffered.upsert(frame([("b", 9)], PAIRS), 3)
+    assert_buffered_rows(spark, buffered)
+
+
+def test_a_merge_of_buffered_batches_can_stop_while_it_drops_them(spark, frame, buffered):
+    drop = catalog.drop_partitions
+
+    def drop_and_die(session, name, *partitions):
+        drop(session, name, *partitions)
+        if name == buffered.recent:
+            raise RuntimeError("planned crash")
+
+    with mock.patch.object(catalog, "drop_partitions", drop_and_die):
+        with pytest.raises(RuntimeError, match="planned crash"):
+            buffered.settle(spark, 3)
+    assert_buffered_rows(spark, buffered)
+    buffered.upsert(frame([], PAIRS), 0)
+    assert buffered.batches(spark) == []
+    assert_buffered_rows(spark, buffered)
+
+
+@pytest.mark.parametrize("replay", [False, True])
+def test_an_append_reports_on_its_rows_even_if_there_are_none(spark, db, replay):
+    table = AppendTable(f"{db}.t", PAIRS, ("v",), ("k",)).create(spark)
+    rows = spark.range(9).select(F.col("id").cast("string").alias("k"), F.col("id") % 2)
+    nothing = table.write(rows.where(F.length("k") > 1), replay, last=F.max("k"))
+    assert (nothing.partitions, nothing.figures) == ([], {"last": None})
+    written = table.write(rows, replay, last=F.max("k"))
+    assert (sorted(written.partitions), written.figures) == ([("0",), ("1",)], {"last": "8"})
 
 
 def test_a_replayed_append_adds_only_what_is_missing(spark, db, frame):
