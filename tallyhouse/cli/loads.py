@@ -21,25 +21,32 @@ from tallyhouse.cli.arguments import (
 )
 from tallyhouse.jobs import installs, traffic
 from tallyhouse.operators.decode import decode_events
+from tallyhouse.sinks.hbase import HBaseTable
+from tallyhouse.sinks.wide import WideTable, WideTarget
 from tallyhouse.sources.warehouse import scan_table
 from tallyhouse.streaming.traffic import hourly_table
 
 _MAX_READERS = option("--max-readers", "cap on the tasks that read the source at once", type=int)
+_HBASE = option("--hbase", "the table is in HBase and not in the catalog", action="store_true")
 
 commands = Commands()
 
 
-@commands.add(SOURCE, TABLE, BUCKETS, _MAX_READERS)
+def _wide_target(args: Namespace, table: WideTable) -> WideTarget:
+    return HBaseTable(table.name, table.columns) if args.hbase else table
+
+
+@commands.add(SOURCE, TABLE, BUCKETS, _HBASE, _MAX_READERS)
 def load_installs(spark: SparkSession, args: Namespace) -> None:
     """Upsert install times into a wide-column table under the hash of their identity."""
-    target = installs.install_table(args.table, args.buckets)
+    target = _wide_target(args, installs.install_table(args.table, args.buckets))
     installs.load_installs(spark, args.source, target, args.max_readers)
 
 
-@commands.add(SOURCE, TABLE, BUCKETS, _MAX_READERS)
+@commands.add(SOURCE, TABLE, BUCKETS, _HBASE, _MAX_READERS)
 def load_installs_wide(spark: SparkSession, args: Namespace) -> None:
     """Upsert install times together with their upstream identifiers."""
-    target = installs.wide_install_table(args.table, args.buckets)
+    target = _wide_target(args, installs.wide_install_table(args.table, args.buckets))
     installs.load_installs_with_ids(spark, args.source, target, args.max_readers)
 
 
@@ -50,10 +57,13 @@ def load_earliest_installs(spark: SparkSession, args: Namespace) -> None:
     installs.load_earliest_installs(spark, args.source, target)
 
 
-@commands.add(SOURCE, TABLE, option("--rows", "how many", type=int, default=installs.TRIAL_ROWS))
+@commands.add(
+    SOURCE, TABLE, _HBASE, option("--rows", "rows to load", type=int, default=installs.TRIAL_ROWS)
+)
 def load_trial(spark: SparkSession, args: Namespace) -> None:
     """Try out a wide-column target with the first few installs."""
-    installs.load_trial(spark, args.source, installs.trial_table(args.table), args.rows)
+    target = _wide_target(args, installs.trial_table(args.table))
+    installs.load_trial(spark, args.source, target, args.rows)
 
 
 @commands.add(SOURCE, TABLE, required("--quarantine", "table for the rejected rows"))
@@ -75,11 +85,11 @@ def migrate_keys(spark: SparkSession, args: Namespace) -> None:
     installs.migrate_row_keys(spark, args.source, target, args.mapping, args.separator)
 
 
-@commands.add(SOURCE, TABLE)
+@commands.add(SOURCE, TABLE, _HBASE)
 def load_wide_traffic(spark: SparkSession, args: Namespace) -> None:
-    """Upsert hourly figures into a wide-column table; keyless rows go to <table>_unkeyed."""
-    target = traffic.wide_traffic_table(args.table)
-    traffic.load_wide_traffic(spark, args.source, target, f"{args.table}_unkeyed")
+    """Upsert hourly figures into a wide-column table; keyless rows go to <source>_unkeyed."""
+    target = _wide_target(args, traffic.wide_traffic_table(args.table))
+    traffic.load_wide_traffic(spark, args.source, target, f"{args.source}_unkeyed")
 
 
 @commands.add(SOURCE, TABLE, option("--loads", "pieces to apply it in", type=int, default=1))

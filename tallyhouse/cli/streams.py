@@ -25,7 +25,7 @@ from tallyhouse.cli.arguments import (
 from tallyhouse.jobs.traffic import topic_to_wide_table, wide_traffic_table
 from tallyhouse.sources.dataset import stream_parquet
 from tallyhouse.sources.warehouse import scan_table
-from tallyhouse.streaming import installs, landing, monitoring, traffic, visitors
+from tallyhouse.streaming import changelog, installs, lag, landing, traffic, visitors
 from tallyhouse.streaming.closing_hours import ALLOWED_LATENESS, ClosingHours
 from tallyhouse.streaming.runtime import StreamJob, StreamOptions
 
@@ -52,7 +52,7 @@ def _traffic_arguments(parser: ArgumentParser) -> None:
 def _serve_traffic(spark: SparkSession, args: Namespace, sink: traffic.TrafficSink) -> None:
     feed, options = feed_of(args), options_of(args)
     if args.lag_table:
-        monitoring.serve_traffic_with_lag(spark, feed, sink, args.lag_table, options).wait()
+        lag.serve_traffic_with_lag(spark, feed, sink, args.lag_table, options).wait()
         return
     history = stream_parquet(spark, args.history, schemas.EVENT) if args.history else None
     traffic.serve_hourly_traffic(spark, feed, sink, options, history).wait()
@@ -82,7 +82,7 @@ def closing_traffic(spark: SparkSession, args: Namespace) -> None:
 @commands.add(feed_arguments)
 def traffic_changelog(spark: SparkSession, args: Namespace) -> None:
     """Log every revision of the hourly totals."""
-    monitoring.serve_traffic_changelog(spark, feed_of(args), args.table, options_of(args)).wait()
+    changelog.serve_traffic_changelog(spark, feed_of(args), args.table, options_of(args)).wait()
 
 
 @commands.add(

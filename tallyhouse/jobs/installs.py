@@ -20,7 +20,7 @@ from tallyhouse.operators.winners import greatest_per_key
 from tallyhouse.reports.row_keys import FAMILY, TIME_FIELD, WIDE_FIELDS
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, KeyedTable, hash_layout
-from tallyhouse.sinks.wide import WideTable
+from tallyhouse.sinks.wide import WideTable, WideTarget
 from tallyhouse.sources.warehouse import scan_table
 
 TRIAL_ROWS = 100
@@ -49,7 +49,7 @@ def earliest_install_table(name: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTa
 
 
 def load_installs(
-    spark: SparkSession, source: str, target: WideTable, max_readers: int | None = None
+    spark: SparkSession, source: str, target: WideTarget, max_readers: int | None = None
 ) -> None:
     """Upsert each identity's most recently written install time under its row key."""
     installs = scan_table(spark, source, schemas.INSTALL, max_readers)
@@ -57,7 +57,7 @@ def load_installs(
 
 
 def load_installs_with_ids(
-    spark: SparkSession, source: str, target: WideTable, max_readers: int | None = None
+    spark: SparkSession, source: str, target: WideTarget, max_readers: int | None = None
 ) -> None:
     """Upsert install times together with the upstream identifiers of the same row.
 
@@ -68,7 +68,9 @@ def load_installs_with_ids(
     target.create(spark).load(installs.select("seq", install_key(), family))
 
 
-def load_trial(spark: SparkSession, source: str, target: WideTable, size: int = TRIAL_ROWS) -> None:
+def load_trial(
+    spark: SparkSession, source: str, target: WideTarget, size: int = TRIAL_ROWS
+) -> None:
     """Try out a target with the first ``size`` rows that have an upstream key, always the same."""
     installs = scan_table(spark, source, schemas.INSTALL_WITH_IDS).where(has_text("unique_id_md5"))
     family = ("first_install_time", "unique_id")
@@ -110,7 +112,7 @@ def _flaw() -> Column:
 
 
 def migrate_row_keys(
-    spark: SparkSession, source: str, target: WideTable, mapping: str, separator: str = "|"
+    spark: SparkSession, source: str, target: WideTarget, mapping: str, separator: str = "|"
 ) -> None:
     """Load the installs under keys that keep field boundaries, and map the old keys to the new.
 

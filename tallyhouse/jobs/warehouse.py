@@ -45,7 +45,9 @@ def file_statistics(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def compact_table(spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_table(
+    spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Merge the small files of a partitioned Parquet table into files of about ``file_bytes``.
 
     Partitions that have no more files than their size calls for are left alone. Old files are

@@ -30,7 +30,7 @@ _ALL_ITEMS = 0
 
 
 def recommend_items(events: DataFrame, size: int = 10) -> DataFrame:
-    """The ``size`` best items that each visitor has no event with, by ``item_rank`` and ``score``."""
+    """The ``size`` best items that each visitor has not seen, with ``item_rank`` and ``score``."""
     seen = (
         events.dropna(subset=["user_id", "item_id"])
         .groupBy("user_id", "item_id")

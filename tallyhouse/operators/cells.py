@@ -8,13 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.cell_bytes import NULL_MARKER, from_cell_bytes, to_cell_bytes
 
 CELL_KEY = ("row_key", "col_family", "qualifier")
 
 
+def cell_value(family: StructField, field: StructField, null_marker: str = NULL_MARKER) -> Column:
+    """The bytes of one field of a wide row; null if the row lacks the family."""
+    values = F.col(family.name)
+    encoded = to_cell_bytes(values[field.name], field.dataType, null_marker)
+    return F.when(values.isNotNull(), encoded)
+
+
 def to_cells(wide_rows: DataFrame, null_marker: str = NULL_MARKER) -> DataFrame:
     """One cell for every field of every family that a row has; a null family gives none."""
     key, *families = wide_rows.schema
@@ -22,10 +29,7 @@ def to_cells(wide_rows: DataFrame, null_marker: str = NULL_MARKER) -> DataFrame:
         F.struct(
             F.lit(family.name).alias("col_family"),
             F.lit(field.name).alias("qualifier"),
-            F.when(
-                F.col(family.name).isNotNull(),
-                to_cell_bytes(F.col(family.name)[field.name], field.dataType, null_marker),
-            ).alias("cell_value"),
+            cell_value(family, field, null_marker).alias("cell_value"),
         )
         for family in families
         for field in family.dataType

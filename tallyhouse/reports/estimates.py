@@ -42,7 +42,7 @@ def category_overlap(events: DataFrame) -> DataFrame:
     """The combined and the shared audience of every two categories.
 
     The events are reduced to one sketch per category; no visitor's categories are ever paired.
-    The result's triangle is then cut into tiles of two blocks of categories, each a small join.
+    The result is then cut into tiles of two blocks of categories, each a small join.
     """
     audiences = (
         events.dropna(subset=["user_id", "category_id"])
@@ -52,19 +52,18 @@ def category_overlap(events: DataFrame) -> DataFrame:
     )
     audiences = materialize(audiences, "audiences")
     blocks = max(math.ceil(audiences.count() / CATEGORIES_PER_BLOCK), 1)
-    own = F.pmod(F.hash("category_id"), blocks)
-    tiled = (
-        audiences.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", F.array(F.least(own, "other"), F.greatest(own, "other")))
-        .withColumn("own", own)
-        .repartition(shuffle_partitions(events.sparkSession), "tile")
-    )
-    pairs = (
-        tiled.alias("a")
-        .join(tiled.alias("b").hint("shuffle_hash"), "tile")
-        .where(F.col("a.category_id") < F.col("b.category_id"))
-        .where(F.col("a.other") - F.col("b.own") == 0)
-    )
+    tile = ["block_a", "block_b"]
+
+    def side(own_block: str, other_block: str) -> DataFrame:
+        return (
+            audiences.withColumn(own_block, F.pmod(F.hash("category_id"), blocks))
+            .withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            .repartition(shuffle_partitions(events.sparkSession), *tile)
+        )
+
+    first, second = side("block_a", "block_b").alias("a"), side("block_b", "block_a").alias("b")
+    in_order = F.col("a.category_id") < F.col("b.category_id")
+    pairs = first.join(second.hint("shuffle_hash"), tile).where(in_order)
     union = F.hll_sketch_estimate(F.hll_union("a.visitors", "b.visitors"))
     shared = F.col("a.size") + F.col("b.size") - F.col("union_estimate")
     return pairs.withColumn("union_estimate", F.greatest(union, "a.size", "b.size")).select(

@@ -36,17 +36,22 @@ def daily_package_installs(installs: DataFrame) -> DataFrame:
 
 def package_prefix_reach(installs: DataFrame) -> DataFrame:
     """The rows, packages and users under every prefix of the dotted package names."""
-    pieces = F.col("pieces")
-    prefixes = F.transform(pieces, lambda _, i: F.array_join(F.slice(pieces, 1, i + 1), "."))
-    return (
-        installs.withColumn("pieces", F.array_remove(F.split("package_name", r"\."), ""))
-        .select(F.posexplode(prefixes).alias("position", "prefix"), "package_name", "user_id")
+    packages = (
+        _with_prefixes(installs.groupBy("package_name").count())
         .groupBy("prefix", (F.col("position") + 1).alias("depth"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("package_name").alias("packages"),
-            F.count_distinct("user_id").alias("users"),
-        )
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("packages"))
+    )
+    users = _with_prefixes(installs).groupBy("prefix").agg(F.count_distinct("user_id"))
+    return packages.join(users.toDF("prefix", "users"), "prefix")
+
+
+def _with_prefixes(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``prefix`` of its package name, with its ``position`` from 0."""
+    pieces, position = F.col("pieces"), F.col("position")
+    return (
+        rows.withColumn("pieces", F.array_remove(F.split("package_name", r"\."), ""))
+        .select("*", F.posexplode(pieces).alias("position", "piece"))
+        .withColumn("prefix", F.array_join(F.slice(pieces, 1, position + 1), "."))
     )
 
 

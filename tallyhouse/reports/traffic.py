@@ -66,17 +66,17 @@ def traffic_rollup(events: DataFrame) -> DataFrame:
 
 def traffic_by_category_and_behavior(events: DataFrame) -> DataFrame:
     """Daily traffic by category and behavior with all subtotals, named in ``breakdown``."""
-    date, category, behavior, user = "event_date", "category_id", "behavior", "user_id"
-    groupings = {"both": [category, behavior], "category": [category], "behavior": [behavior]}
-    groupings["total"] = []
+    visitor, details = ["event_date", "user_id"], ["category_id", "behavior"]
+    breakdowns = {"both": details, "category": details[:1], "behavior": details[1:], "total": []}
     # The grouping id has a bit per column left out, which makes it an index into the names.
-    breakdown = F.get(F.lit(list(groupings)), F.grouping_id().cast("int"))
+    name = F.get(F.lit(list(breakdowns)), F.grouping_id().cast("int"))
     return (
-        events.groupBy(utc_date("ts").alias(date), user, category, behavior)
+        events.withColumn("event_date", utc_date("ts"))
+        .groupBy(*visitor, *details)
         .agg(F.count("*").alias("pv"))
-        .groupingSets([[date, user, *kept] for kept in groupings.values()], date, user, category, behavior)
-        .agg(F.sum("pv").alias("pv"), breakdown.alias("breakdown"))
-        .groupBy(date, "breakdown", category, behavior)
+        .groupingSets([[*visitor, *kept] for kept in breakdowns.values()], *visitor, *details)
+        .agg(F.sum("pv").alias("pv"), name.alias("breakdown"))
+        .groupBy("event_date", "breakdown", *details)
         .agg(*traffic_totals())
     )
 
@@ -162,14 +162,13 @@ def traffic_anomalies(events: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
         .withColumn("usual_pv", F.median("pv").over(_same_clock_hour()))
         .withColumn("spread", F.median(F.abs(deviation)).over(_same_clock_hour()))
         .withColumn("score", deviation / F.greatest("spread", F.lit(1.0)))
-        .select(
-            _label(), "pv", "usual_pv", "spread", score, verdict.otherwise("normal").alias("verdict")
-        )
+        .withColumn("verdict", verdict.otherwise("normal"))
+        .select(_label(), "pv", "usual_pv", "spread", "score", "verdict")
     )
 
 
 def reconcile_traffic(events: DataFrame, served: DataFrame) -> DataFrame:
-    """Compare served figures with a recount: ``equal``, ``different``, ``missing`` or ``orphan``."""
+    """Give each served or recounted hour a ``status``: equal, different, missing or orphan."""
     stored = served.select("dt", "pv", "uv", F.lit(True))
     stored = stored.toDF("dt", "stored_pv", "stored_uv", "is_stored")
     agrees = (F.col("pv") == F.col("stored_pv")) & (F.col("uv") == F.col("stored_uv"))

@@ -12,6 +12,7 @@ from tallyhouse.functions.times import DAY, micros, utc_date
 from tallyhouse.operators.graph import page_rank
 from tallyhouse.operators.ordered import accumulate, hot_key_slices
 from tallyhouse.operators.skew import salted_join
+from tallyhouse.scratch import materialize
 
 STEP_GAP = timedelta(minutes=30)
 QUANTILE_ACCURACY = 10_000
@@ -76,6 +77,7 @@ def behavior_funnel(events: DataFrame, patience: timedelta = DAY) -> DataFrame:
     behavior, time = F.col("behavior"), F.col("time")
     steps = events.select(*pair, behavior, F.unix_micros("ts").alias("time")).dropna()
     starts = steps.where(behavior == "view").groupBy(*pair).agg(F.min(time).alias("start"))
+    starts = materialize(starts, "first-views")
     interest = F.min(F.when(behavior != "buy", time))
     outcomes = (
         salted_join(steps.where(behavior.isin("cart", "fav", "buy")), starts, pair)

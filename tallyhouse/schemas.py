@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructType
@@ -42,6 +45,12 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.sql(f"SELECT CAST(NULL AS STRUCT<{columns}>) AS blank LIMIT 0").select("blank.*")
 
 
+def literal_rows(spark: SparkSession, records: Sequence[Mapping], columns: str) -> DataFrame:
+    """A few JSON-like records as a DataFrame that executors can read without Python."""
+    parsed = F.from_json(F.lit(json.dumps(records)), f"ARRAY<STRUCT<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def require_columns(rows: DataFrame, declared: str) -> DataFrame:
     """Select the declared columns, failing if one is missing or has another type."""
     actual = dict(rows.dtypes)

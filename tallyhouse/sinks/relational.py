@@ -21,7 +21,6 @@ from tallyhouse.scratch import cached
 
 BATCH_SIZE = 5000
 MAX_CONNECTIONS = 8
-KEY_LENGTH = 255
 STAGING_ATTEMPTS = 3
 
 
@@ -30,7 +29,7 @@ class Derby:
 
     quote_mark = '"'
     text_type = "VARCHAR(32672)"
-    key_text_type = f"VARCHAR({KEY_LENGTH})"
+    key_text_type = staged_key_type = text_type
     # Derby takes 'a' and 'a ' for equal, so a text key includes its length.
     ignores_trailing_spaces = True
 
@@ -70,7 +69,8 @@ class MySql:
 
     quote_mark = "`"
     text_type = "LONGTEXT CHARACTER SET utf8mb4"
-    key_text_type = f"VARCHAR({KEY_LENGTH}) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
+    staged_key_type = "VARCHAR(255)"
+    key_text_type = f"{staged_key_type} CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
     ignores_trailing_spaces = False
 
     def staged_text(self, column: str) -> str:
@@ -234,8 +234,9 @@ class RelationalTable:
         values = {}
         for column in self._schema:
             name = self.database.quoted(column.name)
-            is_long = _is_text(column) and column.name not in self.keys
-            values[name] = self.database.dialect.staged_text(f"s.{name}") if is_long else f"s.{name}"
+            values[name] = f"s.{name}"
+            if _is_text(column) and column.name not in self.keys:
+                values[name] = self.database.dialect.staged_text(values[name])
         return values
 
     @contextmanager
@@ -249,7 +250,8 @@ class RelationalTable:
         staging = f"{self.name}_stage_{uuid.uuid4().hex[:12]}"
         options = {**database.properties, "batchsize": str(self.batch_size)}
         if self._text_keys():
-            key_types = (f"`{name}` VARCHAR({KEY_LENGTH})" for name in self._text_keys())
+            key_type = database.dialect.staged_key_type
+            key_types = (f"`{name}` {key_type}" for name in self._text_keys())
             options["createTableColumnTypes"] = ", ".join(key_types)
         try:
             with cached(bind_by_position(rows, self.columns)) as bound:

@@ -5,6 +5,7 @@ A write replaces the families it carries and leaves the row's other families as
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,12 +20,11 @@ from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, KeyedTable, hash_layout
 
 
 @dataclass(frozen=True)
-class WideTable:
-    """A wide-column table in which a later load overrides an earlier one."""
+class WideTarget(ABC):
+    """A wide-column table in which a later load overrides an earlier one, wherever it is stored."""
 
     name: str
     columns: str
-    buckets: int = DEFAULT_BUCKETS
 
     @cached_property
     def key(self) -> str:
@@ -36,18 +36,13 @@ class WideTable:
         """The names of the column families."""
         return StructType.fromDDL(self.columns).names[1:]
 
-    def create(self, spark: SparkSession) -> WideTable:
-        """Create the table if it is absent; fail if it has another definition."""
-        self._table().create(spark)
-        return self
+    @abstractmethod
+    def create(self, spark: SparkSession) -> WideTarget:
+        """Make the table ready for a load."""
 
+    @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, as the key and the families."""
-        return self._table().read(spark).select(self.key, *self.families)
-
-    def get(self, spark: SparkSession, key: Column | str) -> DataFrame:
-        """The row with the given key, if any."""
-        return self._table().get(spark, key).select(self.key, *self.families)
 
     def load(self, writes: DataFrame, unkeyed_table: str | None = None) -> None:
         """Apply ``writes``: by position a sequence number, the key and a struct per family.
@@ -63,14 +58,11 @@ class WideTable:
             catalog.insert_rows(unkeyed, unkeyed_table, shape, overwrite=True)
         has_family = F.array_contains(F.array(*map(F.isnotnull, self.families)), True)
         usable = writes.where(has_text(self.key) & has_family)
-        self._table().merge(self._winners(usable), self._combine)
+        self._store(self._winners(usable))
 
-    def _table(self) -> KeyedTable:
-        layout = hash_layout(self.key, self.buckets)
-        return KeyedTable(self.name, self._stored_columns(), (self.key,), layout)
-
-    def _stored_columns(self) -> str:
-        return self.columns
+    @abstractmethod
+    def _store(self, winners: DataFrame) -> None:
+        """Write the families that :meth:`_winners` found."""
 
     def _winners(self, writes: DataFrame) -> DataFrame:
         """Per key, each family's winning value and the ``<family>_seq`` of its write."""
@@ -86,6 +78,36 @@ class WideTable:
             )
         )
 
+
+@dataclass(frozen=True)
+class WideTable(WideTarget):
+    """A wide-column table kept as a keyed Parquet table with ``buckets`` partitions."""
+
+    buckets: int = DEFAULT_BUCKETS
+
+    def create(self, spark: SparkSession) -> WideTable:
+        """Create the table if it is absent; fail if it has another definition."""
+        self._table().create(spark)
+        return self
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, as the key and the families."""
+        return self._table().read(spark).select(self.key, *self.families)
+
+    def get(self, spark: SparkSession, key: Column | str) -> DataFrame:
+        """The row with the given key, if any."""
+        return self._table().get(spark, key).select(self.key, *self.families)
+
+    def _table(self) -> KeyedTable:
+        layout = hash_layout(self.key, self.buckets)
+        return KeyedTable(self.name, self._stored_columns(), (self.key,), layout)
+
+    def _stored_columns(self) -> str:
+        return self.columns
+
+    def _store(self, winners: DataFrame) -> None:
+        self._table().merge(winners, self._combine)
+
     def _combine(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
         both = stored.alias("old").join(winners.alias("new"), self.key, "full")
         chosen = {

@@ -69,8 +69,10 @@ class FileTopic:
 def _from_offsets(messages: DataFrame, start: Mapping[int, int] | None) -> DataFrame:
     if not start:
         return messages
-    first = lookup(F.col("partition_id"), start)
-    return messages.where(F.coalesce(F.col("msg_offset") >= first, F.lit(True)))
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    # The first comparison adds nothing to the second, but Parquet can skip row groups by it.
+    reached = (offset >= min(start.values())) & (offset >= lookup(partition, start))
+    return messages.where(reached | ~partition.isin(list(start)))
 
 
 @dataclass(frozen=True)

@@ -12,13 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse import files
 from tallyhouse.operators.decode import REJECT_COLUMNS, decode_events, rejected_messages
 from tallyhouse.schemas import bind_by_position
-from tallyhouse.session import overridden
+from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.buffered import BufferedTable
 from tallyhouse.sources.topic import Topic
 
 DEFAULT_INTERVAL = "20 seconds"
 
+# A day of batches at the default interval.
+BATCHES_PER_SEGMENT = 4320
+
 # Exact totals keep state for good, so it lives on disk and only its changes are checkpointed.
 # A session that chooses otherwise keeps its choice.
 STATE_DEFAULTS = {
@@ -66,6 +69,11 @@ class Batch:
         """The session in which the batch's rows can be used."""
         return self.rows.sparkSession
 
+    @property
+    def segment(self) -> int:
+        """A number that many consecutive batches share, to partition a log by."""
+        return self.number // BATCHES_PER_SEGMENT
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -114,6 +122,7 @@ def start_batches(
         replay = False
 
     state = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+    state["spark.sql.shuffle.partitions"] = str(shuffle_partitions(spark))
     with overridden(spark, {**state, **(settings or {})}):
         writer = _writer(stream, options).outputMode("update").foreachBatch(run)
         return StreamJob((writer.start(),))

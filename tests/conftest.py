@@ -20,14 +20,17 @@ from tests import odd_data, support
 def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and clock changes, which must never matter."""
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "tallyhouse tests",
         "local[4]",
         settings={
             "spark.checkpoint.dir": str(home / "scratch"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{quick_compiler} -Dderby.system.home={home}",
             "spark.driver.memory": "4g",
+            # The tests run the same plans many times, so all sessions share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -79,7 +79,8 @@ def _messages(rng: random.Random) -> list[tuple]:
         payload = json.dumps(fields, separators=rng.choice([(",", ":"), (", ", ": ")])).encode()
         if rng.random() < 0.2:
             payload = rng.choice(BROKEN_PAYLOADS + UNUSUAL_PAYLOADS)
-        rows.append((offsets[partition], partition, "shop", rng.choice([None, b"k"]), payload, ts, 0))
+        key = rng.choice([None, b"k"])
+        rows.append((offsets[partition], partition, "shop", key, payload, ts, 0))
     return rows
 
 

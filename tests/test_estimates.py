@@ -27,7 +27,8 @@ def assert_close_visitors(result, exact):
     estimated = {row[:-1]: row[-1] for row in rows_of(result)}
     assert estimated.keys() == {row[:-1] for row in exact}
     for *group, visitors in exact:
-        assert abs(estimated[tuple(group)] - visitors) <= (max(0.05 * visitors, 2) if visitors else 0)
+        slack = max(0.05 * visitors, 2) if visitors else 0
+        assert abs(estimated[tuple(group)] - visitors) <= slack
 
 
 def assert_close_overlaps(result, audiences):
@@ -50,8 +51,9 @@ def test_hourly_visitor_estimates(spark, data_dir):
 
 
 def test_weekly_visitor_estimates(spark, data_dir):
-    statement = f"SELECT date_trunc('week', ts)::DATE, category_id, {sql.PV_UV} FROM log GROUP BY ALL"
-    assert_close_visitors(estimates.uv_summary_rollup(spark, data_dir), from_log(data_dir, statement))
+    week = "date_trunc('week', ts)::DATE"
+    exact = from_log(data_dir, f"SELECT {week}, category_id, {sql.PV_UV} FROM log GROUP BY ALL")
+    assert_close_visitors(estimates.uv_summary_rollup(spark, data_dir), exact)
 
 
 def test_category_overlaps(spark, data_dir):

@@ -103,7 +103,12 @@ def test_binding_goes_by_position_and_widens(frame):
 
 @pytest.mark.parametrize(
     "target",
-    ["a BIGINT", "a INT, f STRUCT<p: INT>", "a BIGINT, f STRUCT<p: INT, q: INT>", "a BIGINT, f INT"],
+    [
+        "a BIGINT",
+        "a INT, f STRUCT<p: INT>",
+        "a BIGINT, f STRUCT<p: INT, q: INT>",
+        "a BIGINT, f INT",
+    ],
 )
 def test_binding_refuses_other_shapes(frame, target):
     with pytest.raises(SchemaMismatch):

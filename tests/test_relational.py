@@ -25,7 +25,7 @@ def keyless(spark, derby):
 
 def test_upsert_replaces_by_exact_key_and_can_be_repeated(spark, frame, keyed):
     keyed.upsert(frame([("a", 1, 1), ("A", 2, 2), ("", 3, 3)], schemas.TRAFFIC))
-    changes = [("a", None, 0), ("a ", 2**40, 5)]
+    changes = [("a", None, 0), ("a ", 2**40, 5), ("long" * 2000, 4, 4)]
     for _ in range(2):
         keyed.create(spark).upsert(frame(changes, "x STRING, y BIGINT, z INT"))
     assert_rows(keyed.read(spark), [*changes, ("A", 2, 2), ("", 3, 3)])

@@ -31,7 +31,8 @@ def test_kafka_records_become_messages(frame):
     """There is no broker here, so the reader is a stand-in that returns Kafka's columns."""
     reader = mock.Mock()
     options = reader.format.return_value.options
-    options().load.return_value = frame([(None, b"{}", "shop", 1, 7, at("10:00"), 0)], KAFKA_COLUMNS)
+    record = (None, b"{}", "shop", 1, 7, at("10:00"), 0)
+    options().load.return_value = frame([record], KAFKA_COLUMNS)
     session = mock.Mock(read=reader, readStream=reader)
     topic = KafkaTopic("broker:9092", "shop", partition_count=2, options={"minPartitions": "64"})
 

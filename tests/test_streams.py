@@ -16,7 +16,7 @@ from tallyhouse.sinks import catalog
 from tallyhouse.sinks.relational import RelationalTable
 from tallyhouse.sources.dataset import read_table, stream_parquet, stream_table
 from tallyhouse.sources.topic import FileTopic
-from tallyhouse.streaming import installs, monitoring, traffic, visitors
+from tallyhouse.streaming import changelog, installs, lag, traffic, visitors
 from tallyhouse.streaming.closing_hours import ClosingHours
 from tallyhouse.streaming.runtime import EventFeed, StreamOptions
 from tests import odd_data
@@ -234,9 +234,9 @@ def test_the_changelog_chains_revisions_up_to_the_totals(spark, db, inbox, feed,
         inbox,
         MESSAGES,
         schemas.MESSAGE,
-        lambda: monitoring.serve_traffic_changelog(spark, feed, f"{db}.t", drain),
+        lambda: changelog.serve_traffic_changelog(spark, feed, f"{db}.t", drain),
     )
-    log = rows_of(monitoring.changelog_table(f"{db}.t").read(spark).orderBy("revision"))
+    log = rows_of(changelog.changelog_table(f"{db}.t").read(spark).orderBy("revision"))
     current = defaultdict(lambda: (None, None))
     for dt, pv, uv, previous_pv, previous_uv, *_ in log:
         assert (previous_pv, previous_uv) == current[dt] != (pv, uv)
@@ -252,10 +252,10 @@ def test_lag_is_logged_after_every_batch(spark, db, inbox, drain):
     deliver(inbox, backlog, schemas.MESSAGE)
     feed, sink = EventFeed(FileTopic(str(inbox), 1)), traffic.hourly_table(f"{db}.t")
     with crash_before_commit():
-        monitoring.serve_traffic_with_lag(spark, feed, sink, f"{db}.lag", drain).wait()
-    monitoring.serve_traffic_with_lag(spark, feed, sink, f"{db}.lag", drain).wait()
+        lag.serve_traffic_with_lag(spark, feed, sink, f"{db}.lag", drain).wait()
+    lag.serve_traffic_with_lag(spark, feed, sink, f"{db}.lag", drain).wait()
     assert_rows(
-        monitoring.lag_table(f"{db}.lag").read(spark).drop("recorded_at", "segment"),
+        lag.lag_table(f"{db}.lag").read(spark).drop("recorded_at", "segment"),
         [
             (0, 0, 6, 10, 2, at("10:00"), 60_000, 2, "2024-03-01 09:00"),
             (0, 1, None, 1, 1, None, None, 1, "2024-03-01 10:00"),
