@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.cli.arguments import (
@@ -19,7 +20,9 @@ from tallyhouse.cli.arguments import (
     topic_arguments,
     topic_of,
 )
+from tallyhouse.functions.keys import install_key
 from tallyhouse.jobs import installs, traffic
+from tallyhouse.operators.cells import flatten_families
 from tallyhouse.operators.decode import decode_events
 from tallyhouse.sinks.hbase import HBaseTable
 from tallyhouse.sinks.wide import WideTable, WideTarget
@@ -50,6 +53,18 @@ def load_installs_wide(spark: SparkSession, args: Namespace) -> None:
     installs.load_installs_with_ids(spark, args.source, target, args.max_readers)
 
 
+@commands.add(
+    required("--table", "table that load-installs filled"),
+    BUCKETS,
+    required("--identity", "whose install", nargs=3, metavar=("USER", "DEVICE", "PACKAGE")),
+)
+def look_up_install(spark: SparkSession, args: Namespace) -> None:
+    """Show the row key and the stored install time of one identity, to check a load."""
+    key = install_key([F.lit(field) for field in args.identity])
+    row = installs.install_table(args.table, args.buckets).create(spark).get(spark, key)
+    flatten_families(row).show(truncate=False)
+
+
 @commands.add(SOURCE, TABLE, BUCKETS)
 def load_earliest_installs(spark: SparkSession, args: Namespace) -> None:
     """Keep each identity's earliest plausible install time."""
@@ -87,9 +102,9 @@ def migrate_keys(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(SOURCE, TABLE, _HBASE)
 def load_wide_traffic(spark: SparkSession, args: Namespace) -> None:
-    """Upsert hourly figures into a wide-column table; keyless rows go to <source>_unkeyed."""
+    """Load hourly figures into a wide-column table; keyless rows go to <source>_wide_unkeyed."""
     target = _wide_target(args, traffic.wide_traffic_table(args.table))
-    traffic.load_wide_traffic(spark, args.source, target, f"{args.source}_unkeyed")
+    traffic.load_wide_traffic(spark, args.source, target, f"{args.source}_wide_unkeyed")
 
 
 @commands.add(SOURCE, TABLE, option("--loads", "pieces to apply it in", type=int, default=1))

@@ -119,7 +119,7 @@ def archive_topic(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(feed_arguments)
 def land_labels(spark: SparkSession, args: Namespace) -> None:
-    """Append an hour-labelled row per event; under a new checkpoint the table is dropped first."""
+    """Append an hour-labelled row per event. A new checkpoint drops the table and quarantine."""
     landing.land_hour_labels(spark, feed_of(args), args.table, options_of(args)).wait()
 
 

@@ -6,7 +6,6 @@ from argparse import Action, ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
-from tallyhouse import schemas
 from tallyhouse.cli.arguments import (
     SOURCE,
     TABLE,
@@ -19,7 +18,6 @@ from tallyhouse.cli.arguments import (
 from tallyhouse.jobs import warehouse, words
 from tallyhouse.plans import find_plans
 from tallyhouse.sources import generator
-from tallyhouse.sources.warehouse import scan_table
 from tallyhouse.streaming.runtime import start_append
 
 commands = Commands()
@@ -28,7 +26,7 @@ commands = Commands()
 @commands.add(SOURCE, TABLE)
 def extract_purchases(spark: SparkSession, args: Namespace) -> None:
     """Drop a table and rebuild it as the purchases of known users."""
-    warehouse.extract_purchases(scan_table(spark, args.source, schemas.EVENT), args.table)
+    warehouse.extract_purchases(spark, args.source, args.table)
 
 
 @commands.add(

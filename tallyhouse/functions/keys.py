@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,18 +18,18 @@ PLAUSIBLE_FROM_MS = 10**12
 PLAUSIBLE_BELOW_MS = 2 * 10**12
 
 
-def joined_identity() -> Column:
+def joined_identity(fields: Sequence[Column | str] = IDENTITY) -> Column:
     """The identity fields joined without a separator, skipping nulls."""
-    return F.concat_ws("", *IDENTITY)
+    return F.concat_ws("", *fields)
 
 
-def install_key() -> Column:
+def install_key(fields: Sequence[Column | str] = IDENTITY) -> Column:
     """The row key of an install: the hex MD5 of its joined identity.
 
     Hashing spreads writes evenly over a key-ordered store. Different identities can join to the
     same text, so they can share a key; :func:`delimited_install_key` tells them apart.
     """
-    return F.md5(joined_identity())
+    return F.md5(joined_identity(fields))
 
 
 def delimited_install_key(separator: str) -> Column:

@@ -17,15 +17,19 @@ from tallyhouse.sinks.partitions import (
     partition_index,
     replace_partitions,
 )
+from tallyhouse.sources.warehouse import scan_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+PARTITIONS_PER_STEP = 100
 
 
-def extract_purchases(events: DataFrame, table: str) -> None:
+def extract_purchases(spark: SparkSession, source: str, table: str) -> None:
     """Rebuild ``table`` as the purchases of known users, dropping whatever it was before."""
+    events = scan_table(spark, source, schemas.EVENT)
+    if catalog.is_same_table(spark, source, table):
+        raise ValueError(f"the extract {table} would replace its own source")
     purchases = events.where((F.col("behavior") == "buy") & F.col("user_id").isNotNull())
-    purchases = schemas.require_columns(purchases, schemas.EVENT)
-    catalog.drop_table(events.sparkSession, table)
+    catalog.drop_table(spark, table)
     catalog.insert_rows(purchases, table, schemas.EVENT)
 
 
@@ -46,13 +50,17 @@ def file_statistics(spark: SparkSession, table: str) -> DataFrame:
 
 
 def compact_table(
-    spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    table: str,
+    file_bytes: int = TARGET_FILE_BYTES,
+    partitions_per_step: int = PARTITIONS_PER_STEP,
 ) -> DataFrame:
     """Merge the small files of a partitioned Parquet table into files of about ``file_bytes``.
 
     Partitions that have no more files than their size calls for are left alone. Old files are
-    replaced only after the new ones are found to hold as many rows as the table does then. Returns
-    the :func:`file_statistics` from before.
+    replaced only after the new ones are found to hold as many rows as the table does then. The
+    work goes in steps, which bound the extra space it takes and what a stop can cost. Returns the
+    :func:`file_statistics` from before.
     """
     finish_replacements(spark, table)
     columns = catalog.partition_columns(spark, table)
@@ -61,9 +69,16 @@ def compact_table(
     crowded = before.where(F.col("files") > needed)
     _require_default_locations(crowded, catalog.table_location(spark, table))
     names = (F.col(name).cast("string") for name in columns)
-    wanted = {tuple(row[:-1]): row[-1] for row in crowded.select(*names, needed).collect()}
-    if not wanted:
-        return before
+    wanted = [(tuple(row[:-1]), row[-1]) for row in crowded.select(*names, needed).collect()]
+    for start in range(0, len(wanted), partitions_per_step):
+        _rewrite(spark, table, columns, dict(wanted[start : start + partitions_per_step]))
+    return before
+
+
+def _rewrite(
+    spark: SparkSession, table: str, columns: list[str], wanted: dict[Partition, int]
+) -> None:
+    """Give each of some partitions the ``wanted`` number of files."""
     index = partition_index(columns, list(wanted))
 
     def crowded_rows() -> DataFrame:
@@ -81,7 +96,6 @@ def compact_table(
     file_no = first_file + F.pmod(source, F.get(F.lit(counts), index))
     compacted = rows.repartitionById(sum(counts), file_no.cast("int"))
     replace_partitions(compacted, table, list(wanted), verify)
-    return before
 
 
 def _require_default_locations(statistics: DataFrame, location: str) -> None:

@@ -16,7 +16,7 @@ from tallyhouse.functions.numbers import range_number
 from tallyhouse.operators.skew import Salting
 from tallyhouse.session import shuffle_partitions
 
-MAX_SLICES = 1024
+MAX_SLICES = 4096
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -31,7 +31,7 @@ def even_slices(rows: DataFrame, column: str) -> Column:
 def hot_key_slices(rows: DataFrame, keys: Sequence[str], column: str) -> Column:
     """:func:`even_slices` for the keys that are too large for one task; the others stay whole."""
     salting = Salting.measure(rows, keys)
-    if not salting.hot_hashes:
+    if not salting.salts:
         return F.lit(None).cast("int")
     return F.when(salting.is_hot(), even_slices(rows.where(salting.is_hot()), column))
 

@@ -8,29 +8,35 @@ cases here. So the hot keys are salted explicitly.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import lookup
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import shuffle_partitions
 
 SALT = "_salt"
 
-# These bound the number of hot keys, and the copies made of a hot key's partner rows.
+# Bounds the number of hot keys, and the size of the sketch that finds them.
 MIN_HOT_SHARE = 0.001
-MAX_SALTS = 1024
+
+# Several salts to a task's share of the rows even out the luck of hashing.
+SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Which values of ``keys`` to spread, as hashes, and over how many salts."""
+    """For each hot value of ``keys``, known by its hash, the number of ``salts`` to spread it over.
+
+    That number follows the value's share of the rows, so the partner rows of all hot keys together
+    are copied only a few times per task.
+    """
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    salts: int
+    salts: Mapping[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
@@ -42,26 +48,26 @@ class Salting:
         share = max(0.5 / tasks, MIN_HOT_SHARE)
         hashes = rows.select(F.xxhash64(*keys).alias("hash"))
         hot = frequent_values(hashes, ["hash"], share, share / 2).collect()
-        salts = math.ceil(8 * tasks * max((key.share for key in hot), default=0))
-        return cls(tuple(keys), tuple(sorted(key.key_value for key in hot)), min(salts, MAX_SALTS))
+        salts = {key.key_value: math.ceil(SALTS_PER_TASK * tasks * key.share) for key in hot}
+        return cls(tuple(keys), salts)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""
-        return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
+        return [*self.keys, SALT] if self.salts else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts; a retried task picks the same one."""
-        if not self.hot_hashes:
+        if not self.salts:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.salts)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count())
         return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Copy each row of a hot key once for every salt."""
-        if not self.hot_hashes:
+        if not self.salts:
             return partners
-        last = F.when(self.is_hot(), self.salts - 1).otherwise(0)
+        last = F.when(self.is_hot(), self._salt_count() - 1).otherwise(0)
         return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
@@ -72,7 +78,10 @@ class Salting:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
+        return F.xxhash64(*self.keys).isin(list(self.salts))
+
+    def _salt_count(self) -> Column:
+        return lookup(F.xxhash64(*self.keys), self.salts).cast("int")
 
 
 def salted_join(
@@ -94,7 +103,7 @@ def with_group_total(
     This is a window over the non-null ``keys`` that never holds a group in one task: the group is
     totalled in salted parts, and only the parts meet. ``combine`` is ``sum``, ``min`` or ``max``.
     """
-    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), salts))
     parts = salted.groupBy(*keys, SALT).agg(combine(value).alias(name))
     totals = parts.withColumn(name, combine(name).over(Window.partitionBy(*keys)))

@@ -59,9 +59,9 @@ WHERE behavior = 'buy' AND user_id IS NOT NULL"""
 
 def purchase_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of known users' purchases from the event log."""
-    table = Workspace(spark, data_dir).table("purchases")
-    extract_purchases(read_table(spark, data_dir, "user_log"), table)
-    return catalog.current_rows(spark, table)
+    work = Workspace(spark, data_dir)
+    extract_purchases(spark, work.source("user_log"), work.table("purchases"))
+    return catalog.current_rows(spark, work.table("purchases"))
 
 
 def generate_table(spark: SparkSession, data_dir: str) -> DataFrame:

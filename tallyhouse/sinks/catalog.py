@@ -62,6 +62,13 @@ def drop_table(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
 
 
+def is_same_table(spark: SparkSession, name: str, other: str) -> bool:
+    """Whether ``other`` is the existing table ``name``, however the two are spelled."""
+    if not spark.catalog.tableExists(quoted(other)):
+        return False
+    return _full_name(spark, name) == _full_name(spark, other)
+
+
 def insert_rows(rows: DataFrame, name: str, columns: str, overwrite: bool = False) -> None:
     """Insert ``rows`` by position into an unpartitioned table, creating it if it is absent."""
     bound = bind_by_position(rows, columns)
@@ -114,6 +121,11 @@ def drop_partitions(
         spark.sql(f"ALTER TABLE {quoted(name)} DROP IF EXISTS {', '.join(specs)}")
 
 
+def _full_name(spark: SparkSession, name: str) -> str:
+    table = spark.catalog.getTable(quoted(name))
+    return ".".join([table.catalog or "", *(table.namespace or ()), table.name]).lower()
+
+
 def _partition_specs(columns: Sequence[str], partitions: Iterable[Partition]) -> list[str]:
     def spec(values: Partition) -> str:
         pairs = (f"{quoted(name)} = {_literal(value)}" for name, value in zip(columns, values))

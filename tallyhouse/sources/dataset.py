@@ -40,7 +40,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream one Parquet file, or the files that appear in a folder, oldest first."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a new file whose modification time is a week behind the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not path.endswith(".parquet"):

@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import DAY, hour_number, micros, millis_to_micros, period_number
 from tallyhouse.operators.skew import Salting
 from tallyhouse.reports.traffic import labelled
+from tallyhouse.schemas import require_columns
 from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.buffered import BufferedTable
@@ -59,7 +60,7 @@ def start_audience_traffic(
     before the event) or ``other_install``. A stream cannot be measured ahead, so the users whose
     events are spread over many tasks are those who dominate ``past_events``, or else ``installs``.
 
-    What the lookups need is stored in ``<table>_installs``, bucketed by user, so a batch shuffles
+    What the lookups need is stored in ``<table>_spans``, bucketed by user, so a batch shuffles
     its own events once and the installs never.
     """
     spark = events.sparkSession
@@ -67,7 +68,7 @@ def start_audience_traffic(
     salting = Salting.measure(installs if past_events is None else past_events, ["user_id"])
     user = salting.join_keys
     spans = salting.replicate(_recency_spans(installs, recency))
-    spans = _store_bucketed(spans, f"{table}_installs", user)
+    spans = _store_spans(spans, f"{table}_spans", user)
     users = spans.where(F.col("period").isNull()).select(*user, F.lit(True).alias("installs"))
 
     rows = (
@@ -91,11 +92,15 @@ def start_audience_traffic(
         )
 
 
-def _store_bucketed(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    buckets = shuffle_partitions(rows.sparkSession)
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, keys)
-    writer.saveAsTable(catalog.quoted(table), "parquet", "overwrite")
-    return catalog.current_rows(rows.sparkSession, table)
+def _store_spans(spans: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Bucket the spans by ``keys``. Those of an earlier start are replaced, but no other table."""
+    spark, name = spans.sparkSession, catalog.quoted(table)
+    if spark.catalog.tableExists(name):
+        require_columns(spark.table(name), "period BIGINT, first_within BIGINT, last_before BIGINT")
+    buckets = shuffle_partitions(spark)
+    writer = spans.repartition(buckets, *keys).write.bucketBy(buckets, keys)
+    writer.saveAsTable(name, "parquet", "overwrite")
+    return catalog.current_rows(spark, table)
 
 
 def _recency_spans(installs: DataFrame, recency: timedelta) -> DataFrame:

@@ -116,12 +116,14 @@ def test_a_backfill_can_be_repeated(spark, db, frame):
     assert_rows(target.read(spark), [("2024-03-01 10:00", 2, 1), ("2024-03-01 12:00", 2, 2)])
 
 
-def test_an_extract_replaces_whatever_the_table_was(spark, db, frame):
+def test_an_extract_replaces_whatever_the_table_was_unless_it_is_the_source(spark, db, source):
     purchase = event("", "10:00", item=None, behavior="buy")
-    events = frame([purchase, purchase, event(None, "10:00", behavior="buy")], schemas.EVENT)
+    events = source([purchase, purchase, event(None, "10:00", behavior="buy")], schemas.EVENT)
     catalog.create_table(spark, f"{db}.t", "unrelated INT")
+    with pytest.raises(ValueError, match="its own source"):
+        warehouse.extract_purchases(spark, events, f"spark_catalog.{events.upper()}")
     for _ in range(2):
-        warehouse.extract_purchases(events, f"{db}.t")
+        warehouse.extract_purchases(spark, events, f"{db}.t")
     assert_rows(catalog.current_rows(spark, f"{db}.t"), [purchase, purchase])
 
 

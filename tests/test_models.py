@@ -144,6 +144,14 @@ def test_fewer_distinct_points_than_segments(frame):
     assert_rows(result, [("a", 0), ("", 0), ("b", 1)])
 
 
+def test_points_that_lie_close_together_are_told_apart(frame):
+    views = {"a": 1300, "b": 1200, "c": 1100, "d": 1000}
+    rows = [event(user, "10:00") for user, count in views.items() for _ in range(count)]
+    rows += [event(user, "10:00", behavior="buy") for user in views]
+    result = segments.visitor_segments(frame(rows, schemas.EVENT)).select("segment", "user_id")
+    assert_rows(result, enumerate(views))
+
+
 def test_item_ranks_follow_the_browsing_paths(spark, odd_dir):
     steps = read_table(spark, odd_dir, "user_log").select("user_id", "ts", "item_id").dropna()
     steps = sorted(set(rows_of(steps)))

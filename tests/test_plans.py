@@ -1,11 +1,12 @@
-"""Every plan that has a SQL statement beside it returns that statement's result."""
+"""Every plan returns the result of the SQL statement beside it, by steps that scale."""
 
+import re
 import sys
 
 import pytest
 
 from tallyhouse.plans import find_plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 PLANS = find_plans()
 STATEMENTS = {
@@ -21,7 +22,9 @@ FIXED_SIZES = {"traffic_forecast": 168, "store_split_points": 16}
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_matches_its_sql_on_sample_data(spark, data_root, name):
     data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+    result = PLANS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -33,3 +36,9 @@ def test_plan_matches_its_sql_on_odd_rows(spark, odd_dir, name):
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_copes_with_empty_tables(spark, empty_dir, name):
     assert len(PLANS[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+
+
+def test_hourly_traffic_reads_two_columns_and_combines_rows_before_the_shuffle(spark, odd_dir):
+    first_stage = physical_plan(PLANS["pvuv_hourly"](spark, odd_dir)).split("Exchange")[-1]
+    assert "partial_count" in first_stage
+    assert "ReadSchema: struct<user_id:string,ts:timestamp>" in first_stage

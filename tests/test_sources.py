@@ -1,6 +1,7 @@
 """Topics, catalog scans, generated rows and the scratch folder."""
 
 import json
+import os
 from datetime import datetime, timezone
 from unittest import mock
 
@@ -56,6 +57,15 @@ def test_a_path_with_pattern_characters_is_streamed_literally(spark, tmp_path, d
     assert drained(stream_parquet(spark, f"{tmp_path}/run[1]/0.parquet", "n INT"), drain) == [(1,)]
 
 
+def test_a_file_that_arrives_with_an_old_time_is_streamed(spark, inbox, drain):
+    stream = stream_parquet(spark, str(inbox), "n INT")
+    deliver(inbox, [(1,)], "n INT")
+    assert drained(stream, drain) == [(1,)]
+    deliver(inbox, [(2,)], "n INT")
+    os.utime(inbox / "1.parquet", (1, 1))
+    assert drained(stream, drain) == [(2,)]
+
+
 def test_sql_reads_a_live_session_table(spark, inbox, drain):
     deliver(inbox, [message(0, {"user_id": "a"}), message(1, None)], schemas.MESSAGE)
     register_event_view(spark, "live_events", FileTopic(str(inbox)), live=True)

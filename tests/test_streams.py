@@ -86,6 +86,26 @@ def test_event_job_survives_interruptions(spark, db, inbox, drain, odd_dir, job)
     assert_matches_sql(read(spark, f"{db}.t"), odd_dir, statement)
 
 
+@pytest.mark.parametrize("steps", [1, 2, 5])
+def test_sliding_windows_of_other_lengths(spark, db, inbox, drain, steps):
+    step, first = timedelta(minutes=1), at("10:00")
+    batches = [[("a", 4), ("b", 5), (None, 5)], [("a", 0), ("a", 6), ("b", 5), ("b", 11)]]
+    for visits in batches:
+        deliver(inbox, [event(user, f"10:{minute:02}") for user, minute in visits], schemas.EVENT)
+    events = stream_parquet(spark, str(inbox), schemas.EVENT, files_per_batch=1)
+    traffic.start_sliding_traffic(events, f"{db}.t", drain, steps * step, step).wait()
+
+    windows = defaultdict(list)
+    for user, minute in [*batches[0], *batches[1]]:
+        for back in range(steps):
+            windows[first + (minute - back) * step].append(user)
+    expected = [
+        (start, start + steps * step, len(users), len(set(users) - {None}))
+        for start, users in windows.items()
+    ]
+    assert_rows(traffic.sliding_table(f"{db}.t").read(spark), expected)
+
+
 def test_relational_traffic_and_quarantine_survive_interruptions(
     spark, derby, inbox, feed, drain, odd_dir
 ):
@@ -166,6 +186,14 @@ def test_audience_traffic_survives_interruptions(spark, db, inbox, drain, odd_di
     assert_matches_sql(result, odd_dir, live_traffic.STREAM_ENRICHED_TRAFFIC_SQL)
 
 
+def test_audience_traffic_leaves_an_unrelated_table_alone(spark, db, drain, odd_dir):
+    catalog.insert_rows(spark.range(3), f"{db}.t_spans", "id BIGINT")
+    inputs = stream_table(spark, odd_dir, "user_log"), read_table(spark, odd_dir, "app_installs")
+    with pytest.raises(schemas.SchemaMismatch):
+        installs.start_audience_traffic(*inputs, f"{db}.t", drain)
+    assert spark.table(f"{db}.t_spans").count() == 3
+
+
 def test_install_stream_survives_interruptions(spark, db, inbox, drain, odd_dir):
     def start():
         rows = stream_parquet(spark, str(inbox), schemas.INSTALL)
