@@ -3,7 +3,7 @@
 An event is a payload that is exactly one standard JSON object in valid UTF-8.
 
 Most payloads are *plain*: just the declared fields, in order, as simple ASCII strings or null. One
-pattern recognises them and their values are cut out, several times faster than a parser would be.
+pattern recognises them and their values are cut out, which is faster than parsing them.
 
 The others go through ``from_json``. That alone is too lenient, as it stops after the first value
 and ignores whatever follows. So the payload is parsed as the first element of an array whose second

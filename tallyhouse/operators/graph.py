@@ -15,6 +15,15 @@ from tallyhouse.session import overridden, shuffle_partitions
 
 STEPS_PER_SAVE = 10
 
+# Below this, starting a task takes longer than its share of a PageRank step.
+MIN_EDGES_PER_TASK = 20_000
+
+# All steps are alike: planning anew after each gains nothing, and they can share compiled code.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of an undirected graph (``src``, ``dst``) to its component's least node.
@@ -69,16 +78,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     therefore proportional to the solution of ``mass = 1 + damping * inflow(mass)``, and a step
     towards that needs no total over all nodes.
     """
-    spark = edges.sparkSession
     edges = materialize(edges, "edges")
-    nodes = materialize(_node_weights(edges), "nodes")
-    salting = Salting.measure(edges.select(F.col("src").alias("node")), ["node"])
-    tasks = shuffle_partitions(spark)
-    moves = salting.scatter(_moves(edges, nodes, salting)).repartition(tasks, *salting.join_keys)
-
-    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
-    # The edges stay in place and only masses move; planning anew after each step gains nothing.
-    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}), cached(moves):
+    # The steps join and group on numbers, however long the nodes' names are.
+    nodes = _node_weights(edges).withColumn("id", F.monotonically_increasing_id())
+    nodes = materialize(nodes, "nodes")
+    moves = materialize(_moves(edges, nodes), "moves")
+    scores = _converged_scores(nodes, moves, damping, tolerance)
+    return nodes.join(scores, "id").select("node", "score", "in_weight")
+
+
+def _converged_scores(
+    nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    spark = nodes.sparkSession
+    salting = Salting.measure(moves, ["id"])
+    tasks = min(shuffle_partitions(spark), moves.count() // MIN_EDGES_PER_TASK + 1)
+    moves = salting.scatter(moves).repartition(tasks, *salting.join_keys)
+    masses = nodes.select("id", F.lit(1 / (1 - damping)).alias("mass"))
+    # The edges stay in place, and only the masses are shuffled.
+    settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}
+    with overridden(spark, settings), cached(moves):
         while True:
             masses = materialize(_spread(masses, moves, salting, damping), "masses")
             size, total, moved, stranded = masses.agg(
@@ -88,13 +107,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
                 F.sum(F.when(F.col("dead_end"), F.col("mass")).otherwise(0.0)),
             ).first()
             if not size or 2 * moved / total * damping / (1 - damping) <= tolerance:
-                break
+                return masses.select("id", (F.col("mass") / (total or 1.0)).alias("score"))
             # At the solution, the mass lost per step equals the mass added. Scaling to that
             # balance removes the part of the error that fades most slowly.
             balance = size / ((1 - damping) * total + damping * stranded)
-            masses = masses.select("node", (F.col("mass") * balance).alias("mass"))
-    scores = masses.select("node", (F.col("mass") / (total or 1.0)).alias("score"))
-    return scores.join(nodes.select("node", "in_weight"), "node")
+            masses = masses.select("id", (F.col("mass") * balance).alias("mass"))
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
@@ -104,16 +121,19 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     return leaving.union(arriving).groupBy("node").agg(*totals)
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, salting: Salting) -> DataFrame:
-    """Each edge with its ``share`` of the source's mass, and one empty loop per node.
+def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge from ``id`` to ``target`` with its ``share`` of the mass, and a loop per node.
 
-    The loop keeps a node without incoming edges in the result and carries its earlier mass.
+    The loop moves nothing. It keeps a node without incoming edges in the result and carries its
+    earlier mass. Both inputs are stored tables, so adaptive execution splits their hot keys.
     """
-    weighted = salting.join(edges.withColumnRenamed("src", "node"), nodes)
-    shares = weighted.select("node", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
+    sources = nodes.select(F.col("node").alias("src"), "id", "out_weight")
+    targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("target"))
+    share = (F.col("weight") / F.col("out_weight")).alias("share")
+    shares = edges.join(sources, "src").join(targets, "dst").select("id", "target", share)
     loops = nodes.select(
-        "node",
-        F.col("node").alias("dst"),
+        "id",
+        F.col("id").alias("target"),
         F.lit(0.0).alias("share"),
         (F.col("out_weight") == 0).alias("dead_end"),
     )
@@ -127,8 +147,8 @@ def _spread(masses: DataFrame, moves: DataFrame, salting: Salting, damping: floa
         F.max(F.when(F.col("dead_end").isNotNull(), F.col("mass"))).alias("before"),
         F.max("dead_end").alias("dead_end"),
     )
-    target = F.col("dst").alias("node")
+    target = F.col("target").alias("id")
     for _ in range(STEPS_PER_SAVE):
-        sources = salting.replicate(masses.select("node", "mass")).hint("shuffle_hash")
+        sources = salting.replicate(masses.select("id", "mass")).hint("shuffle_hash")
         masses = moves.join(sources, salting.join_keys).groupBy(target).agg(*figures)
     return masses

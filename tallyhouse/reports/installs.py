@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import IDENTITY, has_device, has_plausible_time, has_text
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.graph import component_roots
-from tallyhouse.operators.skew import salted_join, with_group_total
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.schemas import no_rows
 from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
@@ -60,13 +60,15 @@ def identity_groups(installs: DataFrame) -> DataFrame:
     device = F.when(has_device(), F.col("device_id")).alias("device_id")
     links = installs.where(has_text("user_id")).select("user_id", device).distinct()
     links = materialize(links, "device-links")
+    owners = links.dropna().groupBy("device_id").agg(F.min("user_id"), F.count("*"))
+    owners = materialize(owners.toDF("device_id", "owner", "users"), "device-owners")
     # Tying every user of a device to its least user connects them without pairing them.
-    owned = with_group_total(links.dropna(), ["device_id"], "owner", F.col("user_id"), F.min)
-    roots = component_roots(owned.select("user_id", "owner").toDF("src", "dst"))
+    ties = salted_join(links.dropna(), owners.where(F.col("users") > 1), ["device_id"])
+    roots = component_roots(ties.select("user_id", "owner").toDF("src", "dst"))
 
-    owners = links.dropna().groupBy("device_id").agg(F.min("user_id").alias("user_id"))
     members = (
-        owners.unionByName(links.select("user_id"), allowMissingColumns=True)
+        owners.select(F.col("owner").alias("user_id"), "device_id")
+        .unionByName(links.select("user_id"), allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.count("device_id").alias("devices"))
         .join(roots.withColumnRenamed("node", "user_id"), "user_id", "left")
@@ -92,11 +94,11 @@ def frequent_package_sets(
     if needed > devices:
         return no_rows(spark, "packages STRING, set_size INT, devices BIGINT, support DOUBLE")
 
-    # A set is no commoner than its rarest package. Without the rare ones, even the largest basket
-    # is at most the mean basket size divided by the minimum share.
+    # A set is no commoner than its rarest package. The common ones, and so the largest basket of
+    # them, are at most the mean basket size divided by the minimum share.
     common = owned.groupBy("package_name").count().where(F.col("count") >= needed).drop("count")
     baskets = (
-        salted_join(owned, common, ["package_name"], "left_semi")
+        owned.join(materialize(common, "common-packages"), "package_name", "left_semi")
         .groupBy("device_id")
         .agg(F.collect_list("package_name").alias("items"))
     )

@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A write reports the partitions that it touched through this queue, so it must not overflow.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import bind_by_position
 from tallyhouse.sinks import catalog
-from tallyhouse.sinks.keyed import PART, KeyedTable
+from tallyhouse.sinks.keyed import PART, KeyedTable, Layout
 from tallyhouse.sinks.partitions import finish_replacements
 
 BATCH_NO = "batch_no"
@@ -33,7 +33,7 @@ class BufferedTable:
     name: str
     columns: str
     keys: tuple[str, ...]
-    layout: str
+    layout: Layout
     order: str = BATCH_NO
     present: str = "true"
     batches_per_merge: int = BATCHES_PER_MERGE

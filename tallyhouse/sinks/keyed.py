@@ -26,33 +26,41 @@ DEFAULT_BUCKETS = 16
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def hash_layout(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
+@dataclass(frozen=True)
+class Layout:
+    """SQL over the key columns that names a row's partition, and the column it hashes, if any."""
+
+    sql: str
+    hashed_column: str | None = None
+
+
+def hash_layout(column: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
     """Even partitions for keys without locality. A partition holds as many files as it needs."""
-    return f"pmod(xxhash64(`{column}`), {buckets})"
+    return Layout(f"pmod(hash(`{column}`), {buckets})", column)
 
 
-def month_layout(label: str) -> str:
+def month_layout(label: str) -> Layout:
     """One partition per month of a date or hour label, and one for all misshapen labels."""
-    return f"if(`{label}` RLIKE '^[0-9]{{4}}-[0-9]{{2}}', left(`{label}`, 7), 'other')"
+    return Layout(f"if(`{label}` RLIKE '^[0-9]{{4}}-[0-9]{{2}}', left(`{label}`, 7), 'other')")
 
 
-def day_layout(ts: str) -> str:
+def day_layout(ts: str) -> Layout:
     """One partition per UTC date of a timestamp, named ``yyyy-MM-dd``."""
-    return f"date_from_unix_date(int(floor(unix_seconds(`{ts}`) / 86400)))"
+    return Layout(f"date_from_unix_date(int(floor(unix_seconds(`{ts}`) / 86400)))")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of ``columns`` with one row per ``keys``; ``layout`` is SQL over the key columns."""
+    """A table of ``columns`` with one row per ``keys``."""
 
     name: str
     columns: str
     keys: tuple[str, ...]
-    layout: str
+    layout: Layout
 
     def create(self, spark: SparkSession) -> KeyedTable:
         """Create the table if it is absent; fail if it has other columns, keys or layout."""
-        properties = {"keyed.columns": ",".join(self.keys), "keyed.layout": self.layout}
+        properties = {"keyed.columns": ",".join(self.keys), "keyed.layout": self.layout.sql}
         catalog.create_table(spark, self.name, f"{self.columns}, {PART} STRING", [PART], properties)
         return self
 
@@ -100,9 +108,16 @@ class KeyedTable:
 
     def part(self) -> Column:
         """The partition that a row belongs in."""
-        return F.expr(self.layout).cast("string")
+        return F.expr(self.layout.sql).cast("string")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped into well-sized files and sorted by key, so that lookups skip pages."""
+        """Rows grouped into few files per task and sorted by key, so that lookups skip pages."""
         placed = bind_by_position(rows, self.columns).withColumn(PART, self.part())
-        return placed.hint("rebalance", PART).sortWithinPartitions(PART, *self.keys)
+        if self.keys == (self.layout.hashed_column,):
+            # The layout uses the hash of Spark's shuffles. Rows that were just grouped by key can
+            # stay where they are, and a task has one bucket if the buckets divide the task count.
+            placed = placed.repartition(*self.keys)
+        else:
+            # Unlike a repartition, this spreads a large partition over as many tasks as it needs.
+            placed = placed.hint("rebalance", PART)
+        return placed.sortWithinPartitions(PART, *self.keys)

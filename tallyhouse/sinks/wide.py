@@ -106,21 +106,25 @@ class WideTable(WideTarget):
         return self.columns
 
     def _store(self, winners: DataFrame) -> None:
-        self._table().merge(winners, self._combine)
+        table = self._table()
+        winners = winners.select(*StructType.fromDDL(table.columns).names)
+        if table.is_empty(winners.sparkSession):
+            table.upsert(winners)
+        else:
+            table.merge(winners, self._combine)
 
     def _combine(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
-        both = stored.alias("old").join(winners.alias("new"), self.key, "full")
+        both = stored.withColumn("_is_new", F.lit(False)).union(winners.select("*", F.lit(True)))
         chosen = {
-            column: F.when(self._overrides(family), F.col(f"new.{column}")).otherwise(
-                F.col(f"old.{column}")
-            )
+            column: F.max_by(column, F.when(F.isnotnull(family), self._precedence(family)))
             for family in self.families
             for column in (family, f"{family}_seq")
         }
-        return both.select(self.key, *(chosen[name].alias(name) for name in stored.columns[1:]))
+        return both.groupBy(self.key).agg(*(chosen[name] for name in stored.columns[1:]))
 
-    def _overrides(self, family: str) -> Column:
-        return F.col(f"new.{family}").isNotNull()
+    def _precedence(self, family: str) -> Column:
+        """Of a stored and a loaded value of the family, the one that is greater in this stays."""
+        return F.col("_is_new")
 
 
 class SequencedWideTable(WideTable):
@@ -133,6 +137,5 @@ class SequencedWideTable(WideTable):
     def _stored_columns(self) -> str:
         return ", ".join([self.columns, *(f"{name}_seq BIGINT" for name in self.families)])
 
-    def _overrides(self, family: str) -> Column:
-        new, old = (F.col(f"{side}.{family}_seq") for side in ("new", "old"))
-        return old.isNull() | (new > old)
+    def _precedence(self, family: str) -> Column:
+        return F.col(f"{family}_seq")

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import schemas
+from tallyhouse import files, schemas
 
 TABLES = {
     "user_log": schemas.EVENT,
@@ -44,8 +44,8 @@ def stream_parquet(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not path.endswith(".parquet"):
-        return reader.parquet(path)
-    # A plain path must be a folder, whereas a pattern may match a file as well.
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path.removesuffix("parquet"))
-    return reader.parquet(literal + "{parquet}")
+    if files.is_file(spark, path):
+        # A plain path must be a folder, whereas a pattern may match a file.
+        folder, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path).rpartition("/")
+        path = folder + slash + "{" + name + "}"
+    return reader.parquet(path)

@@ -1,11 +1,13 @@
 """Install loads, cell exports and the smaller batch jobs."""
 
 import hashlib
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tallyhouse import schemas
 from tallyhouse.jobs import cell_store, installs, traffic, warehouse, words
@@ -17,7 +19,7 @@ from tallyhouse.sinks import catalog
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.streaming.traffic import hourly_table
 from tests import odd_data
-from tests.support import assert_matches_sql, assert_rows, event, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, event, physical_plan, rows_of, run_sql
 
 
 def md5(text: str) -> str:
@@ -43,6 +45,13 @@ def test_a_later_load_replaces_only_its_own_keys(spark, db, source):
     assert_rows(target.get(spark, F.md5(F.lit("bdp"))), [(md5("bdp"), (2,))])
 
 
+def test_a_first_load_shuffles_once(spark, db, source):
+    rows = source([(1, "a", "d", "p", 1)])
+    with mock.patch.object(DataFrameWriter, "insertInto", autospec=True) as insert:
+        installs.load_installs(spark, rows, installs.install_table(f"{db}.t"))
+    assert physical_plan(insert.call_args.args[0]._df).count("Exchange") == 1
+
+
 def test_a_load_refuses_a_target_of_another_shape(spark, db, source):
     narrow = installs.install_table(f"{db}.t").create(spark)
     with_ids = source([(1, "a", "d", "p", 1, "key", "adp")], schemas.INSTALL_WITH_IDS)

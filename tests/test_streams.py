@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta, timezone
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -135,6 +136,17 @@ def test_history_is_counted_once_across_restarts(spark, db, inbox, feed, drain,
     assert_matches_sql(sink.read(spark), odd_dir, live_traffic.STREAM_PVUV_BOOTSTRAP_SQL)
 
 
+def test_totals_survive_the_loss_of_all_cached_rows(spark, db, inbox, drain, odd_dir):
+    """A lost executor takes cached rows with it, so a batch's stateful steps run again."""
+    for messages in (MESSAGES[:150], MESSAGES[150:300], MESSAGES[300:]):
+        deliver(inbox, messages, schemas.MESSAGE)
+    feed, sink = EventFeed(FileTopic(str(inbox), 1)), traffic.hourly_table(f"{db}.t")
+    with mock.patch.object(type(spark.range(0)), "persist") as persist:
+        traffic.serve_hourly_traffic(spark, feed, sink, drain).wait()
+    assert persist.called
+    assert_matches_sql(sink.read(spark), odd_dir, live_traffic.PVUV_STREAM_TABLE_SQL)
+
+
 def test_a_running_job_keeps_its_table_current(spark, db, inbox, feed, tmp_path):
     sink = traffic.hourly_table(f"{db}.t")
     options = StreamOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds")

@@ -13,7 +13,7 @@ from tallyhouse.schemas import SchemaMismatch
 from tallyhouse.sinks import catalog, partitions
 from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.buffered import BufferedTable
-from tallyhouse.sinks.keyed import KeyedTable, hash_layout
+from tallyhouse.sinks.keyed import KeyedTable, Layout, hash_layout
 from tallyhouse.sinks.wide import SequencedWideTable, WideTable
 from tests.support import assert_rows, physical_plan
 
@@ -23,7 +23,7 @@ PAIRS = "k STRING, v BIGINT"
 @pytest.fixture
 def by_initial(spark, db, frame):
     """A keyed table with the partitions a and b."""
-    table = KeyedTable(f"{db}.pairs", PAIRS, ("k",), "left(k, 1)").create(spark)
+    table = KeyedTable(f"{db}.pairs", PAIRS, ("k",), Layout("left(k, 1)")).create(spark)
     table.upsert(frame([("a1", 1), ("a2", 2), ("b1", 3)], PAIRS))
     return table
 
