@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.decode import REJECT_COLUMNS, decode_events, rejected_messages
+from tallyhouse.operators.repair import repaired_events
 from tallyhouse.plans import sql
 from tallyhouse.plans.workspace import Workspace, behavior_topic
 from tallyhouse.reports import topic
@@ -49,12 +50,33 @@ FROM messages WHERE reason IS NOT NULL"""
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that are not events, and list them with reason and size."""
+    size = F.length("payload").cast("bigint").alias("payload_bytes")
+    return _quarantined(spark, data_dir).select("partition_id", "msg_offset", "ts", "reason", size)
+
+
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Workspace(spark, data_dir).table("quarantine")
     rejects = rejected_messages(behavior_topic(data_dir).read(spark))
     catalog.insert_rows(rejects.hint("rebalance"), table, REJECT_COLUMNS, overwrite=True)
-    size = F.length("payload").cast("bigint").alias("payload_bytes")
-    quarantined = catalog.current_rows(spark, table)
-    return quarantined.select("partition_id", "msg_offset", "ts", "reason", size)
+    return catalog.current_rows(spark, table)
+
+
+MESSAGE_REPAIR_SQL = rf"""
+WITH mended AS (
+    WITH {sql.MESSAGES}
+    SELECT partition_id, msg_offset, ts, encode(CASE
+        WHEN regexp_full_match(body, '(?s)\s*\[.*\]\s*')
+        THEN regexp_extract(body, '(?s)\[(.*)\]', 1)
+        WHEN reason = 'not_object' AND regexp_matches(body, '^\s*"') THEN body ->> '$'
+        WHEN regexp_matches(body, ',\s*}}\s*$') THEN regexp_replace(body, ',\s*}}\s*$', '}}')
+        WHEN NOT regexp_matches(body, '["\\]') THEN replace(body, chr(39), '"') END) AS payload
+    FROM messages WHERE reason IS NOT NULL)
+FROM (WITH behavior_topic AS (FROM mended), {sql.DECODED} SELECT * EXCLUDE (dt) FROM decoded)"""
+
+
+def message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the events in quarantined messages whose fault can be undone without guessing."""
+    return repaired_events(_quarantined(spark, data_dir))
 
 
 TOPIC_OFFSET_AUDIT_SQL = """

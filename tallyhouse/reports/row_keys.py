@@ -9,6 +9,7 @@ from tallyhouse.functions.keys import IDENTITY, has_text, install_key, joined_id
 from tallyhouse.operators.cells import latest_values, scan_family
 from tallyhouse.operators.ordered import hot_key_slices, value_history
 from tallyhouse.operators.winners import greatest_per_key
+from tallyhouse.scratch import materialize
 
 # The column family of the install tables, and the fields of its narrow and its wide form.
 FAMILY = "family1"
@@ -107,16 +108,19 @@ def compare_with_store(installs: DataFrame, cells: DataFrame) -> DataFrame:
 def key_collisions(installs: DataFrame) -> DataFrame:
     """The row keys under which different identities overwrite each other."""
     # Under one key the joined text is the same, so the field lengths tell identities apart.
-    lengths = (F.coalesce(F.octet_length(field), F.lit(-1)) for field in IDENTITY)
+    lengths = {field: F.coalesce(F.octet_length(field), F.lit(-1)) for field in IDENTITY}
+    keyed = installs.select(_row_key(), *IDENTITY, "first_install_time").withColumns(lengths)
+    # Few keys are shared, so they are found first and only their rows get the distinct counts.
+    spread = sum(F.max(field) - F.min(field) for field in IDENTITY)
+    shared = keyed.groupBy("row_key").agg(spread.alias("spread")).where(F.col("spread") > 0)
     return (
-        installs.select(_row_key(), F.struct(*lengths).alias("cuts"), "first_install_time")
+        keyed.join(materialize(shared, "shared-keys"), "row_key", "left_semi")
         .groupBy("row_key")
         .agg(
-            F.count_distinct("cuts").alias("identities"),
+            F.count_distinct(*IDENTITY).alias("identities"),
             F.count("*").alias("row_count"),
             F.count_distinct("first_install_time").alias("install_times"),
         )
-        .where(F.col("identities") > 1)
     )
 
 

@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A write reports the partitions that it touched through this queue, so it must not overflow.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # A micro-batch can run more generated classes than the default 100, and reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,7 +26,7 @@ class BufferedTable:
 
     Each batch of changes becomes a partition of ``<name>_recent``. Only every so many batches are
     these merged into the keyed table ``<name>_settled``. The view ``name`` shows each key's current
-    row: the one that is greatest in ``order``, a list of SQL expressions that may use
+    row: the one that is greatest in ``order``, comma-separated SQL expressions that may use
     :data:`BATCH_NO`. A current row that fails the SQL condition ``present`` deletes its key.
     """
 

@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyhouse import schemas
 from tallyhouse.operators.decode import EVENT_FIELDS, decode_events, rejected_messages
+from tallyhouse.operators.repair import repaired_events
 from tests.support import assert_rows, at, message, rows_of
 
 PLAIN = '{"user_id":"u","item_id":"i","category_id":"c","behavior":"view"}'
@@ -86,6 +87,13 @@ def test_other_messages_are_rejected_with_their_bytes(topic):
     assert decode_events(topic(REASON_OF)).isEmpty()
 
 
+def test_only_faults_that_lose_nothing_are_repaired(topic):
+    mendable = [f" [{PLAIN}]\n", PLAIN[:-1] + ", }", PLAIN.replace('"', "'"), json.dumps(PLAIN)]
+    hopeless = [None, "[]", f"[{PLAIN},{PLAIN}]", PLAIN[:-1], r"{'user_id':'it\'s'}", b"['\xff']"]
+    events = repaired_events(rejected_messages(topic([*mendable, *hopeless, PLAIN])))
+    assert_rows(events, [(0, offset, "u", "i", "c", "view", at("10:00")) for offset in range(4)])
+
+
 def test_time_is_the_record_time_cut_to_milliseconds(frame):
     times = ["2024-03-01 10:59:59.999999", "1969-12-31 23:59:59.9995"]
     messages = frame([message(0, {"ts": "1999-01-01"}, ts) for ts in times], schemas.MESSAGE)
