@@ -93,7 +93,7 @@ def event_field_names(messages: DataFrame) -> DataFrame:
 
 
 def _text() -> Column:
-    return F.col("payload").cast("string")
+    return F.expr("CAST(payload AS STRING)")
 
 
 def _is_plain(fields: Sequence[str]) -> Column:

@@ -71,8 +71,8 @@ def bind_by_position(rows: DataFrame, target: str) -> DataFrame:
     """
     schema = StructType.fromDDL(target)
     _check_assignable(rows.schema, schema, "the row")
-    renamed = rows.toDF(*schema.names)
-    return renamed.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema)
+    return rows.toDF(*schema.names).selectExpr(*casts)
 
 
 def _check_assignable(source: DataType, target: DataType, place: str) -> None:

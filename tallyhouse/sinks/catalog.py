@@ -76,6 +76,21 @@ def insert_rows(rows: DataFrame, name: str, columns: str, overwrite: bool = Fals
     bound.write.insertInto(quoted(name), overwrite)
 
 
+def rebuild_bucketed(rows: DataFrame, name: str, keys: Sequence[str], buckets: int) -> None:
+    """Drop a table and make it anew from ``rows``, so that joins on ``keys`` need not shuffle it.
+
+    The table is declared before it is filled. A killed ``saveAsTable`` would leave a folder that
+    the catalog does not know, and that blocks the next attempt.
+    """
+    spark = rows.sparkSession
+    drop_table(spark, name)
+    spark.sql(
+        f"CREATE TABLE {quoted(name)} ({rows.schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({', '.join(map(quoted, keys))}) INTO {buckets} BUCKETS"
+    )
+    rows.repartition(buckets, *keys).write.insertInto(quoted(name))
+
+
 def current_rows(spark: SparkSession, name: str) -> DataFrame:
     """Read a table as it is now, including what streams and other sessions have written."""
     spark.catalog.refreshTable(quoted(name))

@@ -97,9 +97,7 @@ def _store_spans(spans: DataFrame, table: str, keys: list[str]) -> DataFrame:
     spark, name = spans.sparkSession, catalog.quoted(table)
     if spark.catalog.tableExists(name):
         require_columns(spark.table(name), "period BIGINT, first_within BIGINT, last_before BIGINT")
-    buckets = shuffle_partitions(spark)
-    writer = spans.repartition(buckets, *keys).write.bucketBy(buckets, keys)
-    writer.saveAsTable(name, "parquet", "overwrite")
+    catalog.rebuild_bucketed(spans, table, keys, shuffle_partitions(spark))
     return catalog.current_rows(spark, table)
 
 

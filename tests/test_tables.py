@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tallyhouse import schemas
 from tallyhouse.operators.cells import flatten_families
@@ -47,6 +48,22 @@ def test_a_missing_database_is_created(spark, db):
     assert catalog.table_properties(spark, f"{db}_new.t") == {"note": "it's a \\"}
 
 
+def test_a_bucketed_table_is_rebuilt_after_a_killed_write(spark, db, frame):
+    rows, name = frame([("a", 1), ("b", 2)], PAIRS), f"{db}.t"
+
+    def die_after_writing_files(*_):
+        rows.write.parquet(catalog.table_location(spark, name), mode="append")
+        raise RuntimeError("planned crash")
+
+    with mock.patch.object(DataFrameWriter, "insertInto", die_after_writing_files):
+        with pytest.raises(RuntimeError, match="planned crash"):
+            catalog.rebuild_bucketed(rows, name, ["k"], 2)
+    catalog.rebuild_bucketed(rows, name, ["k"], 3)
+    totals = catalog.current_rows(spark, name).groupBy("k").sum()
+    assert "Exchange" not in physical_plan(totals)
+    assert_rows(totals, [("a", 1), ("b", 2)])
+
+
 def test_upsert_rewrites_only_the_touched_partitions(spark, frame, by_initial):
     untouched = set((folder_of(spark, by_initial) / "part=b").iterdir())
     for _ in range(2):
