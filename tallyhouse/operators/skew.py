@@ -26,6 +26,9 @@ MIN_HOT_SHARE = 0.001
 # Several salts to a task's share of the rows even out the luck of hashing.
 SALTS_PER_TASK = 8
 
+# Keeps the hash table of a few narrow columns under about 100 MB.
+MAX_BROADCAST_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -91,6 +94,14 @@ def salted_join(
     return Salting.measure(rows, keys).join(rows, partners, how)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count the narrow rows of a stored table, and mark them for broadcast if they are few.
+
+    Beyond the bound the join shuffles both sides, and adaptive execution splits its hot keys.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def with_group_total(
     rows: DataFrame,
     keys: Sequence[str],

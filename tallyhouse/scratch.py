@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +27,42 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The copy has a known size, which lets Spark choose a join strategy from facts.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """The intermediate tables of one computation. Leaving the ``with`` block removes them all.
+
+    A result that is to outlive the block must be copied out with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._removals: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.free(*self._removals)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the copy lasts only until it is freed."""
+        removal = ExitStack()
+        table = _copy(rows, removal.enter_context(files.work_folder(self._spark, self._folder)))
+        self._removals[table] = removal
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`save` returned and that nothing will read again."""
+        for table in tables:
+            self._removals.pop(table).close()
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
