@@ -23,6 +23,9 @@ VERDICT = (
 # Added to a cosine distance before it is inverted, so that an equal example has a finite weight.
 _NEARNESS = 0.05
 
+# The background is this share of the length that its words would have on an axis each.
+_BACKGROUND_WEIGHT = 0.5
+
 
 class ToxicityModel:
     """A block-max index of examples, and the calibration of their distance-weighted votes.
@@ -69,8 +72,8 @@ class ToxicityModel:
         return dict(zip(("score", "toxic_terms", "neighbours"), zip(*verdicts)))
 
     def _weigh(self, terms: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> Iterator[Vector]:
-        # The background is as long as its words would be together if each had an axis of its own.
-        weights = np.where(terms == len(self.terms), np.sqrt(counts), counts) * self._idf[terms]
+        background = _BACKGROUND_WEIGHT * np.sqrt(counts)
+        weights = np.where(terms == len(self.terms), background, counts) * self._idf[terms]
         holders = ragged.owners(bounds)
         weights /= np.sqrt(np.bincount(holders, weights**2))[holders]
         return (Vector(terms[start:end], weights[start:end]) for start, end in pairwise(bounds))

@@ -23,8 +23,8 @@ from tallyhouse.llm.shards import Columns, map_shards
 from tallyhouse.llm.words import NON_ALPHANUMERIC, split_words
 from tallyhouse.scratch import Scratch
 
-# A stem is the beginning of a word, written as ``stem*``. It covers forms that no example has.
-STEM_LENGTHS = (3, 4, 5, 6)
+# ``stem*`` stands for all longer words that begin so, which covers forms that no example has.
+STEM_LENGTHS = range(3, 9)
 
 # The G statistic that a term must reach; chance gives as much to about one term in 30,000.
 MIN_SIGNIFICANCE = 16.0
@@ -74,13 +74,13 @@ def count_terms(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def _forms(words: pa.Array) -> Iterator[pa.Array]:
-    """The lower-cased words, and then their stems of each length; null for a shorter word."""
+    """The lower-cased words, and then their stems of each length; null if a word is no longer."""
     words = pc.utf8_lower(words)
     lengths = pc.utf8_length(words)
     yield words
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def _count_forms(shard: pa.RecordBatch) -> Columns:
