@@ -67,9 +67,11 @@ def touch_all(spark: SparkSession, paths: Iterable[str]) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a marker file a new name in one step."""
+    """Move a file or folder to a path that is free, making the folders above that as needed."""
     system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    target = _locate(spark, new_path)[1]
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
         raise OSError(f"could not rename {path} to {new_path}")
 
 

@@ -13,6 +13,8 @@ from tallyhouse.schemas import SchemaMismatch, bind_by_position
 # A partition is named by the values of the partition columns, as text.
 Partition = tuple[str | None, ...]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def quoted(name: str) -> str:
     """A dotted name as a SQL identifier."""
@@ -99,8 +101,15 @@ def current_rows(spark: SparkSession, name: str) -> DataFrame:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds a table's files."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect()
-    return [row.data_type for row in described if row.col_name == "Location"][-1]
+    return _details(spark, name)["Location"]
+
+
+def managed_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table whose files the catalog removes together with its rows."""
+    details = _details(spark, name)
+    if details["Type"] != "MANAGED":
+        raise ValueError(f"cannot replace files of {name}, which the catalog does not manage")
+    return details["Location"]
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -116,8 +125,18 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
 
 def list_partitions(spark: SparkSession, name: str) -> list[Partition]:
     """The partitions that the catalog lists for a table."""
-    paths = (row[0] for row in spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect())
-    return [tuple(unquote(step.partition("=")[2]) for step in path.split("/")) for path in paths]
+    return list(map(partition_at, partition_folders(spark, name)))
+
+
+def partition_folders(spark: SparkSession, name: str) -> list[str]:
+    """The listed partitions as paths inside the table's folder."""
+    return [row[0] for row in spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect()]
+
+
+def partition_at(folder: str) -> Partition:
+    """The partition that a path of the form ``column=value/...`` stands for."""
+    values = (unquote(step.partition("=")[2]) for step in folder.split("/"))
+    return tuple(None if value == _NULL_PARTITION else value for value in values)
 
 
 def add_partitions(
@@ -136,6 +155,11 @@ def drop_partitions(
         spark.sql(f"ALTER TABLE {quoted(name)} DROP IF EXISTS {', '.join(specs)}")
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect()
+    return {row.col_name: row.data_type for row in described}
+
+
 def _full_name(spark: SparkSession, name: str) -> str:
     table = spark.catalog.getTable(quoted(name))
     return ".".join([table.catalog or "", *(table.namespace or ()), table.name]).lower()

@@ -1,6 +1,6 @@
 """Replace partitions of a Parquet table so that a stopped job can be run again.
 
-A table has one writer at a time.
+A table has one writer at a time. A table without partition columns is one partition, ``()``.
 """
 
 from __future__ import annotations
@@ -11,18 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import files
-from tallyhouse.session import overridden
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.catalog import Partition
 
 # Readers skip folders whose name starts with an underscore.
 STAGING_FOLDER = "_staged"
 
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": str(1 << 40),
-    "spark.sql.files.openCostInBytes": str(1 << 40),
-}
-
 
 def partition_counts(rows: DataFrame, columns: Sequence[str]) -> dict[Partition, int]:
     """The number of ``rows`` in each partition that has any."""
@@ -56,22 +50,36 @@ def replace_partitions(
     partitions: Sequence[Partition],
     verify: Callable[[dict[Partition, int]], None] | None = None,
 ) -> None:
-    """Make ``rows``, which may be computed from the table, the content of its ``partitions``.
+    """Make ``rows``, which may be computed from the managed table, the content of ``partitions``.
+
+    The rows are written once, beside the table, passed to ``verify`` as counts per partition, and
+    marked ready. Then the catalog drops the old partitions and the new files are moved in. If the
+    job stops after the mark, :func:`finish_replacements` does the rest.
 
-    Overwriting partitions is not atomic. So the rows are first staged beside the table, passed to
-    ``verify`` as counts per partition, and marked ready. If the job stops after that,
-    :func:`finish_replacements` completes the overwrite from the staged copy.
+    Only the data files that were there at the start are replaced. Marker files stay, and so do
+    files that another job adds between a stop and the next run.
     """
     spark = rows.sparkSession
     columns = catalog.partition_columns(spark, table)
-    location = catalog.table_location(spark, table)
-    with files.work_folder(spark, f"{location}/{STAGING_FOLDER}") as stage:
+    location = catalog.managed_location(spark, table)
+    folders = [""]
+    if columns:
+        wanted = set(partitions)
+        listed = catalog.partition_folders(spark, table)
+        folders = [folder for folder in listed if catalog.partition_at(folder) in wanted]
+
+    def data_files() -> dict[str, list[str]]:
+        found = {folder: _names(spark, f"{location}/{folder}") for folder in folders}
+        return {key: [name for name in names if name[0] != "_"] for key, names in found.items()}
+
+    replaced = data_files()
+    with files.work_folder(spark, _staging_area(location, bool(columns))) as stage:
         rows.write.partitionBy(*columns).parquet(f"{stage}/rows")
-        counts = partition_counts(_staged_rows(spark, table, stage), columns)
         if verify:
-            verify(counts)
-        emptied = [partition for partition in partitions if partition not in counts]
-        plan = {"columns": columns, "filled": list(counts), "emptied": emptied}
+            verify(partition_counts(spark.read.schema(rows.schema).parquet(f"{stage}/rows"), columns))
+        if data_files() != replaced:
+            raise RuntimeError(f"another job wrote to {table} meanwhile; no file was replaced")
+        plan = {"columns": columns, "replaced": replaced, "filled": _filled(spark, stage, columns)}
         files.write_json(spark, f"{stage}/plan.json", plan)
         files.touch(spark, f"{stage}/ready")
         _install(spark, table, location, stage)
@@ -80,24 +88,75 @@ def replace_partitions(
 def finish_replacements(spark: SparkSession, table: str) -> None:
     """Complete any replacement that an earlier run staged but did not finish.
 
-    That run's folder is marked as installed and left in place.
+    That run's folder, which then holds no rows, is marked as installed and left in place.
     """
     location = catalog.table_location(spark, table)
-    for stage in files.children(spark, f"{location}/{STAGING_FOLDER}"):
-        if files.exists(spark, f"{stage}/ready"):
-            _install(spark, table, location, stage)
+    for partitioned in (True, False):
+        for stage in files.children(spark, _staging_area(location, partitioned)):
+            if files.exists(spark, f"{stage}/ready"):
+                _install(spark, table, location, stage)
+
+
+def delete_rows(
+    spark: SparkSession, table: str, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+) -> None:
+    """Rewrite the partitions in which ``split`` finds rows to delete; it also returns the others.
+
+    Call :func:`finish_replacements` before anything that the deletion depends on is read.
+    """
+    columns = catalog.partition_columns(spark, table)
+    rows = catalog.current_rows(spark, table)
+    counts = partition_counts(split(rows)[0], columns)
+    if touched := [partition for partition, count in counts.items() if count]:
+        _, kept = split(rows.where(in_partitions(columns, touched)))
+        replace_partitions(kept.select(*rows.columns).hint("rebalance", *columns), table, touched)
+
+
+def _staging_area(location: str, partitioned: bool) -> str:
+    """Emptying a table without partitions clears its whole folder, so that one stages next door."""
+    parent, _, name = location.rpartition("/")
+    return f"{location}/{STAGING_FOLDER}" if partitioned else f"{parent}/{STAGING_FOLDER}/{name}"
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    return [path.rpartition("/")[2] for path in files.children(spark, folder)]
 
 
-def _staged_rows(spark: SparkSession, table: str, stage: str) -> DataFrame:
-    return spark.read.schema(spark.table(catalog.quoted(table)).schema).parquet(f"{stage}/rows")
+def _filled(spark: SparkSession, stage: str, columns: Sequence[str]) -> list[str]:
+    """The partition folders that the staged rows lie in."""
+    folders = [""]
+    for _ in columns:
+        folders = [
+            f"{folder}/{name}".lstrip("/")
+            for folder in folders
+            for name in _names(spark, f"{stage}/rows/{folder}")
+            if "=" in name
+        ]
+    return folders
 
 
 def _install(spark: SparkSession, table: str, location: str, stage: str) -> None:
+    """Swap the staged files in. This can start over from any point, as it first takes back files."""
     plan = files.read_json(spark, f"{stage}/plan.json")
-    with overridden(spark, _ONE_TASK_PER_FILE):
-        writer = _staged_rows(spark, table, stage).write.partitionBy(*plan["columns"])
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
-    catalog.add_partitions(spark, table, plan["columns"], plan["filled"])
-    catalog.drop_partitions(spark, table, plan["columns"], plan["emptied"])
+    columns, staged = plan["columns"], f"{stage}/rows"
+    folders = {*plan["replaced"], *plan["filled"]}
+    for folder in folders:
+        known = {*plan["replaced"].get(folder, ()), *_names(spark, f"{staged}/{folder}")}
+        for name in set(_names(spark, f"{location}/{folder}")) - known:
+            files.rename(spark, f"{location}/{folder}/{name}", f"{staged}/{folder}/{name}")
+
+    if columns:
+        # The catalog clears only the folders that it lists, and a stop can leave one unlisted.
+        partitions = list(map(catalog.partition_at, folders))
+        catalog.add_partitions(spark, table, columns, partitions)
+        catalog.drop_partitions(spark, table, columns, partitions)
+        entries = _filled(spark, stage, columns)
+    else:
+        spark.sql(f"TRUNCATE TABLE {catalog.quoted(table)}")
+        entries = _names(spark, staged)
+    for entry in entries:
+        files.rename(spark, f"{staged}/{entry}", f"{location}/{entry}")
+    if columns:
+        catalog.add_partitions(spark, table, columns, map(catalog.partition_at, entries))
     spark.catalog.refreshTable(catalog.quoted(table))
     files.rename(spark, f"{stage}/ready", f"{stage}/installed")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import json
 import os
 import time
@@ -25,6 +27,12 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.dataset import TABLES, table_path
 from tallyhouse.streaming.runtime import StreamJob
 
+# Settings under which a small join is planned and dealt like a large one.
+WITHOUT_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 def at(text: str) -> datetime:
     """A UTC time; a bare time of day lies on 1 March 2024."""
@@ -94,6 +102,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(result, rows_of(expected))
 
 
+def md5(text: str) -> str:
+    """The row key of a joined identity."""
+    return hashlib.md5(text.encode()).hexdigest()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files in and below a folder, each with a number that survives a rename."""
+    return {path: path.stat().st_ino for path in folder.rglob("*.parquet")}
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -116,6 +134,21 @@ def crash_before_commit() -> Iterator[None]:
             yield
 
 
+@contextmanager
+def crash_at_call(owner: object, name: str, number: int = 1) -> Iterator[None]:
+    """Make the block die just before its ``number``-th call of a function."""
+    function, calls = getattr(owner, name), itertools.count(1)
+
+    def call_or_fail(*arguments, **options):
+        if next(calls) == number:
+            raise RuntimeError("planned crash")
+        return function(*arguments, **options)
+
+    with mock.patch.object(owner, name, call_or_fail):
+        with pytest.raises(RuntimeError, match="planned crash"):
+            yield
+
+
 def run_with_interruptions(
     folder: Path, rows: Sequence, columns: str, start: Callable[[], StreamJob]
 ) -> None:
