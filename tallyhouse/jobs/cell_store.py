@@ -16,7 +16,8 @@ from tallyhouse.operators.winners import greatest_per_key
 from tallyhouse.reports.row_keys import FAMILY, compare_with_store, latest_install_times
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks import catalog
-from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, KeyedTable, hash_layout
+from tallyhouse.sinks.buffered import BufferedTable
+from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, hash_layout
 
 CHANGE_COLUMNS = "row_key STRING, source_time BIGINT, stored_time BIGINT, status STRING"
 
@@ -25,16 +26,16 @@ SPLIT_DIGITS = 12
 SPLIT_ERROR = 1e-4
 
 
-def cell_table(name: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def cell_table(name: str, buckets: int = DEFAULT_BUCKETS) -> BufferedTable:
     """A table of current cells that keeps the cells of a row together."""
-    return KeyedTable(name, schemas.CELL, CELL_KEY, hash_layout("row_key", buckets))
+    return BufferedTable(name, schemas.CELL, CELL_KEY, hash_layout("row_key", buckets))
 
 
-def merge_install_times(installs: DataFrame, store: KeyedTable) -> None:
+def merge_install_times(installs: DataFrame, store: BufferedTable) -> None:
     """Write each key's install time cell; every other cell keeps its bytes."""
     family = F.struct("first_install_time").alias(FAMILY)
     cells = to_cells(latest_install_times(installs).select("row_key", family))
-    store.create(installs.sparkSession).upsert(cells)
+    store.create(installs.sparkSession).load(cells)
 
 
 def write_change_set(installs: DataFrame, cells: DataFrame, table: str) -> DataFrame:

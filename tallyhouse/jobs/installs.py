@@ -1,7 +1,8 @@
 """Load app installs from the warehouse into keyed tables.
 
 A source is a catalog table given by its qualified name. Every load creates its target if it is
-absent, refuses a target of another shape, and can be run again after a stop.
+absent, refuses a target of another shape, and can be run again after a stop. It writes only its own
+keys; the target's ``merge`` drops superseded rows later.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from tallyhouse.functions.keys import (
 from tallyhouse.operators.winners import greatest_per_key
 from tallyhouse.reports.row_keys import FAMILY, TIME_FIELD, WIDE_FIELDS
 from tallyhouse.sinks import catalog
-from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, KeyedTable, hash_layout
+from tallyhouse.sinks.buffered import BufferedTable
+from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, hash_layout
 from tallyhouse.sinks.wide import WideTable, WideTarget
 from tallyhouse.sources.warehouse import scan_table
 
 TRIAL_ROWS = 100
 
+_EARLIEST = "min(first_install_time)"
+
 
 def install_table(name: str, buckets: int = DEFAULT_BUCKETS) -> WideTable:
     """Install times under the row key ``unique_id``."""
@@ -42,18 +46,30 @@ def trial_table(name: str) -> WideTable:
     return WideTable(name, columns, buckets=1)
 
 
-def earliest_install_table(name: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def traced_install_table(name: str, buckets: int = DEFAULT_BUCKETS) -> WideTable:
+    """Install times under ``row_key``, each with the table that it came from."""
+    columns = f"row_key STRING, {FAMILY} STRUCT<{TIME_FIELD}, source_table STRING>"
+    return WideTable(name, columns, buckets)
+
+
+def earliest_install_table(name: str, buckets: int = DEFAULT_BUCKETS) -> BufferedTable:
     """The earliest plausible install time under each ``row_key``."""
-    layout = hash_layout("row_key", buckets)
-    return KeyedTable(name, f"row_key STRING, {TIME_FIELD}", ("row_key",), layout)
+    columns, layout = f"row_key STRING, {TIME_FIELD}", hash_layout("row_key", buckets)
+    return BufferedTable(name, columns, ("row_key",), layout, aggregates=(_EARLIEST,))
 
 
 def load_installs(
     spark: SparkSession, source: str, target: WideTarget, max_readers: int | None = None
 ) -> None:
+    """:func:`upsert_installs` from a catalog table."""
+    upsert_installs(scan_table(spark, source, schemas.INSTALL, max_readers), target)
+
+
+def upsert_installs(installs: DataFrame, target: WideTarget) -> None:
     """Upsert each identity's most recently written install time under its row key."""
-    installs = scan_table(spark, source, schemas.INSTALL, max_readers)
-    target.create(spark).load(installs.select("seq", install_key(), F.struct("first_install_time")))
+    installs = schemas.require_columns(installs, schemas.INSTALL)
+    writes = installs.select("seq", install_key(), F.struct("first_install_time"))
+    target.create(installs.sparkSession).load(writes)
 
 
 def load_installs_with_ids(
@@ -68,6 +84,15 @@ def load_installs_with_ids(
     target.create(spark).load(installs.select("seq", install_key(), family))
 
 
+def load_traced_installs(
+    spark: SparkSession, source: str, target: WideTarget, loads: int = 1
+) -> None:
+    """Upsert install times with the name of their source, as ``loads`` loads of rising ``seq``."""
+    family = F.struct("first_install_time", F.lit(source.rpartition(".")[2]))
+    writes = scan_table(spark, source, schemas.INSTALL).select("seq", install_key(), family)
+    target.create(spark).load_in_pieces(writes, loads)
+
+
 def load_trial(
     spark: SparkSession, source: str, target: WideTarget, size: int = TRIAL_ROWS
 ) -> None:
@@ -78,15 +103,10 @@ def load_trial(
     target.create(spark).load(first.select("seq", "unique_id_md5", F.struct(*family)))
 
 
-def load_earliest_installs(spark: SparkSession, source: str, target: KeyedTable) -> None:
+def load_earliest_installs(spark: SparkSession, source: str, target: BufferedTable) -> None:
     """Lower each key's stored time to the earliest plausible one; it never moves forward."""
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("row_key").agg(F.min("first_install_time").alias("first_install_time"))
-
     installs = scan_table(spark, source, schemas.INSTALL).where(has_plausible_time())
-    changes = earliest(installs.withColumn("row_key", install_key()))
-    target.create(spark).merge(changes, lambda stored, new: earliest(stored.unionByName(new)))
+    target.create(spark).load(installs.groupBy(install_key()).agg(F.expr(_EARLIEST)))
 
 
 def validate_installs(spark: SparkSession, source: str, accepted: str, quarantine: str) -> None:

@@ -131,7 +131,7 @@ FROM cells ANTI JOIN loaded USING (row_key, col_family, qualifier)"""
 def install_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the installs into the store's present cells, overwriting only the install times."""
     store = cell_store.cell_table(Workspace(spark, data_dir).table("cells")).create(spark)
-    store.upsert(latest_cells(_cells(spark, data_dir)))
+    store.load(latest_cells(_cells(spark, data_dir)))
     cell_store.merge_install_times(read_table(spark, data_dir, "app_installs"), store)
     return as_hex(store.read(spark))
 

@@ -35,6 +35,24 @@ def install_load_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_families(target.read(spark))
 
 
+INSTALL_INCREMENTAL_LOAD_SQL = f"""
+SELECT {sql.ROW_KEY} AS row_key, first_install_time, source_table
+FROM (SELECT *, 'app_installs' AS source_table, 1 AS turn FROM app_installs
+      UNION ALL BY NAME SELECT *, 'install_ids' AS source_table, 2 AS turn FROM install_ids)
+QUALIFY row_number() OVER (
+    PARTITION BY row_key ORDER BY turn DESC, seq DESC, first_install_time DESC NULLS LAST) = 1"""
+
+
+def install_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a keyed table, upsert the second extract in three loads, and merge those afterwards."""
+    work = Workspace(spark, data_dir)
+    target = installs.traced_install_table(work.table("served"))
+    installs.load_traced_installs(spark, work.source("app_installs"), target)
+    installs.load_traced_installs(spark, work.source("install_ids"), target, loads=3)
+    target.merge(spark)
+    return flatten_families(target.read(spark))
+
+
 TRIAL_LOAD_SQL = """
 WITH numbered AS (
     SELECT *, row_number() OVER (

@@ -1,15 +1,18 @@
-"""Keyed tables for streams whose batches are small beside the partitions that they touch."""
+"""Keyed tables for loads and stream batches that are small beside the partitions they touch."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import math
+from dataclasses import asdict, dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import bind_by_position
+from tallyhouse.schemas import SchemaMismatch, bind_by_position
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.keyed import PART, KeyedTable, Layout
 from tallyhouse.sinks.partitions import finish_replacements
@@ -19,15 +22,23 @@ BATCH_NO = "batch_no"
 # Half an hour at one batch every 20 seconds.
 BATCHES_PER_MERGE = 90
 
+# A stream spreads a merge over its batches, so that none of them waits for the whole table.
+BUCKETS_PER_BATCH = 2
+
+_DEFINITION = "buffered.definition"
+
 
 @dataclass(frozen=True)
 class BufferedTable:
     """A keyed table whose upserts cost as much as their rows and not as much as the table.
 
-    Each batch of changes becomes a partition of ``<name>_recent``. Only every so many batches are
-    these merged into the keyed table ``<name>_settled``. The view ``name`` shows each key's current
-    row: the one that is greatest in ``order``, comma-separated SQL expressions that may use
-    :data:`BATCH_NO`. A current row that fails the SQL condition ``present`` deletes its key.
+    Each batch of changes becomes a partition of ``<name>_recent``. Only now and then are these
+    merged into the keyed table ``<name>_settled``. The view ``name`` shows each key's current row:
+    the one that is greatest in ``order``, comma-separated SQL expressions that may use
+    :data:`BATCH_NO`. If columns win one by one, ``aggregates`` gives the SQL for each instead. A
+    current row that fails the SQL condition ``present`` deletes its key.
+
+    Batch jobs call :meth:`load` and :meth:`merge`; a stream calls :meth:`upsert` and :meth:`settle`.
     """
 
     name: str
@@ -37,6 +48,14 @@ class BufferedTable:
     order: str = BATCH_NO
     present: str = "true"
     batches_per_merge: int = BATCHES_PER_MERGE
+    aggregates: tuple[str, ...] = ()
+
+    @classmethod
+    def find(cls, spark: SparkSession, name: str) -> BufferedTable:
+        """The table that was created under this name, from the definition in the catalog."""
+        fields = json.loads(catalog.table_properties(spark, f"{name}_recent")[_DEFINITION])
+        fields.update(keys=tuple(fields["keys"]), aggregates=tuple(fields["aggregates"]))
+        return cls(name, **fields | {"layout": Layout(**fields["layout"])})
 
     @property
     def settled(self) -> KeyedTable:
@@ -49,9 +68,14 @@ class BufferedTable:
         return f"{self.name}_recent"
 
     def create(self, spark: SparkSession) -> BufferedTable:
-        """Create the two tables if they are absent, and the view over them."""
+        """Create the two tables and the view if they are absent; fail if they differ."""
+        exists = spark.catalog.tableExists
+        if exists(catalog.quoted(self.name)) and not exists(catalog.quoted(self.recent)):
+            raise SchemaMismatch(f"{self.name} exists and is not a table of this kind")
         self.settled.create(spark)
-        catalog.create_table(spark, self.recent, f"{self.columns}, {BATCH_NO} BIGINT", [BATCH_NO])
+        definition = json.dumps({key: value for key, value in asdict(self).items() if key != "name"})
+        columns = f"{self.columns}, {BATCH_NO} BIGINT"
+        catalog.create_table(spark, self.recent, columns, [BATCH_NO], {_DEFINITION: definition})
         spark.sql(
             f"""
             CREATE OR REPLACE VIEW {catalog.quoted(self.name)} AS
@@ -72,6 +96,13 @@ class BufferedTable:
             return self.settled.read(spark)
         return self.current(self.versions(spark))
 
+    def get(self, spark: SparkSession, *key: Any) -> DataFrame:
+        """The current row with the given key values, if any, from one settled partition."""
+        recent = catalog.current_rows(spark, self.recent)
+        for name, value in zip(self.keys, key, strict=True):
+            recent = recent.where(F.col(name) == value)
+        return self.current(_with_recent(self.settled.get(spark, *key), recent))
+
     def batches(self, spark: SparkSession) -> list[int]:
         """The numbers of the batches that were completely written since the last merge."""
         return sorted(int(number) for (number,) in catalog.list_partitions(spark, self.recent))
@@ -90,6 +121,25 @@ class BufferedTable:
         """The current rows among :meth:`versions`."""
         return self._winners(versions).where(self.present)
 
+    def load(self, changes: DataFrame) -> None:
+        """Add rows, one per key and bound by position, without touching any stored file.
+
+        The first load has nothing to be merged with, so it is settled from the start.
+        """
+        spark = changes.sparkSession
+        finish_replacements(spark, self.settled.name)
+        numbers = self.batches(spark)
+        if not numbers and self.settled.is_empty(spark):
+            self.settled.upsert(changes)
+        else:
+            self._add(bind_by_position(changes, self.columns), max(numbers, default=0) + 1)
+
+    def merge(self, spark: SparkSession) -> None:
+        """Drop the superseded rows, writing each other row once. Readers get the same rows after."""
+        numbers = self.batches(spark)
+        self._merge_batches(spark, numbers)
+        self._drop_batches(spark, numbers)
+
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Record a stream's batch of rows, bound by position. Readers see all of it or nothing.
 
@@ -98,19 +148,25 @@ class BufferedTable:
         spark = changes.sparkSession
         changes = bind_by_position(changes, self.columns).withColumn(BATCH_NO, F.lit(batch_no))
         if batch_no == 0:
-            self._merge_batches(spark, self.batches(spark))
+            self.merge(spark)
             self._merge(changes)
-            return
-        folder = f"{catalog.table_location(spark, self.recent)}/{BATCH_NO}={batch_no}"
-        self._winners(changes).write.parquet(folder, mode="overwrite")
-        catalog.add_partitions(spark, self.recent, [BATCH_NO], [(str(batch_no),)])
+        else:
+            self._add(self._winners(changes), batch_no)
 
     def settle(self, spark: SparkSession, next_batch_no: int) -> None:
-        """Merge the earlier batches if there are enough. Call this before reading for a batch."""
+        """Do one batch's share of the merging. Call this for every batch, before reading for it.
+
+        The batches of one cycle are merged during the next, into a few buckets at a time.
+        """
         finish_replacements(spark, self.settled.name)
-        earlier = [number for number in self.batches(spark) if number < next_batch_no]
-        if len(earlier) >= self.batches_per_merge:
-            self._merge_batches(spark, earlier)
+        steps = min(math.ceil(self.layout.buckets / BUCKETS_PER_BATCH), self.batches_per_merge)
+        step = (next_batch_no - 1) % self.batches_per_merge
+        if step < steps:
+            due = [number for number in self.batches(spark) if number < next_batch_no - step]
+            bucket = F.zeroifnull(self.settled.part().try_cast("int"))
+            self._merge_batches(spark, due, bucket % steps == step)
+            if step == steps - 1:
+                self._drop_batches(spark, due)
 
     @cached_property
     def _names(self) -> list[str]:
@@ -119,7 +175,8 @@ class BufferedTable:
     def _winning_values(self) -> list[str]:
         values = [name for name in self._names if name not in self.keys]
         winner = f"max_by(struct({', '.join(values)}), struct({self.order}))"
-        return [f"{winner}.{name} AS {name}" for name in values]
+        aggregates = self.aggregates or [f"{winner}.{name}" for name in values]
+        return [f"{sql} AS {name}" for sql, name in zip(aggregates, values, strict=True)]
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         values = map(F.expr, self._winning_values())
@@ -128,10 +185,20 @@ class BufferedTable:
     def _merge(self, versions: DataFrame) -> None:
         self.settled.merge(versions, lambda stored, new: self.current(_with_recent(stored, new)))
 
-    def _merge_batches(self, spark: SparkSession, numbers: list[int]) -> None:
+    def _add(self, rows: DataFrame, batch_no: int) -> None:
+        spark = rows.sparkSession
+        folder = f"{catalog.table_location(spark, self.recent)}/{BATCH_NO}={batch_no}"
+        rows.write.parquet(folder, mode="overwrite")
+        catalog.add_partitions(spark, self.recent, [BATCH_NO], [(str(batch_no),)])
+
+    def _merge_batches(
+        self, spark: SparkSession, numbers: list[int], only: Column | bool = True
+    ) -> None:
         if numbers:
             recent = catalog.current_rows(spark, self.recent)
-            self._merge(recent.where(F.col(BATCH_NO).isin(numbers)))
+            self._merge(recent.where(F.col(BATCH_NO).isin(numbers) & only))
+
+    def _drop_batches(self, spark: SparkSession, numbers: list[int]) -> None:
         # Oldest first, so that the batches left by a stop can safely be merged again.
         for number in numbers:
             catalog.drop_partitions(spark, self.recent, [BATCH_NO], [(str(number),)])

@@ -1,7 +1,9 @@
 """Parquet catalog tables with one row per key.
 
 Parquet has no upsert. A keyed table is therefore partitioned by a function of its key, its
-*layout*, and an upsert is an ordinary job that rewrites the partitions its rows fall in.
+*layout*, and an upsert is an ordinary job that rewrites the partitions its rows fall in. That
+suits keys that arrive together, such as hours. For scattered keys, see
+:mod:`tallyhouse.sinks.buffered`.
 """
 
 from __future__ import annotations
@@ -28,15 +30,16 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Layout:
-    """SQL over the key columns that names a row's partition, and the column it hashes, if any."""
+    """SQL over the key columns that names a row's partition, and what it hashes, if anything."""
 
     sql: str
     hashed_column: str | None = None
+    buckets: int = 1
 
 
 def hash_layout(column: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
     """Even partitions for keys without locality. A partition holds as many files as it needs."""
-    return Layout(f"pmod(hash(`{column}`), {buckets})", column)
+    return Layout(f"pmod(hash(`{column}`), {buckets})", column, buckets)
 
 
 def month_layout(label: str) -> Layout:

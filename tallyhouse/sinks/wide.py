@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.keys import has_text
 from tallyhouse.schemas import bind_by_position
 from tallyhouse.sinks import catalog
-from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, KeyedTable, hash_layout
+from tallyhouse.sinks.buffered import BATCH_NO, BufferedTable
+from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, hash_layout
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,17 @@ class WideTarget(ABC):
         usable = writes.where(has_text(self.key) & has_family)
         self._store(self._winners(usable))
 
+    def load_in_pieces(self, writes: DataFrame, loads: int) -> None:
+        """Apply ``writes`` as successive ``loads`` of about equal size, by rising ``seq``.
+
+        Every load is durable by itself, so a failure far into a long log loses little work.
+        """
+        shares = [number / loads for number in range(1, loads)]
+        for cut in writes.approxQuantile("seq", shares, 0.1 / loads) if shares else ():
+            self.load(writes.where(F.col("seq") < int(cut)))
+            writes = writes.where(F.col("seq") >= int(cut))
+        self.load(writes)
+
     @abstractmethod
     def _store(self, winners: DataFrame) -> None:
         """Write the families that :meth:`_winners` found."""
@@ -81,7 +93,7 @@ class WideTarget(ABC):
 
 @dataclass(frozen=True)
 class WideTable(WideTarget):
-    """A wide-column table kept as a keyed Parquet table with ``buckets`` partitions."""
+    """A wide-column table in Parquet with ``buckets`` partitions. A load writes only its own keys."""
 
     buckets: int = DEFAULT_BUCKETS
 
@@ -98,33 +110,25 @@ class WideTable(WideTarget):
         """The row with the given key, if any."""
         return self._table().get(spark, key).select(self.key, *self.families)
 
-    def _table(self) -> KeyedTable:
-        layout = hash_layout(self.key, self.buckets)
-        return KeyedTable(self.name, self._stored_columns(), (self.key,), layout)
+    def merge(self, spark: SparkSession) -> None:
+        """Merge the loads since the last merge into the stored rows, which makes reads cheaper."""
+        self._table().merge(spark)
+
+    def _table(self) -> BufferedTable:
+        layout, aggregates = hash_layout(self.key, self.buckets), tuple(self._aggregates())
+        columns = self._stored_columns()
+        return BufferedTable(self.name, columns, (self.key,), layout, aggregates=aggregates)
 
     def _stored_columns(self) -> str:
         return self.columns
 
+    def _aggregates(self) -> list[str]:
+        """The SQL that picks each stored column's current value among the loads of a key."""
+        return [f"max_by({name}, nvl2({name}, {BATCH_NO}, NULL))" for name in self.families]
+
     def _store(self, winners: DataFrame) -> None:
         table = self._table()
-        winners = winners.select(*StructType.fromDDL(table.columns).names)
-        if table.is_empty(winners.sparkSession):
-            table.upsert(winners)
-        else:
-            table.merge(winners, self._combine)
-
-    def _combine(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
-        both = stored.withColumn("_is_new", F.lit(False)).union(winners.select("*", F.lit(True)))
-        chosen = {
-            column: F.max_by(column, F.when(F.isnotnull(family), self._precedence(family)))
-            for family in self.families
-            for column in (family, f"{family}_seq")
-        }
-        return both.groupBy(self.key).agg(*(chosen[name] for name in stored.columns[1:]))
-
-    def _precedence(self, family: str) -> Column:
-        """Of a stored and a loaded value of the family, the one that is greater in this stays."""
-        return F.col("_is_new")
+        table.load(winners.select(*StructType.fromDDL(table.columns).names))
 
 
 class SequencedWideTable(WideTable):
@@ -137,5 +141,6 @@ class SequencedWideTable(WideTable):
     def _stored_columns(self) -> str:
         return ", ".join([self.columns, *(f"{name}_seq BIGINT" for name in self.families)])
 
-    def _precedence(self, family: str) -> Column:
-        return F.col(f"{family}_seq")
+    def _aggregates(self) -> list[str]:
+        values = [f"max_by({name}, {name}_seq)" for name in self.families]
+        return [*values, *(f"max({name}_seq)" for name in self.families)]

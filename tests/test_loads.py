@@ -1,6 +1,5 @@
 """Install loads, cell exports and the smaller batch jobs."""
 
-import hashlib
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -9,21 +8,29 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tallyhouse import schemas
+from tallyhouse import files, schemas
+from tallyhouse.functions.times import hour_number
 from tallyhouse.jobs import cell_store, installs, traffic, warehouse, words
 from tallyhouse.operators.cells import as_hex, flatten_families
 from tallyhouse.plans.cell_store import WIDE_CELL_EXPORT_SQL, region_cell_export
 from tallyhouse.schemas import SchemaMismatch
 from tallyhouse.session import overridden
-from tallyhouse.sinks import catalog
+from tallyhouse.sinks import catalog, partitions
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.streaming.traffic import hourly_table
 from tests import odd_data
-from tests.support import assert_matches_sql, assert_rows, event, physical_plan, rows_of, run_sql
-
-
-def md5(text: str) -> str:
-    return hashlib.md5(text.encode()).hexdigest()
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    crash_at_call,
+    data_files,
+    deliver,
+    event,
+    md5,
+    physical_plan,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -45,6 +52,41 @@ def test_a_later_load_replaces_only_its_own_keys(spark, db, source):
     assert_rows(target.get(spark, F.md5(F.lit("bdp"))), [(md5("bdp"), (2,))])
 
 
+def test_a_load_adds_only_its_keys_and_a_merge_writes_each_row_once(spark, db, source, tmp_path):
+    target, folder = installs.install_table(f"{db}.t"), tmp_path / "tables"
+    installs.load_installs(spark, source([(1, str(n), "d", "p", 0) for n in range(2000)]), target)
+    stored = data_files(folder / "t_settled")
+    installs.load_installs(spark, source([(0, str(n), "d", "p", 1) for n in range(100)]), target)
+    assert data_files(folder / "t_settled") == stored
+    assert pq.read_table(folder / "t_recent").num_rows == 100
+    expected = [(md5(f"{n}dp"), (int(n < 100),)) for n in range(2000)]
+    assert_rows(catalog.current_rows(spark, target.name), expected)
+
+    with crash_at_call(partitions, "_install"):
+        target.merge(spark)
+    staged = data_files(folder / "t_settled" / partitions.STAGING_FOLDER)
+    partitions.finish_replacements(spark, f"{db}.t_settled")
+    assert set(data_files(folder / "t_settled").values()) == set(staged.values())
+    target.merge(spark)
+    assert not data_files(folder / "t_recent")
+    assert_rows(catalog.current_rows(spark, f"{db}.t_settled").drop("part"), expected)
+
+
+@pytest.mark.parametrize("step", [(files, "touch"), (files, "rename", 2), (files, "rename", 3)])
+def test_a_stopped_merge_loses_no_rows_not_even_those_loaded_since(spark, db, source, step):
+    target = installs.install_table(f"{db}.t", buckets=2)
+    for count, time in (30, 0), (20, 1):
+        rows = source([(1, str(n), "d", "p", time) for n in range(count)])
+        installs.load_installs(spark, rows, target)
+    with crash_at_call(*step):
+        target.merge(spark)
+    installs.load_installs(spark, source([(1, str(n), "d", "p", 2) for n in range(10)]), target)
+    expected = [(md5(f"{n}dp"), (2 - n // 10,)) for n in range(30)]
+    assert_rows(target.read(spark), expected)
+    target.merge(spark)
+    assert_rows(target.read(spark), expected)
+
+
 def test_a_first_load_shuffles_once(spark, db, source):
     rows = source([(1, "a", "d", "p", 1)])
     with mock.patch.object(DataFrameWriter, "insertInto", autospec=True) as insert:
@@ -125,6 +167,17 @@ def test_a_backfill_can_be_repeated(spark, db, frame):
     assert_rows(target.read(spark), [("2024-03-01 10:00", 2, 1), ("2024-03-01 12:00", 2, 2)])
 
 
+def test_a_backfill_skips_the_history_between_an_old_and_a_new_hour(spark, frame, inbox):
+    events = [event("a", f"2024-03-{day:02} 10:30") for day in range(1, 11)]
+    for row in events:
+        deliver(inbox, [row], schemas.EVENT)
+    ends = frame([events[0], events[-1]], schemas.EVENT).select(hour_number("ts"))
+    touched = spark.read.parquet(str(inbox)).where(traffic.in_hours({h for (h,) in rows_of(ends)}))
+    assert len(touched.collect()) == 2
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
+
 def test_an_extract_replaces_whatever_the_table_was_unless_it_is_the_source(spark, db, source):
     purchase = event("", "10:00", item=None, behavior="buy")
     events = source([purchase, purchase, event(None, "10:00", behavior="buy")], schemas.EVENT)

@@ -16,7 +16,7 @@ from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.buffered import BufferedTable
 from tallyhouse.sinks.keyed import KeyedTable, Layout, hash_layout
 from tallyhouse.sinks.wide import SequencedWideTable, WideTable
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, data_files, physical_plan
 
 PAIRS = "k STRING, v BIGINT"
 
@@ -153,6 +153,30 @@ def test_a_merge_of_buffered_batches_can_stop_while_it_drops_them(spark, frame,
     assert_buffered_rows(spark, buffered)
 
 
+def test_a_stream_merges_a_few_buckets_with_each_batch(spark, db, frame):
+    layout = hash_layout("k", 4)
+    table = BufferedTable(f"{db}.t", PAIRS, ("k",), layout, batches_per_merge=3).create(spark)
+    assert BufferedTable.find(spark, table.name) == table
+    rewritten, expected = [], {}
+    for number in range(7):
+        before = data_files(folder_of(spark, table.settled))
+        table.settle(spark, number)
+        new = data_files(folder_of(spark, table.settled)).keys() - before
+        rewritten.append(sorted({path.parent.name[-1] for path in new}))
+        changes = {str(key): number for key in range(5 * number, 60)}
+        table.upsert(frame(changes.items(), PAIRS), number)
+        expected |= changes
+        assert_rows(table.read(spark), expected.items())
+    assert rewritten == [[], [], [], [], ["0", "2"], ["1", "3"], []]
+    assert table.batches(spark) == [4, 5, 6]
+
+
+def test_a_buffered_table_leaves_an_unrelated_table_alone(spark, db):
+    catalog.create_table(spark, f"{db}.t", "unrelated INT")
+    with pytest.raises(SchemaMismatch):
+        BufferedTable(f"{db}.t", PAIRS, ("k",), hash_layout("k")).create(spark)
+
+
 @pytest.mark.parametrize("replay", [False, True])
 def test_an_append_reports_on_its_rows_even_if_there_are_none(spark, db, replay):
     table = AppendTable(f"{db}.t", PAIRS, ("v",), ("k",)).create(spark)
