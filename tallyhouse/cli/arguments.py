@@ -85,7 +85,7 @@ def topic_arguments(parser: ArgumentParser) -> None:
     kind.add_argument("--topic", help="Kafka topic to read")
     kind.add_argument("--topic-folder", help="Parquet archive of a topic to read")
     parser.add_argument("--servers", default="localhost:9092", help="Kafka bootstrap servers")
-    parser.add_argument("--partition-count", type=int, help="partitions of the Kafka topic")
+    parser.add_argument("--partition-count", type=int, help="partitions of the topic")
     parser.add_argument(
         "--kafka-option", type=setting, action="append", default=[], metavar="NAME=VALUE"
     )
@@ -95,7 +95,8 @@ def topic_arguments(parser: ArgumentParser) -> None:
 def topic_of(args: Namespace) -> Topic:
     """The topic to read."""
     if args.topic_folder:
-        return FileTopic(args.topic_folder, args.files_per_batch)
+        partitions = None if args.partition_count is None else range(args.partition_count)
+        return FileTopic(args.topic_folder, args.files_per_batch, partitions)
     return KafkaTopic(
         args.servers,
         args.topic,

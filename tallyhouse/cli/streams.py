@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.cli.arguments import (
+    BUCKETS,
     TABLE,
     Commands,
     feed_arguments,
@@ -88,25 +89,27 @@ def traffic_changelog(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     feed_arguments,
     required("--installs", "catalog table of installs"),
-    option("--past-events", "catalog table of earlier events, to find the dominant users in"),
+    option("--spread", "tasks that share one visitor", type=int, default=installs.LOOKUP_SPREAD),
 )
 def audience_traffic(spark: SparkSession, args: Namespace) -> None:
     """Split live hourly traffic by whether the visitor recently installed an app."""
     known = scan_table(spark, args.installs, schemas.INSTALL)
-    past = scan_table(spark, args.past_events, schemas.EVENT) if args.past_events else None
 
     def consume(events: DataFrame, options: StreamOptions) -> StreamJob:
-        return installs.start_audience_traffic(events, known, args.table, options, past_events=past)
+        return installs.start_audience_traffic(
+            events, known, args.table, options, spread=args.spread
+        )
 
     feed_of(args).start(spark, options_of(args), consume).wait()
 
 
-@commands.add(option("kind", "the table to keep", choices=list(LIVE_TABLES)), feed_arguments)
+@commands.add(option("kind", "what to keep", choices=list(LIVE_TABLES)), feed_arguments, BUCKETS)
 def live_table(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of sessions, profiles, carts, top items or the like current."""
 
     def consume(events: DataFrame, options: StreamOptions) -> StreamJob:
-        return LIVE_TABLES[args.kind](events, args.table, options)
+        layout = {"buckets": args.buckets} if args.kind == "profiles" else {}
+        return LIVE_TABLES[args.kind](events, args.table, options, **layout)
 
     feed_of(args).start(spark, options_of(args), consume).wait()
 
@@ -146,8 +149,8 @@ def topic_to_wide(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@commands.add(required("--folder", "where files of installs arrive"), TABLE, stream_arguments)
+@commands.add(required("--folder", "where install files arrive"), TABLE, BUCKETS, stream_arguments)
 def stream_installs(spark: SparkSession, args: Namespace) -> None:
     """Keep the keyed install table current from install rows that arrive in any order."""
     rows = stream_parquet(spark, args.folder, schemas.INSTALL)
-    installs.start_install_load(rows, args.table, options_of(args)).wait()
+    installs.start_install_load(rows, args.table, options_of(args), args.buckets).wait()

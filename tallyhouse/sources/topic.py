@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Protocol
 
@@ -21,7 +21,10 @@ class Topic(Protocol):
     """A partitioned log of messages."""
 
     def partitions(self, spark: SparkSession) -> list[int]:
-        """The ids of all partitions."""
+        """The ids of all partitions, also of those that have no message yet."""
+
+    def end_offsets(self, progress: Mapping | None) -> dict[int, int] | None:
+        """The partitions' ends as a stream's last progress reports them; None if it never does."""
 
     def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
         """The present messages. Partitions listed in ``start`` begin at that offset."""
@@ -38,14 +41,27 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic archived as Parquet: one file, or a folder that new files arrive in."""
+    """A topic archived as Parquet: one file, or a folder that new files arrive in.
+
+    ``partition_ids`` is needed only by jobs that wait for every partition.
+    """
 
     path: str
     files_per_batch: int | None = None
+    partition_ids: Sequence[int] | None = None
 
-    def partitions(self, spark: SparkSession) -> list[int]:
+    def as_complete(self, spark: SparkSession) -> FileTopic:
+        """This archive, declared to have no other partitions than those in its present files."""
         ids = self.read(spark).select("partition_id").distinct()
-        return sorted(row.partition_id for row in ids.collect())
+        return replace(self, partition_ids=sorted(row.partition_id for row in ids.collect()))
+
+    def partitions(self, spark: SparkSession) -> list[int]:
+        if self.partition_ids is None:
+            raise ValueError(f"this job needs to be told the partitions of topic {self.path}")
+        return list(self.partition_ids)
+
+    def end_offsets(self, progress: Mapping | None) -> None:
+        return None
 
     def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
         return _from_offsets(spark.read.schema(schemas.MESSAGE).parquet(self.path), start)
@@ -94,6 +110,10 @@ class KafkaTopic:
             raise ValueError(f"this job needs the partition count of topic {self.name}")
         return list(range(self.partition_count))
 
+    def end_offsets(self, progress: Mapping | None) -> dict[int, int]:
+        latest = progress and progress["sources"][0]["latestOffset"] or {}
+        return {int(partition): end for partition, end in latest.get(self.name, {}).items()}
+
     def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
         offsets = "earliest"
         if start:

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.numbers import lookup
 from tallyhouse.functions.times import hour_number, shifted, utc_date
+from tallyhouse.operators.skew import broadcast_if_few
 from tallyhouse.reports.traffic import labelled
 from tallyhouse.scratch import cached
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.streaming.landing import daily_event_table
 from tallyhouse.streaming.runtime import (
     Batch,
     EventFeed,
@@ -49,9 +51,7 @@ class ClosingHours:
     @property
     def late_events(self) -> AppendTable:
         """The events that came after their partition had closed their hour."""
-        columns = f"{schemas.DECODED_MESSAGE}, event_date DATE"
-        position = ("partition_id", "msg_offset")
-        return AppendTable(f"{self.table}_late", columns, ("event_date",), position)
+        return daily_event_table(f"{self.table}_late")
 
     @property
     def open_visitors(self) -> AppendTable:
@@ -64,7 +64,11 @@ class ClosingHours:
         return self._totals.read(spark).drop("batch_no")
 
     def start(self, spark: SparkSession, feed: EventFeed, options: StreamOptions) -> StreamJob:
-        """Start the job. Each partition's messages have to arrive in offset order."""
+        """Start the job. Each partition's messages have to arrive in offset order.
+
+        The topic has to declare its partitions, since one that is still silent keeps all hours
+        open. An event of any other partition fails the job.
+        """
         partitions = feed.topic.partitions(spark)
 
         def consume(events: DataFrame, branch: StreamOptions) -> StreamJob:
@@ -86,11 +90,13 @@ class ClosingHours:
         closed = {partition: hour for partition, _, hour in marks}
         # What the previous batch closed is forgotten only now, in case that batch ran again.
         self._forget(batch.spark, forgotten)
-        # A partition that is added to the topic later finds the forgotten hours closed.
+        # A partition that is declared only at a later start finds the forgotten hours closed.
         closed_before = F.greatest(lookup(F.col("partition_id"), closed), F.lit(forgotten))
 
         with cached(batch.rows) as events, cached(self._closings(events)) as closings:
             for partition, first, last, hour in _progress(closings):
+                if partition not in partitions:
+                    raise ValueError(f"partition {partition} is not among the declared ones")
                 if partition in offsets and first <= offsets[partition]:
                     raise ValueError(f"partition {partition} went back to offset {first}")
                 offsets[partition] = last
@@ -158,7 +164,7 @@ def _judged(events: DataFrame, closings: DataFrame, closed_before: Column) -> Da
     too_late = (F.col("msg_offset") > F.col("closed_at")) | (F.col("hour") <= closed_before)
     return (
         events.withColumn("hour", hour_number("ts"))
-        .join(closings, ["partition_id", "hour"])
+        .join(broadcast_if_few(closings), ["partition_id", "hour"])
         .withColumn("too_late", F.coalesce(too_late, F.lit(False)))
     )
 

@@ -52,10 +52,12 @@ def running_sliding_traffic(events: DataFrame, length: int) -> DataFrame:
 
     def figures(window: Column) -> Column:
         inside = step.between(window, window + length - 1)
+        # Stamps are only compared for equality, because the clock can go back at a restart.
+        stamp, now = F.when(inside, F.col("_batch")), F.current_timestamp()
         return F.struct(
             window.alias("window"),
             F.count_if(inside).alias("rows"),
-            (F.min(F.when(inside, F.col("_batch"))) == F.max("_batch")).alias("is_new"),
+            ((F.min(stamp) == now) & (F.max(stamp) == now)).alias("is_new"),
         )
 
     windows = F.array(*(figures(block * length + place) for place in range(length)))

@@ -10,35 +10,41 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import install_key
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import DAY, hour_number, micros, millis_to_micros, period_number
-from tallyhouse.operators.skew import Salting
+from tallyhouse.operators.skew import SALT
 from tallyhouse.reports.traffic import labelled
 from tallyhouse.schemas import require_columns
 from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.buffered import BufferedTable
-from tallyhouse.sinks.keyed import KeyedTable, hash_layout
+from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, KeyedTable, hash_layout
 from tallyhouse.streaming.distinct import start_traffic_totals
 from tallyhouse.streaming.runtime import StreamJob, StreamOptions, start_upserts
 from tallyhouse.streaming.traffic import hourly_table
 
+# The number of tasks that share the lookups of any one visitor.
+LOOKUP_SPREAD = 8
+
 # Lets a join on user and period use a partitioning by user alone.
 _SHARED_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
-def live_install_table(name: str) -> BufferedTable:
+def live_install_table(name: str, buckets: int = DEFAULT_BUCKETS) -> BufferedTable:
     """The table that :func:`start_install_load` keeps."""
     columns = "unique_id STRING, first_install_time BIGINT, last_seq BIGINT"
     order = "last_seq, first_install_time"
-    return BufferedTable(name, columns, ("unique_id",), hash_layout("unique_id"), order)
+    return BufferedTable(name, columns, ("unique_id",), hash_layout("unique_id", buckets), order)
 
 
-def start_install_load(installs: DataFrame, table: str, options: StreamOptions) -> StreamJob:
+def start_install_load(
+    installs: DataFrame, table: str, options: StreamOptions, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Serve install times by row key from a stream of install rows in any order.
 
     The stored ``last_seq`` keeps a late row from overwriting a newer one, so there is no state.
     """
     rows = installs.select(install_key(), "first_install_time", "seq")
-    return start_upserts(rows, live_install_table(table).create(installs.sparkSession), options)
+    target = live_install_table(table, buckets).create(installs.sparkSession)
+    return start_upserts(rows, target, options)
 
 
 def audience_table(name: str) -> KeyedTable:
@@ -52,27 +58,42 @@ def start_audience_traffic(
     table: str,
     options: StreamOptions,
     recency: timedelta = DAY,
-    past_events: DataFrame | None = None,
+    spread: int = LOOKUP_SPREAD,
 ) -> StreamJob:
     """Split live hourly traffic by the visitor's installs, as they are at the job's start.
 
     The ``audience`` is ``anonymous``, ``no_installs``, ``recent_install`` (one within ``recency``
-    before the event) or ``other_install``. A stream cannot be measured ahead, so the users whose
-    events are spread over many tasks are those who dominate ``past_events``, or else ``installs``.
-
-    What the lookups need is stored in ``<table>_spans``, bucketed by user, so a batch shuffles
-    its own events once and the installs never.
+    before the event) or ``other_install``.
     """
     spark = events.sparkSession
     target = audience_table(table).create(spark)
-    salting = Salting.measure(installs if past_events is None else past_events, ["user_id"])
-    user = salting.join_keys
-    spans = salting.replicate(_recency_spans(installs, recency))
-    spans = _store_spans(spans, f"{table}_spans", user)
+    rows = with_audience(events, installs, f"{table}_spans", recency, spread)
+    with overridden(spark, _SHARED_PARTITIONING):
+        return start_traffic_totals(
+            rows, ["hour", "audience"], lambda batch: target.upsert(labelled(batch.rows)), options
+        )
+
+
+def with_audience(
+    events: DataFrame, installs: DataFrame, spans_table: str, recency: timedelta, spread: int
+) -> DataFrame:
+    """Each event's ``user_id``, ``hour`` and ``audience``.
+
+    What the lookups need is stored in ``spans_table`` and bucketed, so a batch shuffles its own
+    events once and the installs never. Nobody knows ahead who will dominate a stream. Every user's
+    spans are therefore stored in ``spread`` buckets, among which their events are dealt. Events
+    without a user look nothing up and are dealt among all tasks.
+    """
+    user = ["user_id", SALT]
+    copies = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    spans = _recency_spans(installs, recency).withColumn(SALT, copies)
+    spans = _store_spans(spans, spans_table, user)
     users = spans.where(F.col("period").isNull()).select(*user, F.lit(True).alias("installs"))
 
+    lot = F.hash(F.spark_partition_id(), "ts")
+    salt = F.when(F.col("user_id").isNull(), lot).otherwise(F.pmod(lot, spread))
     rows = (
-        salting.scatter(events.select("user_id", "ts"))
+        events.select("user_id", "ts", salt.alias(SALT))
         .join(users, user, "left")
         .withColumn("period", period_number("ts", recency))
         .join(spans, [*user, "period"], "left")
@@ -85,11 +106,7 @@ def start_audience_traffic(
         .when(is_recent, "recent_install")
         .otherwise("other_install")
     )
-    rows = rows.withColumns({"hour": hour_number("ts"), "audience": audience})
-    with overridden(spark, _SHARED_PARTITIONING):
-        return start_traffic_totals(
-            rows, ["hour", "audience"], lambda batch: target.upsert(labelled(batch.rows)), options
-        )
+    return rows.select("user_id", hour_number("ts").alias("hour"), audience.alias("audience"))
 
 
 def _store_spans(spans: DataFrame, table: str, keys: list[str]) -> DataFrame:

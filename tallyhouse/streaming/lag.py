@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import hour_number
 from tallyhouse.reports.traffic import labelled
@@ -44,8 +46,11 @@ def serve_traffic_with_lag(
 
     For each topic partition ``table`` gets the offsets still to read and the messages between
     them, the newest record time served and its distance ``lag_ms`` to the newest in the topic, and
-    the hours that the unread messages will change. A message is looked at only once for this,
-    however many batches it waits.
+    the hours that the unread messages will change.
+
+    No unread message is fetched from a broker: the end offsets are those that the stream itself
+    last reported, and ``lag_ms`` and the stale hours are null while messages are pending. An archive
+    reports no offsets, so the position and time columns of its new rows are read, once.
     """
     sink.create(spark)
     log = lag_table(table).create(spark)
@@ -56,6 +61,7 @@ def serve_traffic_with_lag(
         events = feed.decode(messages).withColumn("hour", hour_number("ts"))
         totals = running_traffic(events, ["hour"])
         progress = _extent(messages, "partition_id")
+        started: list[StreamingQuery] = []
 
         def serve(batch: Batch) -> None:
             lags = defaultdict(_PartitionLag)
@@ -64,24 +70,29 @@ def serve_traffic_with_lag(
                 is_total = F.col("partition_id").isNull()
                 sink.upsert(labelled(rows.where(is_total).select(*totals.columns)))
                 for number, *extent in rows.where(~is_total).select(*progress.columns).collect():
+                    if feed.start_time and not lags[number].messages_read:
+                        # What was counted so far includes messages that a late start skips.
+                        lags[number] = _PartitionLag()
                     lags[number].advance(*extent)
-            for dt, number, *extent in _arrivals(batch.spark, feed.topic, lags).collect():
-                lags[number].add_unread(dt, *extent)
+            _look_ahead(batch.spark, feed.topic, lags, _last_progress(started))
             log.append(_lag_rows(batch, lags), batch.replay)
-            # Where the job starts in a partition is known only once it has read some of it.
-            begun = [(number, asdict(lag)) for number, lag in lags.items() if lag.messages_read]
-            notes.leave(batch, begun)
+            notes.leave(batch, [(number, asdict(lag)) for number, lag in lags.items()])
 
         # One query carries both, so the offsets are exactly those behind the served totals.
         both = totals.unionByName(progress, allowMissingColumns=True)
-        return start_batches(both, serve, branch, CHAINED_AGGREGATES)
+        job = start_batches(both, serve, branch, CHAINED_AGGREGATES)
+        started.extend(job.queries)
+        return job
 
     return feed.start_on_messages(spark, options, consume)
 
 
 @dataclass
 class _PartitionLag:
-    """How much of a topic partition the job has read, and how much is known to be there."""
+    """How much of a topic partition the job has read, and how much is known to be there.
+
+    ``unseen`` counts the offsets beyond ``end_offset`` of which nothing else is known.
+    """
 
     next_offset: int | None = None
     messages_read: int = 0
@@ -90,6 +101,7 @@ class _PartitionLag:
     messages_known: int = 0
     newest_ms: int | None = None
     stale_until_offset: dict[str, int] = field(default_factory=dict)
+    unseen: int = 0
 
     def advance(self, next_offset: int, messages: int, newest_ms: int) -> None:
         """Take in the job's totals for this partition."""
@@ -119,28 +131,44 @@ def _extent(messages: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _arrivals(spark: SparkSession, topic: Topic, lags: dict[int, _PartitionLag]) -> DataFrame:
+def _last_progress(queries: list[StreamingQuery]) -> dict | None:
+    progress = queries[0].lastProgress if queries else None
+    return json.loads(progress.json) if progress else None
+
+
+def _look_ahead(
+    spark: SparkSession, topic: Topic, lags: dict[int, _PartitionLag], progress: dict | None
+) -> None:
+    """Add what lies beyond the messages known so far."""
+    reported = topic.end_offsets(progress)
+    if reported is not None:
+        for number, end in reported.items():
+            lags[number].unseen = max(end - (lags[number].end_offset or 0), 0)
+        return
     unknown = topic.read(spark, {number: lag.end_offset for number, lag in lags.items()})
-    return labelled(_extent(unknown.withColumn("hour", hour_number("ts")), "hour", "partition_id"))
+    hours = _extent(unknown.withColumn("hour", hour_number("ts")), "hour", "partition_id")
+    for dt, number, *extent in labelled(hours).collect():
+        lags[number].add_unread(dt, *extent)
 
 
 def _lag_rows(batch: Batch, lags: dict[int, _PartitionLag]) -> DataFrame:
     columns = (
         "partition_id BIGINT, next_offset BIGINT, messages_read BIGINT, served_ms BIGINT, "
         "end_offset BIGINT, messages_known BIGINT, newest_ms BIGINT, "
-        "stale_until_offset MAP<STRING, BIGINT>"
+        "stale_until_offset MAP<STRING, BIGINT>, unseen BIGINT"
     )
     records = [{"partition_id": number, **asdict(lag)} for number, lag in lags.items()]
-    stale_hours = F.map_keys("stale_until_offset")
+    unseen = F.col("unseen")
+    stale_hours = F.when(unseen == 0, F.map_keys("stale_until_offset"))
     return literal_rows(batch.spark, records, columns).select(
         F.lit(batch.number),
         "partition_id",
         "next_offset",
-        "end_offset",
-        F.col("messages_known") - F.col("messages_read"),
+        F.zeroifnull("end_offset") + unseen,
+        F.col("messages_known") - F.col("messages_read") + unseen,
         F.timestamp_millis("served_ms"),
-        F.col("newest_ms") - F.col("served_ms"),
-        F.size(stale_hours),
+        F.when(unseen == 0, F.col("newest_ms") - F.col("served_ms")),
+        F.array_size(stale_hours),
         F.array_min(stale_hours),
         F.current_timestamp(),
         F.lit(batch.segment),

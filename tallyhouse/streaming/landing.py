@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,21 +96,36 @@ def land_events(
     one it is *published*, by catalog entry and success file, once the greatest landed record time
     is later than the start of its hour plus the delay, and again whenever late events reach it.
     """
-    target = event_table(table).create(spark)
+    target, branch = event_table(table).create(spark), options.branch("events")
+    require_own_table(spark, table, branch)
 
-    def consume(events: DataFrame, branch: StreamOptions) -> StreamJob:
-        require_own_table(spark, table, branch)
-        rows = events.withColumns(hour_partition(hour_number("ts")))
+    def land(batch: Batch) -> None:
+        batch = replace(batch, rows=batch.rows.withColumns(hour_partition(hour_number("ts"))))
+        if commit_delay is None:
+            target.append(batch.rows, batch.replay)
+        else:
+            _land_and_publish(batch, target, commit_delay, Notes(branch.checkpoint))
 
-        def land(batch: Batch) -> None:
-            if commit_delay is None:
-                target.append(batch.rows, batch.replay)
-            else:
-                _land_and_publish(batch, target, commit_delay, Notes(branch.checkpoint))
+    return feed.start_batches(spark, options, land)
 
-        return start_batches(rows, land, branch)
 
-    return feed.start(spark, options, consume)
+def daily_event_table(name: str) -> AppendTable:
+    """A table of decoded messages, partitioned by their UTC ``event_date``."""
+    columns = f"{schemas.DECODED_MESSAGE}, event_date DATE"
+    return AppendTable(name, columns, ("event_date",), ("partition_id", "msg_offset"))
+
+
+def land_daily_events(
+    spark: SparkSession, feed: EventFeed, table: str, options: StreamOptions
+) -> StreamJob:
+    """Append every event, however late, to the partition of its UTC date."""
+    target = daily_event_table(table).create(spark)
+    require_own_table(spark, table, options.branch("events"))
+
+    def land(batch: Batch) -> None:
+        target.append(batch.rows.withColumn("event_date", utc_date("ts")), batch.replay)
+
+    return feed.start_batches(spark, options, land)
 
 
 def _land_and_publish(batch: Batch, target: AppendTable, delay: timedelta, notes: Notes) -> None:

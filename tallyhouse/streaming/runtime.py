@@ -12,8 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse import files
 from tallyhouse.operators.decode import REJECT_COLUMNS, decode_events, rejected_messages
 from tallyhouse.schemas import bind_by_position
+from tallyhouse.scratch import cached
 from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sinks import catalog
+from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.buffered import BufferedTable
 from tallyhouse.sources.topic import Topic
 
@@ -229,10 +231,7 @@ class EventFeed:
         self, spark: SparkSession, options: StreamOptions, consume: Consumer
     ) -> StreamJob:
         """Start ``consume`` on the raw messages, and beside it the quarantine."""
-        if self.start_time:
-            messages = self.topic.stream_from(spark, self.start_time, options.checkpoint)
-        else:
-            messages = self.topic.stream(spark)
+        messages = self._messages(spark, options)
         job = consume(messages, options.branch("events"))
         if self.strict or not self.quarantine:
             return job
@@ -246,6 +245,35 @@ class EventFeed:
             raise
         return StreamJob(job.queries + side.queries)
 
+    def start_batches(
+        self, spark: SparkSession, options: StreamOptions, handle: Callable[[Batch], object]
+    ) -> StreamJob:
+        """Pass ``handle`` the events of each batch, and fill the quarantine from the same read.
+
+        This suits jobs without stream state. Their checkpoint is the branch ``events``.
+        """
+        messages, branch = self._messages(spark, options), options.branch("events")
+        if self.strict or not self.quarantine:
+            return start_batches(self.decode(messages), handle, branch)
+        rejects = AppendTable(self.quarantine, REJECT_COLUMNS, (), ("partition_id", "msg_offset"))
+        folder = catalog.table_location(spark, rejects.create(spark).name)
+        # Readers of a table that a file sink has written see only the files in that sink's log.
+        has_log = files.exists(spark, f"{folder}/_spark_metadata")
+        if has_log or branch.is_fresh(spark) and files.children(spark, folder):
+            raise _foreign_table(rejects.name, branch)
+
+        def handle_both(batch: Batch) -> None:
+            with cached(batch.rows) as rows:
+                handle(replace(batch, rows=self.decode(rows)))
+                rejects.write(rejected_messages(rows), batch.replay)
+
+        return start_batches(messages, handle_both, branch)
+
+    def _messages(self, spark: SparkSession, options: StreamOptions) -> DataFrame:
+        if self.start_time:
+            return self.topic.stream_from(spark, self.start_time, options.checkpoint)
+        return self.topic.stream(spark)
+
 
 def _writer(stream: DataFrame, options: StreamOptions) -> DataStreamWriter:
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}

@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, micros, period_number, shifted, utc_date
+from tallyhouse.functions.times import DAY, HOUR, micros, period_number, shifted, utc_date
 from tallyhouse.operators.ordered import as_of_join
 from tallyhouse.scratch import cached
 from tallyhouse.sinks.buffered import BATCH_NO, BufferedTable
-from tallyhouse.sinks.keyed import PART, day_layout, hash_layout
+from tallyhouse.sinks.keyed import DEFAULT_BUCKETS, PART, Layout, day_layout, hash_layout
 from tallyhouse.streaming.runtime import (
     Batch,
     StreamJob,
@@ -24,17 +24,22 @@ SESSION_GAP = timedelta(minutes=30)
 
 _PAIR = ("user_id", "item_id")
 
+# The partition of the few sessions that last longer than a day.
+_LONG_SESSIONS = "long"
 
-def profile_table(name: str) -> BufferedTable:
+
+def profile_table(name: str, buckets: int = DEFAULT_BUCKETS) -> BufferedTable:
     """The table that :func:`start_user_profiles` keeps."""
     columns = (
         "user_id STRING, row_key STRING, pv BIGINT, purchases BIGINT, "
         "first_ts TIMESTAMP, last_ts TIMESTAMP, last_item_id STRING"
     )
-    return BufferedTable(name, columns, ("row_key",), hash_layout("row_key"))
+    return BufferedTable(name, columns, ("row_key",), hash_layout("row_key", buckets))
 
 
-def start_user_profiles(events: DataFrame, table: str, options: StreamOptions) -> StreamJob:
+def start_user_profiles(
+    events: DataFrame, table: str, options: StreamOptions, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Serve each known user's totals and latest item under the MD5 of their id."""
     profiles = (
         events.where(F.col("user_id").isNotNull())
@@ -47,7 +52,8 @@ def start_user_profiles(events: DataFrame, table: str, options: StreamOptions) -
         )
         .select("user_id", F.md5("user_id"), "pv", "purchases", "first_ts", "last.*")
     )
-    return start_upserts(profiles, profile_table(table).create(events.sparkSession), options)
+    target = profile_table(table, buckets).create(events.sparkSession)
+    return start_upserts(profiles, target, options)
 
 
 def _purchases() -> Column:
@@ -57,14 +63,17 @@ def _purchases() -> Column:
 def session_table(name: str) -> BufferedTable:
     """The table that :func:`start_sessions` keeps, open sessions included.
 
-    It is partitioned by the day a session ends, so new events concern the last partitions only.
+    It is partitioned by the day a session ends, and sessions longer than a day are kept apart. So
+    an event of any age concerns only those and the days around it.
     A row without figures deletes a session that was replaced.
     """
     columns = (
         "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
         "pv BIGINT, purchases BIGINT"
     )
-    keys, layout = ("user_id", "session_end"), day_layout("session_end")
+    is_long = f"unix_micros(session_end) - unix_micros(session_start) > {micros(DAY)}"
+    layout = Layout(f"if({is_long}, '{_LONG_SESSIONS}', string({day_layout('session_end').sql}))")
+    keys = ("user_id", "session_start", "session_end")
     return BufferedTable(name, columns, keys, layout, f"{BATCH_NO}, pv", present="pv IS NOT NULL")
 
 
@@ -117,18 +126,25 @@ def _session_pieces(events: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _sessions_near(pieces: DataFrame, target: BufferedTable, gap: timedelta) -> DataFrame:
-    """The stored sessions from ``gap`` before a user's first piece to ``gap`` after their last."""
+    """The stored sessions within ``gap`` of a piece, and maybe others between a user's pieces."""
     reach = pieces.groupBy("user_id").agg(
         shifted(F.min("session_start"), -gap).alias("since"),
         shifted(F.max("session_end"), gap).alias("until"),
     )
-    first_day = pieces.agg(utc_date(shifted(F.min("session_start"), -gap))).first()[0]
-    versions = target.versions(pieces.sparkSession, F.col(PART) >= F.lit(first_day).cast("string"))
+    ends = shifted(F.col("session_start"), -gap), shifted(F.col("session_end"), gap + DAY)
+    parts = [*_days_between(pieces, *ends), _LONG_SESSIONS]
+    versions = target.versions(pieces.sparkSession, F.col(PART).isin(parts))
     stored = target.current(versions.join(reach, "user_id", "left_semi"))
     near = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
     return stored.join(reach, "user_id").where(near).select(*stored.columns)
 
 
+def _days_between(rows: DataFrame, since: Column, until: Column) -> list[str]:
+    """The UTC dates that any row's span of time touches."""
+    days = rows.select(F.explode(F.sequence(utc_date(since), utc_date(until)))).distinct()
+    return [str(day) for (day,) in days.collect()]
+
+
 def _join_adjacent(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join each user's time spans that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("user_id").orderBy("session_start")
@@ -189,9 +205,8 @@ def start_cart_matching(
 
 def _signals_near(arrived: DataFrame, target: BufferedTable, patience: timedelta) -> DataFrame:
     """The stored carts and purchases of the same user and item in the periods around new ones."""
-    around = (utc_date(shifted(F.col("ts"), by)) for by in (-patience, patience))
-    days = arrived.select(F.explode(F.sequence(*around)).alias("day")).distinct().collect()
-    stored = target.versions(arrived.sparkSession, F.col(PART).isin([str(day) for (day,) in days]))
+    days = _days_between(arrived, *(shifted(F.col("ts"), by) for by in (-patience, patience)))
+    stored = target.versions(arrived.sparkSession, F.col(PART).isin(days))
     period = period_number("ts", patience)
     active = arrived.select(*_PAIR, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
     near = stored.withColumn("period", period).join(active.distinct(), active.columns, "left_semi")

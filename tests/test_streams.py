@@ -1,7 +1,9 @@
 """Streams end with the batch answer, whatever the batch cuts, stops and crashes."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta, timezone
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -13,19 +15,22 @@ from tallyhouse.plans import install_loads, live_traffic
 from tallyhouse.plans import topic as topic_plans
 from tallyhouse.plans import traffic as traffic_plans
 from tallyhouse.plans import visitors as visitor_plans
+from tallyhouse.session import overridden
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.relational import RelationalTable
 from tallyhouse.sources.dataset import read_table, stream_parquet, stream_table
-from tallyhouse.sources.topic import FileTopic
+from tallyhouse.sources.topic import FileTopic, KafkaTopic
 from tallyhouse.streaming import changelog, installs, lag, traffic, visitors
 from tallyhouse.streaming.closing_hours import ClosingHours
 from tallyhouse.streaming.runtime import EventFeed, StreamOptions
 from tests import odd_data
 from tests.support import (
+    WITHOUT_BROADCASTS,
     assert_matches_sql,
     assert_rows,
     at,
     crash_before_commit,
+    data_files,
     deliver,
     event,
     message,
@@ -107,6 +112,24 @@ def test_sliding_windows_of_other_lengths(spark, db, inbox, drain, steps):
     assert_rows(traffic.sliding_table(f"{db}.t").read(spark), expected)
 
 
+def test_sliding_windows_survive_a_clock_that_goes_back(spark, db, inbox, drain):
+    def count(time):
+        deliver(inbox, [event("a", time)], schemas.EVENT)
+        events = stream_parquet(spark, str(inbox), schemas.EVENT)
+        traffic.start_sliding_traffic(events, f"{db}.t", drain).wait()
+
+    with crash_before_commit():
+        count("10:00")
+    # The first batch is made to have been planned an hour ahead, and runs again under that time.
+    log = Path(drain.checkpoint, "offsets/0")
+    stamp = re.search(r'"batchTimestampMs":(\d+)', log.read_text())[1]
+    log.write_text(log.read_text().replace(stamp, str(int(stamp) + 3_600_000)))
+    log.with_name(".0.crc").unlink()
+    count("10:30")
+    windows = traffic.sliding_table(f"{db}.t").read(spark).orderBy("window_start")
+    assert rows_of(windows.select("pv", "uv")) == [(1, 1)] * 3 + [(2, 1)] * 3 + [(1, 1)] * 3
+
+
 def test_relational_traffic_and_quarantine_survive_interruptions(
     spark, derby, inbox, feed, drain, odd_dir
 ):
@@ -198,6 +221,16 @@ def test_audience_traffic_survives_interruptions(spark, db, inbox, drain, odd_di
     assert_matches_sql(result, odd_dir, live_traffic.STREAM_ENRICHED_TRAFFIC_SQL)
 
 
+@pytest.mark.parametrize("user", ["guest", None])
+def test_the_lookups_of_a_dominant_visitor_are_spread_over_tasks(spark, db, frame, user):
+    events = frame([event(user, f"10:{minute:02}") for minute in range(60)], schemas.EVENT)
+    known = frame([(1, "someone else", "d", "p", 0)], schemas.INSTALL)
+    with overridden(spark, WITHOUT_BROADCASTS):
+        rows = installs.with_audience(events, known, f"{db}.spans", timedelta(days=1), 8)
+        per_task = rows_of(rows.groupBy(F.spark_partition_id()).count())
+    assert len(per_task) > 1 and max(count for _, count in per_task) <= 45
+
+
 def test_audience_traffic_leaves_an_unrelated_table_alone(spark, db, drain, odd_dir):
     catalog.insert_rows(spark.range(3), f"{db}.t_spans", "id BIGINT")
     inputs = stream_table(spark, odd_dir, "user_log"), read_table(spark, odd_dir, "app_installs")
@@ -242,8 +275,30 @@ def test_a_session_between_two_new_events_stays(spark, db, inbox, drain):
     assert_rows(catalog.current_rows(spark, f"{db}.t"), expected)
 
 
-def test_closing_hours_survive_interruptions(spark, db, inbox, feed, drain, odd_dir):
+def test_a_very_late_event_does_not_read_the_days_between(spark, db, inbox, drain, tmp_path):
+    def count(rows):
+        deliver(inbox, rows, schemas.EVENT)
+        events = stream_parquet(spark, str(inbox), schemas.EVENT)
+        visitors.start_sessions(events, f"{db}.t", drain).wait()
+
+    times = [at("2023-03-01 12:00") + timedelta(minutes=30 * n) for n in range(5 * 48 + 1)]
+    count([*(event("robot", str(time)) for time in times), event("robot", "2023-09-01 12:00")])
+    # The day between is corrupted for a while, so that reading it would fail the job.
+    (between,) = data_files(tmp_path / "tables/t_settled/part=2023-09-01")
+    content = between.read_bytes()
+    between.write_bytes(bytes(len(content)))
+    count([event("robot", "2023-03-01 11:30"), event("robot", "2024-03-01 12:00")])
+    between.write_bytes(content)
+
+    alone = [("robot", at(t), at(t), 1, 0) for t in ("2023-09-01 12:00", "2024-03-01 12:00")]
+    joined = ("robot", at("2023-03-01 11:30"), times[-1], len(times) + 1, 0)
+    assert_rows(visitors.session_table(f"{db}.t").read(spark), [joined, *alone])
+
+
+def test_closing_hours_survive_interruptions(spark, db, inbox, drain, odd_dir):
     job = ClosingHours(f"{db}.t")
+    topic = FileTopic(str(inbox), partition_ids=sorted({row[1] for row in MESSAGES}))
+    feed = EventFeed(topic, f"{db}.quarantine")
     run_with_interruptions(inbox, MESSAGES, schemas.MESSAGE, lambda: job.start(spark, feed, drain))
     assert_matches_sql(job.read(spark), odd_dir, live_traffic.STREAM_PVUV_BOUNDED_LATENESS_SQL)
     late = job.read(spark).agg(F.sum("late_events")).first()[0]
@@ -252,7 +307,7 @@ def test_closing_hours_survive_interruptions(spark, db, inbox, feed, drain, odd_
 
 def test_visitors_are_forgotten_once_every_partition_closed_their_hour(spark, db, inbox, drain):
     job = ClosingHours(f"{db}.t", lateness=timedelta(minutes=5))
-    feed = EventFeed(FileTopic(str(inbox), files_per_batch=1))
+    feed = EventFeed(FileTopic(str(inbox), files_per_batch=1, partition_ids=[0, 1]))
     batches = [
         [visit(0, "a", "10:00"), visit(1, "b", "11:05"), visit(2, "late", "10:59")],
         [visit(0, "a", "10:30", partition=1), visit(1, "b", "11:05", partition=1)],
@@ -269,6 +324,21 @@ def test_visitors_are_forgotten_once_every_partition_closed_their_hour(spark, db
         job.start(spark, feed, drain).wait()
 
 
+def test_a_silent_partition_keeps_hours_open_across_restarts(spark, db, inbox, drain):
+    job = ClosingHours(f"{db}.t")
+    with pytest.raises(ValueError, match="needs to be told the partitions"):
+        job.start(spark, EventFeed(FileTopic(str(inbox))), drain)
+    feed = EventFeed(FileTopic(str(inbox), partition_ids=[0, 1]))
+    for messages in [visit(0, "a", "10:00"), visit(1, "a", "12:00")], [visit(0, "b", "10:05", 1)]:
+        deliver(inbox, messages, schemas.MESSAGE)
+        job.start(spark, feed, drain).wait()
+    assert_rows(job.read(spark), [("2024-03-01 10:00", 2, 2, 0), ("2024-03-01 12:00", 1, 1, 0)])
+
+    deliver(inbox, [visit(0, "c", "10:05", partition=2)], schemas.MESSAGE)
+    with pytest.raises(StreamingQueryException, match="partition 2 is not among the declared"):
+        job.start(spark, feed, drain).wait()
+
+
 def test_the_changelog_chains_revisions_up_to_the_totals(spark, db, inbox, feed, drain, odd_dir):
     run_with_interruptions(
         inbox,
@@ -304,3 +374,23 @@ def test_lag_is_logged_after_every_batch(spark, db, inbox, drain):
         ],
     )
     assert_rows(sink.read(spark), [("2024-03-01 09:00", 1, 1), ("2024-03-01 10:00", 2, 2)])
+
+
+def test_the_lag_behind_a_broker_comes_from_the_progress_alone(spark, db, inbox, drain):
+    broker = KafkaTopic("unused:9092", "shop")
+    # The report is made up in the form that Spark gives for a Kafka source.
+    report = {"sources": [{"latestOffset": {"shop": {"0": 50, "1": 7}}}]}
+
+    class Broker(FileTopic):
+        read = None
+
+        def end_offsets(self, progress):
+            return broker.end_offsets(progress and report)
+
+    for offset in (5, 6):
+        deliver(inbox, [visit(offset, "a", "10:00")], schemas.MESSAGE)
+    feed, sink = EventFeed(Broker(str(inbox), 1)), traffic.hourly_table(f"{db}.t")
+    lag.serve_traffic_with_lag(spark, feed, sink, f"{db}.lag", drain).wait()
+    second = lag.lag_table(f"{db}.lag").read(spark).where("batch_no = 1")
+    figures = "partition_id", "next_offset", "end_offset", "pending_messages", "stale_hours"
+    assert_rows(second.select(*figures), [(0, 7, 50, 43, None), (1, None, 7, 7, None)])
