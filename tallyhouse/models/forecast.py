@@ -4,30 +4,32 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
-from tallyhouse.functions.times import HOUR, WEEK, hour_label, micros
+from tallyhouse.functions.times import HOUR, hour_label, micros
 from tallyhouse.reports.traffic import hourly_page_views, whole_days
 from tallyhouse.scratch import materialize
 
 HOURS_PER_WEEK = 168
 
+# A day of the last four weeks weighs this much. The weight halves with every four weeks, down to 1.
+RECENT_WEIGHT = 256
+DAYS_PER_HALVING = 28
 
-def forecast_traffic(
-    events: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WEEK, weeks: int = 4
-) -> DataFrame:
+
+def forecast_traffic(events: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WEEK) -> DataFrame:
     """``pv_forecast`` beside the actual ``pv`` for the ``hours`` from a full hour ``cutoff`` on.
 
     The forecast is the usual total of the weekday times the usual share of the time of day, both
-    learned from the ``weeks`` before the cutoff. Both are medians, so that a sale or an outage in
-    the past is not expected again.
+    learned from all days with events before the cutoff. Both are medians in which recent days
+    weigh more, so that a sale or an outage in the past is not expected again.
     """
     if micros(cutoff) % micros(HOUR):
         raise ValueError("the cutoff must be a full hour")
     first = micros(cutoff) // micros(HOUR)
-    in_range = (F.col("ts") >= cutoff - weeks * WEEK) & (F.col("ts") < cutoff + hours * HOUR)
+    in_range = F.col("ts") < cutoff + hours * HOUR
     # Hours count from the cutoff, so that every day before it is a whole one.
     counts = hourly_page_views(events.where(in_range)).withColumn("hour", F.col("hour") - first)
     counts = materialize(counts, "hourly-counts")
@@ -36,8 +38,8 @@ def forecast_traffic(
     past = past.withColumn("day_pv", F.sum("pv").over(Window.partitionBy("day")))
     share = F.col("pv") / F.col("day_pv")
     # Where traffic is so thin that every median is zero, a little of the mean gives the shape.
-    shares = past.groupBy("clock").agg((F.median(share) + 0.01 * F.avg(share)).alias("share"))
-    levels = past.groupBy(F.pmod("day", 7).alias("weekday")).agg(F.median("day_pv").alias("level"))
+    shares = past.groupBy("clock").agg((_usual(share) + 0.01 * F.avg(share)).alias("share"))
+    levels = past.groupBy(F.pmod("day", 7).alias("weekday")).agg(_usual("day_pv").alias("level"))
 
     level = F.coalesce("level", levels.agg(F.avg("level")).scalar())
     expected = level * F.col("share") / shares.agg(F.sum("share")).scalar()
@@ -55,3 +57,9 @@ def forecast_traffic(
             F.zeroifnull(expected).alias("pv_forecast"),
         )
     )
+
+
+def _usual(value: Column | str) -> Column:
+    """The median of a value, weighted by the age of its ``day``."""
+    halvings = floor_div(-1 - F.col("day"), DAYS_PER_HALVING)
+    return F.percentile(value, 0.5, F.greatest(F.floor(RECENT_WEIGHT * 0.5**halvings), F.lit(1)))

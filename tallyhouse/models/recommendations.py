@@ -41,15 +41,16 @@ def recommend_items(events: DataFrame, size: int = 10) -> DataFrame:
 
     reach = F.col("reach")
     places = F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, reach))
-    candidates = (
+    interests = (
         salted_join(seen.drop("category"), listings.select("item_id", "listing"), ["item_id"])
         .groupBy("user_id", "listing")
         .agg(F.sum("events").alias("events"), (F.count("*") + size).alias("reach"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_ROW))))
         .repartition("user_id", "listing", "start")
-        .withColumn("place", F.explode(places))
-        .join(listings, ["listing", "place"])
     )
+    # Every visitor asks for the first places of the listing of all items, so those keys are hot.
+    probes = materialize(interests, "interests").withColumn("place", F.explode(places))
+    candidates = salted_join(probes, listings, ["listing", "place"])
     interest = F.when(F.col("listing") == _ALL_ITEMS, 0).otherwise(F.col("events"))
     score = interest * F.col("share") + GENERAL_INTEREST * F.col("general_share")
     unseen = (

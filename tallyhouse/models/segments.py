@@ -7,11 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
-
-# Shares rounded to this many digits fall into fewer than 200,000 cells, however many visitors.
-GRID_DIGITS = 2
-MIN_CELLS = 100
+from tallyhouse.scratch import Scratch, materialize
 
 # A single start of k-means often spends segments on a few outliers.
 STARTS = 3
@@ -42,26 +38,12 @@ def visitor_segments(events: DataFrame, segments: int = 4, seed: int = 0) -> Dat
 
 
 def _centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """The best k-means centres of several starts. The iterations never read the points."""
-    cells = _grid_cells(points)
-    learner = KMeans(k=count, weightCol="weight", solver="row")
-    models = (learner.setSeed(seed + start).fit(cells) for start in range(STARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    """The best k-means centres of several starts, on the distinct points weighted by their count."""
+    features = array_to_vector(F.array(*points.columns)).alias("features")
+    distinct = points.groupBy(*points.columns).count().orderBy(*points.columns)
+    learner = KMeans(k=count, weightCol="count", solver="row")
+    with Scratch(points.sparkSession, "segments") as scratch:
+        weighted = scratch.save(distinct.select(features, "count"))
+        models = (learner.setSeed(seed + start).fit(weighted) for start in range(STARTS))
+        best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
-
-
-def _grid_cells(points: DataFrame, digits: int = GRID_DIGITS) -> DataFrame:
-    """The mean and the number of the points in each cell of a grid that tells them apart well."""
-    cell = F.array(*(F.round(name, digits) for name in points.columns))
-    cells = (
-        points.groupBy(cell.alias("cell"))
-        .agg(
-            array_to_vector(F.array(*map(F.avg, points.columns))).alias("features"),
-            F.count("*").alias("weight"),
-            sum(F.max(name) - F.min(name) for name in points.columns).alias("spread"),
-        )
-        .orderBy("cell")
-    )
-    cells = materialize(cells, "grid-cells")
-    size, spread = cells.agg(F.count("*"), F.max("spread")).first()
-    return cells if size >= MIN_CELLS or not spread else _grid_cells(points, digits + 1)

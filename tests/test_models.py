@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -12,8 +13,9 @@ from tallyhouse import schemas
 from tallyhouse.models import forecast, propensity, recommendations, segments
 from tallyhouse.plans import models, visitors
 from tallyhouse.plans.models import CUTOFF
+from tallyhouse.session import overridden
 from tallyhouse.sources.dataset import read_table, table_path
-from tests.support import assert_rows, event, rows_of
+from tests.support import WITHOUT_BROADCASTS, assert_rows, event, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,14 @@ def test_the_forecast_repeats_a_steady_week_despite_a_sale_and_an_outage(frame):
     assert [row[2] for row in rows] == pytest.approx([usual(hour) for hour in range(168)], rel=0.02)
 
 
+@pytest.mark.parametrize("recent, expected", [(0, 3), (1, 1)])
+def test_old_traffic_counts_and_recent_traffic_counts_more(frame, recent, expected):
+    counts = {hour: 3 if hour < -672 else recent for hour in range(-1344, 0)}
+    times = [(CUTOFF + timedelta(hours=hour),) for hour, n in counts.items() for _ in range(n)]
+    rows = rows_of(forecast.forecast_traffic(frame(times, "ts TIMESTAMP"), CUTOFF))
+    assert [row[2] for row in rows] == pytest.approx([expected] * 168)
+
+
 def test_propensity_ranks_buyers_above_others(spark, sample, log, past_events):
     scores = models.purchase_propensity(spark, sample).toPandas()
     known = log.dropna(subset="user_id")
@@ -126,6 +136,22 @@ def test_recommendations_are_the_best_of_all_unseen_items(frame):
         assert all(value == pytest.approx(score(user, item)) for item, value in lists[user])
 
 
+def test_the_first_place_of_the_general_listing_is_probed_in_several_tasks(spark, frame):
+    rows = [event(str(n), "10:00", str(n % 5), category=None) for n in range(300)]
+    join, joined = recommendations.salted_join, []
+
+    def recording(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    with overridden(spark, WITHOUT_BROADCASTS):
+        with mock.patch.object(recommendations, "salted_join", recording):
+            recommendations.recommend_items(frame(rows, schemas.EVENT), size=1)
+        probes = joined[-1].select("listing", "place", F.spark_partition_id())
+        tasks = Counter(task for listing, place, task in rows_of(probes) if (listing, place) == (0, 1))
+    assert tasks.total() == 300 and max(tasks.values()) < 220
+
+
 def test_segments_explain_most_of_the_variance(spark, sample, log):
     result = models.visitor_segments(spark, sample).toPandas().set_index("user_id").sort_index()
     for name in ("fav", "cart", "buy"):
@@ -152,6 +178,24 @@ def test_points_that_lie_close_together_are_told_apart(frame):
     assert_rows(result, enumerate(views))
 
 
+def test_a_tight_population_among_outliers_is_fitted_on_its_exact_points(frame):
+    mixes = [(1000 + number, 1) for number in range(4)] * 2 + [(n, 101 - n) for n in range(100)]
+    rows = [
+        event(str(user), "10:00", behavior=behavior)
+        for user, (views, buys) in enumerate(mixes)
+        for behavior in ["view"] * views + ["buy"] * buys
+    ]
+    fit, fitted = segments.KMeans.fit, {}
+
+    def recording(learner, points):
+        fitted.update((point[2], weight) for point, weight in points.collect())
+        return fit(learner, points)
+
+    with mock.patch.object(segments.KMeans, "fit", recording):
+        segments.visitor_segments(frame(rows, schemas.EVENT))
+    assert fitted == Counter(buys / (views + buys) for views, buys in mixes)
+
+
 def test_item_ranks_follow_the_browsing_paths(spark, odd_dir):
     steps = read_table(spark, odd_dir, "user_log").select("user_id", "ts", "item_id").dropna()
     steps = sorted(set(rows_of(steps)))
