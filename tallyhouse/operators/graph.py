@@ -1,7 +1,8 @@
 """Connected components and PageRank as iterated joins.
 
 Progress is written to the shared scratch folder as it is made, so plans stay short and a lost
-executor costs a few steps at most. Both run until they converge.
+executor costs a few steps at most. A round is removed once the next is written. Both run until
+they converge.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import Salting, with_group_total
-from tallyhouse.scratch import cached, materialize
+from tallyhouse.operators.skew import Salting
+from tallyhouse.scratch import Scratch, cached, materialize
 from tallyhouse.session import overridden, shuffle_partitions
 
 STEPS_PER_SAVE = 10
@@ -28,44 +29,37 @@ _STEP_SETTINGS = {
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of an undirected graph (``src``, ``dst``) to its component's least node.
 
-    The least nodes, returned as ``root``, get no row of their own. Uses the alternating star steps
-    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which shorten a chain
-    geometrically and never add to the number of links.
+    The least nodes, returned as ``root``, get no row of their own. In each round a node's *parent*
+    is its least smaller neighbour. The node moves on to its parent's parent, and its other links
+    become links between parents, much as in Liu and Tarjan, "Simple Concurrent Labeling Algorithms
+    for Connected Components" (2019). That shortens a chain geometrically and never adds a link.
     """
-    links = edges.where(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")
-    )
-    links = materialize(links.distinct(), "links")
-    while not _all_stars(links):
-        halved = materialize(_link_larger_neighbours(links), "links")
-        links = materialize(_link_smaller_neighbours(halved), "links")
-    return links
-
+    with Scratch(edges.sparkSession, "components") as scratch:
+        links = scratch.save(_downward(edges, F.col("src"), F.col("dst")))
+        while not (parents := scratch.save(_unsettled_parents(links))).isEmpty():
+            earlier, links = links, scratch.save(_handed_to_parents(links, parents))
+            scratch.free(earlier, parents)
+        return materialize(links, "roots")
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_total(links, ["node"], "least", F.least("node", "root"), F.min)
 
+def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    """Distinct links, each from the greater ``node`` to the smaller ``root``."""
+    links = rows.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    return links.where(F.col("node") != F.col("root")).distinct()
 
-def _link_larger_neighbours(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to the least node around it."""
-    both_ways = links.union(links.select("root", "node"))
-    larger = _with_least_neighbour(both_ways).where(F.col("root") > F.col("node"))
-    return larger.select("root", "least").toDF("node", "root")
 
+def _unsettled_parents(links: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``node`` that has one and is on another link as well."""
+    ends = links.union(links.select("root", F.lit(None)))
+    parent = F.when(F.count("*") > 1, F.min("root")).alias("parent")
+    return ends.groupBy("node").agg(parent).dropna()
 
-def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of them."""
-    child = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _with_least_neighbour(links).select(child, "least").toDF("node", "root").distinct()
 
-
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root is on no other link."""
-    ends = links.select("node", F.lit(True).alias("points")).union(
-        links.select("root", F.lit(False))
-    )
-    tangled = F.bool_or("points") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+def _handed_to_parents(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """One round. Both inputs are stored tables, so adaptive execution splits their hot keys."""
+    known = links.join(parents, "node", "left").join(parents.toDF("root", "above"), "root", "left")
+    lower = F.when(F.col("parent") != F.col("root"), F.col("parent")).otherwise(F.col("node"))
+    return _downward(known, lower, F.coalesce("above", "root"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -78,17 +72,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     therefore proportional to the solution of ``mass = 1 + damping * inflow(mass)``, and a step
     towards that needs no total over all nodes.
     """
-    edges = materialize(edges, "edges")
-    # The steps join and group on numbers, however long the nodes' names are.
-    nodes = _node_weights(edges).withColumn("id", F.monotonically_increasing_id())
-    nodes = materialize(nodes, "nodes")
-    moves = materialize(_moves(edges, nodes), "moves")
-    scores = _converged_scores(nodes, moves, damping, tolerance)
-    return nodes.join(scores, "id").select("node", "score", "in_weight")
+    with Scratch(edges.sparkSession, "page-rank") as scratch:
+        edges = scratch.save(edges)
+        # The steps join and group on numbers, however long the nodes' names are.
+        nodes = scratch.save(_node_weights(edges).withColumn("id", F.monotonically_increasing_id()))
+        moves = scratch.save(_moves(edges, nodes))
+        scratch.free(edges)
+        scores = _converged_scores(nodes, moves, damping, tolerance, scratch)
+        return materialize(nodes.join(scores, "id").select("node", "score", "in_weight"), "ranks")
 
 
 def _converged_scores(
-    nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float
+    nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
     spark = nodes.sparkSession
     salting = Salting.measure(moves, ["id"])
@@ -98,8 +93,11 @@ def _converged_scores(
     # The edges stay in place, and only the masses are shuffled.
     settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}
     with overridden(spark, settings), cached(moves):
+        earlier = []
         while True:
-            masses = materialize(_spread(masses, moves, salting, damping), "masses")
+            masses = scratch.save(_spread(masses, moves, salting, damping))
+            scratch.free(*earlier)
+            earlier = [masses]
             size, total, moved, stranded = masses.agg(
                 F.count("*"),
                 F.sum("mass"),

@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.operators.graph import component_roots, page_rank
 from tallyhouse.operators.ordered import (
@@ -19,7 +21,7 @@ from tallyhouse.operators.ordered import (
 )
 from tallyhouse.operators.skew import SALT, Salting, with_group_total
 from tallyhouse.operators.winners import greatest_per_key, without_keys
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, data_files, rows_of
 
 
 @pytest.fixture
@@ -155,6 +157,14 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(frame):
     assert_rows(component_roots(frame(edges, "src INT, dst INT")), expected)
 
 
+def test_graph_jobs_leave_only_their_results_in_the_scratch_folder(spark, frame, tmp_path):
+    edges = frame([(n, n + 1, 1) for n in range(9)], "src INT, dst INT, weight BIGINT")
+    with mock.patch.object(scratch, "scratch_folder", lambda _, name: f"{tmp_path}/{name}"):
+        component_roots(edges)
+        page_rank(edges)
+    assert {path.relative_to(tmp_path).parts[0] for path in data_files(tmp_path)} == {"roots", "ranks"}
+
+
 def test_page_rank_solves_the_linear_system(frame):
     """Node 0 is the source of most edges, nodes from 12 on are dead ends, and 1 has no inflow."""
     rng, size = random.Random(6), 30
