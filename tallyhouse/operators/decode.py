@@ -8,6 +8,9 @@ pattern recognises them and their values are cut out, which is faster than parsi
 The others go through ``from_json``. That alone is too lenient, as it stops after the first value
 and ignores whatever follows. So the payload is parsed as the first element of an array whose second
 element is a secret token, which comes back in second place only after one complete value.
+
+Spark's parser has limits. A payload with a number of more than 1,000 digits, or nested about 1,000
+levels deep, is rejected as ``bad_json``. An escaped lone surrogate is decoded as ``?``.
 """
 
 from __future__ import annotations
@@ -39,13 +42,17 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
 def decode_events(
-    messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, strict: bool = False
+    messages: DataFrame,
+    fields: Sequence[str] = EVENT_FIELDS,
+    strict: bool = False,
+    beside: Sequence[Column | str] = (),
 ) -> DataFrame:
     """One row per event: its position, the declared top-level ``fields`` and the record time.
 
     A string gives its text, null or a missing field gives null, and any other value gives its
     compact JSON text. Other messages are left out; with ``strict`` they fail the job, except for
-    those without a payload. Works on tables and on streams.
+    those without a payload. ``beside`` names further message columns to keep. Works on tables and
+    on streams.
     """
     parsed = _parsed_event(fields)
     records = F.transform(parsed, lambda result: _exact_fields(result[_TOKEN][0], fields))
@@ -65,9 +72,10 @@ def decode_events(
         F.when(record.isNull(), _plain_value(name)).otherwise(record[name]).alias(name)
         for name in fields
     )
+    ts = F.timestamp_millis(F.unix_millis("ts")).alias("ts")
     # A generator drops the other messages; a filter would be pushed down and parse them again.
     return messages.withColumn("record", F.explode(outcome.otherwise(records))).select(
-        "partition_id", "msg_offset", *values, F.timestamp_millis(F.unix_millis("ts")).alias("ts")
+        "partition_id", "msg_offset", *beside, *values, ts
     )
 
 

@@ -9,7 +9,7 @@ from tallyhouse.operators.decode import decode_events
 
 _IN_BRACKETS = r"(?s)\A\s*\[(.*)\]\s*\z"
 _ONE_STRING = r'\A\s*"(?:[^"\\]++|\\.)*+"\s*\z'
-_TRAILING_COMMA = r",\s*\}\s*\z"
+_TRAILING_COMMA = r"(?<=[^\s{])\s*+,\s*\}\s*\z"
 
 
 def repaired_events(rejects: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ WITH mended AS (
         WHEN regexp_full_match(body, '(?s)\s*\[.*\]\s*')
         THEN regexp_extract(body, '(?s)\[(.*)\]', 1)
         WHEN reason = 'not_object' AND regexp_matches(body, '^\s*"') THEN body ->> '$'
-        WHEN regexp_matches(body, ',\s*}}\s*$') THEN regexp_replace(body, ',\s*}}\s*$', '}}')
+        WHEN regexp_matches(body, '[^\s{{]\s*,\s*}}\s*$')
+        THEN regexp_replace(body, ',\s*}}\s*$', '}}')
         WHEN NOT regexp_matches(body, '["\\]') THEN replace(body, chr(39), '"') END) AS payload
     FROM messages WHERE reason IS NOT NULL)
 FROM (WITH behavior_topic AS (FROM mended), {sql.DECODED} SELECT * EXCLUDE (dt) FROM decoded)"""

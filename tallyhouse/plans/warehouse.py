@@ -70,11 +70,9 @@ def generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send a load test as large as the event log through the streaming table sink."""
+    """Load-test the streaming table sink with one random row for each message of the topic."""
     work = Workspace(spark, data_dir)
-    size = read_table(spark, data_dir, "user_log").count()
-    if not size:
-        return generator.random_table(spark, size)
-    stream = generator.random_batches(spark, size)
+    messages = behavior_topic(data_dir).stream(spark)
+    stream = generator.random_stand_ins(messages, ["partition_id", "msg_offset"])
     start_append(stream, work.table("generated"), generator.columns_of(), work.drain()).wait()
     return catalog.current_rows(spark, work.table("generated"))

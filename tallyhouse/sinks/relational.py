@@ -192,17 +192,20 @@ class RelationalTable:
             self.database.execute(rows.sparkSession, statement)
 
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
-        """All rows. With an integer column in ``split_by``, several connections share the work."""
-        database, shares = self.database, None
+        """All rows. With an integer column in ``split_by``, connections share its range of values."""
+        database, table = self.database, self.database.quoted(self.name)
+        options = {**database.properties, "fetchsize": str(self.batch_size)}
         if split_by:
-            share = f"COALESCE(ABS(MOD({database.quoted(split_by)}, {self.max_connections})), 0)"
-            shares = [f"{share} = {number}" for number in range(self.max_connections)]
-        rows = spark.read.jdbc(
-            database.url,
-            database.quoted(self.name),
-            predicates=shares,
-            properties={**database.properties, "fetchsize": str(self.batch_size)},
-        )
+            column = database.quoted(split_by)
+            extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extremes"
+            low, high = spark.read.jdbc(database.url, extremes, properties=options).first()
+            options |= {
+                "partitionColumn": split_by,
+                "lowerBound": str(low or 0),
+                "upperBound": str(high or 0),
+                "numPartitions": str(self.max_connections),
+            }
+        rows = spark.read.jdbc(database.url, table, properties=options)
         return rows.select(*self._schema.names)
 
     @cached_property

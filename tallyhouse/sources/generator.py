@@ -66,13 +66,23 @@ def random_stream(
     return _fill(ticks.select(F.col("value").alias("row_no")), fields, seed)
 
 
+def random_stand_ins(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[RandomField] = COST_FIELDS, seed: int = 0
+) -> DataFrame:
+    """One random row for each row of a table or stream, with a hash of its ``keys`` as ``row_no``.
+
+    A load test on these has the volume and the bursts of the real input, and none of its content.
+    """
+    return _fill(rows.select(F.xxhash64(*keys).alias("row_no")), fields, seed)
+
+
 def random_batches(
     spark: SparkSession,
     rows_per_batch: int,
     fields: Sequence[RandomField] = COST_FIELDS,
     seed: int = 0,
 ) -> DataFrame:
-    """The same stream in batches of one size, as fast as the consumer takes them."""
+    """:func:`random_stream` in batches of one size, as fast as the consumer takes them."""
     reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
     return _fill(reader.load().select(F.col("value").alias("row_no")), fields, seed)
 

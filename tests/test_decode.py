@@ -90,10 +90,20 @@ def test_other_messages_are_rejected_with_their_bytes(topic):
 def test_only_faults_that_lose_nothing_are_repaired(topic):
     mendable = [f" [{PLAIN}]\n", PLAIN[:-1] + ", }", PLAIN.replace('"', "'"), json.dumps(PLAIN)]
     hopeless = [None, "[]", f"[{PLAIN},{PLAIN}]", PLAIN[:-1], r"{'user_id':'it\'s'}", b"['\xff']"]
+    hopeless += ["{,}", "{ , }"]
     events = repaired_events(rejected_messages(topic([*mendable, *hopeless, PLAIN])))
     assert_rows(events, [(0, offset, "u", "i", "c", "view", at("10:00")) for offset in range(4)])
 
 
+def test_the_limits_of_the_parser(topic):
+    def extreme(digits, depth):
+        return [f'{{"x":{"9" * digits}}}', f'{{"x":{"[" * depth}{"]" * depth}}}']
+
+    assert decode_events(topic(extreme(1000, 997))).count() == 2
+    assert_rows(rejected_messages(topic(extreme(1001, 998))).select("reason"), [("bad_json",)] * 2)
+    assert decode_events(topic([r'{"user_id":"\ud800"}'])).first().user_id == "?"
+
+
 def test_time_is_the_record_time_cut_to_milliseconds(frame):
     times = ["2024-03-01 10:59:59.999999", "1969-12-31 23:59:59.9995"]
     messages = frame([message(0, {"ts": "1999-01-01"}, ts) for ts in times], schemas.MESSAGE)
