@@ -7,20 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.cli import cell_store, loads, streams, utilities
-from tallyhouse.session import build_session
+from tallyhouse.cli import cell_store, loads, streams, upkeep, utilities
+from tallyhouse.session import build_session, embedded_warehouse
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the sub-command in ``argv``, in a new session unless one is given."""
     args = build_parser().parse_args(argv)
-    args.run(spark or build_session(f"tallyhouse {args.name}", metastore=args.metastore), args)
+    if spark is None:
+        settings = embedded_warehouse(args.warehouse) if args.warehouse else None
+        spark = build_session(f"tallyhouse {args.name}", None, args.metastore, settings)
+    args.run(spark, args)
 
 
 def build_parser() -> ArgumentParser:
     """The parser for all sub-commands."""
     parser = ArgumentParser(prog="tallyhouse", description="Shop traffic and install jobs.")
+    parser.add_argument("--warehouse", help="folder for the tables and an embedded metastore")
     subparsers = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
-    for module in (streams, loads, cell_store, utilities):
+    for module in (streams, loads, cell_store, upkeep, utilities):
         module.commands.register(subparsers)
     return parser

@@ -11,7 +11,7 @@ from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import is_local
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.relational import Database, RelationalTable
-from tallyhouse.sources.dataset import table_path
+from tallyhouse.sources.dataset import TABLES, read_table, table_path
 from tallyhouse.sources.topic import FileTopic
 from tallyhouse.streaming.runtime import EventFeed, StreamOptions
 
@@ -50,6 +50,12 @@ class Workspace:
         self.spark.catalog.createTable(self.table(name), table_path(self.data_dir, name), "parquet")
         return self.table(name)
 
+    def copy(self, name: str) -> str:
+        """Copy an input table for a job that changes it, and return the copy's name."""
+        rows = read_table(self.spark, self.data_dir, name)
+        catalog.insert_rows(rows, self.table(name), TABLES[name])
+        return self.table(name)
+
     def feed(self, **settings) -> EventFeed:
         """The archived topic, with a quarantine table in the workspace."""
         return EventFeed(behavior_topic(self.data_dir), self.table("quarantine"), **settings)

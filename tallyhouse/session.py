@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def embedded_warehouse(folder: str) -> dict[str, str]:
+    """The settings that keep the tables and their metastore in one folder, without a server.
+
+    One process at a time can use such a warehouse.
+    """
+    home = Path(folder).absolute()
+    return {
+        "spark.sql.warehouse.dir": str(home / "tables"),
+        "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:{home}/metastore;create=true",
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     master = spark.sparkContext.master

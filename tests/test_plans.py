@@ -16,7 +16,12 @@ STATEMENTS = {
 }
 
 # The plans whose result has a fixed number of rows, whatever the input.
-FIXED_SIZES = {"traffic_forecast": 168, "store_split_points": 16}
+FIXED_SIZES = {
+    "traffic_forecast": 168,
+    "store_split_points": 16,
+    "inactive_user_erasure": 4,
+    "warehouse_column_stats": 21,
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
