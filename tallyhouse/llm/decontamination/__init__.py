@@ -1,6 +1,7 @@
 """Finding and removing benchmark passages in training documents."""
 
 from tallyhouse.llm.decontamination.passages import (
+    WINDOW,
     cut_passages,
     drop_contaminated,
     find_passages,
@@ -8,4 +9,11 @@ from tallyhouse.llm.decontamination.passages import (
     search_shards,
 )
 
-__all__ = ["cut_passages", "drop_contaminated", "find_passages", "index_shards", "search_shards"]
+__all__ = [
+    "WINDOW",
+    "cut_passages",
+    "drop_contaminated",
+    "find_passages",
+    "index_shards",
+    "search_shards",
+]

@@ -82,7 +82,8 @@ def search_shards(
     spans = F.coalesce("spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     same = documents["doc_id"].eqNullSafe(found["doc_id"])
-    return documents.join(found, same & (documents["checksum"] == found["checksum"]), "left").select(
+    same &= documents["checksum"] == found["checksum"]
+    return documents.join(found, same, "left").select(
         documents["*"],
         spans.alias("spans"),
         n_hit.alias("n_hit"),
@@ -148,8 +149,9 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).toDF("item_id", "text")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     count = size // block_bytes + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), count)
     for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).distinct().toArrow()
+        yield items.where(block == number).distinct().toArrow()
 
 
 @dataclass(frozen=True)
@@ -170,7 +172,7 @@ class _Phrases:
         return cls(words, starts, np.minimum(words.counts, window)[items], items)
 
     def occurrences(self, index: FMIndex, vocabulary: pa.Array) -> np.ndarray:
-        """The item, start and end of each stretch of the indexed text that an item's phrases cover."""
+        """The item, start and end of each stretch of text that an item's phrases cover."""
         known = pc.index_in(self.words.vocabulary, vocabulary)
         symbols = pc.add(known, _DOCUMENT_END + 1).fill_null(0).to_numpy()[self.words.ids]
         first, end = index.search(symbols, self.starts, self.lengths)

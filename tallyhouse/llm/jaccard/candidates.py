@@ -70,7 +70,7 @@ def pairs_across_groups(
 
 
 def _filtered(left: DataFrame, right: DataFrame, wanted: Column, percent: int) -> DataFrame:
-    """Join postings ``x`` and ``y`` on their token, under the length, position and suffix filters."""
+    """Join postings ``x`` and ``y`` by token, under the length, position and suffix filters."""
     sizes = F.col("x.size") + F.col("y.size")
     by_length = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
     rests = (F.col(f"{side}.size") - F.col(f"{side}.position") for side in "xy")

@@ -25,6 +25,8 @@ from tallyhouse.operators.skew import broadcast_if_few
 from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.session import shuffle_partitions
 
+MAX_EPOCHS = 3
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -60,14 +62,14 @@ class Mix:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id``, ``source`` and ``size``, the words between ASCII white space."""
+    """Each ``doc_id`` with its ``source`` and ``size``, the words between ASCII white space."""
     words = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))
     sizes = docs.select("doc_id", "source", words.alias("size")).groupBy("doc_id", "source")
     return materialize(sizes.agg(F.sum("size").alias("size")), "sizes")
 
 
 def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` per ``source``: the values of ``cycle`` in turn, by code point with null last."""
+    """A ``weight`` per ``source``: the values of ``cycle`` in turn, by code point, null last."""
     with Scratch(sizes.sparkSession, "weights") as scratch:
         sources = sizes.select("source").distinct()
         ranked = with_totals_before(sources, [_by_source()], {"rank": F.lit(1)}, scratch)
@@ -79,7 +81,7 @@ def plan_mix(
     sizes: DataFrame,
     weights: DataFrame,
     budget: int | None = None,
-    max_epochs: int = 3,
+    max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
 ) -> Mix:
     """Share ``budget`` words, by default as many as there are, among the sources by ``weights``.

@@ -56,7 +56,8 @@ def margin_sql(trees: Sequence[Tree], features: str) -> str:
     def case(tree: Tree) -> str:
         if not isinstance(tree, Split):
             return f"{tree!r}D"
-        return f"if({features}[{tree.feature}] <= {tree.bound}, {case(tree.low)}, {case(tree.high)})"
+        is_low = f"{features}[{tree.feature}] <= {tree.bound}"
+        return f"if({is_low}, {case(tree.low)}, {case(tree.high)})"
 
     return f"aggregate(array({', '.join(map(case, trees))}), 0D, (total, leaf) -> total + leaf)"
 
@@ -75,8 +76,8 @@ def _grow(features: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, dept
     if best is None:
         return float(LEARNING_RATE * error / (curvature + _RIDGE))
     low = features[:, best[0]] <= best[1]
-    sides = (_grow(features[side], errors[side], curvatures[side], depth - 1) for side in (low, ~low))
-    return Split(*best, *sides)
+    sides = ((features[side], errors[side], curvatures[side]) for side in (low, ~low))
+    return Split(*best, *(_grow(*side, depth - 1) for side in sides))
 
 
 def _apply(tree: Tree, features: np.ndarray) -> np.ndarray | float:

@@ -36,6 +36,7 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _AT = r"[\[({](?i:at)[\])}]"
 _DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| dot |\.)"
+_DATE = r"^(?:(?:19|20)\d\d([./-])\d\d\1|\d\d?([./-])\d\d?\2(?:19|20))"
 
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", base=True),
@@ -52,7 +53,8 @@ GENERATORS = (
     Generator(
         "phone",
         "[0-9]",
-        r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
+        r"[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     ),
     # Any other digits that could be a phone number without a country code.
     Generator("phone", "[0-9]", r"\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+"),
@@ -165,7 +167,7 @@ def _describe(match: Column) -> Column:
             "colons": count(":"),
             "brackets": count("[()]"),
             "plus": value.startswith("+"),
-            "date_like": value.rlike(r"^(?:(?:19|20)\d\d([./-])\d\d\1|\d\d?([./-])\d\d?\2(?:19|20))"),
+            "date_like": value.rlike(_DATE),
             "thousands": value.rlike(r"^[1-9]\d{0,2}(?:[ .]\d{3}){1,6}$"),
             "glued": before.rlike(r"[\w#$€/.+-]\z") | after.rlike(r"^(?:\w|[.,]\d)"),
             "cue": F.coalesce(*(F.when(kind == name, announced(CUES[name])) for name in KINDS)),

@@ -38,7 +38,7 @@ def fit_span_model(
     depth: int = 5,
     max_candidates: int = 50_000,
 ) -> SpanModel:
-    """Learn from ``text`` whose personal data is marked in ``spans`` (``kind``, ``start``, ``end``).
+    """Learn from ``text`` with its personal data in ``spans`` (``kind``, ``start``, ``end``).
 
     A candidate is right if it equals a marked span. The model is fitted on the ``max_candidates``
     candidates with the least hashes. Those of a quarter of the texts calibrate the trees and set
@@ -66,10 +66,10 @@ def fit_span_model(
     forest = fit_trees(features[~held_out], labels[~held_out], trees, depth)
     raw = margins(forest, features)
     calibration = Calibration.fit(raw[held_out], labels[held_out])
-    thresholds = {}
+    probabilities, thresholds = calibration.probability(raw), {}
     for kind in KINDS:
         judged = held_out & ~base & (kinds == kind)
-        thresholds[kind] = _threshold(calibration.probability(raw[judged]), labels[judged], precision)
+        thresholds[kind] = _threshold(probabilities[judged], labels[judged], precision)
     return SpanModel(forest, calibration, thresholds)
 
 
@@ -93,7 +93,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     )
     thresholds = F.create_map(*(F.lit(part) for pair in model.thresholds.items() for part in pair))
     accepted = F.filter(scored, lambda s: s["base"] | (s["probability"] >= thresholds[s["kind"]]))
-    widest_first = _sorted(accepted, lambda s: [s["start"], -s["end"], ~s["base"], -s["probability"]])
+    widest_first = _sorted(
+        accepted, lambda span: [span["start"], -span["end"], ~span["base"], -span["probability"]]
+    )
     ordered = _sorted(
         let(widest_first, _uncovered),
         lambda span: [span["start"], F.array_position(F.lit([*KINDS]), span["kind"]), span["end"]],

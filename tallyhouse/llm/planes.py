@@ -15,7 +15,7 @@ BIT, BYTE = 1, 8
 
 
 def compress(numbers: np.ndarray, plane_bits: int = BYTE, level: int = 3) -> list[bytes]:
-    """One Zstandard frame per plane, lowest first. Planes above the greatest number are left out."""
+    """One Zstandard frame per plane, lowest first. Planes above the highest bit are left out."""
     if plane_bits not in (BIT, BYTE):
         raise ValueError("a plane has 1 or 8 bits")
     compressor = zstandard.ZstdCompressor(level=level, write_checksum=True)

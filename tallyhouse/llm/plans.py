@@ -170,14 +170,18 @@ FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY do
 """
 
 
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents' token ids to a scratch folder, and return them as read back from it.
+def stored_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids, and return their places and checksums as read back.
 
-    The tokenizer lies in ``tokenizer_dir``, by default the folder that ``$TOKENIZER_DIR`` names.
+    Without a ``folder`` the files last as long as the session. The tokenizer lies in
+    ``tokenizer_dir``, by default the folder that ``$TOKENIZER_DIR`` names.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = scratch_folder(docs.sparkSession, "tokens")
-    tokens.write_tokens(docs, folder, tokens.Encoding.from_file(path, END_OF_DOCUMENT, by_word=True))
+    encoding = tokens.Encoding.from_file(path, END_OF_DOCUMENT, by_word=True)
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
+    tokens.write_tokens(docs, folder, encoding)
     stored = tokens.read_tokens(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

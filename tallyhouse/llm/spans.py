@@ -1,4 +1,4 @@
-"""Column expressions on arrays of *spans*: structs with a ``start`` from 0 and an exclusive ``end``."""
+"""Expressions on arrays of *spans*: structs with a ``start`` from 0 and an exclusive ``end``."""
 
 from __future__ import annotations
 

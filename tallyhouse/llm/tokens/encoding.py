@@ -95,5 +95,5 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     probe = " It's  one,\ttwo\n\n3 of\r\nthe\x0bsame\x0ckind. "
     whole = tokenizer.encode(probe, add_special_tokens=False)
     split = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-    added = tokenizer.get_added_tokens_decoder().values()
-    return whole.ids == split.ids and all(token.content.split() == [token.content] for token in added)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return whole.ids == split.ids and all(text.split() == [text] for text in added)

@@ -58,8 +58,8 @@ class PlaneWriter:
 
     def _write_chunk(self, ids: np.ndarray) -> None:
         frames = planes.compress(ids, self._layout.plane_bits, self._layout.level)
-        sizes = [len(frame) for frame in frames]
-        self._chunks.append({"offset": self._stream.tell(), "n_ids": len(ids), "plane_bytes": sizes})
+        offset, sizes = self._stream.tell(), [len(frame) for frame in frames]
+        self._chunks.append({"offset": offset, "n_ids": len(ids), "plane_bytes": sizes})
         self._stream.write(b"".join(frames))
 
 

@@ -78,6 +78,7 @@ class BlockMaxIndex:
     def _score(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = self._run_lengths[runs]
         postings = ragged.expand(self._run_starts[runs], lengths)
-        scores = np.bincount(self._rows[postings], factors.repeat(lengths) * self._weights[postings])
+        products = factors.repeat(lengths) * self._weights[postings]
+        scores = np.bincount(self._rows[postings], products)
         rows = scores.nonzero()[0]
         return rows, scores[rows]

@@ -35,7 +35,7 @@ class ToxicityModel:
     """
 
     def __init__(self, terms: pa.Array, idf: np.ndarray, examples: pa.Table, votes: int) -> None:
-        """``examples`` has a ``doc_id``, ``toxic``, and lists of term ``numbers`` and ``counts``."""
+        """``examples`` has ``doc_id``, ``toxic`` and lists of term ``numbers`` and ``counts``."""
         self.terms = terms
         self._names = terms.to_pylist()
         self._idf = idf

@@ -44,7 +44,8 @@ def test_shards_are_bounded_in_bytes_and_rows():
 def test_running_sums_cross_their_blocks(frame, length):
     values = [number % 7 for number in range(length)]
     sums = spans.running(F.col("v"), lambda total, value: total + value)
-    assert frame([(values,)], "v ARRAY<INT>").select(sums).first()[0] == [0, *accumulate(values)][:-1]
+    (found,) = frame([(values,)], "v ARRAY<INT>").select(sums).first()
+    assert found == [0, *accumulate(values)][:-1]
 
 
 def test_redaction_merges_overlapping_and_nested_spans(frame):

@@ -16,7 +16,7 @@ from tests.support import assert_rows
 A = "The river rose overnight, and by morning, the lower town, with its mill, stood in water."
 B = "Nobody was hurt, the mayor said, although the bridge, built in spring, will stay closed."
 NOISE = "Well, well, well, this is long, and it has commas, but it is no part of the story at all."
-LINKS = "".join(f'<a href="/{n}">Another story, number {n}, that you might like</a> ' for n in "123")
+LINKS = "".join(f'<a href="/{n}">Another story, number {n}, that you may like</a> ' for n in "123")
 
 LAYOUTS = {
     "semantic": (
@@ -25,7 +25,7 @@ LAYOUTS = {
         f"<footer>{NOISE}</footer>"
     ),
     "nameless": f"<div>{LINKS}</div><div><p>{A}<p>{B}</div><div>{LINKS}</div><div>© Us</div>",
-    "split in siblings": f"<div><div><p>{A}</div><div class=ad>{NOISE}</div><div><p>{B}</div></div>",
+    "two siblings": f"<div><div><p>{A}</div><div class=ad>{NOISE}</div><div><p>{B}</div></div>",
     "wrapped paragraphs": f"<div><div><div><p>{A}</div></div><div><div><p>{B}</div></div></div>",
     "long comments": (
         f"<div class=post><p>{A}<p>{B}</div><div id=readerComments>{f'<p>{NOISE}' * 30}</div>"
@@ -34,7 +34,7 @@ LAYOUTS = {
     "link box inside": f"<article><p>{A}</p><ul><li>{LINKS}</ul><p>{B}</article>",
     "hidden": f"<p>{A}<p hidden>{NOISE}<p style='display: none'>{NOISE}<p>{B}<!-- {NOISE} -->",
     "form around all": f"<form><div class=has-sidebar><main><p>{A}<p>{B}</main></div></form>",
-    "scripts": f"<title>T</title><p>{A}<script>x = '</p>{NOISE}'</script><style>p{{}}</style><p>{B}",
+    "scripts": f"<title>T</title><p>{A}<script>x='</p>{NOISE}'</script><style>p{{}}</style><p>{B}",
     "cut off": f"<article><p><b>{A}<br><p>{B}</b></i></p><a href=",
 }
 

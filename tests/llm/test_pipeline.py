@@ -8,6 +8,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tallyhouse.llm.tokens import read_tokens
 from tallyhouse.sources.dataset import table_path
 from tests.support import arrow_table, rows_of
 
@@ -43,15 +44,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     seen = []
 
     def recording(stage):
-        def run(session, docs, folder):
+        def run(session, docs, *folders):
             seen.append(rows_of(docs))
-            return stage(session, docs, folder)
+            return stage(session, docs, *folders)
 
         return run
 
     stages = [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
     with mock.patch.object(corpus_pipeline, "STAGES", stages):
-        written = sorted(corpus_pipeline.run(spark, data_dir).collect())
+        written = sorted(corpus_pipeline.run(spark, data_dir, f"{tmp_path}/ids").collect())
+    assert read_tokens(spark, f"{tmp_path}/ids").count() == len(written)
 
     ids = [Counter(row[0] for row in rows) for rows in seen]
     assert [set(before - after) for before, after in zip(ids, ids[1:4])] == [toxic, {150, 151}, {3}]

@@ -74,5 +74,6 @@ def test_the_plan_reports_what_a_full_scan_finds(spark, sample):
         found = [[(rule.kind, *span) for span in rule.spans(text)] for rule in secrets.BASE_RULES]
         ordered = sorted(sum(found, []), key=lambda span: span[1])
         described = ",".join(":".join(map(str, span)) for span in ordered)
-        assert row[1:] == (*map(len, found), hashlib.sha256(described.encode()).hexdigest(), described)
+        digest = hashlib.sha256(described.encode()).hexdigest()
+        assert row[1:] == (*map(len, found), digest, described)
     assert not texts

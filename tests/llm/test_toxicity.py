@@ -59,7 +59,8 @@ def test_scores_and_evidence_for_odd_rows(docs, frame, clashing, corpus, small_s
     odd_labels = [labels[0], (None, 1), (1, None), (999, 1)]
     model = toxicity.fit_toxicity(clashing(docs(texts)), frame(labels + odd_labels, LABELS))
     long = "w1 " * 1_500_000
-    probes = ["w1 GROBBLED, snarkwit w2", None, "", "w1 w2", long + "grobble", long + "grobble " * 9000]
+    probes = ["w1 GROBBLED, snarkwit w2", None, "", "w1 w2"]
+    probes += [long + "grobble", long + "grobble " * 9000]
     scored = toxicity.score_toxicity(clashing(docs([*probes, (0, probes[0])])), model)
     rude, again, null, empty, clean, stray, tirade = scored.drop("text").orderBy("doc_id").collect()
     assert rude == again and min(rude.score, tirade.score) > 0.9 and len(rude.toxic_terms) == 2

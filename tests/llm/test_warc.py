@@ -90,7 +90,8 @@ def test_each_revisit_gets_the_latest_earlier_full_response_if_validators_agree(
 
 def test_only_permitted_headers_are_updated(resolve):
     stored = ["Content-Length: 4", "Server: caf\xe9\r\n\t2", "Set-Cookie: a", "Set-Cookie: b", TAG]
-    fresh = [TAG, "content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "x-hop: 1", "N:"]
+    fresh = [TAG, "content-length: 0", "set-cookie: c", "N:"]
+    fresh += ["Connection: close, X-Hop", "x-hop: 1"]
     row = resolve([record("page", "09:00", 200, stored), record("r", "10:00", 304, fresh)]).first()
     merged = ["Content-Length: 4", "Server: café 2", TAG, "set-cookie: c", "N: "]
     assert [": ".join(header) for header in row.headers] == merged
