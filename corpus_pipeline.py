@@ -1,15 +1,20 @@
 """From raw documents to token ids for training, in five stages.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It works
-on everything that the stage before it kept. All but the last return rows of ``docs`` unchanged.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It
+works on all that the stage before it kept. All but the last return rows of ``docs`` unchanged.
+
+    python corpus_pipeline.py DATA_DIR TOKEN_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import decontamination, jaccard, plans, toxicity
-from tallyhouse.scratch import Scratch, materialize
+from tallyhouse.scratch import Scratch
+from tallyhouse.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plans.weighted_mix(docs).documents(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None
+) -> DataFrame:
     """Write every row's token ids, and return their places and checksums as read back."""
-    return plans.stored_tokens(docs)
+    return plans.stored_tokens(docs, token_folder)
 
 
 STAGES = [
@@ -47,8 +54,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result for the next stage."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, each reading the last one's Parquet output.
+
+    The token files go to ``token_folder``; without one they last as long as the session.
+    """
     docs = plans.read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
     with Scratch(spark, "pipeline") as scratch:
@@ -57,4 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.save(stage(spark, docs, sf_dir))
             scratch.free(*finished)
             finished = [docs]
-        return materialize(last_stage(spark, docs, sf_dir), "pipeline")
+        return last_stage(spark, docs, sf_dir, token_folder)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and print how much it wrote."""
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="folder of documents, labels and benchmark, as Parquet")
+    parser.add_argument("token_folder", help="new folder for the token ids")
+    args = parser.parse_args()
+    written = run(build_session("corpus pipeline"), args.data_dir, args.token_folder)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
