@@ -1,4 +1,4 @@
-"""One scheduled run over a lasting warehouse: load the newest installs and land the newest events."""
+"""One scheduled run over a lasting warehouse: load new installs and land new events."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ DEFAULT_DATABASE = "tmp"
 class ShopWarehouse:
     """The tables ``installs``, ``events`` and ``events_quarantine`` of one ``database``.
 
-    Runs share nothing but the catalog and the ``checkpoint`` folder, so each can be a process of its
-    own. The first creates the tables; a later one finds them by name and fails if they differ.
+    Runs share nothing but the catalog and the ``checkpoint`` folder, so each can be a process of
+    its own. The first creates the tables; a later one finds them by name and fails if they differ.
     """
 
     checkpoint: str
@@ -30,7 +30,7 @@ class ShopWarehouse:
     buckets: int = DEFAULT_BUCKETS
 
     def refresh(self, installs: DataFrame, topic: Topic) -> None:
-        """Upsert ``installs`` by key, and land what ``topic`` has beyond the last run's messages."""
+        """Upsert ``installs`` by key, and land the messages of ``topic`` since the last run."""
         upsert_installs(installs, install_table(f"{self.database}.installs", self.buckets))
         events = f"{self.database}.events"
         feed = EventFeed(topic, f"{events}_quarantine")
@@ -42,7 +42,8 @@ class ShopWarehouse:
 
         def sizes(name: str, *groups: str) -> DataFrame:
             counts = catalog.current_rows(spark, f"{self.database}.{name}").groupBy(*groups).count()
-            return counts.select(F.lit(name).alias("table_name"), "*")
+            size = F.col("count").alias("row_count")
+            return counts.select(F.lit(name).alias("table_name"), *groups, size)
 
-        both = sizes("events", "event_date").unionByName(sizes("installs"), allowMissingColumns=True)
-        return both.withColumnRenamed("count", "row_count")
+        events = sizes("events", "event_date")
+        return events.unionByName(sizes("installs"), allowMissingColumns=True)

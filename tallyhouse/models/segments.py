@@ -38,7 +38,7 @@ def visitor_segments(events: DataFrame, segments: int = 4, seed: int = 0) -> Dat
 
 
 def _centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """The best k-means centres of several starts, on the distinct points weighted by their count."""
+    """The best k-means centres of several starts, on distinct points weighted by their count."""
     features = array_to_vector(F.array(*points.columns)).alias("features")
     distinct = points.groupBy(*points.columns).count().orderBy(*points.columns)
     learner = KMeans(k=count, weightCol="count", solver="row")

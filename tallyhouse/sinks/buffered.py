@@ -38,7 +38,7 @@ class BufferedTable:
     :data:`BATCH_NO`. If columns win one by one, ``aggregates`` gives the SQL for each instead. A
     current row that fails the SQL condition ``present`` deletes its key.
 
-    Batch jobs call :meth:`load` and :meth:`merge`; a stream calls :meth:`upsert` and :meth:`settle`.
+    Batch jobs call :meth:`load` and :meth:`merge`, streams :meth:`upsert` and :meth:`settle`.
     """
 
     name: str
@@ -73,9 +73,10 @@ class BufferedTable:
         if exists(catalog.quoted(self.name)) and not exists(catalog.quoted(self.recent)):
             raise SchemaMismatch(f"{self.name} exists and is not a table of this kind")
         self.settled.create(spark)
-        definition = json.dumps({key: value for key, value in asdict(self).items() if key != "name"})
+        fields = {key: value for key, value in asdict(self).items() if key != "name"}
+        definition = {_DEFINITION: json.dumps(fields)}
         columns = f"{self.columns}, {BATCH_NO} BIGINT"
-        catalog.create_table(spark, self.recent, columns, [BATCH_NO], {_DEFINITION: definition})
+        catalog.create_table(spark, self.recent, columns, [BATCH_NO], definition)
         spark.sql(
             f"""
             CREATE OR REPLACE VIEW {catalog.quoted(self.name)} AS
@@ -135,7 +136,7 @@ class BufferedTable:
             self._add(bind_by_position(changes, self.columns), max(numbers, default=0) + 1)
 
     def merge(self, spark: SparkSession) -> None:
-        """Drop the superseded rows, writing each other row once. Readers get the same rows after."""
+        """Drop superseded rows, writing each other row once. The current rows stay the same."""
         numbers = self.batches(spark)
         self._merge_batches(spark, numbers)
         self._drop_batches(spark, numbers)

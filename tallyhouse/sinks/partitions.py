@@ -76,7 +76,8 @@ def replace_partitions(
     with files.work_folder(spark, _staging_area(location, bool(columns))) as stage:
         rows.write.partitionBy(*columns).parquet(f"{stage}/rows")
         if verify:
-            verify(partition_counts(spark.read.schema(rows.schema).parquet(f"{stage}/rows"), columns))
+            staged = spark.read.schema(rows.schema).parquet(f"{stage}/rows")
+            verify(partition_counts(staged, columns))
         if data_files() != replaced:
             raise RuntimeError(f"another job wrote to {table} meanwhile; no file was replaced")
         plan = {"columns": columns, "replaced": replaced, "filled": _filled(spark, stage, columns)}
@@ -136,7 +137,11 @@ def _filled(spark: SparkSession, stage: str, columns: Sequence[str]) -> list[str
 
 
 def _install(spark: SparkSession, table: str, location: str, stage: str) -> None:
-    """Swap the staged files in. This can start over from any point, as it first takes back files."""
+    """Swap the staged files in.
+
+    Whatever is to stay first joins them in the stage and then returns with them. That includes
+    files which a stopped attempt had already moved in, so this can start over from any point.
+    """
     plan = files.read_json(spark, f"{stage}/plan.json")
     columns, staged = plan["columns"], f"{stage}/rows"
     folders = {*plan["replaced"], *plan["filled"]}

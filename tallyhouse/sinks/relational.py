@@ -192,7 +192,7 @@ class RelationalTable:
             self.database.execute(rows.sparkSession, statement)
 
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
-        """All rows. With an integer column in ``split_by``, connections share its range of values."""
+        """All rows. With an integer column in ``split_by``, connections share its range."""
         database, table = self.database, self.database.quoted(self.name)
         options = {**database.properties, "fetchsize": str(self.batch_size)}
         if split_by:

@@ -93,7 +93,7 @@ class WideTarget(ABC):
 
 @dataclass(frozen=True)
 class WideTable(WideTarget):
-    """A wide-column table in Parquet with ``buckets`` partitions. A load writes only its own keys."""
+    """A wide-column Parquet table of ``buckets`` partitions. A load writes only its own keys."""
 
     buckets: int = DEFAULT_BUCKETS
 

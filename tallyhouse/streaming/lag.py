@@ -49,8 +49,8 @@ def serve_traffic_with_lag(
     the hours that the unread messages will change.
 
     No unread message is fetched from a broker: the end offsets are those that the stream itself
-    last reported, and ``lag_ms`` and the stale hours are null while messages are pending. An archive
-    reports no offsets, so the position and time columns of its new rows are read, once.
+    last reported, and ``lag_ms`` and the stale hours are null while messages are pending. An
+    archive reports no offsets, so the position and time columns of its new rows are read, once.
     """
     sink.create(spark)
     log = lag_table(table).create(spark)

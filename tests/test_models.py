@@ -148,7 +148,7 @@ def test_the_first_place_of_the_general_listing_is_probed_in_several_tasks(spark
         with mock.patch.object(recommendations, "salted_join", recording):
             recommendations.recommend_items(frame(rows, schemas.EVENT), size=1)
         probes = joined[-1].select("listing", "place", F.spark_partition_id())
-        tasks = Counter(task for listing, place, task in rows_of(probes) if (listing, place) == (0, 1))
+        tasks = Counter(task for *key, task in rows_of(probes) if key == [0, 1])
     assert tasks.total() == 300 and max(tasks.values()) < 220
 
 

@@ -162,7 +162,8 @@ def test_graph_jobs_leave_only_their_results_in_the_scratch_folder(spark, frame,
     with mock.patch.object(scratch, "scratch_folder", lambda _, name: f"{tmp_path}/{name}"):
         component_roots(edges)
         page_rank(edges)
-    assert {path.relative_to(tmp_path).parts[0] for path in data_files(tmp_path)} == {"roots", "ranks"}
+    folders = {path.relative_to(tmp_path).parts[0] for path in data_files(tmp_path)}
+    assert folders == {"roots", "ranks"}
 
 
 def test_page_rank_solves_the_linear_system(frame):

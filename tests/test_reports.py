@@ -1,4 +1,4 @@
-"""Reports on a few rows whose results were worked out by hand, with a row on each side of a bound."""
+"""Reports against results worked out by hand, with a row on each side of every bound."""
 
 from datetime import date, timedelta
 
@@ -84,7 +84,8 @@ def test_berlins_repeated_hour_is_one_row(run):
 
 
 def test_day_to_date_counts_build_up_from_midnight(run):
-    log = [event("a", "01:59:59.999"), event("a", "03:00"), event("b", "03:00"), event(None, "23:00")]
+    log = [event("a", "01:59:59.999"), event("a", "03:00"), event("b", "03:00")]
+    log.append(event(None, "23:00"))
     figures = [(0, 0, 0), (1, 1, 1), (1, 1, 0), (3, 2, 1), *[(3, 2, 0)] * 19, (4, 2, 0)]
     expected = [(hour(clock), *row) for clock, row in enumerate(figures)]
     assert_rows(run("pvuv_day_to_date", user_log=log), expected)
@@ -105,7 +106,8 @@ def test_an_empty_hour_is_zero_and_a_missing_day_is_null(run):
 
 
 def test_61_events_in_an_hour_make_a_robot_for_that_day_and_60_do_not(run):
-    log = [event("fast", "10:00")] * 61 + [event("busy", "10:00")] * 60 + [event(None, "10:00")] * 61
+    log = [event("fast", "10:00")] * 61 + [event("busy", "10:00")] * 60
+    log += [event(None, "10:00")] * 61
     log += [event("fast", "11:00"), event("busy", "11:00"), event("fast", "2024-03-02")]
     expected = [(hour(10), 121, 1, 61, 1), (hour(11), 1, 1, 1, 1), (hour(0, 2), 1, 1, 0, 0)]
     assert_rows(run("pvuv_without_robots", user_log=log), expected)
@@ -279,7 +281,8 @@ def test_an_identity_is_installed_once_at_its_least_plausible_time(run):
     rows = [install("a", time=time) for time in (10**12 - 1, "10:00", "2024-03-02")]
     rows += [install("b", time=10**12), install("c", time=2 * 10**12), install("d")]
     rows += [install(None, time=2 * 10**12 - 1), install("e", package=None, time="10:00")]
-    expected = [("p", date(2001, 9, 9), 1, 1), ("p", march(1), 1, 2), ("p", date(2033, 5, 18), 1, 3)]
+    dates = date(2001, 9, 9), march(1), date(2033, 5, 18)
+    expected = [("p", day, 1, total) for total, day in enumerate(dates, 1)]
     assert_rows(run("daily_package_installs", app_installs=rows), expected)
 
 
@@ -340,7 +343,8 @@ def test_an_event_counts_once_for_each_package_of_its_user(run):
 
 
 def test_attribution_includes_both_ends_of_its_168_hours(run):
-    times = {"09:59:59.999": False, "10:00": True, hour(10, 8): True, "2024-03-08 10:00:00.001": False}
+    times = {"09:59:59.999": False, "10:00": True}
+    times |= {"2024-03-08 10:00": True, "2024-03-08 10:00:00.001": False}
     log = [event("a", time, behavior="buy") for time in times] + [event("a", "10:00")]
     rows = [install("a", package=name, time="10:00") for name in ("b", "Z", None)]
     found = {True: ("Z", millis("10:00")), False: (None, None)}

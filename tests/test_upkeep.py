@@ -157,8 +157,8 @@ from tallyhouse import cli
 for line in sys.argv[1:]:
     cli.main(["--warehouse", "warehouse", *line.split()])
 columns = {"installs": "family1.first_install_time", "events": "msg_offset"}
-table = SparkSession.active().table
-print([sorted(row[0] for row in table(f"shop.{t}").select(c).collect()) for t, c in columns.items()])
+found = (SparkSession.active().sql(f"SELECT {c} FROM shop.{t}") for t, c in columns.items())
+print([sorted(row[0] for row in rows.collect()) for rows in found])
 """
 
 
