@@ -106,8 +106,9 @@ class Page(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         self._end_implied(tag)
-        if tag not in VOID:
-            element = self._describe(tag, {name: value or "" for name, value in attrs})
+        attributes = {name: value or "" for name, value in attrs}
+        if tag not in VOID and (tag != "a" or "href" in attributes):
+            element = self._describe(tag, attributes)
             self.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -154,6 +155,9 @@ class Page(HTMLParser):
         parent = self._open[-1]
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
         words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+        if tag in HEADINGS or self._open_tags["pre"] or self._open_tags["code"]:
+            # A heading is named after its text, and a piece of code after its syntax.
+            words.clear()
         role = attributes.get("role")
         page_header = (tag == "header" or "header" in words) and not self._open_tags["article"]
         furniture = tag not in ("html", "body", "main") and (

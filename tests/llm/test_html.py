@@ -54,6 +54,11 @@ def test_every_block_of_the_article_is_kept_in_order():
     assert main_text(page).split("\n") == blocks
 
 
+def test_names_of_headings_code_and_anchors_say_nothing_about_furniture():
+    page = f"<a name=top><p>{A}<h2 id=related-work>Related</h2><pre><i class=comment># x</i></pre>"
+    assert main_text(page) == f"{A}\nRelated\n# x"
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; = ' p a li td div script x 9".split())))
 def test_any_markup_gives_trimmed_blocks(pieces):
