@@ -91,7 +91,8 @@ def serve_traffic_with_lag(
 class _PartitionLag:
     """How much of a topic partition the job has read, and how much is known to be there.
 
-    ``unseen`` counts the offsets beyond ``end_offset`` of which nothing else is known.
+    ``unseen`` counts the offsets beyond ``end_offset`` of which nothing else is known. It is None
+    in the first batch after a start, when a broker has not reported yet.
     """
 
     next_offset: int | None = None
@@ -101,7 +102,7 @@ class _PartitionLag:
     messages_known: int = 0
     newest_ms: int | None = None
     stale_until_offset: dict[str, int] = field(default_factory=dict)
-    unseen: int = 0
+    unseen: int | None = 0
 
     def advance(self, next_offset: int, messages: int, newest_ms: int) -> None:
         """Take in the job's totals for this partition."""
@@ -142,6 +143,8 @@ def _look_ahead(
     """Add what lies beyond the messages known so far."""
     reported = topic.end_offsets(progress)
     if reported is not None:
+        for lag in lags.values():
+            lag.unseen = None
         for number, end in reported.items():
             lags[number].unseen = max(end - (lags[number].end_offset or 0), 0)
         return
