@@ -7,6 +7,8 @@ best container is kept, with those of its siblings that look like more of the sa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,14 +24,19 @@ COMMAS = ",،、，"
 # A shorter block earns only a part of its points.
 FULL_PARAGRAPH = 25
 
-# A paragraph beside the best container needs this length to be kept.
+# The length from which a lone paragraph is taken for prose, and not for a slogan or a notice.
 LOOSE_PARAGRAPH = 80
 
 # Multiplies the points of a container whose tag, role, class or id says that it is the article.
 PROMISE = 2.0
 
-# A sibling of the best container is kept if it has this share of its score.
-SIBLING_SHARE = 0.2
+# Added to a container in which paragraphs follow a main heading, which lets a short article win.
+HEADLINE_POINTS = 25
+
+# A sibling of the best container is kept if its own paragraphs earn the greater of these shares of
+# the best one's points, or the smaller share and the least number of points.
+SIBLING_SHARES = (0.2, 0.75)
+SIBLING_POINTS = 10
 
 # A container with more than this share of its text in links is a menu.
 MENU_LINK_DENSITY = 0.5
@@ -55,8 +62,7 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     _measure(page, blocks)
-    for block in blocks:
-        _pass_points(block)
+    _award_points(page, blocks)
 
     best = _whole_article(max(page.elements, key=_score))
     if _is_menu(best):
@@ -101,26 +107,41 @@ def _measure(page: Page, blocks: list[Block]) -> None:
         element.parent.link_length += element.link_length
 
 
-def _pass_points(block: Block) -> None:
-    length = len(block.text)
-    points = 1 + sum(map(block.text.count, COMMAS)) + min(length / 100, 3)
-    points *= min(length / FULL_PARAGRAPH, 1)
-    element = block.element
-    for share in ANCESTOR_SHARES:
-        while element.parent and element.tag not in CONTAINERS:
-            element = element.parent
-        element.points += share * points
-        if not (element := element.parent):
-            return
+def _award_points(page: Page, blocks: list[Block]) -> None:
+    """Pass each block's points upwards. Those of its own container are also its ``own_points``."""
+    headlined = set()
+    for block in blocks:
+        length = len(block.text)
+        points = 1 + sum(map(block.text.count, COMMAS)) + min(length / 100, 3)
+        points *= min(length / FULL_PARAGRAPH, 1)
+        for share, container in zip(ANCESTOR_SHARES, _containers(block.element)):
+            container.points += share * points
+        container = next(_containers(block.element))
+        container.own_points += points
+        if block.element.tag == "h1":
+            headlined.add(container)
+        elif block.element.tag == "p" and length >= LOOSE_PARAGRAPH and container in headlined:
+            headlined.remove(container)
+            container.points += HEADLINE_POINTS
+    for element in reversed(page.elements[1:]):
+        if element.length == element.parent.length:
+            element.parent.own_points += element.own_points
+
+
+def _containers(element: Element) -> Iterator[Element]:
+    """The containers from an element outwards, ending with the root."""
+    while element.parent:
+        if element.tag in CONTAINERS:
+            yield element
+        element = element.parent
+    yield element
 
 
 def _whole_article(best: Element) -> Element:
     """Widen the best container to the article that it is a section, list or only content of."""
-    ancestor = best
-    while ancestor:
-        if ancestor.tag == "article":
-            return ancestor
-        ancestor = ancestor.parent
+    for container in _containers(best):
+        if container.tag == "article":
+            return container
     while best.parent and (best.parent.length == best.length or best.tag in _TABLE_AND_LIST_PARTS):
         best.parent.points = max(best.parent.points, best.points)
         best.parent.promising |= best.promising
@@ -129,16 +150,22 @@ def _whole_article(best: Element) -> Element:
 
 
 def _continues(sibling: Element, best: Element) -> bool:
-    """Whether a sibling of the best container belongs to the same article."""
-    if sibling.tag in HEADINGS:
-        return _link_density(sibling) < MENU_LINK_DENSITY and (
-            sibling.tag == "h1" or not best.promising
-        )
-    if best.tag == "article" and not sibling.promising:
+    """Whether a sibling of the best container belongs to the same article.
+
+    A list of comments or teasers has no paragraphs of its own, so it fails whatever its name is.
+    """
+    if _link_density(sibling) > MENU_LINK_DENSITY / 2:
+        return False
+    if sibling.tag == "h1" or best.tag == "article":
+        return sibling.tag == "h1"
+    if best.classes and sibling.classes == best.classes:
+        return True
+    if best.promising and best.classes and not sibling.promising:
         return False
     if sibling.tag in PARAGRAPHS:
-        return sibling.length >= LOOSE_PARAGRAPH and _link_density(sibling) < MENU_LINK_DENSITY / 2
-    return _score(sibling) >= SIBLING_SHARE * _score(best) and not _is_menu(sibling)
+        return sibling.tag in HEADINGS or sibling.length >= LOOSE_PARAGRAPH
+    small, great = (share * best.points for share in SIBLING_SHARES)
+    return sibling.own_points >= min(great, max(small, SIBLING_POINTS))
 
 
 def _score(element: Element) -> float:

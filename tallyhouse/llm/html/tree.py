@@ -59,16 +59,18 @@ _CUT_OFF_TAG = re.compile(r"<(?:[!?/]|[A-Za-z])[^<>]*\Z")
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. The last four fields are filled when the tree is scored."""
+    """A node of the tree. The fields from ``length`` on are filled when the tree is scored."""
 
     tag: str
     parent: Element | None = None
     never_text: bool = False
     furniture: bool = False
     promising: bool = False
+    classes: str = ""
     length: int = 0
     link_length: int = 0
     points: float = 0.0
+    own_points: float = 0.0
     kept: bool = False
 
 
@@ -171,4 +173,4 @@ class Page(HTMLParser):
         inline_furniture = furniture and tag not in BLOCK_LEVEL
         never_text = parent.never_text or tag in NEVER_TEXT or hidden or inline_furniture
         promising = tag in ("article", "main") or role == "main" or bool(words & ARTICLE_WORDS)
-        return Element(tag, parent, never_text, furniture, promising)
+        return Element(tag, parent, never_text, furniture, promising, attributes.get("class", ""))

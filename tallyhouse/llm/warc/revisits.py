@@ -39,7 +39,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Repeated records count once, and of responses at one time the greatest id is the latest. Other
     columns are ignored. The as-of join sorts headers only, with a much-visited URL cut into slices
-    of time, and each payload is shuffled once.
+    of time. The payloads are joined last.
     """
     with Scratch(records.sparkSession, "revisits") as scratch:
         captures = scratch.save(_captures(records))

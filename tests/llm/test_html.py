@@ -30,6 +30,11 @@ LAYOUTS = {
     "long comments": (
         f"<div class=post><p>{A}<p>{B}</div><div id=readerComments>{f'<p>{NOISE}' * 30}</div>"
     ),
+    "nameless notice and comments": (
+        f"<div>We use cookies, as all sites do.</div><div><p>{A}<p>{B}</div>"
+        f"<div>{f'<div><b>Jo</b><p>{NOISE}</div>' * 3}</div>"
+    ),
+    "parts of one class": f"<div class=x1><p>{A}</div><div>{LINKS}</div><div class=x1>{B}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{A}<br> <br>{B}<tr><td>Imprint</table>",
     "link box inside": f"<article><p>{A}</p><ul><li>{LINKS}</ul><p>{B}</article>",
     "hidden": f"<p>{A}<p hidden>{NOISE}<p style='display: none'>{NOISE}<p>{B}<!-- {NOISE} -->",
@@ -54,6 +59,11 @@ def test_every_block_of_the_article_is_kept_in_order():
     assert main_text(page).split("\n") == blocks
 
 
+def test_a_headline_marks_a_short_article_among_longer_boxes():
+    page = f"<div class=x1>{NOISE} {NOISE}</div><div class=x2><h1>Flood</h1><p>{A}<p>Ok.</div>"
+    assert main_text(page) == f"Flood\n{A}\nOk."
+
+
 def test_names_of_headings_code_and_anchors_say_nothing_about_furniture():
     page = f"<a name=top><p>{A}<h2 id=related-work>Related</h2><pre><i class=comment># x</i></pre>"
     assert main_text(page) == f"{A}\nRelated\n# x"
