@@ -67,11 +67,13 @@ def main_text(html: str) -> str:
     best = _whole_article(max(page.elements, key=_score))
     if _is_menu(best):
         return ""
+    headlines = (block.element for block in blocks if block.element.tag == "h1")
+    begins_in_best = any(best in _containers(headline) for headline in headlines)
     for element in page.elements:
         if element is best:
             element.kept = True
         elif element.parent is best.parent:
-            element.kept = _continues(element, best)
+            element.kept = (best.kept or not begins_in_best) and _continues(element, best)
         elif element.parent:
             element.kept = element.parent.kept and not _is_menu(element)
     return "\n".join(block.text for block in blocks if block.element.kept)
