@@ -86,14 +86,17 @@ def _extract(pages: pa.Array) -> Columns:
 def _without_furniture(page: Page) -> list[Block]:
     """The blocks outside furniture. Whatever is wrapped around the article is no furniture."""
     _measure(page, page.blocks)
-    root = page.elements[0]
-    wrappers = set()
+    half = _prose(page.elements[0]) / 2
+    headlined, wrappers = set(), set()
     for element in reversed(page.elements):
-        if element.tag in ("main", "h1") or element in wrappers:
-            wrappers.add(element.parent)
+        if element.tag == "h1" or element in headlined:
+            headlined.add(element.parent)
+        is_article = element in headlined and (element.tag == "article" or _prose(element) > half)
+        if is_article or element.tag == "main" or element in wrappers:
+            wrappers |= {element, element.parent}
     for element in page.elements[1:]:
-        wraps_article = element in wrappers and _prose(element) > _prose(root) / 2
-        element.furniture = element.parent.furniture or element.furniture and not wraps_article
+        element.furniture &= element not in wrappers
+        element.furniture |= element.parent.furniture
     return [block for block in page.blocks if not block.element.furniture]
 
 

@@ -64,6 +64,12 @@ def test_a_headline_marks_a_short_article_among_longer_boxes():
     assert main_text(page) == f"Flood\n{A}\nOk."
 
 
+def test_the_layout_around_an_article_is_no_furniture():
+    article = f"<article class='post comments-open'><h1>Flood</h1><p>{A}</article>"
+    page = f"<div class=sidebar-left>{article}</div><div id=comments>{f'<p>{NOISE}' * 9}</div>"
+    assert main_text(page) == f"Flood\n{A}"
+
+
 def test_names_of_headings_code_and_anchors_say_nothing_about_furniture():
     page = f"<a name=top><p>{A}<h2 id=related-work>Related</h2><pre><i class=comment># x</i></pre>"
     assert main_text(page) == f"{A}\nRelated\n# x"
