@@ -155,6 +155,12 @@ def drop_partitions(
         spark.sql(f"ALTER TABLE {quoted(name)} DROP IF EXISTS {', '.join(specs)}")
 
 
+def truncate(spark: SparkSession, name: str, columns: Sequence[str], partition: Partition) -> None:
+    """Empty one partition of a managed table, or without partition ``columns`` the table."""
+    spec = _partition_specs(columns, [partition])[0] if columns else ""
+    spark.sql(f"TRUNCATE TABLE {quoted(name)} {spec}")
+
+
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect()
     return {row.col_name: row.data_type for row in described}

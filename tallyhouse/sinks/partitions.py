@@ -6,6 +6,7 @@ A table has one writer at a time. A table without partition columns is one parti
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def replace_partitions(
     """Make ``rows``, which may be computed from the managed table, the content of ``partitions``.
 
     The rows are written once, beside the table, passed to ``verify`` as counts per partition, and
-    marked ready. Then the catalog drops the old partitions and the new files are moved in. If the
+    marked ready. Then the catalog empties each partition and the new files are moved in. If the
     job stops after the mark, :func:`finish_replacements` does the rest.
 
     Only the data files that were there at the start are replaced. Marker files stay, and so do
@@ -70,8 +71,10 @@ def replace_partitions(
 
     def data_files() -> dict[str, list[str]]:
         found = {folder: _names(spark, f"{location}/{folder}") for folder in folders}
-        return {key: [name for name in names if name[0] != "_"] for key, names in found.items()}
+        return {folder: list(filterfalse(_is_marker, names)) for folder, names in found.items()}
 
+    if not all(files.exists(spark, f"{location}/{folder}") for folder in folders):
+        raise ValueError(f"cannot replace partitions that lie outside {location}")
     replaced = data_files()
     with files.work_folder(spark, _staging_area(location, bool(columns))) as stage:
         rows.write.partitionBy(*columns).parquet(f"{stage}/rows")
@@ -123,6 +126,10 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in files.children(spark, folder)]
 
 
+def _is_marker(name: str) -> bool:
+    return name.startswith("_")
+
+
 def _filled(spark: SparkSession, stage: str, columns: Sequence[str]) -> list[str]:
     """The partition folders that the staged rows lie in."""
     folders = [""]
@@ -137,31 +144,26 @@ def _filled(spark: SparkSession, stage: str, columns: Sequence[str]) -> list[str
 
 
 def _install(spark: SparkSession, table: str, location: str, stage: str) -> None:
-    """Swap the staged files in.
+    """Swap the staged files in, one partition at a time.
 
     Whatever is to stay first joins them in the stage and then returns with them. That includes
     files which a stopped attempt had already moved in, so this can start over from any point.
     """
     plan = files.read_json(spark, f"{stage}/plan.json")
-    columns, staged = plan["columns"], f"{stage}/rows"
-    folders = {*plan["replaced"], *plan["filled"]}
-    for folder in folders:
-        known = {*plan["replaced"].get(folder, ()), *_names(spark, f"{staged}/{folder}")}
-        for name in set(_names(spark, f"{location}/{folder}")) - known:
-            files.rename(spark, f"{location}/{folder}/{name}", f"{staged}/{folder}/{name}")
-
-    if columns:
-        # The catalog clears only the folders that it lists, and a stop can leave one unlisted.
-        partitions = list(map(catalog.partition_at, folders))
-        catalog.add_partitions(spark, table, columns, partitions)
-        catalog.drop_partitions(spark, table, columns, partitions)
-        entries = _filled(spark, stage, columns)
-    else:
-        spark.sql(f"TRUNCATE TABLE {catalog.quoted(table)}")
-        entries = _names(spark, staged)
-    for entry in entries:
-        files.rename(spark, f"{staged}/{entry}", f"{location}/{entry}")
+    columns, replaced = plan["columns"], plan["replaced"]
+    folders = sorted({*replaced, *plan["filled"]})
     if columns:
-        catalog.add_partitions(spark, table, columns, map(catalog.partition_at, entries))
+        catalog.add_partitions(spark, table, columns, map(catalog.partition_at, folders))
+    for folder in folders:
+        live, staged = f"{location}/{folder}", f"{stage}/rows/{folder}"
+        incoming = set(_names(spark, staged))
+        for name in set(_names(spark, live)).difference(incoming, replaced.get(folder, ())):
+            files.rename(spark, f"{live}/{name}", f"{staged}/{name}")
+            incoming.add(name)
+        catalog.truncate(spark, table, columns, catalog.partition_at(folder))
+        for name in sorted(incoming, key=_is_marker):
+            files.rename(spark, f"{staged}/{name}", f"{live}/{name}")
+        if columns and not incoming:
+            catalog.drop_partitions(spark, table, columns, [catalog.partition_at(folder)])
     spark.catalog.refreshTable(catalog.quoted(table))
     files.rename(spark, f"{stage}/ready", f"{stage}/installed")
