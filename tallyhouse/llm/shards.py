@@ -12,7 +12,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,8 @@ SHARD_BYTES = 4 << 20
 # A row's number within its shard fits this many bits.
 ROW_BITS = 14
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Lists or arrays of equal length, by column name.
 Columns = Mapping[str, Any]
 
@@ -41,6 +43,16 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one shard at a time, unless the session has chosen a size.
+
+    The JVM and the worker each keep copies of a batch outside the heap, which at the default size
+    add up to hundreds of megabytes. The setting has to stay, as it is read only when a plan runs.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SHARD_BYTES * 7 // 8)
+
+
 def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a non-null column ``text`` into shards, in order."""
     for batch in batches:
@@ -51,12 +63,15 @@ def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = int(np.clip(fitting, 1, 1 << ROW_BITS))
             yield batch.slice(start, rows)
             start += rows
+    # Workers outlive their tasks, and would hold on to what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_shards(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], columns: str
 ) -> DataFrame:
     """Replace each shard of ``rows`` by the rows that ``function`` makes of it."""
+    send_small_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +86,7 @@ def per_text(text: str, function: Callable[[pa.Array], Columns], columns: str) -
 
     Only the texts go to Python, and nothing is shuffled.
     """
+    send_small_batches(SparkSession.active())
     schema = arrow_schema(columns)
 
     def apply(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import files
 from tallyhouse.llm import ragged
-from tallyhouse.llm.shards import arrow_schema, id_and_text, shards
+from tallyhouse.llm.shards import arrow_schema, id_and_text, send_small_batches, shards
 from tallyhouse.llm.tokens.encoding import Encoder, Encoding
 from tallyhouse.llm.tokens.plane_files import CHUNKS, Layout, PlaneWriter, read_chunks
 from tallyhouse.llm.totals import with_totals_before
@@ -48,6 +48,7 @@ def write_tokens(
     folder = files.qualified(spark, folder)
     if files.exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds token ids")
+    send_small_batches(spark)
     order = F.col("doc_id"), F.xxhash64("text")
     ranges = id_and_text(docs).repartitionByRange(shuffle_partitions(spark), *order)
     write = partial(_write_range, folder, encoding, layout, arrow_schema(_FILE))
