@@ -20,7 +20,7 @@ from tallyhouse.llm.jaccard.groups import group_roots
 from tallyhouse.llm.jaccard.prefixes import prefix_postings
 from tallyhouse.llm.jaccard.shingles import Similarity
 from tallyhouse.llm.shards import Columns, id_and_text, map_shards
-from tallyhouse.operators.skew import broadcast_if_few, with_group_total
+from tallyhouse.operators.skew import broadcast_if_few
 from tallyhouse.scratch import Scratch, materialize
 
 
@@ -89,28 +89,21 @@ class _Corpus:
         own_id = F.col("doc_id").cast("string").cast("binary")
         digest = F.when(has_words, F.unhex(F.sha2("text", 256))).otherwise(own_id)
         texts = id_and_text(docs).dropna(subset="doc_id").withColumn("digest", digest)
-        versions = self._versions(texts)
-
-        counts = F.col("version") == 0
-        represents = counts & (F.col("doc_id") == F.col("representative"))
-        spare = broadcast_if_few(versions.where(~represents).select("doc_id", "digest"))
-        text_bytes = versions.where(represents).agg(F.sum("bytes")).first()[0] or 0
-        self.members = versions.where(counts).select("doc_id", "representative")
-        self.texts = texts.join(spare, ["doc_id", "digest"], "left_anti").drop("digest")
+        seen = scratch.save(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
+
+        size = F.max("bytes").alias("bytes")
+        chosen = seen.groupBy("doc_id").agg(F.min("digest").alias("digest"), size)
+        firsts = scratch.save(chosen.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), size))
+        spare = scratch.save(seen.drop("bytes").join(firsts, ["doc_id", "digest"], "left_anti"))
+        text_bytes = firsts.agg(F.sum("bytes")).first()[0] or 0
+
+        # Neither side is grouped by digest here, so adaptive execution splits a much-copied one.
+        representatives = firsts.select("digest", F.col("doc_id").alias("representative"))
+        self.members = chosen.join(representatives, "digest").select("doc_id", "representative")
+        distinct = texts.join(broadcast_if_few(spare), ["doc_id", "digest"], "left_anti")
+        self.texts = distinct.drop("digest")
         self.sizes, self.postings = prefix_postings(self.texts, text_bytes, similarity, scratch)
 
-    def _versions(self, texts: DataFrame) -> DataFrame:
-        """Number each id's distinct digests, and find the least id whose first is that digest."""
-        digests = F.sort_array(F.collect_set("digest")).alias("digests")
-        measured = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
-        ids = measured.groupBy("doc_id").agg(digests, F.max("bytes").alias("bytes"))
-        versions = ids.select("doc_id", "bytes", F.posexplode("digests").alias("version", "digest"))
-        eligible = F.when(F.col("version") == 0, F.col("doc_id"))
-        versions = self.scratch.save(versions)
-        return self.scratch.save(
-            with_group_total(versions, ["digest"], "representative", eligible, F.min)
-        )
-
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The stored ``pairs`` that are links. Only the texts that they name are shuffled."""
         named = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
