@@ -61,7 +61,8 @@ class Scratch:
 
 
 def _copy(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    # By default a page takes 100 rows however large they are, and is compressed off the heap.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
