@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 # A row's number within its shard fits this many bits.
 ROW_BITS = 14
@@ -63,8 +63,9 @@ def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = int(np.clip(fitting, 1, 1 << ROW_BITS))
             yield batch.slice(start, rows)
             start += rows
-    # Workers outlive their tasks, and would hold on to what Arrow has freed.
+    # Workers outlive their tasks, and would hold on to what Arrow and NumPy have freed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_shards(
