@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from tallyhouse.llm import ragged
 from tallyhouse.llm.shards import whole_text, with_fields
 from tallyhouse.llm.spans import let
 
@@ -81,6 +82,6 @@ def likeness(first: Column | str, second: Column | str, size: int = SIZE) -> Col
 
 
 def _least_hashes(dictionary: set[str], size: int) -> np.ndarray:
-    hashes = map(xxhash.xxh32_intdigest, map(str.encode, dictionary))
+    hashes = map(xxhash.xxh32_intdigest, dictionary)
     ordered = np.sort(np.fromiter(hashes, np.uint32, len(dictionary)).view(np.int32))
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]][: size - 1]])
+    return ordered[ragged.run_bounds(ordered)[:-1][:size]]
