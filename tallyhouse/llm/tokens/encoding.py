@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from tallyhouse.llm.words import WHITE_SPACE, split_words
 # A task forgets the words that it has encoded once it knows this many.
 MAX_KNOWN_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 500
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -71,11 +72,15 @@ class Encoder:
         return lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
 
     def _learn(self, words: pa.Array) -> None:
+        """Encode many words as one text, which is cheaper, and cut the ids at the words' ends."""
         lists = [self._word_ids]
+        strides = pc.utf8_length(words).to_numpy() + 1
+        spellings = words.to_numpy(zero_copy_only=False)
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+            some = slice(start, start + _WORDS_PER_CALL)
+            encoded = self._tokenizer.encode(" ".join(spellings[some]), add_special_tokens=False)
+            places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+            bounds = np.searchsorted(places, ragged.bounds_of(strides[some]) - 1)
             lists.append(pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32())))
         self._words = pa.concat_arrays([self._words, words])
         self._word_ids = pa.concat_arrays(lists)
