@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import ragged
 from tallyhouse.llm.words import WHITE_SPACE, split_words
 
-# A task forgets the words that it has encoded once it knows this many.
+# An encoder that knows more words than this forgets the half that the fewest shards had.
 MAX_KNOWN_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 500
@@ -43,12 +46,12 @@ class Encoding:
 
 
 class Encoder:
-    """One task's tokenizer, with the words that it has seen."""
+    """A tokenizer, with the ids of the words that it has seen."""
 
     def __init__(self, encoding: Encoding) -> None:
         self._encoding = encoding
         self._tokenizer = _load(encoding.definition)
-        self._forget()
+        self._known = _Known(pa.array([], pa.string()), pa.array([], _ID_LISTS), np.zeros(0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
@@ -62,18 +65,26 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, WHITE_SPACE, lower=False)
-        if len(self._words) > MAX_KNOWN_WORDS:
-            self._forget()
-        slots = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        known = self._known
+        if len(known.words) > MAX_KNOWN_WORDS:
+            known = known.most_used(MAX_KNOWN_WORDS // 2)
+
+        # Arrow builds its hash table from the second array, so that must be the smaller one.
+        places = pc.index_in(known.words, words.vocabulary).fill_null(-1).to_numpy()
+        met = np.flatnonzero(places >= 0)
+        slots = np.full(len(words.vocabulary), -1)
+        slots[places[met]] = met
         unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(words.vocabulary.take(unknown))
-        lists = self._word_ids.take(slots[words.ids])
+        slots[unknown] = len(known.words) + np.arange(len(unknown))
+
+        new_words = words.vocabulary.take(unknown)
+        self._known = known.extended(new_words, self._encode_words(new_words))
+        self._known.uses[slots] += 1
+        lists = self._known.ids.take(slots).take(words.ids)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         """Encode many words as one text, which is cheaper, and cut the ids at the words' ends."""
-        lists = [self._word_ids]
         strides = pc.utf8_length(words).to_numpy() + 1
         spellings = words.to_numpy(zero_copy_only=False)
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -81,12 +92,36 @@ class Encoder:
             encoded = self._tokenizer.encode(" ".join(spellings[some]), add_special_tokens=False)
             places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
             bounds = np.searchsorted(places, ragged.bounds_of(strides[some]) - 1)
-            lists.append(pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32())))
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays(lists)
+            yield pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32()))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(encoding: Encoding, job: str) -> Encoder:
+    """The encoder that the tasks of one ``job`` share in a Python worker, one task after another.
+
+    It only saves work: a worker that replaces a lost one starts without words and gives equal ids.
+    """
+    return Encoder(encoding)
+
+
+class _Known(NamedTuple):
+    """Distinct ``words``, the ``ids`` of each, and its ``uses``: how many recent shards had it."""
+
+    words: pa.Array
+    ids: pa.Array
+    uses: np.ndarray
+
+    def extended(self, words: pa.Array, ids: Iterable[pa.Array]) -> _Known:
+        return _Known(
+            pa.concat_arrays([self.words, words]),
+            pa.concat_arrays([self.ids, *ids]),
+            np.concatenate([self.uses, np.zeros(len(words))]),
+        )
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+    def most_used(self, count: int) -> _Known:
+        """Halving the uses lets the words of later texts displace those of earlier ones."""
+        kept = np.sort(np.argpartition(-self.uses, count)[:count])
+        return _Known(self.words.take(kept), self.ids.take(kept), self.uses[kept] / 2)
 
 
 def _load(definition: str) -> Tokenizer:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse import files
 from tallyhouse.llm import ragged
 from tallyhouse.llm.shards import arrow_schema, id_and_text, send_small_batches, shards
-from tallyhouse.llm.tokens.encoding import Encoder, Encoding
+from tallyhouse.llm.tokens.encoding import Encoding, worker_encoder
 from tallyhouse.llm.tokens.plane_files import CHUNKS, Layout, PlaneWriter, read_chunks
 from tallyhouse.llm.totals import with_totals_before
 from tallyhouse.scratch import Scratch
@@ -90,7 +90,7 @@ def _write_range(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write one sorted range as files whose names sort in the order of their content."""
-    encoder = Encoder(encoding)
+    encoder = worker_encoder(encoding, folder)
     remaining = shards(batches)
     for number, first in enumerate(remaining):
         name = f"{TaskContext.get().partitionId():08}-{number:06}-{uuid.uuid4().hex}.planes"

@@ -60,6 +60,33 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoding):
             assert found == expected[start : start + 500]
 
 
+def test_tasks_of_one_job_share_their_words_also_after_a_failed_task(encoding):
+    encoder = encodings.worker_encoder(encoding, "first job")
+    encoder.encode(pa.array(["old words"]))
+    with mock.patch.object(encoder, "_encode_words", side_effect=MemoryError):
+        with pytest.raises(MemoryError):
+            encoder.encode(pa.array(["old lost"]))
+
+    with mock.patch.object(encoder, "_encode_words", wraps=encoder._encode_words) as encoded:
+        later = encodings.worker_encoder(replace(encoding), "first job")
+        ids, _ = later.encode(pa.array(["lost old words"]))
+    assert encoded.call_args.args[0].to_pylist() == ["lost"]
+    assert [ids.tolist()] == plain_ids(encoding, ["lost old words"])
+    assert encodings.worker_encoder(encoding, "second job") is not encoder
+
+
+def test_a_full_encoder_keeps_the_words_that_come_back(encoding):
+    encoder = encodings.Encoder(encoding)
+    with (
+        mock.patch.object(encodings, "MAX_KNOWN_WORDS", 4),
+        mock.patch.object(encoder, "_encode_words", wraps=encoder._encode_words) as encoded,
+    ):
+        for number in range(20):
+            encoder.encode(pa.array([f"rare{number} common"]))
+            assert len(encoder._known.words) <= 5
+    assert sum("common" in call.args[0].to_pylist() for call in encoded.call_args_list) == 1
+
+
 def test_a_tokenizer_that_encodes_white_space_gets_whole_texts():
     path = tokenizer_path("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word by word"):
