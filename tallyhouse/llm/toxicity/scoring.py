@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shards import Columns, annotate, id_and_text, map_shards, per_text
+from tallyhouse.llm.toxicity.near_copies import without_near_copies
 from tallyhouse.llm.toxicity.neighbours import VERDICT, ToxicityModel
 from tallyhouse.llm.toxicity.terms import count_terms, select_terms
 from tallyhouse.scratch import Scratch
@@ -22,24 +23,25 @@ def fit_toxicity(
     labels: DataFrame,
     votes: int = 7,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
-    The examples are the ``max_examples`` labelled documents with the least hashes of their ids.
-    That and ``max_terms`` bound the model, which every task holds. Document frequencies are counted
-    over all of ``docs``. The ``votes`` nearest examples decide on a text.
+    The examples are the ``max_examples`` distinct labelled texts with the least digests. The model,
+    which every task holds, has every term that marks the toxic ones. Document frequencies are
+    counted over all of ``docs``. The ``votes`` nearest examples decide on a text.
 
-    Null ids and labels are ignored. An id is one example: it is toxic if any of its labels says so,
-    and has its least text. Without examples every score is 0.5.
+    Null ids and labels are ignored, and an id is toxic if any of its labels says so. A text is one
+    example however often it is copied: it is known by its least labelled id, and is toxic if at
+    least half of its labelled ids are. Near copies with the same label all vote, but count once in
+    the choice of terms. Without examples every score is 0.5.
     """
     texts = id_and_text(docs)
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = scratch.save(_examples(texts, labels, max_examples))
-        terms = pa.array(select_terms(examples, max_terms, scratch), pa.string())
+        terms = pa.array(select_terms(without_near_copies(examples), scratch), pa.string())
         columns = "numbers array<long>, counts array<long>"
         counted = annotate(examples, "text", partial(_term_lists, terms), columns)
-        counted = counted.drop("text").toArrow()
+        counted = counted.drop("digest", "text").toArrow()
     return ToxicityModel(terms, _inverse_frequencies(texts, terms), counted, votes)
 
 
@@ -59,16 +61,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """One row per sampled text. Copies are found by digest, so only the sample's texts move."""
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    mostly_toxic = 2 * F.count_if("toxic") >= F.count("toxic")
     chosen = (
         labels.groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .join(texts.select("doc_id", "digest").distinct(), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), mostly_toxic.alias("toxic"))
+        .orderBy("digest")
         .limit(max_examples)
     )
-    examples = texts.join(F.broadcast(chosen), "doc_id")
-    return examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    examples = texts.join(F.broadcast(chosen), ["doc_id", "digest"])
+    return examples.dropDuplicates(["digest"])
 
 
 def _inverse_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:

@@ -33,8 +33,8 @@ MIN_SIGNIFICANCE = 16.0
 MIN_ODDS_RATIO = 10.0
 
 
-def select_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> list[str]:
-    """The terms that mark the ``toxic`` ones among ``examples``, most significant first."""
+def select_terms(examples: DataFrame, scratch: Scratch) -> list[str]:
+    """All terms that mark the ``toxic`` ones among ``examples``, most significant first."""
     counts = map_shards(examples, _count_forms, "term string, toxic long, clean long")
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     counts = scratch.save(counts.groupBy("term").agg(*sums))
@@ -50,12 +50,12 @@ def select_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> list[
 
     significance = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     marking = toxic / all_toxic >= MIN_ODDS_RATIO * clean / all_clean
-    best = (
+    ranked = (
         counts.where(marking & (significance >= MIN_SIGNIFICANCE))
         .orderBy(significance.desc(), F.col("term").endswith("*"), -F.length("term"), "term")
-        .limit(max_terms)
+        .select("term")
     )
-    return [row.term for row in best.collect()]
+    return [row.term for row in ranked.collect()]
 
 
 def count_terms(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

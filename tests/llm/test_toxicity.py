@@ -79,6 +79,36 @@ def test_scores_and_evidence_for_odd_rows(docs, frame, clashing, corpus, small_s
     assert_rows(kept.select("text", "score"), [(text, "kept") for text in probes[1:4]])
 
 
+def test_a_rare_insult_is_kept_beside_thousands_of_stronger_terms(docs, frame):
+    rng = random.Random(7)
+    # Made-up insults, each with six stems of its own.
+    common = [f"{number:03}grobble" for number in range(400)]
+    abuse = [common] * 20 + [["snarkwit"] * 3] * 10 + [[]] * 1000
+    texts = [" ".join([f"w{rng.randrange(400)}" for _ in range(100)] + rude) for rude in abuse]
+    labels = [(number, int(bool(rude))) for number, rude in enumerate(abuse)]
+    model = toxicity.fit_toxicity(docs(texts), frame(labels, LABELS))
+    kept = toxicity.drop_toxic(docs(["w1 snarkwit w2", "w1 w2"]), model)
+    assert_rows(kept.select("text"), [("w1 w2",)])
+    # The rare insult is shorter and has five stems.
+    assert len(model.terms) == 7 * len(common) + 6
+
+
+def test_copies_take_one_place_in_the_sample_and_have_one_vote(docs, frame):
+    rows = docs(["a"] * 200 + ["b", "c", "d", (0, "a")])
+    labels = frame([(number, int(number < 200)) for number in range(203)], LABELS)
+    model = toxicity.fit_toxicity(rows, labels, max_examples=4)
+    (point,) = toxicity.score_toxicity(docs(["e"]), model).first().neighbours
+    assert (point.doc_id, point.votes, point.toxic_share) == (0, 4, 1 / 4)
+
+
+@pytest.mark.parametrize("marks, share", [([1, 0, 0], 0), ([0, 1], 1), ([0, 1, 1], 1)])
+def test_a_text_is_toxic_if_at_least_half_of_its_copies_are(docs, frame, marks, share):
+    rows = docs(["a"] * len(marks) + [(0, "a")] * 2)
+    model = toxicity.fit_toxicity(rows, frame([*enumerate(marks)], LABELS))
+    (point,) = toxicity.score_toxicity(rows, model).first().neighbours
+    assert (point.doc_id, point.votes, point.toxic_share) == (0, 1, share)
+
+
 @pytest.mark.parametrize(
     "labels, score", [([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4), ([(0, 1), (1, 1)], 3 / 4)]
 )
@@ -102,3 +132,24 @@ def test_held_out_documents_are_judged_well_and_with_honest_scores(spark, data_r
     truth, predicted, scores = map(np.array, zip(*judged))
     assert truth[predicted == 1].mean() >= 0.97 and predicted[truth == 1].mean() >= 0.9
     assert scores.mean() == pytest.approx(truth.mean(), abs=0.015)
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_held_out_recall_survives_a_much_copied_toxic_text(spark, docs, frame, data_root, ending):
+    data_dir = str(data_root / "sf0.1")
+    texts = plans.read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = plans.read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    known = labels.where(~plans.is_held_out())
+    toxic = texts.join(known.where("toxic = 1"), "doc_id")
+    longest = toxic.orderBy(F.length("text").desc(), "doc_id").first().text
+
+    # The copies become a third of the labelled rows.
+    ids = range(10**9, 10**9 + known.count() // 2)
+    model = toxicity.fit_toxicity(
+        texts.union(docs([(number, longest + ending.format(number)) for number in ids])),
+        known.union(frame([(number, 1) for number in ids], LABELS)),
+    )
+    scored = toxicity.score_toxicity(texts.join(labels.where(plans.is_held_out()), "doc_id"), model)
+    truth, scores = map(np.array, zip(*scored.select("toxic", "score").collect()))
+    flagged = scores >= toxicity.THRESHOLD
+    assert flagged[truth == 1].mean() >= 0.9 and truth[flagged].mean() >= 0.97
