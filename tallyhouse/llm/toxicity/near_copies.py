@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import ragged
 from tallyhouse.llm.jaccard.shingles import Similarity
 from tallyhouse.llm.shards import Columns, map_shards
+from tallyhouse.scratch import Scratch
 
 # Two texts agree in some band 95 times in 100 if they share 80% of their shingles, and once in
 # 1,000 times if they share 30%.
@@ -24,22 +25,41 @@ _HASHES_PER_BAND = 8
 _ORDERS = np.random.PCG64(0).random_raw((_BANDS, _HASHES_PER_BAND)) | np.uint64(1)
 
 
-def without_near_copies(examples: DataFrame) -> DataFrame:
-    """The examples that share no band with one of the same label and a lesser ``digest``."""
-    bands = map_shards(examples, _bands, "digest binary, toxic boolean, band int, key long")
-    firsts = bands.groupBy("toxic", "band", "key").agg(F.min("digest").alias("digest"))
-    originals = firsts.groupBy("digest").count().where(F.col("count") == _BANDS)
-    return examples.join(F.broadcast(originals), "digest", "left_semi")
+def without_near_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """The examples that are no near copy of one with the same label and a lesser ``digest``.
 
+    Among many texts with a passage in common, most agree with some other in a band. So a band only
+    proposes its first text as the original, and all the MinHash values of the two decide.
+    """
+    columns = "digest binary, toxic boolean, keys array<long>, minima array<int>"
+    signed = scratch.save(map_shards(examples, _signatures, columns))
+    bands = signed.select("digest", "toxic", F.posexplode("keys").alias("band", "key"))
+    firsts = bands.groupBy("toxic", "band", "key").agg(F.min("digest").alias("original"))
+    agreeing = F.size(F.filter(F.zip_with("minima", "others", F.equal_null), lambda same: same))
+    copies = (
+        bands.join(firsts, ["toxic", "band", "key"])
+        .where(F.col("digest") != F.col("original"))
+        .select("digest", "original")
+        .distinct()
+        .join(signed.select("digest", "minima"), "digest")
+        .join(signed.select("digest", "minima").toDF("original", "others"), "original")
+        .where(100 * agreeing >= Similarity().percent * _ORDERS.size)
+    )
+    return examples.join(F.broadcast(copies.select("digest").distinct()), "digest", "left_anti")
 
-def _bands(shard: pa.RecordBatch) -> Columns:
+
+def _signatures(shard: pa.RecordBatch) -> Columns:
+    """Each text's key in every band, and the low half of each of its MinHash values."""
     hashes, holders = Similarity().hashed_shingles(shard["text"])
     by_text = np.argsort(holders)
     hashes, holders = hashes[by_text], holders[by_text]
     starts = ragged.run_bounds(holders)[:-1]
-    keys = np.zeros((len(shard), _BANDS), np.uint64)
-    for (band, _), order in np.ndenumerate(_ORDERS):
-        keys[holders[starts], band] += np.minimum.reduceat(hashes * order, starts)
-    rows, bands = np.divmod(np.arange(keys.size), _BANDS)
-    owners = {name: shard[name].take(rows) for name in ("digest", "toxic")}
-    return {**owners, "band": bands, "key": keys.ravel().view(np.int64)}
+    minima = np.zeros((len(shard), *_ORDERS.shape), np.uint64)
+    for (band, number), order in np.ndenumerate(_ORDERS):
+        minima[holders[starts], band, number] = np.minimum.reduceat(hashes * order, starts)
+    return {
+        "digest": shard["digest"],
+        "toxic": shard["toxic"],
+        "keys": list(minima.sum(axis=2).view(np.int64)),
+        "minima": list(minima.reshape(len(shard), _ORDERS.size).astype(np.int32)),
+    }

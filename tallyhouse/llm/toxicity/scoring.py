@@ -38,7 +38,8 @@ def fit_toxicity(
     texts = id_and_text(docs)
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = scratch.save(_examples(texts, labels, max_examples))
-        terms = pa.array(select_terms(without_near_copies(examples), scratch), pa.string())
+        originals = without_near_copies(examples, scratch)
+        terms = pa.array(select_terms(originals, scratch), pa.string())
         columns = "numbers array<long>, counts array<long>"
         counted = annotate(examples, "text", partial(_term_lists, terms), columns)
         counted = counted.drop("digest", "text").toArrow()

@@ -5,7 +5,9 @@ item by its share of that category's audience, or, rarely, any item by its share
 
 Within a category all visitors rank the items alike. A visitor's best ``n`` unseen items there are
 therefore among its first ``n`` plus as many as they have seen. Looking only that far gives the
-exact best items without scoring every item for every visitor.
+exact best items without scoring every item for every visitor. It also means that ``n`` unseen
+items score at least as much as the last of those places, so no lower score is worth keeping from
+any other category.
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ from tallyhouse.operators.ordered import accumulate
 from tallyhouse.operators.skew import salted_join, with_group_total
 from tallyhouse.operators.winners import top_per_group
 from tallyhouse.scratch import materialize
+from tallyhouse.session import small_tasks, tasks_for
 
 # Every visitor's interest in the list of all items; one event gives a category an interest of 1.
 GENERAL_INTEREST = 1.0
 
 # Items of equal audience are ordered in this many hash groups, which are ranked in parallel.
 TIE_GROUPS = 64
-PLACES_PER_ROW = 4096
+
+# Listings are looked up a page at a time, and most visitors need only the first.
+PLACES_PER_PAGE = 16
 
 # A listing is known by the hash of its category; the listing of all items by this number.
 _ALL_ITEMS = 0
@@ -31,31 +36,27 @@ _ALL_ITEMS = 0
 
 def recommend_items(events: DataFrame, size: int = 10) -> DataFrame:
     """The ``size`` best items that each visitor has not seen, with ``item_rank`` and ``score``."""
+    spark = events.sparkSession
     seen = (
         events.dropna(subset=["user_id", "item_id"])
         .groupBy("user_id", "item_id")
         .agg(F.count("*").alias("events"), F.min(_category_number()).alias("category"))
     )
-    seen = materialize(seen, "seen-items")
-    listings = materialize(_listings(seen), "item-listings")
-
-    reach = F.col("reach")
-    places = F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, reach))
-    interests = (
-        salted_join(seen.drop("category"), listings.select("item_id", "listing"), ["item_id"])
-        .groupBy("user_id", "listing")
-        .agg(F.sum("events").alias("events"), (F.count("*") + size).alias("reach"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_ROW))))
-        .repartition("user_id", "listing", "start")
-    )
-    # Every visitor asks for the first places of the listing of all items, so those keys are hot.
-    probes = materialize(interests, "interests").withColumn("place", F.explode(places))
-    candidates = salted_join(probes, listings, ["listing", "place"])
-    interest = F.when(F.col("listing") == _ALL_ITEMS, 0).otherwise(F.col("events"))
-    score = interest * F.col("share") + GENERAL_INTEREST * F.col("general_share")
+    with small_tasks(spark, events.count()):
+        seen = materialize(seen, "seen-items")
+        listings = materialize(_listings(seen), "item-listings")
+        interests = (
+            salted_join(seen.drop("category"), listings.select("item_id", "listing"), ["item_id"])
+            .groupBy("user_id", "listing")
+            .agg(F.sum("events").alias("events"), (F.count("*") + size).alias("reach"))
+        )
+        interests = materialize(interests, "interests")
+        candidates = materialize(_candidates(interests, listings), "candidates")
+
+    pairs = candidates.unionByName(seen.select("user_id", "item_id"), allowMissingColumns=True)
+    # A pair occurs three times at most, so merging before the shuffle would only fill memory.
     unseen = (
-        candidates.select("user_id", "item_id", score.alias("score"))
-        .unionByName(seen.select("user_id", "item_id"), allowMissingColumns=True)
+        pairs.repartition(tasks_for(spark, pairs.count()), "user_id", "item_id")
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_seen"))
         .where(~F.col("is_seen"))
@@ -65,6 +66,31 @@ def recommend_items(events: DataFrame, size: int = 10) -> DataFrame:
     return best.select("user_id", "item_rank", "item_id", "score")
 
 
+def _candidates(interests: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ``score`` of each item, seen or not, that can be among a visitor's best unseen ones."""
+    keys, place, reach = ["listing", "place"], F.col("place"), F.col("reach")
+    interest = F.when(F.col("listing") == _ALL_ITEMS, 0).otherwise(F.col("events"))
+    score = interest * F.col("share") + GENERAL_INTEREST * F.col("general_share")
+
+    # A listing that ends before the visitor's reach promises nothing, and finds no partner here.
+    last_places = salted_join(interests.withColumn("place", reach), listings, keys)
+    floors = last_places.groupBy("user_id").agg(F.max(score).alias("floor"))
+    probes = materialize(interests.join(floors, "user_id", "left"), "probes")
+
+    start = (place - (place - 1) % PLACES_PER_PAGE).alias("place")
+    entry = F.struct("place", "item_id", "share", "general_share")
+    pages = listings.groupBy("listing", start).agg(F.collect_list(entry).alias("entries"))
+    starts = F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_PAGE)))
+    # Every visitor asks for the first page of the listing of all items, so that key is hot.
+    # Broadcasting the probes would leave all the work to the few tasks that hold first pages.
+    return (
+        salted_join(probes.withColumn("place", starts), pages.hint("shuffle_hash"), keys)
+        .select(*probes.columns, F.inline("entries"))
+        .where((place <= reach) & (score >= F.zeroifnull("floor")))
+        .select("user_id", "item_id", score.alias("score"))
+    )
+
+
 def _category_number() -> Column:
     return F.when(F.col("category_id").isNotNull(), F.xxhash64("category_id").bitwiseOR(1))
 

@@ -136,6 +136,19 @@ def test_recommendations_are_the_best_of_all_unseen_items(frame):
         assert all(value == pytest.approx(score(user, item)) for item, value in lists[user])
 
 
+def test_items_of_passing_interest_are_dropped_before_ranking(frame):
+    def visit(user, category, number):
+        return event(user, "10:00", f"{category}-{number}", category=str(category))
+
+    rows = [visit("saw all", category, number) for category in range(20) for number in range(5)]
+    rows += [visit("fan", category, 0) for category in [7] * 9 + [*range(20)]]
+    ranking = mock.Mock(wraps=recommendations.top_per_group)
+    with mock.patch.object(recommendations, "top_per_group", ranking):
+        result = recommendations.recommend_items(frame(rows, schemas.EVENT), size=4)
+    assert ranking.call_args.args[0].count() == 4
+    assert_rows(result, [("fan", n, f"7-{n}", 10 / 6 + 1 / 120) for n in range(1, 5)])
+
+
 def test_the_first_place_of_the_general_listing_is_probed_in_several_tasks(spark, frame):
     rows = [event(str(n), "10:00", str(n % 5), category=None) for n in range(300)]
     join, joined = recommendations.salted_join, []

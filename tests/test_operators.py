@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.functions.numbers import floor_div
+from tallyhouse.operators import graph
 from tallyhouse.operators.graph import component_roots, page_rank
 from tallyhouse.operators.ordered import (
     accumulate,
@@ -21,6 +22,7 @@ from tallyhouse.operators.ordered import (
 )
 from tallyhouse.operators.skew import SALT, Salting, with_group_total
 from tallyhouse.operators.winners import greatest_per_key, without_keys
+from tallyhouse.session import overridden
 from tests.support import assert_rows, data_files, rows_of
 
 
@@ -182,3 +184,24 @@ def test_page_rank_solves_the_linear_system(frame):
     _, scores, in_weights = zip(*sorted(rows_of(page_rank(edges))))
     assert np.abs(np.array(scores) - exact).sum() < 1e-9
     assert list(in_weights) == matrix.sum(axis=0).tolist()
+
+
+def test_page_rank_steps_take_one_task_per_core_and_share_a_hub(spark, frame):
+    edges = frame([(0, leaf, 1) for leaf in range(1, 101)], "src INT, dst INT, weight BIGINT")
+    spread, shares = graph._spread, {}
+
+    def recording(masses, moves, *others):
+        shares.update(rows_of(moves.groupBy(F.spark_partition_id()).count()))
+        return spread(masses, moves, *others)
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "16"}):
+        with mock.patch.multiple(graph, _spread=recording, MIN_EDGES_PER_TASK=1):
+            scores = page_rank(edges).select("node", "score")
+    assert len(shares) == spark.sparkContext.defaultParallelism and max(shares.values()) < 100
+    assert_rows(scores, [(0, 1 / 101.85), *((leaf, 1.0085 / 101.85) for leaf in range(1, 101))])
+
+
+@pytest.mark.parametrize("edges", [10**6, 10**8, 10**10])
+def test_page_rank_tasks_fill_whole_waves_and_stay_bounded(edges):
+    tasks = graph._step_tasks(edges, cores=12)
+    assert tasks % 12 == 0 and edges / tasks <= graph.MAX_EDGES_PER_TASK

@@ -1,6 +1,7 @@
 """Reports against results worked out by hand, with a row on each side of every bound."""
 
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 
@@ -71,6 +72,28 @@ def test_a_null_category_is_a_group_beside_the_subtotals(run):
     )
 
 
+def test_subtotals_are_summed_from_groups_and_count_each_visitor_once(spark, run):
+    visits = [("x", "view"), ("y", "view"), ("y", "buy")]
+    users = [None, *map(str, range(99))]
+    log = [event(user, "10:00", category=c, behavior=b) for user in users for c, b in visits]
+    frames = type(spark.range(0))
+    spy = mock.create_autospec(frames.groupingSets, side_effect=frames.groupingSets)
+    with mock.patch.object(frames, "groupingSets", spy):
+        result = run("pvuv_by_category_behavior", user_log=log)
+    assert spy.call_args.args[0].count() == len(visits)
+    assert_rows(
+        result.drop("event_date"),
+        [
+            *(("both", *visit, 100, 99) for visit in visits),
+            ("category", "x", None, 100, 99),
+            ("category", "y", None, 200, 99),
+            ("behavior", None, "view", 200, 99),
+            ("behavior", None, "buy", 100, 99),
+            ("total", None, None, 300, 99),
+        ],
+    )
+
+
 def test_berlins_repeated_hour_is_one_row(run):
     times = "00:29:59.999", "00:30", "01:59:59.999", "02:00"
     result = run("pvuv_local_time", user_log=[event("a", f"2024-10-27 {time}") for time in times])
