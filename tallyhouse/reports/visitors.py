@@ -13,6 +13,7 @@ from tallyhouse.operators.graph import page_rank
 from tallyhouse.operators.ordered import accumulate, hot_key_slices
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.scratch import materialize
+from tallyhouse.session import small_tasks
 
 STEP_GAP = timedelta(minutes=30)
 QUANTILE_ACCURACY = 10_000
@@ -114,13 +115,16 @@ def visit_depths(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> D
 
 
 def item_transitions(events: DataFrame, gap: timedelta = STEP_GAP) -> DataFrame:
-    """Count as ``weight`` the steps from item ``src`` straight on to ``dst`` within ``gap``."""
+    """Count as ``weight`` the steps from item ``src`` straight on to ``dst`` within ``gap``.
+
+    Repeats of an event sort next to each other and stay on one item, so they count once.
+    """
     steps = events.select("user_id", F.unix_micros("ts").alias("time"), "item_id").dropna()
     order = ["time", "item_id"]
     slices = hot_key_slices(steps, ["user_id"], "time")
     pause = F.col("time") - F.col("previous.time")
     return (
-        accumulate(steps.distinct(), ["user_id"], order, slices, "previous", F.struct(*order))
+        accumulate(steps, ["user_id"], order, slices, "previous", F.struct(*order))
         .where((pause <= micros(gap)) & (F.col("previous.item_id") != F.col("item_id")))
         .groupBy(F.col("previous.item_id").alias("src"), F.col("item_id").alias("dst"))
         .agg(F.count("*").alias("weight"))
@@ -129,4 +133,5 @@ def item_transitions(events: DataFrame, gap: timedelta = STEP_GAP) -> DataFrame:
 
 def item_path_rank(events: DataFrame, gap: timedelta = STEP_GAP) -> DataFrame:
     """Rank items by where browsing paths lead: their PageRank over :func:`item_transitions`."""
-    return page_rank(item_transitions(events, gap)).withColumnRenamed("node", "item_id")
+    with small_tasks(events.sparkSession, events.count()):
+        return page_rank(item_transitions(events, gap)).withColumnRenamed("node", "item_id")

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import schemas, scratch, session
 from tallyhouse.reports.traffic import traffic_by_category_and_behavior
+from tallyhouse.reports.visitors import item_path_rank
 from tests.support import assert_rows, event, physical_plan
 
 
@@ -42,3 +43,10 @@ def test_visitors_of_subtotals_are_counted_in_small_tasks(log, shuffles):
     totals = traffic_by_category_and_behavior(log)
     assert set(by_visitor(shuffles)) == {9}
     assert_rows(totals.select("pv", "uv"), [(82, 21)] * 4)
+
+
+def test_paths_take_one_shuffle_of_small_tasks_and_repeats_count_once(log, shuffles):
+    ranks = item_path_rank(log)
+    assert set(by_visitor(shuffles)) == {9}
+    assert not any("time" in keys for keys, _ in shuffles)
+    assert_rows(ranks.select("item_id", "in_weight"), [("x", 0), ("y", 20)])
