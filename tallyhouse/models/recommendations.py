@@ -36,13 +36,12 @@ _ALL_ITEMS = 0
 
 def recommend_items(events: DataFrame, size: int = 10) -> DataFrame:
     """The ``size`` best items that each visitor has not seen, with ``item_rank`` and ``score``."""
-    spark = events.sparkSession
     seen = (
         events.dropna(subset=["user_id", "item_id"])
         .groupBy("user_id", "item_id")
         .agg(F.count("*").alias("events"), F.min(_category_number()).alias("category"))
     )
-    with small_tasks(spark, events.count()):
+    with small_tasks(events.sparkSession, events.count()):
         seen = materialize(seen, "seen-items")
         listings = materialize(_listings(seen), "item-listings")
         interests = (
@@ -52,11 +51,15 @@ def recommend_items(events: DataFrame, size: int = 10) -> DataFrame:
         )
         interests = materialize(interests, "interests")
         candidates = materialize(_candidates(interests, listings), "candidates")
+        return materialize(_best_unseen(candidates, seen, size), "suggestions")
 
+
+def _best_unseen(candidates: DataFrame, seen: DataFrame, size: int) -> DataFrame:
+    """Each visitor's first ``size`` candidates by score, without those that they have seen."""
     pairs = candidates.unionByName(seen.select("user_id", "item_id"), allowMissingColumns=True)
     # A pair occurs three times at most, so merging before the shuffle would only fill memory.
     unseen = (
-        pairs.repartition(tasks_for(spark, pairs.count()), "user_id", "item_id")
+        pairs.repartition(tasks_for(pairs.sparkSession, pairs.count()), "user_id", "item_id")
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_seen"))
         .where(~F.col("is_seen"))

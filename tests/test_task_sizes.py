@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from tallyhouse import schemas, scratch, session
+from tallyhouse.models.recommendations import recommend_items
 from tallyhouse.reports.traffic import traffic_by_category_and_behavior
 from tallyhouse.reports.visitors import item_path_rank
 from tests.support import assert_rows, event, physical_plan
@@ -50,3 +51,11 @@ def test_paths_take_one_shuffle_of_small_tasks_and_repeats_count_once(log, shuff
     assert set(by_visitor(shuffles)) == {9}
     assert not any("time" in keys for keys, _ in shuffles)
     assert_rows(ranks.select("item_id", "in_weight"), [("x", 0), ("y", 20)])
+
+
+def test_suggestions_are_ranked_in_small_tasks(log, shuffles):
+    suggestions = recommend_items(log, size=1)
+    assert ("user_id", 9) in shuffles and min(by_visitor(shuffles)) == 9
+    assert "Exchange" not in physical_plan(suggestions)
+    expected = [*((str(user), "z") for user in range(20)), ("other", "x")]
+    assert_rows(suggestions.select("user_id", "item_id"), expected)
