@@ -19,7 +19,7 @@ from tallyhouse.operators.ordered import accumulate
 from tallyhouse.operators.skew import salted_join, with_group_total
 from tallyhouse.operators.winners import top_per_group
 from tallyhouse.scratch import materialize
-from tallyhouse.session import small_tasks, tasks_for
+from tallyhouse.session import group_in_small_tasks, small_tasks, tasks_for
 
 # Every visitor's interest in the list of all items; one event gives a category an interest of 1.
 GENERAL_INTEREST = 1.0
@@ -36,12 +36,11 @@ _ALL_ITEMS = 0
 
 def recommend_items(events: DataFrame, size: int = 10) -> DataFrame:
     """The ``size`` best items that each visitor has not seen, with ``item_rank`` and ``score``."""
-    seen = (
-        events.dropna(subset=["user_id", "item_id"])
-        .groupBy("user_id", "item_id")
-        .agg(F.count("*").alias("events"), F.min(_category_number()).alias("category"))
-    )
+    known = events.dropna(subset=["user_id", "item_id"])
     with small_tasks(events.sparkSession, events.count()):
+        seen = group_in_small_tasks(known, "user_id", "item_id").agg(
+            F.count("*").alias("events"), F.min(_category_number()).alias("category")
+        )
         seen = materialize(seen, "seen-items")
         listings = materialize(_listings(seen), "item-listings")
         interests = (

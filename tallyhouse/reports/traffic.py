@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import date_of_hour, hour_label, hour_number, utc_date, week_start
 from tallyhouse.scratch import materialize
-from tallyhouse.session import small_tasks, tasks_for
+from tallyhouse.session import group_in_small_tasks, small_tasks, tasks_for
 
 ROBOT_EVENTS_PER_HOUR = 60
 ANOMALY_SCORE = 5.0
@@ -72,7 +72,8 @@ def traffic_by_category_and_behavior(events: DataFrame) -> DataFrame:
     A visitor counts towards a subtotal only in the first of its groups that they came to. Visitors
     then add up like page views, and the subtotals are sums over groups and not over visits.
     """
-    visitor, details = ["event_date", "user_id"], ["category_id", "behavior"]
+    # Sorts are fastest when their first column tells most rows apart.
+    visitor, details = ["user_id", "event_date"], ["category_id", "behavior"]
     breakdowns = {"both": details, "category": details[:1], "behavior": details[1:], "total": []}
 
     def counted_once(kept: list[str]) -> Column:
@@ -83,16 +84,17 @@ def traffic_by_category_and_behavior(events: DataFrame) -> DataFrame:
         return F.when(place == 1, F.col("user_id"))
 
     spark, rows = events.sparkSession, events.count()
-    groups = (
-        events.withColumn("event_date", utc_date("ts"))
-        .groupBy(*visitor, *details)
-        .agg(F.count("*").alias("pv"))
-        .repartition(tasks_for(spark, rows), *visitor)
-        .withColumns({f"uv_{name}": counted_once(kept) for name, kept in breakdowns.items()})
-        .groupBy("event_date", *details)
-        .agg(F.sum("pv").alias("pv"), *(F.count(f"uv_{n}").alias(f"uv_{n}") for n in breakdowns))
-    )
+    dated = events.withColumn("event_date", utc_date("ts"))
+    counted = {f"uv_{name}": counted_once(kept) for name, kept in breakdowns.items()}
     with small_tasks(spark, rows):
+        groups = (
+            group_in_small_tasks(dated, *visitor, *details)
+            .agg(F.count("*").alias("pv"))
+            .repartition(tasks_for(spark, rows), *visitor)
+            .withColumns(counted)
+            .groupBy("event_date", *details)
+            .agg(F.sum("pv").alias("pv"), *(F.count(name).alias(name) for name in counted))
+        )
         groups = materialize(groups, "traffic-groups")
 
     # The grouping id has a bit per column left out, which makes it an index into the breakdowns.

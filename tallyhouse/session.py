@@ -6,7 +6,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,9 @@ SESSION_SETTINGS = {
 ROWS_PER_TASK = 500_000
 COMPRESSED_BYTES_PER_TASK = 8 << 20
 
+# Up to this many rows are grouped by the task that reads them, which saves a shuffle.
+MAX_ROWS_PER_SCAN = 1 << 20
+
 
 def build_session(
     app_name: str = "tallyhouse",
@@ -91,6 +95,21 @@ def small_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     return overridden(spark, settings)
 
 
+def group_in_small_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group stored ``rows`` by ``keys``, dealing them out first if a task would read too many.
+
+    No setting splits a Parquet row group, and the task that reads one would hold all its keys.
+    Equal keys from one task are dealt together, so they still combine and a hot key stays spread.
+    Call this inside :func:`small_tasks`, since it counts the rows of each task as they are read.
+    """
+    task = F.spark_partition_id()
+    total, most = rows.groupBy(task).count().agg(F.sum("count"), F.max("count")).first()
+    if total and most > MAX_ROWS_PER_SCAN:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(max(cores, total // MAX_ROWS_PER_SCAN + 1), task, *keys)
+    return rows.groupBy(*keys)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block and then put the old values back."""

@@ -4,6 +4,7 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas, scratch, session
 from tallyhouse.models.recommendations import recommend_items
@@ -36,6 +37,29 @@ def log(frame):
     return frame([*rows, event("other", "10:00", "z")] * 2, schemas.EVENT)
 
 
+@pytest.fixture
+def row_group(spark, log, tmp_path):
+    """The log as a single Parquet row group, which only one task can read."""
+    log.coalesce(1).write.parquet(str(tmp_path / "log"))
+    return spark.read.parquet(str(tmp_path / "log"))
+
+
+@pytest.fixture
+def grouped_events(log):
+    """How many events each task groups by visitor, where a scan may group thirty."""
+    group, found = type(log).groupBy, []
+
+    def recording(rows, *keys):
+        if "ts" in rows.columns and "user_id" in map(str, keys):
+            sizes = group(rows, F.spark_partition_id()).count()
+            found.extend(size for _, size in sizes.collect())
+        return group(rows, *keys)
+
+    with mock.patch.object(session, "MAX_ROWS_PER_SCAN", 30):
+        with mock.patch.object(type(log), "groupBy", recording):
+            yield found
+
+
 def by_visitor(shuffles):
     return [tasks for keys, tasks in shuffles if "user_id" in keys]
 
@@ -59,3 +83,28 @@ def test_suggestions_are_ranked_in_small_tasks(log, shuffles):
     assert "Exchange" not in physical_plan(suggestions)
     expected = [*((str(user), "z") for user in range(20)), ("other", "x")]
     assert_rows(suggestions.select("user_id", "item_id"), expected)
+
+
+def test_a_large_row_group_is_dealt_out_before_visits_are_counted(row_group, grouped_events):
+    totals = traffic_by_category_and_behavior(row_group)
+    assert sum(grouped_events) == 82 and max(grouped_events) < 41
+    assert_rows(totals.select("pv", "uv"), [(82, 21)] * 4)
+
+
+def test_a_large_row_group_is_dealt_out_before_seen_items_are_listed(row_group, grouped_events):
+    suggestions = recommend_items(row_group, size=1)
+    assert sum(grouped_events) == 82 and max(grouped_events) < 41
+    expected = [*((str(user), "z") for user in range(20)), ("other", "x")]
+    assert_rows(suggestions.select("user_id", "item_id"), expected)
+
+
+def test_a_hot_key_stays_spread_when_it_is_dealt_out(spark, grouped_events):
+    events = spark.range(0, 800, 1, 20).select(F.lit("guest").alias("user_id"), F.expr("id AS ts"))
+    assert_rows(session.group_in_small_tasks(events, "user_id").count(), [("guest", 800)])
+    assert max(grouped_events) <= 160
+
+
+def test_a_small_row_group_takes_no_further_shuffle(row_group):
+    views = session.group_in_small_tasks(row_group, "item_id").count()
+    assert physical_plan(views).count("Exchange") == 1
+    assert_rows(views, [("x", 40), ("y", 40), ("z", 2)])
