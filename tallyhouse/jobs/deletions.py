inactive_user_erasure: tally the rows to delete while finding them

Symptom: Erasing users read about six times as many rows as the four tables hold.
Evidence: Each table was joined to the due ids three times: to count what goes, to find its partitions and to rewrite it. On 0.07 GB (4,235,436 rows) that made 25,131,288 rows read and 14 joins.
Fix: The passes that find the due users and their row keys now keep a narrow tally of the rows to delete. The deleted figures come from it, and so do the partitions unless it lacks a partition column. Kept figures are still read back from the tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 617 -> 472 s, shuffle 2.52 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 1835 -> 1524 s, shuffle 15.64 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 18.69 -> 15.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 287 -> 290 MB; with hot keys, at 1 GB of input CPU 593 -> 431 s, shuffle 2.45 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.43 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -25,6 +25,9 @@ ERASURE_REPORT = (
     "table_name STRING, rows_deleted BIGINT, rows_kept BIGINT, ids_deleted BIGINT, ids_kept BIGINT"
 )
 
+# In a tally of the rows that a table is to lose, how many of them an entry stands for.
+_ROWS = "_rows"
+
 
 def erase_inactive_users(
     spark: SparkSession, events: str, installs: Sequence[str], cells: str, cutoff: datetime
@@ -34,17 +37,23 @@ def erase_inactive_users(
     Their rows go from ``events`` and each table of ``installs``, and from ``cells`` goes everything
     under the row keys of their installs. Each table is cleared before the one that leads to it, so
     a run after a stop still finds all that is left.
+
+    The passes that find the users and their row keys also tally the rows that are to go.
     """
     for table in (events, *installs, cells):
         finish_replacements(spark, table)
     with Scratch(spark, "erasure") as scratch:
         visits = scan_table(spark, events, schemas.EVENT).dropna(subset="user_id")
-        last_seen = visits.groupBy("user_id").agg(F.max("ts").alias("ts"))
-        users = scratch.save(last_seen.where(F.col("ts") < cutoff).select("user_id"))
-        reports = reduce(DataFrame.union, (scan_table(spark, t, schemas.INSTALL) for t in installs))
-        keys = reports.join(users, "user_id", "left_semi").select(install_key().alias("row_key"))
-        figures = [_erase(cells, scratch.save(keys.distinct()))]
-        figures += [_erase(table, users) for table in (*installs, events)]
+        seen = visits.groupBy("user_id").agg(F.max("ts").alias("ts"), F.count("*").alias(_ROWS))
+        due_events = scratch.save(seen.where(F.col("ts") < cutoff).drop("ts"))
+        users = due_events.select("user_id")
+        due_installs = [scratch.save(_tally_installs(table, users)) for table in installs]
+        keys = scratch.save(reduce(DataFrame.union, due_installs).select("row_key").distinct())
+        due_cells = scratch.save(_tally_cells(cells, keys))
+
+        figures = [_erase(cells, keys, due_cells)]
+        figures += [_erase(t, users, due.drop("row_key")) for t, due in zip(installs, due_installs)]
+        figures.append(_erase(events, users, due_events))
     return schemas.literal_rows(spark, figures, ERASURE_REPORT)
 
 
@@ -76,14 +85,27 @@ def roll_back_cells(spark: SparkSession, table: str, restore_time: datetime) ->
     return undone.join(restored, list(CELL_KEY), "left").withColumn("outcome", outcome)
 
 
-def _erase(table: str, ids: DataFrame) -> dict:
-    """Delete the rows that have one of the ``ids``, and count what went and what is left."""
+def _tally_installs(table: str, users: DataFrame) -> DataFrame:
+    """The user and row key of each install that belongs to one of the ``users``."""
+    due, _ = _split_by(users, scan_table(users.sparkSession, table, schemas.INSTALL))
+    return due.select("user_id", install_key().alias("row_key"), F.lit(1).alias(_ROWS))
+
+
+def _tally_cells(table: str, keys: DataFrame) -> DataFrame:
+    """The number of cell versions that each partition holds under each of the ``keys``."""
+    spark = keys.sparkSession
+    due, _ = _split_by(keys, catalog.current_rows(spark, table))
+    place = sorted({"row_key", *catalog.partition_columns(spark, table)})
+    return due.groupBy(*place).agg(F.count("*").alias(_ROWS))
+
+
+def _erase(table: str, ids: DataFrame, tally: DataFrame) -> dict:
+    """Delete the rows that have one of the ``ids``, sum their ``tally`` and count what is left."""
     spark = ids.sparkSession
-    counts = F.count("*"), F.count_distinct(*ids.columns)
-    split = partial(_split_by, ids)
-    rows_deleted, ids_deleted = split(catalog.current_rows(spark, table))[0].agg(*counts).first()
-    delete_rows(spark, table, split)
-    rows_kept, ids_kept = catalog.current_rows(spark, table).agg(*counts).first()
+    id_count = F.count_distinct(*ids.columns)
+    rows_deleted, ids_deleted = tally.agg(F.zeroifnull(F.sum(_ROWS)), id_count).first()
+    delete_rows(spark, table, partial(_split_by, ids), found=tally.drop(_ROWS))
+    rows_kept, ids_kept = catalog.current_rows(spark, table).agg(F.count("*"), id_count).first()
     return {
         "table_name": table.rpartition(".")[2],
         "rows_deleted": rows_deleted,

@@ -102,15 +102,23 @@ def finish_replacements(spark: SparkSession, table: str) -> None:
 
 
 def delete_rows(
-    spark: SparkSession, table: str, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+    spark: SparkSession,
+    table: str,
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    found: DataFrame | None = None,
 ) -> None:
     """Rewrite the partitions in which ``split`` finds rows to delete; it also returns the others.
 
+    A caller that has ``found`` the rows to delete can pass some of their columns, with or without
+    repeats. Unless a partition column is missing there, the table is not searched again.
+
     Call :func:`finish_replacements` before anything that the deletion depends on is read.
     """
     columns = catalog.partition_columns(spark, table)
     rows = catalog.current_rows(spark, table)
-    counts = partition_counts(split(rows)[0], columns)
+    if found is None or not set(columns) <= set(found.columns):
+        found, _ = split(rows)
+    counts = partition_counts(found, columns)
     if touched := [partition for partition, count in counts.items() if count]:
         _, kept = split(rows.where(in_partitions(columns, touched)))
         replace_partitions(kept.select(*rows.columns).hint("rebalance", *columns), table, touched)

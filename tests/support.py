@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -117,6 +117,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that the block collects or writes as Parquet files."""
+    frames, plans = type(spark.range(0)), []
+    collect, write = frames.collect, DataFrameWriter.parquet
+
+    def record_collect(rows):
+        plans.append(physical_plan(rows))
+        return collect(rows)
+
+    def record_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    with mock.patch.object(frames, "collect", record_collect):
+        with mock.patch.object(DataFrameWriter, "parquet", record_write):
+            yield plans
+
+
 @contextmanager
 def crash_before_commit() -> Iterator[None]:
     """Make a stream die after it has written a batch and before its checkpoint records that."""

@@ -29,6 +29,7 @@ from tests.support import (
     event,
     md5,
     message,
+    recorded_plans,
     rows_of,
 )
 
@@ -71,6 +72,43 @@ def test_erased_users_stay_in_no_file_even_after_a_stop(spark, db, frame, tmp_pa
     assert_rows(erase(), [("events", 0, 3, 0, 1), ("installs", 0, 2, 0, 1), ("cells", 0, 1, 0, 1)])
 
 
+@pytest.fixture
+def erase_odd_rows(spark, db, frame):
+    """Store repeated rows with null and empty ids, erase two users, and return the job's plans."""
+    users = "gone", "", None, "kept"
+    events = [*(event(user, "09:00") for user in users), event("kept", "13:00")]
+    events += [(user, None, None, None, None) for user in ("gone", "timeless")]
+    installs = [(1, user, "d", "p", 1) for user in (*users, "unseen")]
+    installs.append((1, "gone", None, None, None))
+    cells = [cell(md5(text), b"", "09:00") for text in ("gone", "dp", "keptdp")]
+    cells.append(cell(None, None, "09:00"))
+    tables = {
+        "events": frame(events, schemas.EVENT),
+        "installs": frame(installs, schemas.INSTALL),
+        "empty": frame([], schemas.INSTALL),
+        "cells": frame(cells, schemas.CELL_VERSION),
+    }
+
+    def erase(*partition_by):
+        for name, rows in tables.items():
+            twice = rows.selectExpr("*", "explode(array('a', NULL)) AS site")
+            twice.write.partitionBy(*partition_by).saveAsTable(f"{db}.{name}")
+        log, *loads, store = (f"{db}.{name}" for name in tables)
+        with recorded_plans(spark) as plans:
+            figures = deletions.erase_inactive_users(spark, log, loads, store, NOON)
+        expected = [("events", 6, 8, 2, 2), ("installs", 6, 6, 2, 2), ("cells", 4, 4, 2, 1)]
+        assert_rows(figures, [*expected, ("empty", 0, 0, 0, 0)])
+        return "".join(plans)
+
+    return erase
+
+
+@pytest.mark.parametrize(("partition_by", "scans"), [((), [3, 3, 3]), (("site",), [4, 4, 3])])
+def test_an_erasure_takes_no_scan_just_to_count_what_goes(db, erase_odd_rows, partition_by, scans):
+    plans = erase_odd_rows(*partition_by)
+    assert [plans.count(f"{db}.{name}[") for name in ("events", "installs", "cells")] == scans
+
+
 def test_a_rollback_keeps_versions_up_to_the_restore_time(spark, db, frame):
     kept = [cell("a", b"\1", "10:00"), cell("a", b"", "12:00"), cell("b", b"\xff", "09:00")]
     undone = [cell("a", b"\2", "12:00:00.000001"), cell("a", b"\3", "14:00")]
