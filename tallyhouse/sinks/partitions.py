inactive_user_erasure: write kept rows without regrouping them first

Symptom: Erasing users from 0.07 GB of tables still shuffled 233 MB, as every kept row passed through a second stage on its way to disk.
Evidence: The rebalance before each of the four rewrites made 173 MB of that. In a table without partition columns it only deals whole rows out in turn.
Fix: delete_rows rebalances only partitioned tables, where that prevents small files. Other tables are written by the tasks that filter them. store_rollback shares this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 617 -> 472 s, shuffle 2.52 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 1835 -> 1524 s, shuffle 15.64 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 18.69 -> 15.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 287 -> 290 MB; with hot keys, at 1 GB of input CPU 593 -> 431 s, shuffle 2.45 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.43 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -121,7 +121,10 @@ def delete_rows(
     counts = partition_counts(found, columns)
     if touched := [partition for partition, count in counts.items() if count]:
         _, kept = split(rows.where(in_partitions(columns, touched)))
-        replace_partitions(kept.select(*rows.columns).hint("rebalance", *columns), table, touched)
+        if columns:
+            # Otherwise every task could leave a small file in every partition.
+            kept = kept.hint("rebalance", *columns)
+        replace_partitions(kept.select(*rows.columns), table, touched)
 
 
 def _staging_area(location: str, partitioned: bool) -> str:

@@ -109,6 +109,11 @@ def test_an_erasure_takes_no_scan_just_to_count_what_goes(db, erase_odd_rows, pa
     assert [plans.count(f"{db}.{name}[") for name in ("events", "installs", "cells")] == scans
 
 
+@pytest.mark.parametrize(("partition_by", "shuffles"), [((), 0), (("site",), 3)])
+def test_kept_rows_are_regrouped_only_to_fill_partitions(erase_odd_rows, partition_by, shuffles):
+    assert erase_odd_rows(*partition_by).count("REBALANCE") == shuffles
+
+
 def test_a_rollback_keeps_versions_up_to_the_restore_time(spark, db, frame):
     kept = [cell("a", b"\1", "10:00"), cell("a", b"", "12:00"), cell("b", b"\xff", "09:00")]
     undone = [cell("a", b"\2", "12:00:00.000001"), cell("a", b"\3", "14:00")]
