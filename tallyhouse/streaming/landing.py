@@ -125,7 +125,7 @@ def land_daily_events(
     def land(batch: Batch) -> None:
         target.append(batch.rows.withColumn("event_date", utc_date("ts")), batch.replay)
 
-    return feed.start_batches(spark, options, land)
+    return feed.start_batches(spark, options, land, daily_table=target)
 
 
 def _land_and_publish(batch: Batch, target: AppendTable, delay: timedelta, notes: Notes) -> None:

@@ -7,9 +7,12 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse import files
+from tallyhouse.functions.numbers import lookup
+from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.decode import REJECT_COLUMNS, decode_events, rejected_messages
 from tallyhouse.schemas import bind_by_position
 from tallyhouse.scratch import cached
@@ -17,6 +20,7 @@ from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sinks import catalog
 from tallyhouse.sinks.append import AppendTable
 from tallyhouse.sinks.buffered import BufferedTable
+from tallyhouse.sinks.partitions import in_partitions
 from tallyhouse.sources.topic import Topic
 
 DEFAULT_INTERVAL = "20 seconds"
@@ -246,11 +250,18 @@ class EventFeed:
         return StreamJob(job.queries + side.queries)
 
     def start_batches(
-        self, spark: SparkSession, options: StreamOptions, handle: Callable[[Batch], object]
+        self,
+        spark: SparkSession,
+        options: StreamOptions,
+        handle: Callable[[Batch], object],
+        daily_table: AppendTable | None = None,
     ) -> StreamJob:
         """Pass ``handle`` the events of each batch, and fill the quarantine from the same read.
 
         This suits jobs without stream state. Their checkpoint is the branch ``events``.
+
+        If all that ``handle`` does is append the events to a table partitioned by UTC date, name it
+        as ``daily_table``. A batch that begins beyond all stored offsets is then no ``replay``.
         """
         messages, branch = self._messages(spark, options), options.branch("events")
         if self.strict or not self.quarantine:
@@ -264,6 +275,8 @@ class EventFeed:
 
         def handle_both(batch: Batch) -> None:
             with cached(batch.rows) as rows:
+                if batch.replay and daily_table:
+                    batch = replace(batch, replay=_may_be_stored(rows, daily_table, rejects))
                 handle(replace(batch, rows=self.decode(rows)))
                 rejects.write(rejected_messages(rows), batch.replay)
 
@@ -275,6 +288,28 @@ class EventFeed:
         return self.topic.stream(spark)
 
 
+def _may_be_stored(messages: DataFrame, daily_table: AppendTable, rejects: AppendTable) -> bool:
+    """Whether a stored offset reaches the first that ``messages`` have in its topic partition.
+
+    This decodes no payload and shuffles only summaries. A null position or time rules nothing out.
+    """
+    spark, position = messages.sparkSession, ["partition_id", "msg_offset"]
+    partition, offset = map(F.col, position)
+    summary = (
+        F.min(offset).alias("start"),
+        F.collect_set(utc_date("ts").cast("string")).alias("dates"),
+        F.some(partition.isNull() | offset.isNull() | F.isnull("ts")).alias("has_nulls"),
+    )
+    stretches = messages.groupBy(partition).agg(*summary).collect()
+    if any(stretch.has_nulls for stretch in stretches):
+        return True
+    dates = sorted({(date,) for stretch in stretches for date in stretch.dates})
+    start = lookup(partition, {stretch.partition_id: stretch.start for stretch in stretches})
+    landed = daily_table.read_folder(spark).where(in_partitions(daily_table.partition_by, dates))
+    stored = landed.select(position).union(rejects.read_folder(spark).select(position))
+    return not stored.where(offset >= start).isEmpty()
+
+
 def _writer(stream: DataFrame, options: StreamOptions) -> DataStreamWriter:
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
     return stream.writeStream.option("checkpointLocation", options.checkpoint).trigger(**trigger)

@@ -15,6 +15,7 @@ import pytest
 from tallyhouse import files, schemas
 from tallyhouse.jobs import deletions, profiling
 from tallyhouse.jobs.publishing import publish_events
+from tallyhouse.jobs.refresh import ShopWarehouse
 from tallyhouse.operators.decode import EVENT_FIELDS
 from tallyhouse.plans import upkeep
 from tallyhouse.sinks import catalog
@@ -24,6 +25,7 @@ from tests.support import (
     assert_rows,
     at,
     crash_at_call,
+    crash_before_commit,
     data_files,
     deliver,
     event,
@@ -191,6 +193,50 @@ def test_a_profile_replaces_only_the_statistics_of_its_tables(spark, db, frame):
     )
 
 
+@pytest.fixture
+def refresh(spark, db, frame, inbox, drain):
+    """Deliver messages, refresh a warehouse, and return its landed and its quarantined offsets."""
+
+    def run(*messages):
+        deliver(inbox, messages, schemas.MESSAGE)
+        shop = ShopWarehouse(drain.checkpoint, db, buckets=1)
+        shop.refresh(frame([], schemas.INSTALL), FileTopic(str(inbox)))
+        tables = (catalog.current_rows(spark, f"{db}.{t}") for t in ("events", "events_quarantine"))
+        return [sorted((row[1] for row in rows_of(table)), key=str) for table in tables]
+
+    return run
+
+
+def test_a_refresh_compares_messages_only_if_their_offsets_overlap(spark, refresh):
+    refresh(message(0, {}), message(1, None), message(7, {}, partition=1))
+    with recorded_plans(spark) as plans:
+        offsets = refresh(message(2, {}), message(2, {}), message(8, None, partition=1))
+    assert offsets == [[0, 2, 2, 7], [1, 8]]
+    assert plans and "Join" not in "".join(plans)
+
+
+@pytest.mark.parametrize(
+    ("repeated", "offsets"),
+    [
+        (message(1, {}), [[0, 1, 2], []]),
+        (message(1, None), [[0, 2], [1]]),
+        (message(None, {}), [[0, 2, None], []]),
+        (message(1, {}, partition=None), [[0, 1, 2], []]),
+        ((1, 0, "shop", None, b"{}", None, 0), [[0, 1, 2], []]),
+    ],
+)
+def test_a_refresh_skips_a_message_that_an_earlier_one_stored(refresh, repeated, offsets):
+    refresh(message(0, {}), repeated)
+    assert refresh(repeated, message(2, {})) == offsets
+
+
+def test_a_refresh_goes_on_after_an_empty_delivery_and_after_a_crash(refresh):
+    assert refresh() == [[], []]
+    with crash_before_commit():
+        refresh(message(0, {}), message(1, None))
+    assert refresh(message(2, {})) == refresh() == [[0, 2], [1]]
+
+
 # Runs the sub-commands in its arguments and prints what a SQL reader then finds by name.
 ONE_PROCESS = """
 import sys
