@@ -3,8 +3,8 @@
 ``pv`` counts events of any behavior, repeats and unknown users included. ``uv`` counts distinct
 non-null user ids, compared exactly. Hours and dates are UTC unless a zone is given.
 
-Each report first reduces the events to one row per group and visitor, with partial sums before the
-shuffle. A dominant visitor then weighs no more than any other who is always active.
+Each report first reduces the events to one row per group and visitor. A dominant visitor's events
+are summed in parts before the shuffle, so they weigh no more than any other who is always active.
 """
 
 from __future__ import annotations
@@ -16,12 +16,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import date_of_hour, hour_label, hour_number, utc_date, week_start
+from tallyhouse.operators.skew import Salting
 from tallyhouse.scratch import materialize
-from tallyhouse.session import group_in_small_tasks, small_tasks, tasks_for
+from tallyhouse.session import (
+    dealing_saves_memory,
+    group_in_small_tasks,
+    overridden,
+    small_tasks,
+    tasks_for,
+)
 
 ROBOT_EVENTS_PER_HOUR = 60
 ANOMALY_SCORE = 5.0
 
+# Events that are summed early travel twice, which pays only if more than two become one row.
+MIN_EVENTS_PER_SUM = 3
+
+# A task that sums events before it sorts them has more to hold, so it is cut into smaller ones.
+SUMMING_TASK_SPLIT = 3
+
+# The number of distinct keys is estimated from those that fall in one of so many hash buckets.
+ESTIMATE_BUCKETS = 256
+
 
 def hourly_visits(events: DataFrame) -> DataFrame:
     """The ``pv`` of each ``hour`` number and ``user_id``; unknown users share one row per hour."""
@@ -83,14 +99,12 @@ def traffic_by_category_and_behavior(events: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*visitor, *kept).orderBy(*merged))
         return F.when(place == 1, F.col("user_id"))
 
-    spark, rows = events.sparkSession, events.count()
     dated = events.withColumn("event_date", utc_date("ts"))
+    rows, visits = _count_rows_and_keys(dated, [*visitor, *details])
     counted = {f"uv_{name}": counted_once(kept) for name, kept in breakdowns.items()}
-    with small_tasks(spark, rows):
+    with small_tasks(events.sparkSession, rows):
         groups = (
-            group_in_small_tasks(dated, *visitor, *details)
-            .agg(F.count("*").alias("pv"))
-            .repartition(tasks_for(spark, rows), *visitor)
+            _visits_by_visitor(dated, visitor, details, rows, visits)
             .withColumns(counted)
             .groupBy("event_date", *details)
             .agg(F.sum("pv").alias("pv"), *(F.count(name).alias(name) for name in counted))
@@ -230,6 +244,45 @@ def whole_days(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _count_rows_and_keys(events: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of events and, closely enough to choose a plan by, that of their ``keys``.
+
+    ``approx_count_distinct`` is slower, since Spark generates no code for it.
+    """
+    digest = F.xxhash64(*keys)
+    in_bucket = F.count_distinct(F.when(digest % ESTIMATE_BUCKETS == 0, digest))
+    return tuple(events.agg(F.count("*"), in_bucket * ESTIMATE_BUCKETS).first())
+
+
+def _visits_by_visitor(
+    events: DataFrame, visitor: list[str], details: list[str], rows: int, visits: int
+) -> DataFrame:
+    """The ``pv`` of so many ``rows`` in about so many ``visits``, partitioned by ``visitor``.
+
+    A visit is a visitor's events with the same ``details``, so the shuffle by visitor also serves
+    to sum them. They are summed early, in a further shuffle, only where that saves work or memory.
+    """
+    spark, visit = events.sparkSession, [*visitor, *details]
+    tasks = tasks_for(spark, rows)
+    summing_tasks = tasks_for(spark, SUMMING_TASK_SPLIT * rows)
+
+    def summed_early(some: DataFrame) -> DataFrame:
+        return group_in_small_tasks(some, *visit).agg(F.count("*").alias("pv"))
+
+    if rows >= MIN_EVENTS_PER_SUM * visits or dealing_saves_memory(events, rows, summing_tasks):
+        return summed_early(events).repartition(tasks, *visitor)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        is_dominant = Salting.measure(events, visitor).is_hot()
+    return (
+        events.where(~is_dominant)
+        .select(*visit, F.lit(1).alias("pv"))
+        .unionByName(summed_early(events.where(is_dominant)))
+        .repartition(summing_tasks, *visitor)
+        .groupBy(*visit)
+        .agg(F.sum("pv").alias("pv"))
+    )
+
+
 def _per_hour(events: DataFrame) -> DataFrame:
     return hourly_visits(events).groupBy("hour").agg(*traffic_totals())
 

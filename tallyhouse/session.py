@@ -110,6 +110,19 @@ def group_in_small_tasks(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.groupBy(*keys)
 
 
+def dealing_saves_memory(rows: DataFrame, total: int, tasks: int) -> bool:
+    """Whether ``total`` stored rows need :func:`group_in_small_tasks` before they go to ``tasks``.
+
+    Spark streams a task's rows to a limited number of tasks, and for more it holds them all. That
+    matters for large row groups, when ``tasks`` exceeds the limit and the deal does not.
+    """
+    limit = int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if not total // MAX_ROWS_PER_SCAN < limit < tasks:
+        return False
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    return not sizes.where(F.col("count") > MAX_ROWS_PER_SCAN).isEmpty()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block and then put the old values back."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas, scratch, session
 from tallyhouse.models.recommendations import recommend_items
+from tallyhouse.plans import traffic
 from tallyhouse.reports.traffic import traffic_by_category_and_behavior
 from tallyhouse.reports.visitors import item_path_rank
-from tests.support import assert_rows, event, physical_plan
+from tests.support import assert_matches_sql, assert_rows, event, physical_plan, write_dataset
 
 
 @pytest.fixture
@@ -70,6 +71,35 @@ def test_visitors_of_subtotals_are_counted_in_small_tasks(log, shuffles):
     assert_rows(totals.select("pv", "uv"), [(82, 21)] * 4)
 
 
+@pytest.mark.parametrize(
+    ("copies", "dominant", "summed_early", "tasks"),
+    [(1, [], 0, [25]), (1, ["guest", None], 4_000, [25, 9]), (10, [], 60_150, [9, 9])],
+)
+def test_only_dominant_or_much_repeated_events_take_a_second_shuffle(
+    spark, tmp_path, shuffles, copies, dominant, summed_early, tasks
+):
+    groups = [("x", "view"), ("x", None), (None, "view"), (None, None), ("", " view")]
+    users = [*map(str, range(1_200)), "", "0", "0"] * copies + dominant * 400
+    log = [event(user, "10:00", category=c, behavior=b) for user in users for c, b in groups]
+    data_dir = write_dataset(tmp_path, {"user_log": log})
+    early = mock.Mock(side_effect=session.group_in_small_tasks)
+    with mock.patch("tallyhouse.reports.traffic.group_in_small_tasks", early):
+        with mock.patch.object(session, "ROWS_PER_TASK", len(log) // 8):
+            totals = traffic.pvuv_by_category_behavior(spark, data_dir)
+    assert_matches_sql(totals, data_dir, traffic.PVUV_BY_CATEGORY_BEHAVIOR_SQL)
+    assert early.call_args.args[0].count() == summed_early
+    assert by_visitor(shuffles) == tasks
+
+
+def test_rare_events_without_a_visitor_or_a_time_are_counted(frame, shuffles):
+    rows = [event(str(user), "10:00") for user in range(2_000)]
+    rows += [(user, None, None, None, None) for user in (None, "", "")]
+    with mock.patch.object(session, "ROWS_PER_TASK", 250):
+        totals = traffic_by_category_and_behavior(frame(rows, schemas.EVENT))
+    assert_rows(totals.select("pv", "uv"), [(2_000, 2_000), (3, 1)] * 4)
+    assert by_visitor(shuffles) == [25]
+
+
 def test_paths_take_one_shuffle_of_small_tasks_and_repeats_count_once(log, shuffles):
     ranks = item_path_rank(log)
     assert set(by_visitor(shuffles)) == {9}
@@ -104,6 +134,14 @@ def test_a_hot_key_stays_spread_when_it_is_dealt_out(spark, grouped_events):
     assert max(grouped_events) <= 160
 
 
+def test_a_large_row_group_is_dealt_out_where_a_direct_shuffle_would_hold_it(row_group):
+    assert not session.dealing_saves_memory(row_group, 82, 201)
+    with mock.patch.object(session, "MAX_ROWS_PER_SCAN", 30):
+        assert session.dealing_saves_memory(row_group, 82, 201)
+        assert not session.dealing_saves_memory(row_group, 82, 200)
+        assert not session.dealing_saves_memory(row_group, 6_000, 201)
+
+
 def test_a_small_row_group_takes_no_further_shuffle(row_group):
     views = session.group_in_small_tasks(row_group, "item_id").count()
     assert physical_plan(views).count("Exchange") == 1
